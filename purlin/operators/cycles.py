@@ -33,9 +33,8 @@ def cycle_positions(
 def _walk(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Follow successors from the first edge, for as many steps as the group has edges."""
     successors = "transform(edges, edge -> int(array_position(edges.start, edge.end)) - 1)"
-    visits = """aggregate(
-        edges, array(0), (seen, _) -> array_append(seen, get(successors, element_at(seen, -1)))
-    )"""
+    step = "coalesce(get(successors, element_at(seen, -1)), -1)"
+    visits = f"aggregate(edges, array(0), (seen, _) -> array_append(seen, {step}))"
     # A walk that first comes back after all its steps cannot have met an edge twice.
     is_cycle = "array_position(slice(visits, 2, size(edges)), 0) = size(edges)"
     return (

@@ -43,20 +43,20 @@ def all_rings(documents: Documents, edge_fields: Sequence[str]) -> DataFrame:
         columns = {
             **same("source_file_name", "roof_id", *indexes),
             **{name: field for name, field in ids.items() if field},
-            "winding_direction": f"{kind.ring}.windingDirection",
-            "edges": f"{kind.ring}.edges",
+            "ring": kind.ring,
         }
-        only = [f"{kind.ring}.edges.{field}" for field in edge_fields]
+        parts = ["windingDirection", *(f"edges.{field}" for field in edge_fields)]
+        found = unnest(documents, kind.level, columns, only=[f"{kind.ring}.{p}" for p in parts])
         path = ".".join(f"{level.items}[%s]" for level in kind.level.chain)
         path = path.removeprefix("site_model.") + kind.ring.removeprefix(kind.level.name)
-        return unnest(documents, kind.level, columns, only=only).selectExpr(
+        return found.where("ring IS NOT NULL").selectExpr(
             "source_file_name",
             f"format_string('{path}', {', '.join(indexes)}) AS ring_path",
             f"'{kind.name}' AS ring_kind",
             "roof_id",
             *(name if field else f"bigint(NULL) AS {name}" for name, field in ids.items()),
-            "winding_direction",
-            "edges",
+            "ring.windingDirection AS winding_direction",
+            "ring.edges",
         )
 
     return stack(map(rings, _KINDS))

@@ -101,7 +101,10 @@ def _is_plain_object(text: Column) -> Column:
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_one_value = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
-    return is_one_value & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    # The parser's one lapse: it takes some non-ASCII letters for the digits of an escape.
+    has_odd_escape = text.contains("\\u") & text.rlike(r"\\u(?!\p{XDigit}{4})")
+    return is_one_value & is_object & ~has_odd_escape
 
 
 def _one_line(text: Column) -> Column:

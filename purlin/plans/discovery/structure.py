@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from purlin.operators.census import count_paths
 from purlin.operators.splitting import split_into_tables
@@ -14,6 +15,14 @@ from purlin.workspace import checkpoint, new_folder
 SAMPLE_FRACTION = 0.1
 SMALLEST_SAMPLED_FOLDER = 1000
 
+# The column type for each variant type that all values of a column share. Any mix is text.
+_TYPES = {
+    "BOOLEAN": BooleanType(),
+    "BIGINT": LongType(),
+    "DECIMAL": DoubleType(),
+    "DOUBLE": DoubleType(),
+}
+
 
 def path_census(files: DataFrame) -> DataFrame:
     """Each path and JSON type in the unrepaired documents, with its values and files counted."""
@@ -68,8 +77,12 @@ def describe_derived_tables(rows: DataFrame) -> DataFrame:
 def read_derived_table(spark: SparkSession, output: str, table_path: str) -> DataFrame:
     """One table from ``write_derived_tables``, with a typed column for each of its scalars."""
     rows = spark.read.parquet(output).where(F.col("folder") == _folder_name(F.lit(table_path)))
-    found = rows.agg(F.schema_of_variant_agg(F.parse_json("record"))).first()[0]
-    record = F.from_json("record", found.replace("OBJECT<", "STRUCT<", 1))
+    cells = rows.lateralJoin(spark.tvf.variant_explode(F.parse_json(F.col("record").outer())))
+    found = cells.groupBy("key").agg(F.schema_of_variant_agg("value")).collect()
+    schema = StructType(
+        [StructField(name, _TYPES.get(kind.split("(")[0], StringType())) for name, kind in sorted(found)]
+    )
+    record = F.from_json("record", schema)
     return rows.withColumn("record", record).select("file_name", "positions", "record.*")
 
 

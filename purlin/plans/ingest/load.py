@@ -21,6 +21,10 @@ from purlin.sources.staging_area import StagingArea
 from purlin.workspace import new_folder
 
 
+class MalformedFilesError(ValueError):
+    """A strict load met files that are not well-formed JSON."""
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """The written tables by name, as read back, and the skipped files with their errors."""
@@ -49,14 +53,20 @@ def load(
     rules: Sequence[RepairRule] = KNOWN_FAULTS,
     tables: Sequence[TableSpec] = specs.TABLES,
     single_file: bool = False,
+    strict: bool = False,
 ) -> LoadResult:
     """Load a landing folder, or the table that stands for one, into one CSV folder per table.
 
-    Malformed files are skipped and reported; they never stop the load. Running it again replaces
-    the staged documents and the tables. The source is only read.
+    Malformed files are skipped and reported; if ``strict``, they stop the load before any table
+    is touched. Running it again replaces the staged documents and the tables.
     """
     area, documents = stage_and_type(spark, source, staging, rules)
-    return LoadResult(write_tables(documents, tables, output, single_file), area.skipped())
+    skipped = area.skipped()
+    if strict and (example := skipped.first()):
+        raise MalformedFilesError(
+            f"{example.file_name}: {example.detail}. All malformed files are listed in {area.path}."
+        )
+    return LoadResult(write_tables(documents, tables, output, single_file), skipped)
 
 
 def stage_and_type(
