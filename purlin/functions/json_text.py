@@ -26,6 +26,16 @@ JSON_TYPES = {
 
 _TEXTS_AT_A_TIME = 256
 
+# The encoder writes a kept spelling as a string between these marks, and ``compact`` then removes
+# the marks together with the quotes.
+_BARE = uuid.uuid4().hex
+_ENCODER = json.JSONEncoder(
+    separators=(",", ":"),
+    ensure_ascii=False,
+    check_circular=False,
+    default=lambda spelling: f"{_BARE}{spelling.decode()}{_BARE}",
+)
+
 
 def per_text(function: Callable[[Any], Any], returns: str) -> Callable[[Column | str], Column]:
     """Make an Arrow-batched column function from a function of one text. Null gives null."""
@@ -59,14 +69,7 @@ def parse(text: str) -> Any:
 
 def compact(value: Any) -> str:
     """A value from ``parse`` as JSON without white space, keys in their order."""
-    mark = uuid.uuid4().hex
-    text = json.dumps(
-        value,
-        separators=(",", ":"),
-        ensure_ascii=False,
-        default=lambda spelling: f"{mark}{spelling.decode()}{mark}",
-    )
-    return encodable(text.replace(f'"{mark}', "").replace(f'{mark}"', ""))
+    return encodable(_ENCODER.encode(value).replace(f'"{_BARE}', "").replace(f'{_BARE}"', ""))
 
 
 def encodable(text: str) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from purlin.functions import json_text
-from purlin.operators.enforce import fits, has_mistyped_value
+from purlin.functions.strict_json import is_json_object, parse_if_flawless
+from purlin.operators.enforce import fits
 from purlin.schema import DOCUMENT
 
 UNDECLARED, ABSENT = "undeclared", "absent"
@@ -46,7 +47,7 @@ def key_drift(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
 def mistyped_values(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """One row per document, ``path`` and ``found_type`` with its ``value_count`` of misfits.
 
-    The JVM picks out the documents that have any; only those are examined in Python.
+    The JVM picks out the well-formed texts that have any; only those are examined in Python.
     """
 
     def count_misfits(text: str) -> list[tuple]:
@@ -61,7 +62,8 @@ def mistyped_values(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFra
     misfits = json_text.per_text(
         count_misfits, "array<struct<path: string, found_type: string, value_count: bigint>>"
     )
-    faulty = staged.where(has_mistyped_value(F.col("staged_text"), schema))
+    text = F.col("staged_text")
+    faulty = staged.where(parse_if_flawless(text, schema).isNull() & is_json_object(text))
     return faulty.select("*", F.inline(misfits("staged_text")))
 
 

@@ -1,10 +1,11 @@
-"""Read staged JSON under a schema, so that a value that does not fit costs only itself."""
+"""Read JSON texts under a schema, so that a value that does not fit costs only itself."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -13,58 +14,42 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
-    StructField,
     StructType,
 )
 
 from purlin.functions import json_text
 from purlin.functions.nested import any_text_matches
+from purlin.functions.strict_json import STRICT_OPTIONS, is_json_object, parse_if_flawless
 from purlin.operators.frames import compute_once
 
-# The field in which Spark flags a document that has a mistyped value.
-_MISFIT = "_purlin_misfit"
-_UNLIMITED = str(2**31 - 1)
-_OPTIONS = {
-    "columnNameOfCorruptRecord": _MISFIT,
-    "allowNonNumericNumbers": "false",
-    "maxNestingDepth": _UNLIMITED,
-    "maxNumLen": _UNLIMITED,
-    "maxStringLen": _UNLIMITED,
-}
 # The start of a string that Spark may have made from an object, a list or a fraction.
-_REWRITTEN_JSON = r'^(["{\[]|-?\d+\.\d)'
+_REWRITTEN_JSON = r'\A(?:["{\[]|-?\d+\.\d)'
 _TAKES = {StructType: {dict}, ArrayType: {list}, BooleanType: {bool}, DoubleType: {int, bytes}}
 
 
-def enforce_schema(staged: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``document``: the ``staged_text`` as a struct of the given schema.
+def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``document``: the ``staged_text`` as a struct, or null if that is null or malformed.
 
     Undeclared keys are dropped, and an absent or mistyped value alone becomes null. A string field
     takes any value, as its compact JSON text.
 
-    ``from_json`` does this with two exceptions: one mistyped element loses its whole list, and
-    numbers that end up inside a string are respelled. The few documents where either may have
-    happened are trimmed to the schema in Python and parsed again.
+    One pass in the JVM validates and converts an ordinary document. That pass would lose a whole
+    list to one mistyped element, and would respell the numbers of an object in a string field. So
+    the few documents with a misfit are trimmed to the schema in Python and parsed again.
     """
+    fit = _fitter(schema)
 
     def trim(text: str) -> str:
-        return json_text.compact(_fitted(json_text.parse(text), schema))
+        return json_text.compact(fit(json_text.parse(text)))
 
-    text, first, second = F.col("staged_text"), F.col("_first"), F.col("_second")
-    doubtful = first[_MISFIT].isNotNull() | any_text_matches(
-        "_first", _flagged(schema), _REWRITTEN_JSON
+    text, first = F.col("staged_text"), F.col("_first")
+    needs_trimming = F.when(first.isNull(), is_json_object(text)).otherwise(
+        any_text_matches("_first", schema, _REWRITTEN_JSON)
     )
-    rows = compute_once(staged, _first=_parsed(text, schema))
-    rows = compute_once(rows, _retry=F.when(doubtful, text))
-    rows = compute_once(rows, _second=_parsed(json_text.per_text(trim, "string")("_retry"), schema))
-    return rows.select(
-        *staged.columns, F.coalesce(second, first).dropFields(_MISFIT).alias("document")
-    )
-
-
-def has_mistyped_value(text: Column, schema: StructType) -> Column:
-    """Whether reading a staged text under the schema turns some value into null."""
-    return _parsed(text, schema)[_MISFIT].isNotNull()
+    parsed = compute_once(rows, _first=parse_if_flawless(text, schema))
+    parsed = compute_once(parsed, _misfit=F.when(needs_trimming, text))
+    second = F.from_json(json_text.per_text(trim, "string")("_misfit"), schema, STRICT_OPTIONS)
+    return compute_once(parsed, document=F.coalesce(second, first)).drop("_first", "_misfit")
 
 
 def fits(value: Any, data_type: DataType) -> bool:
@@ -74,22 +59,19 @@ def fits(value: Any, data_type: DataType) -> bool:
     return isinstance(data_type, StringType) or type(value) in _TAKES[type(data_type)]
 
 
-def _flagged(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(_MISFIT, StringType())])
-
-
-def _parsed(text: Column, schema: StructType) -> Column:
-    return F.from_json(text, _flagged(schema), _OPTIONS)
-
-
-def _fitted(value: Any, data_type: DataType) -> Any:
-    """What is left of a parsed value when everything that does not fit the type is null."""
-    if value is None or not fits(value, data_type):
-        return None
+def _fitter(data_type: DataType) -> Callable[[Any], Any]:
+    """A function that keeps what fits the type of a parsed value, and makes the rest null."""
     if isinstance(data_type, StructType):
-        return {f.name: _fitted(value.get(f.name), f.dataType) for f in data_type.fields}
+        members = [(field.name, _fitter(field.dataType)) for field in data_type]
+        return lambda value: (
+            {key: fit(value.get(key)) for key, fit in members} if type(value) is dict else None
+        )
     if isinstance(data_type, ArrayType):
-        return [_fitted(element, data_type.elementType) for element in value]
-    if isinstance(data_type, StringType) and not isinstance(value, str):
-        return json_text.compact(value)
-    return value
+        fit = _fitter(data_type.elementType)
+        return lambda value: list(map(fit, value)) if type(value) is list else None
+    if isinstance(data_type, StringType):
+        return lambda value: value if isinstance(value, str | None) else json_text.compact(value)
+    if isinstance(data_type, LongType):
+        return lambda value: value if json_text.is_bigint(value) else None
+    kinds = _TAKES[type(data_type)]
+    return lambda value: value if type(value) in kinds else None

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 * 2**20
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
@@ -32,6 +34,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored or checkpointed table, and mark it for broadcast if it is within the limit.
+
+    The planner cannot know the size of such a table, and would shuffle the other side of a join
+    before it finds out. A larger table is returned as it is and gets a shuffle join.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= limit else table
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Give each row aggregates of its group, without the single task per group of a window.
 

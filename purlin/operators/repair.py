@@ -7,14 +7,15 @@ run as regular expressions in the JVM without rebuilding the document.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from purlin.functions.values import holds
+
 JSON_INTEGER = r"-?(?:0|[1-9][0-9]*)"
 JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
@@ -35,7 +36,7 @@ class RepairRule:
 def rename_key(name: str, wrong: str, right: str) -> RepairRule:
     """Read the key ``wrong`` as ``right``. If an object has both, the later one wins."""
     _check_keys(wrong, right)
-    return RepairRule(name, f'"{wrong}"', rf"{_string_pattern(wrong)}(?=\s*:)", f'"{right}"')
+    return RepairRule(name, f'{wrong}"', rf"{_string_pattern(wrong)}(?=\s*:)", f'"{right}"')
 
 
 def unquote_number(name: str, key: str, number: str) -> RepairRule:
@@ -44,7 +45,7 @@ def unquote_number(name: str, key: str, number: str) -> RepairRule:
     if not re.fullmatch(JSON_NUMBER, number):
         raise ValueError(f"{number!r} is not a JSON number")
     pattern = rf"({_string_pattern(key)}\s*:\s*){_string_pattern(number)}(?=\s*[,}}])"
-    return RepairRule(name, f'"{number}"', pattern, rf"$1\{number}")
+    return RepairRule(name, f'{number}"', pattern, rf"$1\{number}")
 
 
 def _check_keys(*keys: str) -> None:
@@ -76,6 +77,8 @@ KNOWN_FAULTS = (
 
 def repaired(text: Column, rules: Sequence[RepairRule]) -> Column:
     """The text with every match of the rules replaced. Malformed text stays malformed."""
+    if not rules:
+        return text
     return F.aggregate(
         _suspected(text, rules),
         text,
@@ -97,10 +100,9 @@ def rule_hits(text: Column, rules: Sequence[RepairRule]) -> Column:
 
 def _suspected(text: Column, rules: Sequence[RepairRule]) -> Column:
     """The rules whose clue is in the text, or could hide behind a Unicode escape."""
-    listed = F.from_json(
-        F.lit(json.dumps([asdict(rule) for rule in rules])),
-        "array<struct<name: string, clue: string, pattern: string, replacement: string>>",
-    )
-    return F.when(text.contains("\\u"), listed).otherwise(
-        F.filter(listed, lambda rule: text.contains(rule["clue"]))
+    members = ", ".join(f"{field.name}: string" for field in fields(RepairRule))
+    listed = F.array(*(F.struct(*map(F.lit, astuple(rule))) for rule in rules))
+    listed = listed.cast(f"array<struct<{members}>>")
+    return F.when(holds(text, "\\u"), listed).otherwise(
+        F.filter(listed, lambda rule: holds(text, rule["clue"]))
     )

@@ -1,4 +1,9 @@
-"""Validate and repair landed files: the step that every job on raw text starts with."""
+"""Validate and repair landed files: the step that every job on raw text starts with.
+
+``stage`` gives a full account of each file. Jobs that only want the content of the usable files
+take ``repaired_texts`` or ``typed_documents``, which do less work. All three add columns to rows of
+``file_name`` and ``file_text``, shuffle nothing, and work on streams too.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purlin.functions import json_text
+from purlin.functions.strict_json import is_json_object, may_repeat_a_key
+from purlin.functions.values import holds
+from purlin.operators.enforce import enforce_schema
 from purlin.operators.frames import compute_once
 from purlin.operators.repair import KNOWN_FAULTS, RepairRule, repaired, rule_hits
+from purlin.schema import DOCUMENT
 
 SUFFIX = ".json"
 FIXED_SUFFIX = "_fixed.json"
@@ -33,43 +43,75 @@ def is_document() -> Column:
     return has_status(STAGED, FIXED)
 
 
-def stage(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
-    """Judge and repair each row of ``file_name`` and ``file_text``, in a batch or a stream.
+def is_well_formed() -> Column:
+    """Whether ``file_text`` is exactly one strict JSON object; false for null."""
+    return is_json_object(F.col("file_text"))
+
+
+def with_repairs(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
+    """The JSON files with their repaired text as ``staged_text``. Malformed text stays so."""
+    text = repaired(F.col("file_text"), rules)
+    return files.where(has_json_name()).withColumn("staged_text", text)
+
+
+def repaired_texts(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
+    """The well-formed JSON files, each with its repaired text as ``staged_text``."""
+    return with_repairs(files.where(has_json_name() & is_well_formed()), rules)
+
 
-    No row is dropped and nothing is shuffled. The columns added are:
+def typed_documents(
+    files: DataFrame, schema: StructType = DOCUMENT, rules: Sequence[RepairRule] = KNOWN_FAULTS
+) -> DataFrame:
+    """The well-formed JSON files, each repaired and read under the schema as ``document``."""
+    documents = enforce_schema(with_repairs(files, rules), schema)
+    return documents.where("document IS NOT NULL").drop("staged_text")
+
+
+def malformed_files(files: DataFrame) -> DataFrame:
+    """The JSON files that are not exactly one strict object, with ``reason`` and ``detail``."""
+    malformed = files.where(has_json_name() & F.isnotnull("file_text") & ~is_well_formed())
+    return malformed.select("*", F.inline(F.array(_problem(F.col("file_text")))))
+
+
+def stage(
+    files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS, *, unique_keys: bool = False
+) -> DataFrame:
+    """Judge and repair every row, dropping none. The columns added are:
 
     - ``status``: ignored (another suffix), removed (null text), skipped (not exactly one strict
       JSON object), fixed (a rule matched) or staged;
-    - ``staged_name`` and ``staged_text``, one line of JSON without repeated keys, for fixed and
-      staged files;
+    - ``staged_name`` and ``staged_text``, one line of JSON, for fixed and staged files;
     - ``repairs``, the rules that matched and how often;
     - ``reason`` (empty, not_object or syntax) and ``detail`` for skipped files.
 
-    The JVM accepts ordinary documents. Only the texts that it turns down, because they are
-    malformed or repeat a key, are sent to Python for a verdict.
+    Of repeated keys the last wins, here and in every later read. They are removed from repaired
+    documents, and with ``unique_keys`` from all, which costs a second parse of each.
+
+    Python sees only the malformed texts, to explain them, and the texts that must lose a key.
     """
     text = F.when(has_json_name(), F.col("file_text"))
-    after, before, doubtful = F.col("_after"), F.col("_before"), F.col("_doubtful")
-    judge = json_text.per_text(_verdict, "struct<text: string, reason: string, detail: string>")
-
-    rows = compute_once(files, _after=F.when(F.is_valid_utf8(text), repaired(text, rules)))
-    rows = compute_once(
-        rows, _before=F.when(~after.eqNullSafe(text), text), _doubtful=~_is_plain_object(after)
-    )
+    is_object, changed, has_repeats = F.col("_is_object"), F.col("_changed"), F.col("_has_repeats")
+    current = F.coalesce(changed, text)
+    without_repeats = json_text.per_text(_without_repeated_keys, "string")
+
+    rows = compute_once(files, _is_object=is_json_object(text), _repaired=repaired(text, rules))
+    rows = compute_once(rows, _changed=F.when(is_object, F.nullif("_repaired", text)))
+    is_checked = is_object if unique_keys else changed.isNotNull()
+    rows = compute_once(rows, _has_repeats=is_checked & may_repeat_a_key(current))
+    # Hits are counted once repeated keys are gone: a fault that a later key overrides is none.
+    before = F.when(changed.isNotNull(), text)
     rows = compute_once(
         rows,
-        _verdict=judge(F.when(doubtful, after).cast("binary")),
-        _verdict_before=judge(F.when(doubtful, before).cast("binary")),
+        _before=F.coalesce(without_repeats(F.when(has_repeats, before)), before),
+        _unique=without_repeats(F.when(has_repeats, current)),
+        _problem=_problem(F.when(~is_object, text)),
     )
-    # Hits are counted once repeated keys are gone: a fault that a later key overrides is none.
-    counted = F.when(doubtful, F.col("_verdict_before.text")).otherwise(before)
-    rows = compute_once(rows, repairs=rule_hits(counted, rules))
+    rows = compute_once(rows, repairs=rule_hits(F.col("_before"), rules))
 
-    problem = F.coalesce("_verdict_before", "_verdict")
     status = (
         F.when(~has_json_name(), IGNORED)
-        .when(problem["reason"].isNotNull(), SKIPPED)
-        .when(after.isNull(), REMOVED)
+        .when(text.isNull(), REMOVED)
+        .when(~is_object, SKIPPED)
         .when(F.size("repairs") > 0, FIXED)
         .otherwise(STAGED)
     )
@@ -79,48 +121,40 @@ def stage(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataF
         *files.columns,
         "status",
         staged_name.alias("staged_name"),
-        F.when(is_document(), F.coalesce("_verdict.text", _one_line(after))).alias("staged_text"),
+        F.when(is_object, F.coalesce("_unique", _one_line(current))).alias("staged_text"),
         "repairs",
-        problem["reason"].alias("reason"),
-        problem["detail"].alias("detail"),
+        "_problem.reason",
+        "_problem.detail",
     )
 
 
 def staged_documents(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
-    """The rows of ``stage`` for the well-formed JSON files."""
-    return stage(files.where(has_json_name()), rules).where(is_document())
-
-
-def _is_plain_object(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON object that repeats no key.
-
-    The variant parser is strict but stops after the first value. So the text is parsed as the
-    first element of a list whose second is the text's own hash: the hash turns up in second
-    place only if the text is one whole value and nothing more.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_one_value = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
-    is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
-    # The parser's one lapse: it takes some non-ASCII letters for the digits of an escape.
-    has_odd_escape = text.contains("\\u") & text.rlike(r"\\u(?!\p{XDigit}{4})")
-    return is_one_value & is_object & ~has_odd_escape
+    """The rows of ``stage`` for the well-formed JSON files, without the errors of the others."""
+    return stage(files.where(has_json_name()), rules).where(is_document()).drop("reason", "detail")
 
 
 def _one_line(text: Column) -> Column:
     """Valid JSON without its line breaks, which can only be white space between tokens."""
-    has_breaks = text.contains("\n") | text.contains("\r")
+    has_breaks = holds(text, "\n") | holds(text, "\r")
     return F.when(has_breaks, F.regexp_replace(text, r"[\r\n]\s*", "")).otherwise(text)
 
 
-def _verdict(content: bytes) -> dict[str, str]:
-    """The document without repeated keys, or why the content is no document."""
-    if not content.strip(b" \t\r\n"):
-        return {"reason": "empty", "detail": "The file holds nothing but white space"}
+def _without_repeated_keys(text: str) -> str:
+    return json_text.compact(json_text.parse(text))
+
+
+def _problem(malformed_text: Column) -> Column:
+    return json_text.per_text(_explain, "struct<reason: string, detail: string>")(malformed_text)
+
+
+def _explain(text: str) -> tuple[str, str]:
+    """Why a text is no document. Spark's parser gives its message only by failing the job."""
+    if not text.strip(" \t\r\n"):
+        return "empty", "The file holds nothing but white space"
     try:
-        value = json_text.parse(content.decode())
-        if isinstance(value, dict):
-            return {"text": json_text.compact(value)}
+        value = json_text.parse(text)
     except (ValueError, RecursionError) as error:
-        return {"reason": "syntax", "detail": str(error)}
-    return {"reason": "not_object", "detail": "The JSON value at the root is not an object"}
+        return "syntax", str(error)
+    if isinstance(value, dict):
+        return "syntax", "The document is nested too deeply, or has too long a key or number"
+    return "not_object", "The JSON value at the root is not an object"

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.functions.values import byte_count
-from purlin.operators.enforce import enforce_schema
 from purlin.operators.keyed import with_group_totals
-from purlin.operators.staging import FIXED, has_status, stage, staged_documents
-from purlin.schema import DOCUMENT
+from purlin.operators.staging import FIXED, has_status, stage, staged_documents, typed_documents
 from purlin.sources.datasets import landed_files
 from purlin.workspace import checkpoint, new_folder
 
@@ -17,8 +15,9 @@ from purlin.workspace import checkpoint, new_folder
 _NEGATIVE_ZERO = r'":-0\.0(?<=\w":-0\.0)(?=[,}])'
 
 
-def write_file_audit(files: DataFrame, path: str) -> DataFrame:
+def write_file_audit(files: DataFrame, output: str) -> DataFrame:
     """Write every landed file's status, staged name, size and error; return that table."""
+    path = f"{output}/file_audit"
     sized = files.withColumn("byte_count", byte_count("file_text"))
     audit = stage(sized).drop("file_text", "staged_text")
     audit.write.parquet(path, mode="overwrite")
@@ -48,7 +47,7 @@ def document_copies(files: DataFrame) -> DataFrame:
 
     Documents are compared by SHA-256 digest, so their content is never shuffled.
     """
-    digests = enforce_schema(staged_documents(files), DOCUMENT).select(
+    digests = typed_documents(files).select(
         "file_name",
         "modified_at",
         F.col("document.id").alias("roof_id"),

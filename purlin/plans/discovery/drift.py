@@ -10,7 +10,7 @@ from purlin.functions.nested import typed_paths
 from purlin.operators.departures import UNDECLARED, key_drift, mistyped_values
 from purlin.operators.frames import constants
 from purlin.operators.keyed import lookup
-from purlin.operators.staging import staged_documents
+from purlin.operators.staging import repaired_texts, with_repairs
 from purlin.schema import DOCUMENT
 from purlin.sources.datasets import landed_files
 
@@ -20,7 +20,7 @@ MAX_TYPO_DISTANCE = 2
 def drift_by_sender(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """Per sender, each undeclared or absent key with its files and when it was first and last seen."""
     return (
-        key_drift(staged_documents(files), schema)
+        key_drift(repaired_texts(files), schema)
         .groupBy("sender", "path", "drift")
         .agg(
             F.count("*").alias("file_count"),
@@ -44,7 +44,7 @@ def likely_typos(
         "parent string, declared array<string>",
     )
     undeclared = (
-        key_drift(staged_documents(files, rules=()), schema)
+        key_drift(repaired_texts(files, rules=()), schema)
         .where(F.col("drift") == UNDECLARED)
         .groupBy("path", "parent", "key")
         .agg(F.count("*").alias("file_count"))
@@ -65,7 +65,7 @@ def likely_typos(
 
 def type_faults(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """Per file and path, the values that are still mistyped after the repairs."""
-    faults = mistyped_values(staged_documents(files), schema)
+    faults = mistyped_values(with_repairs(files), schema)
     return faults.select("file_name", "path", "found_type", "value_count")
 
 

@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 
 from purlin.functions.nested import leaf_counts, leaves, type_name, typed_paths
 from purlin.functions.values import byte_count
-from purlin.operators.enforce import enforce_schema
 from purlin.operators.frames import constants
 from purlin.operators.inference import infer_schema
-from purlin.operators.staging import staged_documents
+from purlin.operators.staging import repaired_texts, typed_documents
 from purlin.schema import DOCUMENT
 from purlin.sources.datasets import landed_files, table
 from purlin.sources.files import Location
@@ -25,7 +24,7 @@ EXEMPLAR = "roof_8.json"
 
 def schema_from_exemplar(files: DataFrame, exemplar: str = EXEMPLAR) -> StructType:
     """The schema of the repaired exemplar. It has no fields if the file is absent or malformed."""
-    chosen = staged_documents(files.where(F.col("file_name") == exemplar))
+    chosen = repaired_texts(files.where(F.col("file_name") == exemplar))
     return infer_schema(chosen) or StructType()
 
 
@@ -46,9 +45,8 @@ def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_with_schema(files: DataFrame, schema: StructType) -> DataFrame:
-    """``file_name``, ``staged_name`` and the typed ``document`` of every well-formed JSON file."""
-    documents = enforce_schema(staged_documents(files), schema)
-    return documents.select("file_name", "staged_name", "document")
+    """``file_name`` and the typed ``document`` of every well-formed JSON file."""
+    return typed_documents(files, schema).select("file_name", "document")
 
 
 def captured_values(files: DataFrame, schema: StructType) -> DataFrame:
@@ -71,7 +69,7 @@ def best_exemplars(files: DataFrame, places: int = 10) -> DataFrame:
     """The files that fill the most declared scalar paths; among equals, the shortest to review."""
     sized = files.withColumn("byte_count", byte_count("file_text"))
     filled = F.size(F.array_remove(leaf_counts("document", DOCUMENT), 0))
-    scored = enforce_schema(staged_documents(sized), DOCUMENT).select(
+    scored = typed_documents(sized).select(
         "file_name", filled.alias("filled_paths"), "byte_count"
     )
     order = [F.desc("filled_paths"), "byte_count", "file_name"]

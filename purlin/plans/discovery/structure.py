@@ -8,13 +8,14 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from purlin.operators.census import count_paths
 from purlin.operators.splitting import split_into_tables
-from purlin.operators.staging import staged_documents
+from purlin.operators.staging import repaired_texts
 from purlin.sources.datasets import landed_files, table
 from purlin.workspace import checkpoint, new_folder
 
 SAMPLE_FRACTION = 0.1
 SMALLEST_SAMPLED_FOLDER = 1000
 
+_DERIVED = "derived_tables"
 # The column type for each variant type that all values of a column share. Any mix is text.
 _TYPES = {
     "BOOLEAN": BooleanType(),
@@ -26,7 +27,7 @@ _TYPES = {
 
 def path_census(files: DataFrame) -> DataFrame:
     """Each path and JSON type in the unrepaired documents, with its values and files counted."""
-    counts = count_paths(staged_documents(files, rules=()))
+    counts = count_paths(repaired_texts(files, rules=()))
     return counts.where("path IS NOT NULL").drop("filled_count")
 
 
@@ -37,7 +38,7 @@ def path_shares(files: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
     content and partitioning, and a retried task draws the same files.
     """
     draw = F.shiftrightunsigned(F.xxhash64("file_name", F.lit(seed)), 11) / 2.0**53
-    counts = checkpoint(count_paths(staged_documents(files.where(draw < fraction), rules=())))
+    counts = checkpoint(count_paths(repaired_texts(files.where(draw < fraction), rules=())))
     root = counts.where("path IS NULL").first()
     sample_size = F.lit(root.file_count if root else None).cast("long")
     return (
@@ -50,11 +51,12 @@ def path_shares(files: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
 
 def write_derived_tables(files: DataFrame, output: str) -> DataFrame:
     """Split the repaired documents into linked tables, one folder each; return all their rows."""
-    rows = split_into_tables(staged_documents(files)).withColumn(
+    rows = split_into_tables(repaired_texts(files)).withColumn(
         "folder", _folder_name(F.col("table_path"))
     )
-    rows.write.parquet(output, mode="overwrite", partitionBy="folder")
-    return files.sparkSession.read.schema(rows.schema).parquet(output).drop("folder")
+    rows.write.parquet(f"{output}/{_DERIVED}", mode="overwrite", partitionBy="folder")
+    written = files.sparkSession.read.schema(rows.schema).parquet(f"{output}/{_DERIVED}")
+    return written.drop("folder")
 
 
 def describe_derived_tables(rows: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def describe_derived_tables(rows: DataFrame) -> DataFrame:
 
 def read_derived_table(spark: SparkSession, output: str, table_path: str) -> DataFrame:
     """One table from ``write_derived_tables``, with a typed column for each of its scalars."""
-    rows = spark.read.parquet(output).where(F.col("folder") == _folder_name(F.lit(table_path)))
+    tables = spark.read.parquet(f"{output}/{_DERIVED}")
+    rows = tables.where(F.col("folder") == _folder_name(F.lit(table_path)))
     cells = rows.lateralJoin(spark.tvf.variant_explode(F.parse_json(F.col("record").outer())))
     found = cells.groupBy("key").agg(F.schema_of_variant_agg("value")).collect()
     schema = StructType(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.functions.values import utc_date
-from purlin.operators.keyed import lookup
+from purlin.operators.keyed import broadcast_if_small, lookup
 from purlin.operators.staging import SKIPPED, has_json_name, has_status, is_document, stage
 from purlin.plans.ingest.intake import stage_into
 from purlin.sources.datasets import landed_files
@@ -36,8 +36,10 @@ def gate_batches(files: DataFrame, staging: str, notices: str) -> DataFrame:
     )
     refused = batches.where("NOT published")
 
-    refusal_notices(verdicts.where(malformed), refused).write.json(notices, mode="overwrite")
-    area = stage_into(lookup(files, refused, BATCH, "left_anti"), staging)
+    letters = refusal_notices(verdicts.where(malformed), refused)
+    letters.write.json(f"{notices}/refusals", mode="overwrite")
+    accepted = lookup(files, broadcast_if_small(refused.select(*BATCH)), BATCH, "left_anti")
+    area = stage_into(accepted, staging)
 
     staged = area.outcomes().groupBy(*BATCH).agg(F.count_if(is_document()).alias("staged_count"))
     return lookup(batches, staged, BATCH).fillna({"staged_count": 0})

@@ -22,8 +22,9 @@ _PLACE_IN_PLANE = r"^siteModel\.buildings\[(\d+)]\.mountingPlanes\[(\d+)]"
 def stage_into(
     files: DataFrame, staging: str, rules: Sequence[RepairRule] = KNOWN_FAULTS
 ) -> StagingArea:
-    """Stage the JSON files among ``files``, replacing what the staging area held."""
-    return StagingArea(files.sparkSession, staging).write(stage(files.where(has_json_name()), rules))
+    """Stage the JSON files among ``files`` for any reader, replacing what the area held."""
+    staged = stage(files.where(has_json_name()), rules, unique_keys=True)
+    return StagingArea(files.sparkSession, staging).write(staged)
 
 
 def list_repairs(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:

@@ -12,10 +12,10 @@ from purlin import tables as specs
 from purlin.operators.flatten import TableSpec
 from purlin.operators.frames import stack
 from purlin.operators.repair import KNOWN_FAULTS, RepairRule
-from purlin.operators.staging import has_json_name, stage, staged_documents
+from purlin.operators.staging import has_json_name, stage
 from purlin.sources.csv_tables import write_csv, write_tables
 from purlin.sources.datasets import landed_files
-from purlin.sources.documents import StagedDocuments, StoredDocuments
+from purlin.sources.documents import LandedDocuments, StoredDocuments
 from purlin.sources.landing import read_landing
 from purlin.sources.staging_area import StagingArea
 from purlin.workspace import new_folder
@@ -80,7 +80,7 @@ def stage_and_type(
     The typed copy is columnar, so each table built from it reads only its own fields.
     """
     files = read_landing(spark, source).where(has_json_name())
-    area = StagingArea(spark, f"{staging}/staged").write(stage(files, rules))
+    area = StagingArea(spark, staging).write(stage(files, rules))
     return area, StoredDocuments.write(area.documents().typed(), typed_path(staging))
 
 
@@ -91,8 +91,7 @@ def typed_path(staging: str) -> str:
 
 def load_table(files: DataFrame, table: TableSpec, output: str) -> DataFrame:
     """Write one table straight from landed files, converting only the fields that it needs."""
-    documents = StagedDocuments(staged_documents(files))
-    return write_csv(table.build(documents), f"{output}/{table.name}")
+    return write_csv(table.build(LandedDocuments(files)), f"{output}/{table.name}")
 
 
 def _load_one(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def publish_months(
     return dict(run_together(spark, publish, tables))
 
 
-def append_documents(sources: dict[str, DataFrame], path: str) -> StoredDocuments:
+def append_documents(sources: Mapping[str, DataFrame], output: str) -> StoredDocuments:
     """Write typed documents of several origins as one table under the declared schema.
 
     Fields are matched by name at every depth, and undeclared ones are dropped.
@@ -75,7 +75,7 @@ def append_documents(sources: dict[str, DataFrame], path: str) -> StoredDocument
         documents.to(TYPED_DOCUMENT).withColumn("origin", F.lit(origin))
         for origin, documents in sources.items()
     )
-    return StoredDocuments.write(appended, path)
+    return StoredDocuments.write(appended, f"{output}/documents")
 
 
 def write_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from purlin.operators.deliveries import last_deliveries
 from purlin.operators.staging import (
     REMOVED,
     SKIPPED,
-    has_json_name,
     has_status,
     is_document,
+    malformed_files,
     stage,
 )
 from purlin.sources.change_log import ChangeLog
@@ -22,14 +22,6 @@ from purlin.sources.documents import StagedDocuments
 from purlin.workspace import checkpoint, new_folder
 
 
-def malformed_files(files: DataFrame) -> DataFrame:
-    """The JSON files that are not exactly one strict object, with their text and what is wrong."""
-    skipped = stage(files.where(has_json_name()), rules=()).where(has_status(SKIPPED))
-    return skipped.select(
-        *files.columns, "reason", byte_count("file_text").alias("byte_count"), "detail"
-    )
-
-
 class Quarantine:
     """The held files, and the staged corrections of those that were released."""
 
@@ -38,8 +30,9 @@ class Quarantine:
 
     def hold(self, files: DataFrame) -> DataFrame:
         """Start over with the malformed ones among ``files``, and return them as stored."""
+        held = malformed_files(files).withColumn("byte_count", byte_count("file_text"))
         with self.log.commit(snapshot=True) as commit:
-            return commit.write("held", malformed_files(files))
+            return commit.write("held", held)
 
     def held(self) -> DataFrame:
         """The files that are still in quarantine, with their original text and its error."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from purlin.functions.lists import count_present
 from purlin.operators.mending import CUT, read_leniently
 from purlin.operators.repair import KNOWN_FAULTS, repaired
-from purlin.plans.ingest.quarantine import malformed_files
+from purlin.operators.staging import malformed_files
 from purlin.schema import DOCUMENT
 from purlin.sources.datasets import landed_files
 from purlin.tables import PLANE_TABLE

@@ -24,12 +24,12 @@ def edge_examples(edges: DataFrame) -> DataFrame:
     it falls both ways from a ridge or hip, and rises both ways from a valley. The features are
     angles and counts, so a document's units do not matter.
     """
-    condition = F.lower("edge_condition")
+    # The least label is found by its number, which keeps the aggregate in a hash table.
+    number = F.nullif(F.array_position(F.lit(list(CONDITIONS)), F.lower("edge_condition")), F.lit(0))
     distinct = (
         with_points(edges.where("mounting_plane_id IS NOT NULL"))
         .groupBy(*PLANE, "start", "end")
-        .agg(F.min(F.nullif(F.array_position(F.lit(list(CONDITIONS)), condition), F.lit(0))))
-        .toDF(*PLANE, "start", "end", "condition")
+        .agg(F.min(number).cast("int").alias("condition"))
     )
     on_planes = with_group_totals(
         checkpoint(distinct),
@@ -56,7 +56,7 @@ def edge_examples(edges: DataFrame) -> DataFrame:
         lookup(on_segments, files, ["source_file_name"])
         .withColumns(
             {
-                "label": F.element_at(F.lit(list(CONDITIONS)), F.col("condition").cast("int")),
+                "label": F.elt(F.col("condition"), *map(F.lit, CONDITIONS)),
                 "is_level": F.col("start.z") == F.col("end.z"),
             }
         )

@@ -55,9 +55,9 @@ def cluster_shapes(documents: Documents, types: int = ROOF_TYPES) -> DataFrame:
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(
-            k=types, weightCol="weight", predictionCol="cluster_id", tol=0.02, seed=seed
-        ).fit(cells)
+        # The default block solver fails when there are fewer distinct cells than types.
+        options = {"weightCol": "weight", "predictionCol": "cluster_id", "solver": "row"}
+        return KMeans(k=types, tol=0.02, seed=seed, **options).fit(cells)
 
     models = run_together(shapes.sparkSession, fit, range(RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -15,6 +15,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One row can be a document of several megabytes, so scans read fewer rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Rows wait in memory while their batch is in Python, so batches of documents are short too.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # The streams remember every delivery, which is more state than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

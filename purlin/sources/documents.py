@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from purlin.functions.nested import prune
 from purlin.operators.enforce import enforce_schema
+from purlin.operators.repair import KNOWN_FAULTS, RepairRule
+from purlin.operators.staging import typed_documents
 from purlin.schema import DOCUMENT, ROOT_COLUMNS
 
 _ROOT_KEYS = {column: key for key, column in ROOT_COLUMNS.items()}
@@ -34,29 +36,49 @@ class StoredDocuments:
 
 
 class StagedDocuments:
-    """Staged JSON texts seen as typed documents. A scan converts only the fields it needs.
+    """The rows of ``stage`` seen as typed documents. A scan converts only the fields it needs.
 
     The staged name becomes ``source_file_name``; the other staging columns come along.
-    ``schema`` may be any schema with the declared root keys, such as an exemplar's.
     """
 
-    def __init__(self, staged: DataFrame, schema: StructType = DOCUMENT):
+    def __init__(self, staged: DataFrame):
         self.sparkSession = staged.sparkSession
         self.staged = staged
-        self.schema = schema
 
     def scan(self, fields: Iterable[str]) -> DataFrame:
-        """One row per staged row, with the given dotted fields."""
-        parts = (field.partition(".") for field in fields)
-        keys = [_ROOT_KEYS[head] + dot + rest for head, dot, rest in parts if head in _ROOT_KEYS]
-        schema = prune(self.schema, keys or ["id"])
-        return enforce_schema(self.staged, schema).selectExpr(
-            *self.staged.columns,
-            "staged_name AS source_file_name",
-            *(f"document.{key} AS {ROOT_COLUMNS[key]}" for key in schema.names),
-        )
+        """One row per staged row, with the given dotted fields; null where it has no document."""
+        rows = enforce_schema(self.staged, _declared(fields))
+        return _with_root_columns(rows.selectExpr("*", "staged_name AS source_file_name"))
 
     def typed(self, carry: Sequence[str] = ()) -> DataFrame:
         """The whole documents, with their staged names and any staging columns to ``carry``."""
         columns = ["source_file_name", *ROOT_COLUMNS.values(), *carry]
         return self.scan(columns).select(columns)
+
+
+class LandedDocuments:
+    """The well-formed JSON files among landed files or deliveries, repaired and typed in one pass.
+
+    Nothing is staged, so the documents keep their ``file_name`` and have no staged name.
+    """
+
+    def __init__(self, files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS):
+        self.sparkSession = files.sparkSession
+        self.files, self.rules = files, rules
+
+    def scan(self, fields: Iterable[str]) -> DataFrame:
+        """One row per usable file, with the file's own columns and the given dotted fields."""
+        return _with_root_columns(typed_documents(self.files, _declared(fields), self.rules))
+
+
+def _declared(fields: Iterable[str]) -> StructType:
+    """The part of the declared schema that fields of a typed document come from."""
+    parts = (field.partition(".") for field in fields)
+    keys = [_ROOT_KEYS[head] + dot + rest for head, dot, rest in parts if head in _ROOT_KEYS]
+    return prune(DOCUMENT, keys or ["id"])
+
+
+def _with_root_columns(rows: DataFrame) -> DataFrame:
+    keys = rows.schema["document"].dataType.names
+    columns = (f"document.{key} AS {ROOT_COLUMNS[key]}" for key in keys)
+    return rows.selectExpr("*", *columns).drop("document")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.operators.frames import constants, spread
@@ -31,7 +31,7 @@ def read_folder(spark: SparkSession, folder: str, sender: str | None = None) ->
     filled = scan.select(
         name.alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
+        _as_text(F.col("content")).alias("file_text"),
     )
     # A scan passes over files without bytes. They are found in its listing, which holds URLs.
     listed = constants(spark, zip(scan.inputFiles()), "path string").select(
@@ -42,3 +42,10 @@ def read_folder(spark: SparkSession, folder: str, sender: str | None = None) ->
     return filled.unionByName(empty, allowMissingColumns=True).select(
         "file_name", F.lit(sender).cast("string").alias("sender"), "modified_at", "file_text"
     )
+
+
+def _as_text(content: Column) -> Column:
+    """Bytes that are not UTF-8 become the control character SUB, which makes any JSON malformed."""
+    text = content.cast("string")
+    marked = F.translate(F.make_valid_utf8(text), "\N{REPLACEMENT CHARACTER}", "\N{SUBSTITUTE}")
+    return F.when(F.is_valid_utf8(text), text).otherwise(marked)

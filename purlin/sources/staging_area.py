@@ -18,10 +18,10 @@ log = logging.getLogger(__name__)
 
 
 class StagingArea:
-    """The rows of ``stage``, stored without the raw text."""
+    """The rows of ``stage``, stored without the raw text in ``<root>/staged``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/staged"
 
     def write(self, staged: DataFrame, partition_by: str | None = None) -> StagingArea:
         """Replace the area's content, creating it if needed, and log what was skipped."""
@@ -35,7 +35,7 @@ class StagingArea:
         counts = tally.get
         log.info("Staged %s documents in %s", counts["documents"], self.path)
         if counts["skipped"]:
-            log.warning("Skipped %s malformed files; %s has their errors", counts["skipped"], self.path)
+            log.warning("Skipped %s malformed files, listed in %s", counts["skipped"], self.path)
         return self
 
     def outcomes(self) -> DataFrame:

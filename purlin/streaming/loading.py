@@ -9,9 +9,10 @@ from purlin.functions.sites import plane_count, plane_fields
 from purlin.functions.values import created_time
 from purlin.operators.frames import row_counts
 from purlin.operators.interleave import interleave
-from purlin.operators.staging import SKIPPED, has_status, is_document, stage, staged_documents
+from purlin.operators.staging import SKIPPED, has_status, is_document, stage
+from purlin.schema import ROOT_COLUMNS
 from purlin.sources.change_log import Commit
-from purlin.sources.documents import StagedDocuments
+from purlin.sources.documents import LandedDocuments, StagedDocuments
 from purlin.streaming.feed import FeedJob, once_each
 from purlin.tables import TABLES
 from purlin.workspace import cached
@@ -50,7 +51,7 @@ class TableStream(FeedJob):
     """
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        documents = StagedDocuments(staged_documents(feed)).typed(carry=["delivery_id"])
+        documents = LandedDocuments(feed).scan(ROOT_COLUMNS.values())
         return interleave(documents, TABLES, "delivery_id").dropDuplicates()
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
@@ -74,7 +75,7 @@ class CurrentRoofStream(FeedJob):
     output_mode, key, index = "update", "roof_id", "roofs"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        documents = StagedDocuments(staged_documents(feed)).scan(
+        documents = LandedDocuments(feed).scan(
             ["roof_id", "installation_id", "date_created", *plane_fields("id")]
         )
         model = F.struct(

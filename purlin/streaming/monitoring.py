@@ -14,8 +14,9 @@ from purlin.operators.staging import (
     SKIPPED,
     has_json_name,
     has_status,
+    is_well_formed,
+    repaired_texts,
     stage,
-    staged_documents,
 )
 from purlin.sources.change_log import Commit
 from purlin.streaming.feed import FeedJob, once_each
@@ -63,7 +64,7 @@ class DriftStream(FeedJob):
     output_mode, key, index = "update", "path", "paths"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        sightings = key_drift(staged_documents(feed)).where(F.col("drift") == UNDECLARED)
+        sightings = key_drift(repaired_texts(feed)).where(F.col("drift") == UNDECLARED)
         first = F.min(F.struct("received_at", "delivery_id"))
         return (
             sightings.select("path", "delivery_id", "received_at")
@@ -105,12 +106,12 @@ class TurnaroundStream(FeedJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         texts = feed.where(has_json_name() & F.isnotnull("file_text"))
-        events = stage(texts, rules=()).select(
+        events = texts.select(
             "delivery_id",
             "file_name",
             "sender",
             F.unix_micros("modified_at").alias("micros"),
-            has_status(SKIPPED).alias("is_malformed"),
+            (~is_well_formed()).alias("is_malformed"),
         )
         return once_each(events).withColumnRenamed("delivery_id", "event_id")
 

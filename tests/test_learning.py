@@ -24,6 +24,10 @@ def is_finite(number) -> bool:
     return number is not None and math.isfinite(number)
 
 
+def is_fifth(roof_id: int | None) -> bool:
+    return roof_id is not None and roof_id % 5 == 0
+
+
 def unit(model: dict, kind: str) -> str:
     return str(plain.at(model, f"siteModel.units.{kind}")).lower()
 
@@ -47,7 +51,7 @@ def check_predictions(rows: list[tuple], truth: dict, groups: dict) -> tuple[flo
 
 def test_edge_conditions_are_predicted_at_least_as_well_as_by_a_simple_rule(spark, data_dir):
     edges = pq.read_table(f"{data_dir}/loaded_edges.parquet").to_pylist()
-    held_out = {e["source_file_name"] for e in edges if e["roof_id"] in range(-(10**15), 10**15, 5)}
+    held_out = {edge["source_file_name"] for edge in edges if is_fifth(edge["roof_id"])}
     labels, sharing = defaultdict(set), defaultdict(set)
     for edge in edges:
         file, plane = edge["source_file_name"], edge["mounting_plane_id"]
@@ -71,7 +75,7 @@ def test_materials_are_predicted_about_as_well_as_by_pitch_bands(spark, data_dir
             if plane is not None:
                 label = (plane["roofMaterialType"] or "").strip(" ").lower()
                 label = None if label in ("none", "null", "n/a", "") else label
-                truth[name, *place] = label, model["id"] is not None and model["id"] % 5 == 0
+                truth[name, *place] = label, is_fifth(model["id"])
                 factor, pitch = DEGREES.get(unit(model, "angle")), plane["pitchAngle"]
                 groups[name, *place] = pitch * factor // 5 if factor and is_finite(pitch) else None
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from purlin import cli
+from purlin.operators.staging import malformed_files
 from purlin.plans.ingest import resume
 from purlin.plans.ingest.gate import gate_batches, refusal_notices
 from purlin.plans.ingest.intake import stage_coerced
 from purlin.plans.ingest.load import MalformedFilesError, load
-from purlin.plans.ingest.quarantine import Quarantine, malformed_files
+from purlin.plans.ingest.quarantine import Quarantine
 from purlin.plans.ingest.salvage import salvage_planes
 from purlin.tables import TABLES, TABLES_WITH_LINEAGE
 from tests.support import plain
@@ -129,9 +130,9 @@ def test_the_gate_stages_clean_batches_and_explains_refusals(spark, tmp_path):
         files_frame(spark, {"b.json": "{}", "c.json": "{", "d.json": ""}, sender=None)
     )
     gate_batches(files, f"{tmp_path}/staging", f"{tmp_path}/notices")
-    staged = spark.read.parquet(f"{tmp_path}/staging").select("staged_name", "staged_text")
-    assert_same_rows(staged, [("a_fixed.json", '{"id": 33}')])
-    (notice,) = records_of(spark.read.json(f"{tmp_path}/notices"))
+    staged = spark.read.parquet(f"{tmp_path}/staging/staged")
+    assert_same_rows(staged.select("staged_name", "staged_text"), [("a_fixed.json", '{"id": 33}')])
+    (notice,) = records_of(spark.read.json(f"{tmp_path}/notices/refusals"))
     assert [file["file_name"] for file in notice["files"]] == ["c.json", "d.json"]
     assert all(file["detail"] for file in notice["files"])
 

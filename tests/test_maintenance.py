@@ -60,13 +60,13 @@ def test_incremental_tables_equal_a_full_load_of_the_final_folder(spark, batches
 def test_restaging_leaves_no_stale_text_in_any_file(spark, batches, tmp_path):
     area = stage_in_parts(files_frame(spark, FOLDER), str(tmp_path))
     part = area.outcomes().where("file_name = 'twin.json'").first().part
-    untouched = list(tmp_path.glob(f"part={part}/*.parquet"))
+    untouched = list(tmp_path.glob(f"staged/part={part}/*.parquet"))
     for batch in batches:
         restage(area, batch)
 
-    texts = spark.read.parquet(str(tmp_path)).select("staged_name", "staged_text").dropna("all")
+    texts = spark.read.parquet(area.path).select("staged_name", "staged_text").dropna("all")
     assert sorted((n, plain.parse(text)) for n, text in rows_of(texts)) == sorted(FINAL.items())
-    assert list(tmp_path.glob(f"part={part}/*.parquet")) == untouched
+    assert list(tmp_path.glob(f"staged/part={part}/*.parquet")) == untouched != []
 
 
 def test_merging_roofs_again_changes_nothing_and_rejects_are_kept(spark, odd_dir, tmp_path):

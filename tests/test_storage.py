@@ -65,7 +65,7 @@ def test_landed_and_archived_documents_are_appended_under_one_schema(spark, make
     landed = StagedDocuments(staged_documents(files_frame(spark, {"a.json": document()})))
     sources = {"landing": landed.typed(), "archive": table(spark, data_dir, "site_models")}
     append_documents(sources, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path)).drop("origin")
+    stored = spark.read.parquet(f"{tmp_path}/documents").drop("origin")
     assert stored.schema == TYPED_DOCUMENT
     first, second = stored.collect()
     assert first == second
