@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from purlin.functions.sql import let, literal
+
 
 def type_name(data_type: DataType) -> str:
     """``struct``, ``array`` or the SQL name of a scalar type."""
@@ -54,6 +56,21 @@ def prune(data_type: DataType, fields: Iterable[str]) -> DataType:
     )
 
 
+def lists_only(data_type: DataType) -> DataType:
+    """Keep only the lists of a type, and the structs that lead to them."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(lists_only(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    return StructType(
+        [
+            StructField(field.name, lists_only(field.dataType))
+            for field in data_type
+            if any(isinstance(kind, ArrayType) for _, kind in typed_paths(field.dataType, ""))
+        ]
+    )
+
+
 def leaf_counts(column: str, schema: StructType) -> Column:
     """For each of ``leaves(schema)``, in order, how many non-null values the struct has there."""
 
@@ -63,17 +80,15 @@ def leaf_counts(column: str, schema: StructType) -> Column:
             members = [counts(f"{values}.{field.name}", field.dataType) for field in data_type]
             return f"concat({', '.join(members)})" if members else "array_repeat(0, 0)"
         if isinstance(data_type, ArrayType):
-            inner = counts("elements", data_type.elementType)
-            return f"transform(array(flatten({present})), elements -> {inner})[0]"
+            return let("elements", f"flatten({present})", counts("elements", data_type.elementType))
         return f"array(size({present}))"
 
-    numbered = _numbered(schema)
-    roots = f"array(CAST({column} AS {numbered.simpleString()}))"
-    return F.expr(f"transform(array({roots}), roots -> {counts('roots', numbered)})[0]")
+    struct, schema = _addressable(column, schema)
+    return F.expr(let("roots", f"array({struct})", counts("roots", schema)))
 
 
 def any_text_matches(column: str, schema: StructType, pattern: str) -> Column:
-    """Whether a string anywhere in the struct matches a regular expression; null means no."""
+    """Whether a string anywhere in the struct matches a regular expression; never null."""
 
     def test(value: str, data_type: DataType) -> str:
         if isinstance(data_type, StructType):
@@ -82,19 +97,31 @@ def any_text_matches(column: str, schema: StructType, pattern: str) -> Column:
         if isinstance(data_type, ArrayType):
             inner = test("element", data_type.elementType)
             return inner and f"exists({value}, element -> {inner})"
-        return f"{value} RLIKE r'{pattern}'" if isinstance(data_type, StringType) else ""
+        return f"{value} RLIKE {literal(pattern)}" if isinstance(data_type, StringType) else ""
 
-    numbered = _numbered(schema)
-    roots = f"array(CAST({column} AS {numbered.simpleString()}))"
-    return F.expr(test(roots, ArrayType(numbered)) or "false")
+    struct, schema = _addressable(column, schema)
+    return F.expr(f"{let('root', struct, test('root', schema) or 'false')} IS TRUE")
 
 
-def _numbered(data_type: DataType) -> DataType:
-    """The type with its fields named by position.
+def _addressable(column: str, schema: StructType) -> tuple[str, StructType]:
+    """A struct and its type, in a form in which SQL can name every field.
 
-    Keys found in documents may hold any character or differ only in case, so generated
-    expressions address them through this type. Casting to it moves no data.
+    Keys found in documents may hold any character or differ only in case. Such a struct is cast
+    to a type whose fields are named by position.
     """
+    structs = [kind for _, kind in typed_paths(schema, "") if isinstance(kind, StructType)]
+    if all(map(_has_plain_names, structs)):
+        return column, schema
+    numbered = _numbered(schema)
+    return f"CAST({column} AS {numbered.simpleString()})", numbered
+
+
+def _has_plain_names(struct: StructType) -> bool:
+    plain = {name.lower() for name in struct.names if name.isascii() and name.isidentifier()}
+    return len(plain) == len(struct)
+
+
+def _numbered(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_numbered(data_type.elementType))
     if isinstance(data_type, StructType):

@@ -1,8 +1,10 @@
-"""Strict JSON in the JVM: the one judge of what is a well-formed document.
+"""Strict JSON in the JVM: the one place that decides what is a well-formed document.
 
 ``from_json`` stops after the first value and overlooks whatever follows it. So a text is parsed as
-the first element of a list whose second element is a seal. The seal arrives in second place only
-if the text is one whole value and nothing more, and no text can forge it, as its key is random.
+the first value of a map whose second key is a seal. The seal arrives in second place only if the
+text is one whole value and nothing more, and no text can forge it, as it is random.
+
+The functions take the name of a string column.
 """
 
 from __future__ import annotations
@@ -11,58 +13,66 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from purlin.functions.values import holds
+from purlin.functions.sql import has_unicode_escape, let, literal
 
 # RFC 8259 lets a reader limit nesting and numbers. These limits keep whatever the JVM accepts
 # within reach of Python's parser too.
 MAX_DEPTH = 2000
 MAX_DIGITS = 4000
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_FAULT = f"fault_{uuid.uuid4().hex}"
+
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": str(MAX_DEPTH),
     "maxNumLen": str(MAX_DIGITS),
     "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": _FAULT,
 }
 
-_SEAL = f"seal_{uuid.uuid4().hex}"
-_FAULT = "fault"
+_DOCUMENT = f"get(map_values(parsed.{_SEAL}), 0)"
 # The parser's one lapse: it takes some non-ASCII letters for the digits of a Unicode escape.
 _BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: str) -> Column:
     """Whether the text is exactly one JSON object by RFC 8259. No value is converted."""
-    return _sealed_object(text, StructType()).isNotNull()
+    return is_flawless(text, StructType())
+
+
+def is_flawless(text: str, schema: StructType) -> Column:
+    """Whether the text is a well-formed object whose declared values all fit; never null."""
+    return F.expr(let("parsed", _parse_sealed(text, schema), _verdict(text)))
 
 
-def parse_if_flawless(text: Column, schema: StructType) -> Column:
-    """The text as a struct; null if it is malformed or any of its values does not fit the schema."""
-    return F.transform(
-        F.array(_sealed_object(text, schema)), lambda document: document.dropFields(_SEAL)
-    )[0]
+def parse_object(text: str, schema: StructType) -> Column:
+    """A struct of ``is_flawless`` and the ``document`` as far as Spark could read it."""
+    both = f"struct({_verdict(text)} AS is_flawless, {_DOCUMENT} AS document)"
+    return F.expr(let("parsed", _parse_sealed(text, schema), both))
 
 
-def may_repeat_a_key(text: Column) -> Column:
-    """Whether a well-formed text is refused by the variant parser, as it is if it repeats a key."""
-    return F.try_parse_json(text).isNull()
+def may_repeat_a_key(text: str) -> Column:
+    """Whether the variant parser refuses a text, as it does if an object repeats a key."""
+    return F.expr(f"try_parse_json({text}) IS NULL")
 
 
-def _sealed_object(text: Column, schema: StructType) -> Column:
-    element = StructType([*schema, StructField(_SEAL, BooleanType())])
-    envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
-        StructType([StructField(_SEAL, ArrayType(element)), StructField(_FAULT, StringType())]),
-        {**STRICT_OPTIONS, "columnNameOfCorruptRecord": _FAULT},
+def _parse_sealed(text: str, schema: StructType) -> str:
+    sealed = f"""concat('{{"{_SEAL}":{{"text":', {text}, ',"{_SEAL}":null}}}}')"""
+    envelope = StructType(
+        [StructField(_SEAL, MapType(StringType(), schema)), StructField(_FAULT, StringType())]
     )
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_OPTIONS.items())
+    return f"from_json({sealed}, {literal(envelope.json())}, map({options}))"
 
-    def content(parsed: Column) -> Column:
-        is_sealed = parsed[_FAULT].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
-        return F.when(is_sealed, F.get(parsed[_SEAL], 0))
 
-    has_broken_escape = holds(text, "\\u") & text.rlike(_BROKEN_ESCAPE)
-    # A function over a list of one element gives the parsed text a name, so it is parsed once.
-    return F.when(~has_broken_escape, F.transform(F.array(envelope), content)[0])
+def _verdict(text: str) -> str:
+    return f"""
+        parsed.{_FAULT} IS NULL
+        AND {_DOCUMENT} IS NOT NULL
+        AND get(map_keys(parsed.{_SEAL}), 1) <=> '{_SEAL}'
+        AND NOT ({has_unicode_escape(text)} AND {text} RLIKE {literal(_BROKEN_ESCAPE)})
+    """

@@ -50,11 +50,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def holds(text: Column, piece: Column | str) -> Column:
-    """Whether the text contains a piece. Spark searches bytes several times faster than strings."""
-    return F.contains(text.cast("binary"), F.lit(piece).cast("binary"))
-
-
 def byte_count(text: Column | str) -> Column:
     """The UTF-8 length of a text."""
     return F.octet_length(text).cast("long")

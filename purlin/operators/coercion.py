@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from purlin.functions import json_text
-from purlin.functions.values import holds
+from purlin.functions.sql import has_unicode_escape
 from purlin.operators.enforce import fits
 from purlin.operators.frames import compute_once
 from purlin.operators.repair import JSON_INTEGER, JSON_NUMBER
@@ -32,10 +32,10 @@ def coerce_numbers(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFram
         return json_text.compact(_coerced(json_text.parse(text), schema, "", places)), places
 
     text = F.col("staged_text")
-    suspected = F.when(holds(text, "\\u") | text.rlike(f'"{JSON_NUMBER}"'), text)
+    is_suspected = F.expr(has_unicode_escape("staged_text")) | text.rlike(f'"{JSON_NUMBER}"')
     coerce = json_text.per_text(unquote, "struct<text: string, places: array<string>>")
     return (
-        compute_once(staged, _coerced=coerce(suspected))
+        compute_once(staged, _coerced=coerce(F.when(is_suspected, text)))
         .withColumns(
             {
                 "staged_text": F.coalesce("_coerced.text", text),

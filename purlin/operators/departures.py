@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from purlin.functions import json_text
-from purlin.functions.strict_json import is_json_object, parse_if_flawless
+from purlin.functions.strict_json import is_flawless, is_json_object
 from purlin.operators.enforce import fits
 from purlin.schema import DOCUMENT
 
@@ -62,8 +62,7 @@ def mistyped_values(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFra
     misfits = json_text.per_text(
         count_misfits, "array<struct<path: string, found_type: string, value_count: bigint>>"
     )
-    text = F.col("staged_text")
-    faulty = staged.where(parse_if_flawless(text, schema).isNull() & is_json_object(text))
+    faulty = staged.where(~is_flawless("staged_text", schema) & is_json_object("staged_text"))
     return faulty.select("*", F.inline(misfits("staged_text")))
 
 

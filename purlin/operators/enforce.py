@@ -1,11 +1,17 @@
-"""Read JSON texts under a schema, so that a value that does not fit costs only itself."""
+"""Read JSON texts under a schema, so that a value that does not fit costs only itself.
+
+One pass in the JVM validates and converts a document, and turns a mistyped member into null. It
+goes wrong in three rare cases: a mistyped list element loses the whole list, a mistyped repeat of
+a key keeps the earlier value, and numbers inside a string field are respelled. Only documents
+that may be such cases are trimmed to the schema in Python and parsed again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,9 +23,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from purlin.functions import json_text
-from purlin.functions.nested import any_text_matches
-from purlin.functions.strict_json import STRICT_OPTIONS, is_json_object, parse_if_flawless
+from purlin.functions import json_text, strict_json
+from purlin.functions.nested import any_text_matches, lists_only
 from purlin.operators.frames import compute_once
 
 # The start of a string that Spark may have made from an object, a list or a fraction.
@@ -32,24 +37,38 @@ def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Undeclared keys are dropped, and an absent or mistyped value alone becomes null. A string field
     takes any value, as its compact JSON text.
-
-    One pass in the JVM validates and converts an ordinary document. That pass would lose a whole
-    list to one mistyped element, and would respell the numbers of an object in a string field. So
-    the few documents with a misfit are trimmed to the schema in Python and parsed again.
     """
+    read = compute_once(first_reading(rows, schema), document=final_reading(schema))
+    return read.drop("_parsed", "_is_doubtful", "_is_object")
+
+
+def first_reading(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The JVM's pass over ``staged_text``: adds ``_is_object`` and what ``final_reading`` uses."""
+    is_reliable = F.col("_parsed.is_flawless")
+    if rows.sparkSession.conf.get("spark.sql.json.enablePartialResults") == "true":
+        has_whole_lists = strict_json.is_flawless("staged_text", lists_only(schema))
+        is_reliable |= has_whole_lists & ~strict_json.may_repeat_a_key("staged_text")
+    is_doubtful = F.when(
+        is_reliable, any_text_matches("_parsed.document", schema, _REWRITTEN_JSON)
+    ).when(strict_json.is_json_object("staged_text"), True)
+
+    parsed = compute_once(rows, _parsed=strict_json.parse_object("staged_text", schema))
+    judged = compute_once(parsed, _is_doubtful=is_doubtful)
+    return judged.selectExpr("*", "_is_doubtful IS NOT NULL AS _is_object")
+
+
+def final_reading(schema: StructType) -> Column:
+    """The document in a row from ``first_reading``, read again if it was doubtful."""
     fit = _fitter(schema)
 
     def trim(text: str) -> str:
         return json_text.compact(fit(json_text.parse(text)))
 
-    text, first = F.col("staged_text"), F.col("_first")
-    needs_trimming = F.when(first.isNull(), is_json_object(text)).otherwise(
-        any_text_matches("_first", schema, _REWRITTEN_JSON)
+    trimmed = json_text.per_text(trim, "string")(F.expr("if(_is_doubtful, staged_text, NULL)"))
+    return F.coalesce(
+        F.expr("if(NOT _is_doubtful, _parsed.document, NULL)"),
+        F.from_json(trimmed, schema, strict_json.STRICT_OPTIONS),
     )
-    parsed = compute_once(rows, _first=parse_if_flawless(text, schema))
-    parsed = compute_once(parsed, _misfit=F.when(needs_trimming, text))
-    second = F.from_json(json_text.per_text(trim, "string")("_misfit"), schema, STRICT_OPTIONS)
-    return compute_once(parsed, document=F.coalesce(second, first)).drop("_first", "_misfit")
 
 
 def fits(value: Any, data_type: DataType) -> bool:

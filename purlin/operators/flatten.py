@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from purlin.functions.sql import quoted
 from purlin.functions.values import without_null_token
 
 
@@ -97,11 +98,6 @@ def _is_in(part: str, field: str) -> bool:
     return part.startswith(f"{field}.")
 
 
-def quoted(name: str) -> str:
-    """A column name in the form that Spark takes literally, dots included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

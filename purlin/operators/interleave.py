@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+from purlin.functions.sql import quoted
 from purlin.functions.values import NULL_TOKENS
-from purlin.operators.flatten import TableSpec, quoted
+from purlin.operators.flatten import TableSpec
 
 
 def interleave(documents: DataFrame, tables: Sequence[TableSpec], document_id: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purlin.operators.flatten import quoted
+from purlin.functions.sql import literal, quoted
 from purlin.operators.frames import stack
 
 
@@ -22,7 +22,7 @@ def per_column(tables: Mapping[str, DataFrame], **measures: str) -> DataFrame:
             ", ".join(
                 [
                     f"{position} AS column_position",
-                    f"{_text_literal(column)} AS column_name",
+                    f"{literal(column)} AS column_name",
                     *(f"{sql.format(column=quoted(column))} AS {m}" for m, sql in measures.items()),
                 ]
             )
@@ -33,7 +33,3 @@ def per_column(tables: Mapping[str, DataFrame], **measures: str) -> DataFrame:
         return totals.select(F.lit(name).alias("table_name"), F.inline("profile"))
 
     return stack(profile(name, rows) for name, rows in tables.items())
-
-
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

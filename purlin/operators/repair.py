@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass, fields
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from purlin.functions.values import holds
+from purlin.functions.sql import has_unicode_escape, holds, literal
 
 JSON_INTEGER = r"-?(?:0|[1-9][0-9]*)"
 JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
@@ -75,34 +75,25 @@ KNOWN_FAULTS = (
 )
 
 
-def repaired(text: Column, rules: Sequence[RepairRule]) -> Column:
-    """The text with every match of the rules replaced. Malformed text stays malformed."""
+def repaired(text: str, rules: Sequence[RepairRule]) -> Column:
+    """The named column with every match of the rules replaced. Malformed text stays malformed."""
     if not rules:
-        return text
-    return F.aggregate(
-        _suspected(text, rules),
-        text,
-        lambda so_far, rule: F.regexp_replace(so_far, rule["pattern"], rule["replacement"]),
-    )
+        return F.col(text)
+    step = "(so_far, rule) -> regexp_replace(so_far, rule.pattern, rule.replacement)"
+    return F.expr(f"aggregate({_suspected(text, rules)}, {text}, {step})")
 
 
-def rule_hits(text: Column, rules: Sequence[RepairRule]) -> Column:
+def rule_hits(text: str, rules: Sequence[RepairRule]) -> Column:
     """A list of ``rule_name`` and ``hit_count`` for the rules that match; empty for null text."""
-    hits = F.transform(
-        _suspected(text, rules),
-        lambda rule: F.struct(
-            rule["name"].alias("rule_name"),
-            F.regexp_count(text, rule["pattern"]).cast("long").alias("hit_count"),
-        ),
-    )
-    return F.filter(hits, lambda hit: hit["hit_count"] > 0)
+    hit = f"struct(rule.name AS rule_name, bigint(regexp_count({text}, rule.pattern)) AS hit_count)"
+    hits = f"transform({_suspected(text, rules)}, rule -> {hit})"
+    return F.expr(f"filter({hits}, hit -> hit.hit_count > 0)")
 
 
-def _suspected(text: Column, rules: Sequence[RepairRule]) -> Column:
+def _suspected(text: str, rules: Sequence[RepairRule]) -> str:
     """The rules whose clue is in the text, or could hide behind a Unicode escape."""
     members = ", ".join(f"{field.name}: string" for field in fields(RepairRule))
-    listed = F.array(*(F.struct(*map(F.lit, astuple(rule))) for rule in rules))
-    listed = listed.cast(f"array<struct<{members}>>")
-    return F.when(holds(text, "\\u"), listed).otherwise(
-        F.filter(listed, lambda rule: holds(text, rule["clue"]))
-    )
+    structs = ", ".join(f"struct({', '.join(map(literal, astuple(rule)))})" for rule in rules)
+    listed = f"CAST(array({structs}) AS array<struct<{members}>>)"
+    with_clue = f"filter({listed}, rule -> {holds(text, 'rule.clue')})"
+    return f"if({has_unicode_escape(text)}, {listed}, {with_clue})"

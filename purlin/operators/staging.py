@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purlin.functions import json_text
+from purlin.functions.sql import holds, literal, quoted
 from purlin.functions.strict_json import is_json_object, may_repeat_a_key
-from purlin.functions.values import holds
-from purlin.operators.enforce import enforce_schema
+from purlin.operators.enforce import enforce_schema, final_reading, first_reading
 from purlin.operators.frames import compute_once
 from purlin.operators.repair import KNOWN_FAULTS, RepairRule, repaired, rule_hits
 from purlin.schema import DOCUMENT
@@ -27,15 +27,28 @@ FIXED_SUFFIX = "_fixed.json"
 # What became of a file. The first status that applies is given.
 IGNORED, REMOVED, SKIPPED, FIXED, STAGED = "ignored", "removed", "skipped", "fixed", "staged"
 
+_HAS_JSON_NAME = f"endswith(file_name, '{SUFFIX}')"
+_STATUS = f"""CASE
+    WHEN NOT {_HAS_JSON_NAME} THEN '{IGNORED}'
+    WHEN _text IS NULL THEN '{REMOVED}'
+    WHEN NOT _is_object THEN '{SKIPPED}'
+    WHEN size(repairs) > 0 THEN '{FIXED}'
+    ELSE '{STAGED}'
+END"""
+_STAGED_NAME = f"""CASE status
+    WHEN '{FIXED}' THEN substring_index(file_name, '.', 1) || '{FIXED_SUFFIX}'
+    WHEN '{STAGED}' THEN file_name
+END"""
+
 
 def has_json_name() -> Column:
     """Whether ``file_name`` marks the file as a document. Case matters."""
-    return F.col("file_name").endswith(SUFFIX)
+    return F.expr(_HAS_JSON_NAME)
 
 
 def has_status(*statuses: str) -> Column:
     """Whether a row from ``stage`` has one of the statuses."""
-    return F.col("status").isin(*statuses)
+    return F.expr(f"status IN ({', '.join(map(literal, statuses))})")
 
 
 def is_document() -> Column:
@@ -45,13 +58,12 @@ def is_document() -> Column:
 
 def is_well_formed() -> Column:
     """Whether ``file_text`` is exactly one strict JSON object; false for null."""
-    return is_json_object(F.col("file_text"))
+    return is_json_object("file_text")
 
 
 def with_repairs(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
     """The JSON files with their repaired text as ``staged_text``. Malformed text stays so."""
-    text = repaired(F.col("file_text"), rules)
-    return files.where(has_json_name()).withColumn("staged_text", text)
+    return compute_once(files.where(has_json_name()), staged_text=repaired("file_text", rules))
 
 
 def repaired_texts(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
@@ -74,57 +86,59 @@ def malformed_files(files: DataFrame) -> DataFrame:
 
 
 def stage(
-    files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS, *, unique_keys: bool = False
+    files: DataFrame,
+    rules: Sequence[RepairRule] = KNOWN_FAULTS,
+    *,
+    schema: StructType | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
-    """Judge and repair every row, dropping none. The columns added are:
+    """Check and repair every row, dropping none. The columns added are:
 
     - ``status``: ignored (another suffix), removed (null text), skipped (not exactly one strict
       JSON object), fixed (a rule matched) or staged;
     - ``staged_name`` and ``staged_text``, one line of JSON, for fixed and staged files;
     - ``repairs``, the rules that matched and how often;
-    - ``reason`` (empty, not_object or syntax) and ``detail`` for skipped files.
+    - ``reason`` (empty, not_object or syntax) and ``detail`` for skipped files;
+    - with a ``schema``, the typed ``document``, from the same parse that validates the text.
 
     Of repeated keys the last wins, here and in every later read. They are removed from repaired
     documents, and with ``unique_keys`` from all, which costs a second parse of each.
 
     Python sees only the malformed texts, to explain them, and the texts that must lose a key.
     """
-    text = F.when(has_json_name(), F.col("file_text"))
-    is_object, changed, has_repeats = F.col("_is_object"), F.col("_changed"), F.col("_has_repeats")
-    current = F.coalesce(changed, text)
-    without_repeats = json_text.per_text(_without_repeated_keys, "string")
-
-    rows = compute_once(files, _is_object=is_json_object(text), _repaired=repaired(text, rules))
-    rows = compute_once(rows, _changed=F.when(is_object, F.nullif("_repaired", text)))
-    is_checked = is_object if unique_keys else changed.isNotNull()
-    rows = compute_once(rows, _has_repeats=is_checked & may_repeat_a_key(current))
-    # Hits are counted once repeated keys are gone: a fault that a later key overrides is none.
-    before = F.when(changed.isNotNull(), text)
+    rows = files.selectExpr("*", f"if({_HAS_JSON_NAME}, file_text, NULL) AS _text")
+    rows = compute_once(rows, staged_text=repaired("_text", rules))
+    if schema is None:
+        rows, typed = compute_once(rows, _is_object=is_json_object("_text")), {}
+    else:
+        rows, typed = first_reading(rows, schema), {"document": final_reading(schema)}
+
+    was_changed = "_is_object AND staged_text <> _text"
+    is_checked = F.expr("_is_object" if unique_keys else was_changed)
     rows = compute_once(
         rows,
-        _before=F.coalesce(without_repeats(F.when(has_repeats, before)), before),
-        _unique=without_repeats(F.when(has_repeats, current)),
-        _problem=_problem(F.when(~is_object, text)),
+        _faulty=F.expr(f"if({was_changed}, _text, NULL)"),
+        _has_repeats=is_checked & may_repeat_a_key("staged_text"),
     )
-    rows = compute_once(rows, repairs=rule_hits(F.col("_before"), rules))
-
-    status = (
-        F.when(~has_json_name(), IGNORED)
-        .when(text.isNull(), REMOVED)
-        .when(~is_object, SKIPPED)
-        .when(F.size("repairs") > 0, FIXED)
-        .otherwise(STAGED)
+    # All that needs Python is asked for in one step, so that a task needs a single worker.
+    without_repeats = json_text.per_text(_without_repeated_keys, "string")
+    rows = compute_once(
+        rows,
+        _before=F.coalesce(without_repeats(F.expr("if(_has_repeats, _faulty, NULL)")), "_faulty"),
+        _unique=without_repeats(F.expr("if(_has_repeats, staged_text, NULL)")),
+        _problem=_problem(F.expr("if(_is_object, NULL, _text)")),
+        **typed,
     )
-    fixed_name = F.concat(F.substring_index("file_name", ".", 1), F.lit(FIXED_SUFFIX))
-    staged_name = F.when(has_status(FIXED), fixed_name).when(has_status(STAGED), F.col("file_name"))
-    return rows.withColumn("status", status).select(
-        *files.columns,
+    # Hits are counted once repeated keys are gone: a fault that a later key overrides is none.
+    rows = compute_once(rows, repairs=rule_hits("_before", rules))
+    return rows.withColumn("status", F.expr(_STATUS)).selectExpr(
+        *map(quoted, files.columns),
         "status",
-        staged_name.alias("staged_name"),
-        F.when(is_object, F.coalesce("_unique", _one_line(current))).alias("staged_text"),
+        f"{_STAGED_NAME} AS staged_name",
+        f"if(_is_object, coalesce(_unique, {_one_line('staged_text')}), NULL) AS staged_text",
         "repairs",
-        "_problem.reason",
-        "_problem.detail",
+        "_problem.*",
+        *typed,
     )
 
 
@@ -133,10 +147,10 @@ def staged_documents(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULT
     return stage(files.where(has_json_name()), rules).where(is_document()).drop("reason", "detail")
 
 
-def _one_line(text: Column) -> Column:
+def _one_line(text: str) -> str:
     """Valid JSON without its line breaks, which can only be white space between tokens."""
-    has_breaks = holds(text, "\n") | holds(text, "\r")
-    return F.when(has_breaks, F.regexp_replace(text, r"[\r\n]\s*", "")).otherwise(text)
+    has_breaks = " OR ".join(holds(text, literal(line_break)) for line_break in "\n\r")
+    return rf"if({has_breaks}, regexp_replace({text}, r'[\r\n]\s*', ''), {text})"
 
 
 def _without_repeated_keys(text: str) -> str:

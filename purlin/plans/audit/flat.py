@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purlin.functions.sql import quoted
 from purlin.functions.values import NULL_TOKENS, is_null_token
-from purlin.operators.flatten import clean_null_tokens, quoted, text_columns
+from purlin.operators.flatten import clean_null_tokens, text_columns
 from purlin.operators.frames import stack
 from purlin.operators.keyed import lookup
 from purlin.sources.datasets import loaded_tables, table

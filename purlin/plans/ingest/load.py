@@ -1,4 +1,4 @@
-"""The whole job: validate, repair and stage a folder of site models, and write its tables as CSV."""
+"""The whole job: validate, repair and stage a folder of site models, then write its CSV tables."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from purlin import tables as specs
 from purlin.operators.flatten import TableSpec
 from purlin.operators.frames import stack
 from purlin.operators.repair import KNOWN_FAULTS, RepairRule
-from purlin.operators.staging import has_json_name, stage
+from purlin.operators.staging import has_json_name
 from purlin.sources.csv_tables import write_csv, write_tables
 from purlin.sources.datasets import landed_files
-from purlin.sources.documents import LandedDocuments, StoredDocuments
+from purlin.sources.documents import LandedDocuments, stage_typed
 from purlin.sources.landing import read_landing
 from purlin.sources.staging_area import StagingArea
 from purlin.workspace import new_folder
@@ -60,38 +60,32 @@ def load(
     Malformed files are skipped and reported; if ``strict``, they stop the load before any table
     is touched. Running it again replaces the staged documents and the tables.
     """
-    area, documents = stage_and_type(spark, source, staging, rules)
+    area = stage_source(spark, source, staging, rules)
     skipped = area.skipped()
     if strict and (example := skipped.first()):
         raise MalformedFilesError(
             f"{example.file_name}: {example.detail}. All malformed files are listed in {area.path}."
         )
-    return LoadResult(write_tables(documents, tables, output, single_file), skipped)
+    return LoadResult(write_tables(area.documents(), tables, output, single_file), skipped)
 
 
-def stage_and_type(
+def stage_source(
     spark: SparkSession,
     source: str | DataFrame,
     staging: str,
     rules: Sequence[RepairRule] = KNOWN_FAULTS,
-) -> tuple[StagingArea, StoredDocuments]:
-    """Stage the source, then read the staged documents once under the declared schema.
+) -> StagingArea:
+    """Stage each repaired document as text and as typed columns, in one pass over the source.
 
-    The typed copy is columnar, so each table built from it reads only its own fields.
+    This is the only time that a load parses JSON: each table then reads just its own columns.
     """
     files = read_landing(spark, source).where(has_json_name())
-    area = StagingArea(spark, staging).write(stage(files, rules))
-    return area, StoredDocuments.write(area.documents().typed(), typed_path(staging))
-
-
-def typed_path(staging: str) -> str:
-    """Where a load keeps its typed documents."""
-    return f"{staging}/typed"
+    return StagingArea(spark, staging).write(stage_typed(files, rules))
 
 
 def load_table(files: DataFrame, table: TableSpec, output: str) -> DataFrame:
     """Write one table straight from landed files, converting only the fields that it needs."""
-    return write_csv(table.build(LandedDocuments(files)), f"{output}/{table.name}")
+    return write_csv(table.build(LandedDocuments(files)), output, table.name)
 
 
 def _load_one(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

@@ -11,11 +11,11 @@ from purlin.functions.sites import obstruction_count, plane_count, plane_fields
 from purlin.functions.values import created_time
 from purlin.operators.flatten import Documents, TableSpec, scan
 from purlin.operators.frames import stack
-from purlin.operators.staging import staged_documents
+from purlin.operators.staging import is_document
 from purlin.schema import TYPED_DOCUMENT
 from purlin.sources.csv_tables import write_tables
 from purlin.sources.datasets import archive, landed_files, table_path
-from purlin.sources.documents import StagedDocuments, StoredDocuments
+from purlin.sources.documents import StoredDocuments, stage_typed
 from purlin.tables import OBSTRUCTION_TABLE, OBSTRUCTIONS, ROOF_TABLE, TABLES
 from purlin.workspace import new_folder, run_together
 
@@ -108,7 +108,7 @@ def write_monthly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed and the archived documents as one table, and list them with their origin."""
     sources = {
-        "landing": StagedDocuments(staged_documents(landed_files(spark, data_dir))).typed(),
+        "landing": stage_typed(landed_files(spark, data_dir)).where(is_document()),
         "archive": spark.read.schema(TYPED_DOCUMENT).parquet(table_path(data_dir, "site_models")),
     }
     stored = append_documents(sources, new_folder(spark, "documents"))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purlin.operators.flatten import TableSpec
 from purlin.operators.frames import stack
-from purlin.plans.ingest.load import stage_and_type, typed_path
-from purlin.schema import TYPED_DOCUMENT
+from purlin.plans.ingest.load import stage_source
 from purlin.sources.csv_tables import read_csv, write_csv
 from purlin.sources.datasets import landed_files
-from purlin.sources.documents import StoredDocuments
 from purlin.sources.files import Location
+from purlin.sources.staging_area import StagingArea
 from purlin.tables import TABLES
 from purlin.workspace import new_folder, run_together
 
@@ -37,7 +36,7 @@ class ResumableLoad:
     ):
         self.spark, self.source, self.staging, self.output = spark, source, staging, output
         self.single_file = single_file
-        self._documents = StoredDocuments(spark, typed_path(staging), TYPED_DOCUMENT)
+        self._area = StagingArea(spark, staging)
 
     def progress(self) -> dict[str, int]:
         """Each finished step with the number of the run that finished it."""
@@ -59,18 +58,18 @@ class ResumableLoad:
 
         record(_START)
         if _STAGING not in finished:
-            stage_and_type(self.spark, self.source, self.staging)
+            self._area = stage_source(self.spark, self.source, self.staging)
             record(_STAGING)
         run_together(self.spark, finish, [table for table in tables if table.name not in finished])
 
     def write(self, table: TableSpec) -> None:
         """Write one table from the staged documents, without recording it as finished."""
-        write_csv(table.build(self._documents), f"{self.output}/{table.name}", self.single_file)
+        write_csv(table.build(self._area.documents()), self.output, table.name, self.single_file)
 
     def read(self, table: TableSpec) -> DataFrame:
         """The records in a table's folder."""
-        schema = table.flat_rows(self._documents).schema
-        return read_csv(self.spark, f"{self.output}/{table.name}", schema)
+        schema = table.flat_rows(self._area.documents()).schema
+        return read_csv(self.spark, self.output, table.name, schema)
 
     def summary(self, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
         """Each of the finished tables with the run that finished it and its number of records."""

@@ -29,7 +29,7 @@ def salvage_planes(malformed: DataFrame) -> DataFrame:
     def is_whole(struct: str) -> Column:
         return F.isnotnull(struct) & F.isnull(f"{struct}.{CUT}")
 
-    documents = read_leniently(malformed, repaired(F.col("file_text"), KNOWN_FAULTS), DOCUMENT)
+    documents = read_leniently(malformed, repaired("file_text", KNOWN_FAULTS), DOCUMENT)
     planes = (
         documents.selectExpr("*", "document.id AS roof_id")
         .selectExpr("*", "posexplode(document.siteModel.buildings) AS (building_index, building)")

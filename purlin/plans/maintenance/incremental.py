@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purlin.operators.deliveries import PRECEDENCE, as_first_load, effective_changes
 from purlin.operators.flatten import TableSpec
-from purlin.operators.staging import has_json_name, is_document, stage
+from purlin.operators.staging import has_json_name
+from purlin.schema import TYPED_DOCUMENT
 from purlin.sources.change_log import ChangeLog
 from purlin.sources.datasets import landed_files, table
-from purlin.sources.documents import StagedDocuments, StoredDocuments
+from purlin.sources.documents import StoredOutcomes, stage_typed
 from purlin.tables import PLANE_TABLE, TABLES
-from purlin.workspace import new_folder
+from purlin.workspace import new_folder, run_together
 
 _FILES = "files"
 _VERSION = ("file_name", *PRECEDENCE)
@@ -49,16 +50,15 @@ class IncrementalTables:
         return spec.merge(self.log.read(spec.name).drop("file_name"))
 
     def _store(self, versions: DataFrame, snapshot: bool) -> None:
-        files = StagedDocuments(stage(versions)).typed(carry=[*_VERSION, "status"])
+        files = stage_typed(versions).selectExpr(*_VERSION, "status", *TYPED_DOCUMENT.names)
         with self.log.commit(snapshot=snapshot) as commit:
-            commit.write(_FILES, files)
-            stored = StoredDocuments(self.log.spark, commit.folder(_FILES), files.schema)
+            schema = commit.write(_FILES, files).schema
+            stored = StoredOutcomes(self.log.spark, commit.folder(_FILES), schema)
 
-            def rows_of(spec: TableSpec) -> DataFrame:
-                rows = spec.adding("file_name", "status").clean_rows(stored)
-                return rows.where(is_document()).drop("status")
+            def store(spec: TableSpec) -> None:
+                commit.write(spec.name, spec.adding("file_name").clean_rows(stored))
 
-            commit.write_all({spec.name: rows_of(spec) for spec in self.tables})
+            run_together(self.log.spark, store, self.tables)
 
 
 def incremental_load(

@@ -9,49 +9,56 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.operators.deliveries import PRECEDENCE, as_first_load, effective_changes
-from purlin.operators.flatten import same, unnest
-from purlin.operators.keyed import greatest_per_key
-from purlin.operators.staging import has_json_name, stage
+from purlin.operators.keyed import broadcast_if_small
+from purlin.operators.staging import has_json_name, is_document
 from purlin.sources.datasets import landed_files, table
+from purlin.sources.documents import stage_typed
 from purlin.sources.staging_area import StagingArea
-from purlin.workspace import checkpoint, new_folder
+from purlin.workspace import materialize, new_folder
 
 
 def stage_in_parts(files: DataFrame, staging: str) -> StagingArea:
-    """Stage a whole folder so that ``restage`` can update it."""
-    staged = stage(as_first_load(files).where(has_json_name()))
-    part = F.format_string("first-%d", F.spark_partition_id())
-    return StagingArea(files.sparkSession, staging).write(staged.withColumn("part", part), "part")
+    """Stage a whole folder, with each document's ``roof_id``, so that ``restage`` can update it."""
+    staged = _staged(as_first_load(files).where(has_json_name())).withColumn("part", _new_part())
+    return StagingArea(files.sparkSession, staging).write(staged, partition_by="part")
 
 
 def restage(area: StagingArea, deliveries: DataFrame) -> None:
-    """Apply deliveries to the area. Only new texts are parsed; old or repeated ones do nothing."""
+    """Apply deliveries to the area. Only new texts are parsed; old or repeated ones do nothing.
+
+    The changes are staged aside first. If their names are few enough to broadcast, the texts that
+    stay are copied without a shuffle, and parts without a change are not even read.
+    """
     stored = area.outcomes()
     known = stored.select("file_name", *PRECEDENCE, "part")
-    changes = checkpoint(effective_changes(deliveries.where(has_json_name()), known))
-    touched = [row.part for row in changes.select("part").distinct().collect()]
-
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(max(changes.rdd.getNumPartitions(), 1)))
-    new_part = F.format_string(f"added-{uuid.uuid4().hex}-%d", bucket)
-    fresh = stage(changes.withColumn("part", F.coalesce("part", new_part))).select(stored.columns)
-    versions = (
-        stored.where(F.col("part").isin(touched))
-        .withColumn("is_fresh", F.lit(False))
-        .unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-        .repartition("part")
-    )
-    current = greatest_per_key(versions, ["part", "file_name"], ["is_fresh"]).drop("is_fresh")
-    current.write.option("partitionOverwriteMode", "dynamic").parquet(
-        area.path, mode="overwrite", partitionBy="part"
-    )
+    changes = _staged(effective_changes(deliveries.where(has_json_name()), known))
+    fresh = materialize(changes.withColumn("part", F.coalesce("part", _new_part())))
+
+    # Spark prunes partitions by a join only if the other side has a filter.
+    touched = broadcast_if_small(fresh.select("part").where("part <> ''").distinct())
+    replaced = broadcast_if_small(fresh.select("file_name"))
+    kept = stored.join(touched, "part", "left_semi").join(replaced, "file_name", "left_anti")
+    kept.unionByName(fresh.select(kept.columns)).write.option(
+        "partitionOverwriteMode", "dynamic"
+    ).parquet(area.path, mode="overwrite", partitionBy="part")
+
+
+def _staged(versions: DataFrame) -> DataFrame:
+    return stage_typed(versions, fields=["roof_id"]).drop("file_text", "source_file_name")
+
+
+def _new_part() -> Column:
+    """A part of its own for each task. Which files share a part does not affect any result."""
+    return F.format_string(f"p{uuid.uuid4().hex}-%d", F.spark_partition_id())
 
 
 def restage_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landing folder, apply its deliveries in place, and list what is then staged."""
     area = stage_in_parts(landed_files(spark, data_dir), new_folder(spark, "staging"))
     restage(area, table(spark, data_dir, "roof_deliveries"))
-    return unnest(area.documents(), None, same("file_name", "staged_name", "roof_id", "delivery_id"))
+    staged = area.outcomes().where(is_document())
+    return staged.select("file_name", "staged_name", "roof_id", "delivery_id")

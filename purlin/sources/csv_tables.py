@@ -7,6 +7,7 @@ the empty string is two quotes.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -30,24 +31,24 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
-    """Replace the table in ``folder`` and return its records as read from the files.
+def write_csv(rows: DataFrame, output: str, name: str, single_file: bool = False) -> DataFrame:
+    """Replace the table ``name`` below ``output``, and return its records as read from the files.
 
     Every task writes its own file. With ``single_file`` the rows are still computed in parallel,
     but one task writes them all, so it suits only tables that a consumer can take as one file.
     """
+    folder = _table_folder(output, name)
     (rows.repartition(1) if single_file else rows).write.csv(folder, mode="overwrite", **_DIALECT)
     log.info("Wrote %s", folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    return read_csv(rows.sparkSession, output, name, rows.schema)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The records of a CSV folder. A record that does not fit the schema is an error."""
+def read_csv(spark: SparkSession, output: str, name: str, schema: StructType) -> DataFrame:
+    """The records of a CSV table. A record that does not fit the schema is an error."""
     # Spark reads an empty field as null, and also any text equal to nullValue, by default the
     # empty string. A nullValue that never occurs keeps the two apart.
-    return spark.read.csv(
-        folder, schema, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex, **_DIALECT
-    )
+    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **_DIALECT}
+    return spark.read.csv(_table_folder(output, name), schema, **options)
 
 
 def write_tables(
@@ -56,6 +57,13 @@ def write_tables(
     """Build each table and write it to a folder of its name; return them as read back."""
 
     def write(table: TableSpec) -> tuple[str, DataFrame]:
-        return table.name, write_csv(table.build(documents), f"{output}/{table.name}", single_file)
+        return table.name, write_csv(table.build(documents), output, table.name, single_file)
 
     return dict(run_together(documents.sparkSession, write, tables))
+
+
+def _table_folder(output: str, name: str) -> str:
+    """A table's own folder. A name cannot lead to ``output`` itself, or out of it."""
+    if not re.fullmatch(r"\w[\w-]*", name):
+        raise ValueError(f"A table name consists of letters, digits, '_' and '-', unlike {name!r}")
+    return f"{output}/{name}"

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from purlin.functions.nested import prune
 from purlin.operators.enforce import enforce_schema
 from purlin.operators.repair import KNOWN_FAULTS, RepairRule
-from purlin.operators.staging import typed_documents
-from purlin.schema import DOCUMENT, ROOT_COLUMNS
+from purlin.operators.staging import is_document, stage, typed_documents
+from purlin.schema import DOCUMENT, ROOT_COLUMNS, TYPED_DOCUMENT
 
 _ROOT_KEYS = {column: key for key, column in ROOT_COLUMNS.items()}
+_NAMED = "staged_name AS source_file_name"
 
 
 class StoredDocuments:
@@ -35,6 +36,14 @@ class StoredDocuments:
         return self.sparkSession.read.schema(prune(self.schema, fields)).parquet(self.path)
 
 
+class StoredOutcomes(StoredDocuments):
+    """Stored rows of ``stage_typed``. A scan passes over the files that held no document."""
+
+    def scan(self, fields: Iterable[str]) -> DataFrame:
+        """One row per usable document, with the given dotted fields."""
+        return super().scan([*fields, "status"]).where(is_document())
+
+
 class StagedDocuments:
     """The rows of ``stage`` seen as typed documents. A scan converts only the fields it needs.
 
@@ -47,13 +56,12 @@ class StagedDocuments:
 
     def scan(self, fields: Iterable[str]) -> DataFrame:
         """One row per staged row, with the given dotted fields; null where it has no document."""
-        rows = enforce_schema(self.staged, _declared(fields))
-        return _with_root_columns(rows.selectExpr("*", "staged_name AS source_file_name"))
+        schema = _declared(fields)
+        return _with_root_columns(enforce_schema(self.staged, schema), schema, _NAMED)
 
-    def typed(self, carry: Sequence[str] = ()) -> DataFrame:
-        """The whole documents, with their staged names and any staging columns to ``carry``."""
-        columns = ["source_file_name", *ROOT_COLUMNS.values(), *carry]
-        return self.scan(columns).select(columns)
+    def typed(self) -> DataFrame:
+        """The whole documents under their staged names."""
+        return self.scan(TYPED_DOCUMENT.names).select(TYPED_DOCUMENT.names)
 
 
 class LandedDocuments:
@@ -68,7 +76,18 @@ class LandedDocuments:
 
     def scan(self, fields: Iterable[str]) -> DataFrame:
         """One row per usable file, with the file's own columns and the given dotted fields."""
-        return _with_root_columns(typed_documents(self.files, _declared(fields), self.rules))
+        schema = _declared(fields)
+        return _with_root_columns(typed_documents(self.files, schema, self.rules), schema)
+
+
+def stage_typed(
+    files: DataFrame,
+    rules: Sequence[RepairRule] = KNOWN_FAULTS,
+    fields: Iterable[str] = tuple(ROOT_COLUMNS.values()),
+) -> DataFrame:
+    """The rows of ``stage`` with the columns of a typed document added, from a single parse."""
+    schema = _declared(fields)
+    return _with_root_columns(stage(files, rules, schema=schema), schema, _NAMED)
 
 
 def _declared(fields: Iterable[str]) -> StructType:
@@ -78,7 +97,6 @@ def _declared(fields: Iterable[str]) -> StructType:
     return prune(DOCUMENT, keys or ["id"])
 
 
-def _with_root_columns(rows: DataFrame) -> DataFrame:
-    keys = rows.schema["document"].dataType.names
-    columns = (f"document.{key} AS {ROOT_COLUMNS[key]}" for key in keys)
-    return rows.selectExpr("*", *columns).drop("document")
+def _with_root_columns(rows: DataFrame, schema: StructType, *more: str) -> DataFrame:
+    columns = (f"document.{key} AS {ROOT_COLUMNS[key]}" for key in schema.names)
+    return rows.selectExpr("*", *more, *columns).drop("document")

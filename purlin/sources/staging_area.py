@@ -10,9 +10,10 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purlin.operators.staging import SKIPPED, has_status, is_document
-from purlin.sources.documents import StagedDocuments
+from purlin.sources.documents import StagedDocuments, StoredOutcomes
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,13 @@ class StagingArea:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.path = spark, f"{root}/staged"
+        self._schema: StructType | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the stored rows."""
+        self._schema = self._schema or self.spark.read.parquet(self.path).schema
+        return self._schema
 
     def write(self, staged: DataFrame, partition_by: str | None = None) -> StagingArea:
         """Replace the area's content, creating it if needed, and log what was skipped."""
@@ -32,7 +40,7 @@ class StagingArea:
             F.count_if(has_status(SKIPPED)).alias("skipped"),
         )
         counted.write.parquet(self.path, mode="overwrite", partitionBy=partition_by)
-        counts = tally.get
+        self._schema, counts = counted.schema, tally.get
         log.info("Staged %s documents in %s", counts["documents"], self.path)
         if counts["skipped"]:
             log.warning("Skipped %s malformed files, listed in %s", counts["skipped"], self.path)
@@ -40,12 +48,17 @@ class StagingArea:
 
     def outcomes(self) -> DataFrame:
         """Every file that was staged, fixed or skipped."""
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def skipped(self) -> DataFrame:
         """Each malformed file with its error, for the team that sent it."""
         return self.outcomes().where(has_status(SKIPPED)).select("file_name", "reason", "detail")
 
-    def documents(self) -> StagedDocuments:
-        """The staged documents, to be read under the declared schema."""
+    def documents(self) -> StagedDocuments | StoredOutcomes:
+        """The staged documents under the declared schema, with their staged names.
+
+        An area written from ``stage_typed`` has them as columns; any other parses its texts.
+        """
+        if "site_model" in self.schema.names:
+            return StoredOutcomes(self.spark, self.path, self.schema)
         return StagedDocuments(self.outcomes().where(is_document()))

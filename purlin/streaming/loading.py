@@ -9,10 +9,10 @@ from purlin.functions.sites import plane_count, plane_fields
 from purlin.functions.values import created_time
 from purlin.operators.frames import row_counts
 from purlin.operators.interleave import interleave
-from purlin.operators.staging import SKIPPED, has_status, is_document, stage
+from purlin.operators.staging import SKIPPED, has_status, is_document
 from purlin.schema import ROOT_COLUMNS
 from purlin.sources.change_log import Commit
-from purlin.sources.documents import LandedDocuments, StagedDocuments
+from purlin.sources.documents import LandedDocuments, stage_typed
 from purlin.streaming.feed import FeedJob, once_each
 from purlin.tables import TABLES
 from purlin.workspace import cached
@@ -22,8 +22,9 @@ class StagingStream(FeedJob):
     """Appends to three tables: ``staged`` documents, ``quarantine``, and all ``deliveries``."""
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        staged = stage(feed).withColumn("file_text", F.when(has_status(SKIPPED), F.col("file_text")))
-        return once_each(StagedDocuments(staged).scan(["roof_id"]).drop("source_file_name"))
+        staged = stage_typed(feed, fields=["roof_id"]).drop("source_file_name")
+        malformed_text = F.when(has_status(SKIPPED), F.col("file_text"))
+        return once_each(staged.withColumn("file_text", malformed_text))
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         problem = ("file_text", "reason", "detail")

@@ -13,6 +13,8 @@ def spark():
     """A session in a time zone far from UTC, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests plan much and compute little, so the JVM's slower optimizing compiler never pays.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,7 @@
 """Every job with a fixed result, against SQL or plain Python, on odd, ordinary and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -17,20 +19,33 @@ def data(data_dir):
     return plain.Data(data_dir)
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, data_dir):
+    """The outcome of each selected job. They run side by side, as each keeps few cores busy."""
+    here = [item for item in request.session.items if item.module.__name__ == __name__]
+    names = {item.callspec.params.get("name") for item in here} & JOBS.keys()
+
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_sql(job)])
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(data_dir, results, name):
     with duckdb.connect() as database:
         for table in plain.TABLE_NAMES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql_for(JOBS[name])).to_arrow_table()
-    actual = JOBS[name](spark, data_dir)
-    assert actual.columns == expected.column_names
+    actual = results[name].result()
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected, tolerance=1e-9)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(brute_force, name)])
-def test_job_matches_brute_force(spark, data_dir, data, name):
-    assert_same_rows(JOBS[name](spark, data_dir), getattr(brute_force, name)(data))
+def test_job_matches_brute_force(data, results, name):
+    assert_same_rows(results[name].result(), getattr(brute_force, name)(data))
 
 
 def test_staged_texts_equal_the_repaired_documents(spark, data_dir, data):

@@ -60,7 +60,7 @@ def test_a_folder_of_files_becomes_eight_csv_folders(spark, landing, tmp_path):
         result.skipped.select("file_name", "reason"),
         [("cut.json", "syntax"), ("empty +%20.json", "empty"), ("latin1.json", "syntax")],
     )
-    names = spark.read.parquet(f"{tmp_path}/staging/typed").select("source_file_name")
+    names = spark.read.parquet(f"{tmp_path}/staging/staged").select("source_file_name").dropna()
     assert_same_rows(names, [("roof 1.json",), ("toit_é_fixed.json",)])
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == before
 
@@ -105,12 +105,12 @@ def test_a_crashed_load_resumes_without_its_source(spark, landing, tmp_path, mon
     broken = output / TABLES[4].name
     write_csv = resume.write_csv
 
-    def crash_in_one_table(rows, folder, single_file):
-        if folder == str(broken):
+    def crash_in_one_table(rows, folder, name, single_file):
+        if name == broken.name:
             broken.mkdir(parents=True)
             (broken / "part-half-written.csv").write_text("polygon_exterior\n1,2")
             raise OSError("made-up failure")
-        write_csv(rows, folder, single_file)
+        write_csv(rows, folder, name, single_file)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(resume, "write_csv", crash_in_one_table)

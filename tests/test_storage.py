@@ -29,8 +29,8 @@ def test_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
     rows = [(text, at, next(numbers), text) for at, text in enumerate(texts)]
     written = spark.createDataFrame(rows, "first string, at long, number double, last string")
 
-    assert_same_rows(write_csv(written, str(tmp_path), single_file=True), rows)
-    (part,) = tmp_path.glob("*.csv")
+    assert_same_rows(write_csv(written, str(tmp_path), "t", single_file=True), rows)
+    (part,) = tmp_path.glob("t/*.csv")
     with part.open(newline="", encoding="utf-8") as lines:
         read = {int(record["at"]): record["last"] for record in csv.DictReader(lines)}
     assert read == {at: text or "" for at, text in enumerate(texts)}
@@ -38,10 +38,19 @@ def test_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
 
 def test_csv_spells_null_and_empty_apart_and_heads_an_empty_table(spark, tmp_path):
     rows = spark.createDataFrame([(None, "", "None")], "a string, b string, c string")
-    write_csv(rows, str(tmp_path), single_file=True)
-    assert [part.read_text() for part in tmp_path.glob("*.csv")] == ['a,b,c\n,"",None\n']
-    assert write_csv(rows.where("a = 'x'").distinct(), str(tmp_path)).count() == 0
-    assert [part.read_text() for part in tmp_path.glob("*.csv")] == ["a,b,c\n"]
+    write_csv(rows, str(tmp_path), "t", single_file=True)
+    assert [part.read_text() for part in tmp_path.glob("t/*.csv")] == ['a,b,c\n,"",None\n']
+    assert write_csv(rows.where("a = 'x'").distinct(), str(tmp_path), "t").count() == 0
+    assert [part.read_text() for part in tmp_path.glob("t/*.csv")] == ["a,b,c\n"]
+
+
+def test_writing_a_table_touches_nothing_beside_its_own_folder(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    write_csv(spark.range(1), str(tmp_path), "t")
+    for name in ("", ".", "..", "t/.."):
+        with pytest.raises(ValueError, match="table name"):
+            write_csv(spark.range(1), str(tmp_path), name)
+    assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
 def test_a_reload_replaces_only_the_months_it_brings(spark, tmp_path):
