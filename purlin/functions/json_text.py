@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ JSON_TYPES = {
     type(None): "null",
 }
 
-_TEXTS_AT_A_TIME = 256
+_TEXTS_AT_A_TIME = 64
 
 # The encoder writes a kept spelling as a string between these marks, and ``compact`` then removes
 # the marks together with the quotes.
@@ -44,8 +44,7 @@ def per_text(function: Callable[[Any], Any], returns: str) -> Callable[[Column |
 
     def apply(texts: pa.Array) -> pa.Array:
         results = [pa.array([], arrow_type)]
-        for start in range(0, len(texts), _TEXTS_AT_A_TIME):
-            some = texts.slice(start, _TEXTS_AT_A_TIME).to_pylist()
+        for some in few_at_a_time(texts):
             values = [None if text is None else function(text) for text in some]
             results.append(pa.array(values, arrow_type))
         return pa.concat_arrays(results)
@@ -54,6 +53,12 @@ def per_text(function: Callable[[Any], Any], returns: str) -> Callable[[Column |
     return F.arrow_udf(apply, return_type)
 
 
+def few_at_a_time(texts: pa.Array) -> Iterator[list[str | None]]:
+    """A batch as short lists, so that it is never held as Python objects all at once."""
+    for start in range(0, len(texts), _TEXTS_AT_A_TIME):
+        yield texts.slice(start, _TEXTS_AT_A_TIME).to_pylist()
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not a JSON number")
 

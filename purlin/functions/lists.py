@@ -21,6 +21,12 @@ def chained(lists: Column | str) -> Column:
     return F.array_compact(F.flatten(F.array_compact(lists)))
 
 
+def median(numbers: Column | str) -> Column:
+    """The middle one of the non-null numbers, the greater of two; null if there is none."""
+    ordered = F.array(F.sort_array(F.array_compact(numbers)))
+    return F.transform(ordered, lambda items: F.get(items, F.shiftright(length(items), 1)))[0]
+
+
 def total(numbers: Column | str) -> Column:
     """The sum of the non-null numbers in list order, or null if there is none."""
     return F.aggregate(

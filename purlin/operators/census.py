@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,13 +32,16 @@ def count_paths(staged: DataFrame) -> DataFrame:
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, files, filled = Counter(), Counter(), Counter()
-        for text in batch["staged_text"]:
-            for path, types in _types_by_path(text.as_py()).items():
-                for number, kind in enumerate(set(types) - {type(None)}):
-                    filled[path, kind] += number == 0
-                for kind in set(types):
-                    values[path, kind] += types.count(kind)
-                    files[path, kind] += 1
+        for texts in json_text.few_at_a_time(batch["staged_text"]):
+            owners, counted = defaultdict(set), defaultdict(set)
+            for path, kind, documents in _sightings(list(map(json_text.parse, texts))):
+                values[path, kind] += len(documents)
+                owners[path, kind].update(documents)
+            for (path, kind), documents in owners.items():
+                files[path, kind] += len(documents)
+                if kind is not type(None):
+                    filled[path, kind] += len(documents - counted[path])
+                    counted[path] |= documents
         columns = [
             [json_text.encodable(path[1:]) if path else None for path, _ in files],
             [json_text.JSON_TYPES[kind] for _, kind in files],
@@ -46,21 +50,25 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(columns, schema=_COUNTS)
 
 
-def _types_by_path(text: str) -> dict[str, list[type]]:
-    """The type of every value in a document, by its path with a leading dot."""
-    types = defaultdict(list)
-    pending = [("", [json_text.parse(text)])]
+def _sightings(documents: list) -> Iterator[tuple[str, type, Sequence[int]]]:
+    """Each path, with a leading dot, and type, with the document number of every such value."""
+    pending = [("", documents, range(len(documents)))]
     while pending:
-        path, values = pending.pop()
-        kinds = list(map(type, values))
-        types[path] += kinds
-        if dict in kinds:
-            members = defaultdict(list)
-            for value in values:
+        path, values, owners = pending.pop()
+        kinds = set(map(type, values))
+        for kind in kinds:
+            of_kind = (type(value) is kind for value in values)
+            yield path, kind, owners if len(kinds) == 1 else list(compress(owners, of_kind))
+        if kinds & {dict, list}:
+            # Each list alternates between a value and its document; a list's elements have no key.
+            below = defaultdict(list)
+            for value, owner in zip(values, owners):
                 if type(value) is dict:
                     for key, member in value.items():
-                        members[key].append(member)
-            pending += ((f"{path}.{key}", found) for key, found in members.items())
-        if list in kinds:
-            pending.append((f"{path}[]", json_text.elements(values)))
-    return types
+                        below[key] += member, owner
+                elif type(value) is list:
+                    for element in value:
+                        below[None] += element, owner
+            for key, found in below.items():
+                step = "[]" if key is None else f".{key}"
+                pending.append((path + step, found[::2], found[1::2]))

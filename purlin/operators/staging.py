@@ -30,7 +30,7 @@ IGNORED, REMOVED, SKIPPED, FIXED, STAGED = "ignored", "removed", "skipped", "fix
 _HAS_JSON_NAME = f"endswith(file_name, '{SUFFIX}')"
 _STATUS = f"""CASE
     WHEN NOT {_HAS_JSON_NAME} THEN '{IGNORED}'
-    WHEN _text IS NULL THEN '{REMOVED}'
+    WHEN staged_text IS NULL THEN '{REMOVED}'
     WHEN NOT _is_object THEN '{SKIPPED}'
     WHEN size(repairs) > 0 THEN '{FIXED}'
     ELSE '{STAGED}'
@@ -82,7 +82,7 @@ def typed_documents(
 def malformed_files(files: DataFrame) -> DataFrame:
     """The JSON files that are not exactly one strict object, with ``reason`` and ``detail``."""
     malformed = files.where(has_json_name() & F.isnotnull("file_text") & ~is_well_formed())
-    return malformed.select("*", F.inline(F.array(_problem(F.col("file_text")))))
+    return malformed.select("*", F.inline(F.array(_problem("file_text"))))
 
 
 def stage(
@@ -115,9 +115,11 @@ def stage(
 
     was_changed = "_is_object AND staged_text <> _text"
     is_checked = F.expr("_is_object" if unique_keys else was_changed)
+    # From here on only the few faulty and malformed files carry their raw text as well.
     rows = compute_once(
         rows,
         _faulty=F.expr(f"if({was_changed}, _text, NULL)"),
+        _malformed=F.expr("if(_is_object, NULL, _text)"),
         _has_repeats=is_checked & may_repeat_a_key("staged_text"),
     )
     # All that needs Python is asked for in one step, so that a task needs a single worker.
@@ -126,7 +128,7 @@ def stage(
         rows,
         _before=F.coalesce(without_repeats(F.expr("if(_has_repeats, _faulty, NULL)")), "_faulty"),
         _unique=without_repeats(F.expr("if(_has_repeats, staged_text, NULL)")),
-        _problem=_problem(F.expr("if(_is_object, NULL, _text)")),
+        _problem=_problem("_malformed"),
         **typed,
     )
     # Hits are counted once repeated keys are gone: a fault that a later key overrides is none.
@@ -157,7 +159,7 @@ def _without_repeated_keys(text: str) -> str:
     return json_text.compact(json_text.parse(text))
 
 
-def _problem(malformed_text: Column) -> Column:
+def _problem(malformed_text: str) -> Column:
     return json_text.per_text(_explain, "struct<reason: string, detail: string>")(malformed_text)
 
 

@@ -1,4 +1,4 @@
-"""Audits of the eight tables: how full they are, what flattening merged or dropped, and keys."""
+"""Audits of the eight tables: how full they are, and what flattening merged or dropped."""
 
 from __future__ import annotations
 
@@ -60,26 +60,6 @@ def row_reconciliation(documents: Documents, tables: Sequence[TableSpec] = TABLE
     return stack(map(reconcile, tables))
 
 
-def key_violations(documents: Documents, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
-    """The declared key values that several rows of a finished table share, or that hold a null."""
-
-    def keys(table: TableSpec) -> DataFrame:
-        first, second = (*table.key, "bigint(NULL)")[:2]
-        return table.build(documents).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{first} AS first_id",
-            f"{second} AS second_id",
-            " OR ".join(f"{column} IS NULL" for column in table.key) + " AS has_null",
-        )
-
-    return (
-        stack(keys(table) for table in tables if table.key)
-        .groupBy("table_name", "first_id", "second_id")
-        .agg(F.count("*").alias("row_count"), F.bool_or("has_null").alias("has_null"))
-        .where("row_count > 1 OR has_null")
-    )
-
-
 def merges_across_roofs(documents: Documents, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """For each table without a roof id, how many of its rows stand for more than one roof."""
 
@@ -124,11 +104,6 @@ def table_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_reconciliation(archive(spark, data_dir))
 
 
-def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the keys that the archive's tables declare and nothing enforces."""
-    return key_violations(archive(spark, data_dir))
-
-
 def cross_roof_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of different roofs collapse in the archive's tables that lack a roof id."""
     return merges_across_roofs(archive(spark, data_dir))

@@ -92,11 +92,19 @@ def _load_one(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame
     return load_table(landed_files(spark, data_dir), table, new_folder(spark, "table"))
 
 
+def _load_all(spark: SparkSession, data_dir: str, tables: Sequence[TableSpec]) -> DataFrame:
+    files, folder = landed_files(spark, data_dir), new_folder(spark, "load")
+    return load(spark, files, f"{folder}/staging", f"{folder}/output", tables=tables).summary()
+
+
 def load_site_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load and report the columns and records of the eight CSV folders."""
-    folder = new_folder(spark, "load")
-    files = landed_files(spark, data_dir)
-    return load(spark, files, f"{folder}/staging", f"{folder}/output").summary()
+    return _load_all(spark, data_dir, specs.TABLES)
+
+
+def load_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load with roof, file and list positions in every row, so tables join safely."""
+    return _load_all(spark, data_dir, specs.TABLES_WITH_LINEAGE)
 
 
 def roof_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def append_documents(sources: Mapping[str, DataFrame], output: str) -> StoredDoc
         documents.to(TYPED_DOCUMENT).withColumn("origin", F.lit(origin))
         for origin, documents in sources.items()
     )
-    return StoredDocuments.write(appended, f"{output}/documents")
+    return StoredDocuments.write(appended, output)
 
 
 def write_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ class StoredDocuments:
         self.schema = schema or spark.read.parquet(path).schema
 
     @classmethod
-    def write(cls, documents: DataFrame, path: str) -> StoredDocuments:
-        """Store typed documents, replacing the table's earlier content."""
+    def write(cls, documents: DataFrame, root: str) -> StoredDocuments:
+        """Store typed documents in ``<root>/documents``, replacing that table's earlier content."""
+        path = f"{root}/documents"
         documents.write.mode("overwrite").parquet(path)
         return cls(documents.sparkSession, path, documents.schema)
 

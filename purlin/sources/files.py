@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM, where that method makes one call per file."""
+    urls = scan.sparkSession._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
+    return urls.split("\n") if urls else []
 
 
 class Location:

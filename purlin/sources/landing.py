@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.operators.frames import constants, spread
+from purlin.sources.files import input_files
 
 
 def read_landing(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def read_folder(spark: SparkSession, folder: str, sender: str | None = None) ->
         _as_text(F.col("content")).alias("file_text"),
     )
     # A scan passes over files without bytes. They are found in its listing, which holds URLs.
-    listed = constants(spark, zip(scan.inputFiles()), "path string").select(
+    listed = constants(spark, zip(input_files(scan)), "path string").select(
         F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.lit("").alias("file_text"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -146,18 +147,41 @@ TABLES = (
 )
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """A column by which a table's rows name their parent, whose table has a column of that name."""
+
+    child: TableSpec
+    column: str
+    parent: TableSpec
+
+
+FOREIGN_KEYS = (
+    ForeignKey(PLANE_TABLE, "roof_id", ROOF_TABLE),
+    ForeignKey(PENETRATION_TABLE, "mounting_plane_id", PLANE_TABLE),
+    ForeignKey(PENETRATION_EDGE_TABLE, "penetration_id", PENETRATION_TABLE),
+    ForeignKey(EXTERIOR_EDGE_TABLE, "mounting_plane_id", PLANE_TABLE),
+    ForeignKey(INTERIOR_EDGE_TABLE, "mounting_plane_id", PLANE_TABLE),
+    ForeignKey(OBSTRUCTION_TABLE, "roof_id", ROOF_TABLE),
+    ForeignKey(OBSTRUCTION_EDGE_TABLE, "site_model_obstruction_id", OBSTRUCTION_TABLE),
+)
+
+
 def _with_lineage(table: TableSpec) -> TableSpec:
     positions = [level.index for level in table.level.chain] if table.level else []
     if table is INTERIOR_EDGE_TABLE:
         table = table.adding(polygon_interior_ring_winding_direction="ring.windingDirection")
-    return table.adding("roof_id", "source_file_name", *positions)
+    return replace(table.adding("roof_id", "source_file_name", *positions), merges_equal_rows=False)
 
 
 # Ids below the root restart in each document, so the plain child tables cannot be joined back to
-# their roofs. These variants add the roof, the file and the list positions to every row.
+# their roofs. These variants add the roof, the file and the list positions to every row. That
+# leaves nothing to merge, so they are built without a shuffle.
 TABLES_WITH_LINEAGE = tuple(map(_with_lineage, TABLES))
 
 
-def build_tables(documents: Documents, tables: Sequence[TableSpec] = TABLES) -> dict[str, DataFrame]:
+def build_tables(
+    documents: Documents, tables: Sequence[TableSpec] = TABLES
+) -> dict[str, DataFrame]:
     """The finished tables by name. They are lazy: nothing runs until one is used."""
     return {table.name: table.build(documents) for table in tables}

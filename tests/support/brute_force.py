@@ -34,6 +34,18 @@ def load_site_folder(data: Data):
     return zip(tables, (14, 21, 4, 13, 14, 13, 8, 14), map(len, tables.values()))
 
 
+def load_with_lineage(data: Data):
+    tables = plain.all_flat_rows(file.model for file in data.documents)
+    return zip(tables, (15, 24, 9, 19, 19, 20, 10, 18), map(len, tables.values()))
+
+
+def preview_deliveries(data: Data):
+    states = [finished_tables(f.model for f in files) for files in (data.documents, data.current)]
+    for name in OUTPUT_TABLES:
+        old, new = (Counter(map(plain.identity, tables[name])) for tables in states)
+        yield name, old.total(), (new - old).total(), (old - new).total(), new.total()
+
+
 def resume_stopped_load(data: Data):
     return [(name, 1 if name < "4" else 2, rows) for name, _, rows in load_site_folder(data)]
 
@@ -286,6 +298,18 @@ def duplicate_key_audit(data: Data):
                     yield name, *(*key, None)[:2], count, None in key
 
 
+def foreign_key_audit(data: Data):
+    tables = finished_tables(data.archive.values())
+    columns = {1: "roof", 2: "mounting_plane", 3: "penetration", 7: "site_model_obstruction"}
+    for child, number in zip(OUTPUT_TABLES[1:], (1, 2, 3, 2, 2, 1, 7)):
+        parent = OUTPUT_TABLES[number - 1]
+        parents, ids = Counter(row[0] for row in tables[parent]), [row[1] for row in tables[child]]
+        matches = [parents[value] for value in ids if value is not None]
+        counts = ids.count(None), matches.count(0), matches.count(1), sum(n > 1 for n in matches)
+        factor = sum(matches) / len(ids) if ids else None
+        yield child, f"{columns[number]}_id", parent, len(ids), *counts, factor
+
+
 def cross_roof_merges(data: Data):
     per_model = [(model["id"], finished_tables([model])) for model in data.archive.values()]
     for name in OUTPUT_TABLES:

@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from purlin.plans.learning import classifier, edge_conditions, materials, outliers, shapes
+from purlin.plans.learning import (
+    classifier,
+    edge_conditions,
+    materials,
+    missing_units,
+    outliers,
+    shapes,
+)
 from purlin.schema import TYPED_DOCUMENT
 from purlin.sources.datasets import table
 from tests.support import plain
@@ -84,6 +91,20 @@ def test_materials_are_predicted_about_as_well_as_by_pitch_bands(spark, data_dir
     assert accuracy >= baseline - 0.05
 
 
+def test_units_are_predicted_better_than_by_guessing_the_commonest(spark, data_dir, given_dir):
+    truth = {}
+    for name, model in plain.Data(data_dir).archive.items():
+        length, area, angle = (unit(model, kind) for kind in ("length", "area", "angle"))
+        is_known = {length, area} <= SQUARE_METRES.keys() and angle in DEGREES
+        truth[(name,)] = f"{length}/{area}/{angle}" if is_known else None, is_fifth(model["id"])
+
+    rows = rows_of(missing_units.infer_missing_units(spark, data_dir))
+    accuracy, baseline = check_predictions(rows, truth, dict.fromkeys(truth))
+    # Only these documents have units that fit their numbers; the odd ones draw theirs at random.
+    if data_dir == given_dir:
+        assert accuracy > max(baseline, 0.95)
+
+
 def test_a_saved_model_scores_later_loads_and_never_saw_held_out_labels(spark, given_dir, tmp_path):
     edges = table(spark, given_dir, "loaded_edges")
     honest = rows_of(edge_conditions.learn_edge_conditions(edges, f"{tmp_path}/a").drop("label"))
