@@ -6,9 +6,10 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from purlin.jobs import all_jobs
+from purlin.operators.repair import KNOWN_FAULTS, RepairRule, rename_key, unquote_number
 from purlin.plans.ingest.load import MalformedFilesError, load
 from purlin.plans.ingest.resume import ResumableLoad
 from purlin.session import start_session
@@ -49,6 +50,7 @@ def _load(options: argparse.Namespace) -> None:
         options.source,
         options.staging,
         options.output,
+        rules=options.rules,
         tables=options.tables,
         single_file=options.single_file,
         strict=options.strict,
@@ -59,8 +61,14 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _resume(options: argparse.Namespace) -> None:
-    spark = start_session(options.master)
-    job = ResumableLoad(spark, options.source, options.staging, options.output, options.single_file)
+    job = ResumableLoad(
+        start_session(options.master),
+        options.source,
+        options.staging,
+        options.output,
+        rules=options.rules,
+        single_file=options.single_file,
+    )
     job.run(options.tables)
     job.summary(options.tables).show(truncate=False)
 
@@ -84,6 +92,19 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:27} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _rule_option(make: Callable[[str, str, str], RepairRule]) -> Callable[[str], RepairRule]:
+    """Read ``left=right`` as a rule, which is named by that text."""
+
+    def read(text: str) -> RepairRule:
+        left, _, right = text.partition("=")
+        try:
+            return make(text, left, right)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return read
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("purlin", description="Load and check roof site models.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not give one")
@@ -94,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         ("resume", _resume, "the same load, continued from wherever an earlier run stopped"),
     ):
         loader = commands.add_parser(name, help=purpose)
-        loader.set_defaults(command=command)
+        loader.set_defaults(command=command, rules=list(KNOWN_FAULTS))
         loader.add_argument("source", help="a folder of JSON files, or a .parquet table of them")
         loader.add_argument("staging", help="where the staged documents go")
         loader.add_argument("output", help="where the table folders go")
@@ -107,6 +128,14 @@ def _parser() -> argparse.ArgumentParser:
             default=TABLES,
             help="add the roof id, file name and list positions to every row",
         )
+        for flag, make, form, effect in (
+            ("--rename-key", rename_key, "WRONG=RIGHT", "also repair this misspelled key"),
+            ("--unquote", unquote_number, "KEY=NUMBER", "also repair this quoted number"),
+        ):
+            rule = _rule_option(make)
+            loader.add_argument(
+                flag, dest="rules", action="append", type=rule, metavar=form, help=effect
+            )
         if command is _load:
             loader.add_argument("--strict", action="store_true", help="fail on a malformed file")
 

@@ -46,12 +46,12 @@ def is_json_object(text: str) -> Column:
 
 def is_flawless(text: str, schema: StructType) -> Column:
     """Whether the text is a well-formed object whose declared values all fit; never null."""
-    return F.expr(let("parsed", _parse_sealed(text, schema), _verdict(text)))
+    return F.expr(let("parsed", _parse_sealed(text, schema), _was_flawless(text)))
 
 
 def parse_object(text: str, schema: StructType) -> Column:
     """A struct of ``is_flawless`` and the ``document`` as far as Spark could read it."""
-    both = f"struct({_verdict(text)} AS is_flawless, {_DOCUMENT} AS document)"
+    both = f"struct({_was_flawless(text)} AS is_flawless, {_DOCUMENT} AS document)"
     return F.expr(let("parsed", _parse_sealed(text, schema), both))
 
 
@@ -69,7 +69,7 @@ def _parse_sealed(text: str, schema: StructType) -> str:
     return f"from_json({sealed}, {literal(envelope.json())}, map({options}))"
 
 
-def _verdict(text: str) -> str:
+def _was_flawless(text: str) -> str:
     return f"""
         parsed.{_FAULT} IS NULL
         AND {_DOCUMENT} IS NOT NULL

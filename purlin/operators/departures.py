@@ -72,7 +72,8 @@ def _declared(
     """A document's values at each declared path, with the path and its declared type."""
     yield path, data_type, values
     if values and isinstance(data_type, ArrayType):
-        yield from _declared(json_text.elements(values), data_type.elementType, scalars, f"{path}[]")
+        elements = json_text.elements(values)
+        yield from _declared(elements, data_type.elementType, scalars, f"{path}[]")
     elif values and isinstance(data_type, StructType):
         for field in data_type.fields:
             if scalars or isinstance(field.dataType, StructType | ArrayType):

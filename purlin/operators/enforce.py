@@ -48,13 +48,14 @@ def first_reading(rows: DataFrame, schema: StructType) -> DataFrame:
     if rows.sparkSession.conf.get("spark.sql.json.enablePartialResults") == "true":
         has_whole_lists = strict_json.is_flawless("staged_text", lists_only(schema))
         is_reliable |= has_whole_lists & ~strict_json.may_repeat_a_key("staged_text")
+    # This is null for a malformed text. Only texts with a flaw are parsed more than once.
     is_doubtful = F.when(
         is_reliable, any_text_matches("_parsed.document", schema, _REWRITTEN_JSON)
     ).when(strict_json.is_json_object("staged_text"), True)
 
     parsed = compute_once(rows, _parsed=strict_json.parse_object("staged_text", schema))
-    judged = compute_once(parsed, _is_doubtful=is_doubtful)
-    return judged.selectExpr("*", "_is_doubtful IS NOT NULL AS _is_object")
+    checked = compute_once(parsed, _is_doubtful=is_doubtful)
+    return checked.selectExpr("*", "_is_doubtful IS NOT NULL AS _is_object")
 
 
 def final_reading(schema: StructType) -> Column:

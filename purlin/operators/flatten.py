@@ -36,7 +36,7 @@ def scan(documents: Documents, *fields: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Level:
-    """A list in a document. ``name`` stands for one element; ``items`` is the list in its parent."""
+    """A list in a document. ``name`` means one element; ``items`` is the list in its parent."""
 
     name: str
     items: str
@@ -82,11 +82,24 @@ def unnest(
     whole = [field for field in columns.values() if not any(_is_in(part, field) for part in only)]
     parts = (field.partition(".") for field in (*whole, *only))
     rows = scan(documents, *(starts.get(head, head) + dot + rest for head, dot, rest in parts))
-    for step in chain:
-        rows = rows.selectExpr("*", f"posexplode({step.list}) AS ({step.index}, {step.name})")
+
+    # Columns are taken from a parent before its list is exploded. Taking them afterwards would
+    # carry the whole parent, list included, into the row of each of its children.
+    depths = {name: at for at, step in enumerate(chain, 1) for name in (step.name, step.index)}
+
+    def taken_at(depth: int) -> list[str]:
+        return [
+            name if found_at < depth else f"{field} AS {name}"
+            for name, field in columns.items()
+            if (found_at := depths.get(field.partition(".")[0], 0)) <= depth
+        ]
+
+    for depth, step in enumerate(chain):
+        rows = rows.selectExpr(*taken_at(depth), f"{step.list} AS _items")
+        rows = rows.selectExpr("*", f"posexplode(_items) AS ({step.index}, {step.name})")
     if level and not keep_null_elements:
         rows = rows.where(f"{level.name} IS NOT NULL")
-    return rows.selectExpr(*(f"{field} AS {name}" for name, field in columns.items()))
+    return rows.selectExpr(*taken_at(len(chain)))
 
 
 def same(*names: str) -> dict[str, str]:
@@ -143,7 +156,7 @@ class TableSpec:
         return self.clean(self.flat_rows(documents))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Equal rows once, if this table merges them. Copies merge in each task before the shuffle."""
+        """Equal rows once, if this table merges them. Tasks merge their own before the shuffle."""
         return rows.distinct() if self.merges_equal_rows else rows
 
     def build(self, documents: Documents) -> DataFrame:

@@ -25,9 +25,10 @@ def interleave(documents: DataFrame, tables: Sequence[TableSpec], document_id: s
 
     def rows_of(table: TableSpec) -> str:
         values = ", ".join(_value(table, field) for field in table.flat_rows(documents).schema)
+        row = f"struct({values})"
         slots = [
             f"{'NULL' if table.merges_equal_rows else document_id} AS {document_id}",
-            *(f"{f'struct({values})' if t is table else 'NULL'} AS {quoted(t.name)}" for t in tables),
+            *(f"{row if other is table else 'NULL'} AS {quoted(other.name)}" for other in tables),
         ]
         rows = f"array(struct({', '.join(slots)}))"
         for level in reversed(table.level.chain if table.level else ()):

@@ -64,7 +64,8 @@ def _closers(pieces: Column) -> Column:
             .otherwise(F.substr(owed, F.lit(2)))
         )
 
-    closers = F.replace(F.aggregate(pieces, F.lit(""), track), F.lit("}"), F.lit(f',"{CUT}":true}}'))
+    brackets = F.aggregate(pieces, F.lit(""), track)
+    closers = F.replace(brackets, F.lit("}"), F.lit(f',"{CUT}":true}}'))
     ends_in_empty_object = F.try_element_at(pieces, F.lit(-1)).endswith("{")
     return F.when(ends_in_empty_object, F.substr(closers, F.lit(2))).otherwise(closers)
 

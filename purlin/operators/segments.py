@@ -17,13 +17,11 @@ def with_points(edges: DataFrame) -> DataFrame:
     ``start`` and ``end`` follow the edge. ``low`` and ``high`` are the same points in sorted
     order, which identify the segment whichever way it is walked. Adding zero turns -0.0 into 0.0.
     """
-    coordinates = {end: {axis: f"{end}_point_{axis}" for axis in "xyz"} for end in _ENDS}
-    is_finite = " AND ".join(
-        f"abs({column}) < double('inf')" for end in _ENDS for column in coordinates[end].values()
-    )
+    columns = [f"{end}_point_{axis}" for end in _ENDS for axis in "xyz"]
+    is_finite = " AND ".join(f"abs({column}) < double('inf')" for column in columns)
     points = (
-        f"struct({', '.join(f'{column} + 0d AS {axis}' for axis, column in point.items())}) AS {end}"
-        for end, point in coordinates.items()
+        f"struct({', '.join(f'{end}_point_{axis} + 0d AS {axis}' for axis in 'xyz')}) AS {end}"
+        for end in _ENDS
     )
     return (
         edges.where(is_finite)

@@ -61,6 +61,11 @@ def is_well_formed() -> Column:
     return is_json_object("file_text")
 
 
+def is_malformed() -> Column:
+    """Whether a row is a JSON file whose text is there and is not well-formed."""
+    return has_json_name() & F.isnotnull("file_text") & ~is_well_formed()
+
+
 def with_repairs(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
     """The JSON files with their repaired text as ``staged_text``. Malformed text stays so."""
     return compute_once(files.where(has_json_name()), staged_text=repaired("file_text", rules))
@@ -68,7 +73,9 @@ def with_repairs(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -
 
 def repaired_texts(files: DataFrame, rules: Sequence[RepairRule] = KNOWN_FAULTS) -> DataFrame:
     """The well-formed JSON files, each with its repaired text as ``staged_text``."""
-    return with_repairs(files.where(has_json_name() & is_well_formed()), rules)
+    text = F.when(is_well_formed(), repaired("file_text", rules))
+    rows = compute_once(files.where(has_json_name()), staged_text=text)
+    return rows.where("staged_text IS NOT NULL")
 
 
 def typed_documents(
@@ -81,8 +88,7 @@ def typed_documents(
 
 def malformed_files(files: DataFrame) -> DataFrame:
     """The JSON files that are not exactly one strict object, with ``reason`` and ``detail``."""
-    malformed = files.where(has_json_name() & F.isnotnull("file_text") & ~is_well_formed())
-    return malformed.select("*", F.inline(F.array(_problem("file_text"))))
+    return files.where(is_malformed()).select("*", F.inline(F.array(_problem("file_text"))))
 
 
 def stage(

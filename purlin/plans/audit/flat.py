@@ -16,7 +16,7 @@ from purlin.sources.datasets import loaded_tables, table
 
 
 def clean_and_merge(rows: DataFrame) -> DataFrame:
-    """Any flat table without null tokens and repeats; ``copies`` counts the rows merged into each."""
+    """Any flat table without null tokens and repeats; ``copies`` counts the merged rows."""
     columns = [quoted(name) for name in rows.columns]
     return clean_null_tokens(rows).groupBy(columns).agg(F.count("*").alias("copies"))
 

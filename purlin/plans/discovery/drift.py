@@ -18,7 +18,7 @@ MAX_TYPO_DISTANCE = 2
 
 
 def drift_by_sender(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
-    """Per sender, each undeclared or absent key with its files and when it was first and last seen."""
+    """Per sender, each undeclared or absent key with its files and its first and last sighting."""
     return (
         key_drift(repaired_texts(files), schema)
         .groupBy("sender", "path", "drift")

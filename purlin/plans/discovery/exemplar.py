@@ -66,12 +66,10 @@ def captured_values(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def best_exemplars(files: DataFrame, places: int = 10) -> DataFrame:
-    """The files that fill the most declared scalar paths; among equals, the shortest to review."""
+    """The files that fill the most declared scalar paths; among equals, the shortest to read."""
     sized = files.withColumn("byte_count", byte_count("file_text"))
     filled = F.size(F.array_remove(leaf_counts("document", DOCUMENT), 0))
-    scored = typed_documents(sized).select(
-        "file_name", filled.alias("filled_paths"), "byte_count"
-    )
+    scored = typed_documents(sized).select("file_name", filled.alias("filled_paths"), "byte_count")
     order = [F.desc("filled_paths"), "byte_count", "file_name"]
     best = scored.orderBy(*order).limit(places)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

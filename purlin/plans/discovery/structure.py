@@ -82,9 +82,8 @@ def read_derived_table(spark: SparkSession, output: str, table_path: str) -> Dat
     rows = tables.where(F.col("folder") == _folder_name(F.lit(table_path)))
     cells = rows.lateralJoin(spark.tvf.variant_explode(F.parse_json(F.col("record").outer())))
     found = cells.groupBy("key").agg(F.schema_of_variant_agg("value")).collect()
-    schema = StructType(
-        [StructField(name, _TYPES.get(kind.split("(")[0], StringType())) for name, kind in sorted(found)]
-    )
+    types = {name: _TYPES.get(kind.split("(")[0], StringType()) for name, kind in sorted(found)}
+    schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
     record = F.from_json("record", schema)
     return rows.withColumn("record", record).select("file_name", "positions", "record.*")
 

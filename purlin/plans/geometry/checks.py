@@ -96,12 +96,13 @@ def check_orientations(
             "azimuth": "plane.azimuthAngle",
         },
     )
+    facing, north = (geometry.heading_degrees(F.col(vector)) for vector in ("facing", "north"))
     angles = compute_once(
         planes,
         stated_pitch=in_degrees("pitch", "unit"),
         stated_azimuth=in_degrees("azimuth", "unit"),
         tilt=geometry.tilt_degrees(F.col("normal")),
-        bearing=geometry.heading_degrees(F.col("facing")) - geometry.heading_degrees(F.col("north")),
+        bearing=facing - north,
     )
 
     def finding(measure: str, stated: Column, deviation: Column) -> Column:

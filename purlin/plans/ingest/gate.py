@@ -19,14 +19,14 @@ FILES_PER_PAGE = 1000
 def gate_batches(files: DataFrame, staging: str, notices: str) -> DataFrame:
     """Stage the clean batches, write a notice for each refused one, and account for both.
 
-    A batch is the JSON files of one sender and UTC day. Verdicts come first, from a pass that
+    A batch is the JSON files of one sender and UTC day. Batches are checked first, in a pass that
     keeps no text, so that no document of a refused batch is ever written.
     """
     files = files.where(has_json_name()).withColumn("batch_date", utc_date("modified_at"))
-    verdicts = checkpoint(stage(files, rules=()).select(*BATCH, "file_name", "status", "detail"))
+    outcomes = checkpoint(stage(files, rules=()).select(*BATCH, "file_name", "status", "detail"))
     malformed = has_status(SKIPPED)
     batches = checkpoint(
-        verdicts.groupBy(*BATCH)
+        outcomes.groupBy(*BATCH)
         .agg(
             F.count("*").alias("file_count"),
             F.count_if(malformed).alias("malformed_count"),
@@ -36,7 +36,7 @@ def gate_batches(files: DataFrame, staging: str, notices: str) -> DataFrame:
     )
     refused = batches.where("NOT published")
 
-    letters = refusal_notices(verdicts.where(malformed), refused)
+    letters = refusal_notices(outcomes.where(malformed), refused)
     letters.write.json(f"{notices}/refusals", mode="overwrite")
     accepted = lookup(files, broadcast_if_small(refused.select(*BATCH)), BATCH, "left_anti")
     area = stage_into(accepted, staging)

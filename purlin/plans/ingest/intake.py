@@ -79,4 +79,5 @@ def repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_quoted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed files with all quoted numbers repaired, and list the resulting planes."""
-    return coerced_planes(stage_coerced(landed_files(spark, data_dir), new_folder(spark, "staging")))
+    area = stage_coerced(landed_files(spark, data_dir), new_folder(spark, "staging"))
+    return coerced_planes(area)

@@ -1,15 +1,13 @@
-"""Hand typed documents and their tables to consumers, as CSV or Parquet."""
+"""Hand tables to consumers as CSV, and typed documents as one Parquet table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.functions.sites import obstruction_count, plane_count, plane_fields
-from purlin.functions.values import created_time
-from purlin.operators.flatten import Documents, TableSpec, scan
 from purlin.operators.frames import stack
 from purlin.operators.staging import is_document
 from purlin.schema import TYPED_DOCUMENT
@@ -17,53 +15,7 @@ from purlin.sources.csv_tables import write_tables
 from purlin.sources.datasets import archive, landed_files, table_path
 from purlin.sources.documents import StoredDocuments, stage_typed
 from purlin.tables import OBSTRUCTION_TABLE, OBSTRUCTIONS, ROOF_TABLE, TABLES
-from purlin.workspace import new_folder, run_together
-
-UNKNOWN_MONTH = "unknown"
-
-
-class MonthlyDocuments:
-    """Documents with their ``created_month``, such as 2023-04: all of them, or some months'."""
-
-    def __init__(self, documents: Documents, months: Sequence[str] | None = None):
-        self.sparkSession = documents.sparkSession
-        self.documents, self.months = documents, months
-
-    def scan(self, fields: Iterable[str]) -> DataFrame:
-        """One row per document, with its month and the given dotted fields."""
-        month = F.when(created_time().isNotNull(), F.substring("date_created", 1, 7))
-        rows = scan(self.documents, "date_created", *fields).withColumn(
-            "created_month", month.otherwise(UNKNOWN_MONTH)
-        )
-        return rows if self.months is None else rows.where(F.col("created_month").isin(*self.months))
-
-    def latest_month(self) -> str | None:
-        """The last month in which a document is known to have been created."""
-        known = self.scan([]).where(F.col("created_month") != UNKNOWN_MONTH)
-        return known.agg(F.max("created_month")).first()[0]
-
-
-def publish_months(
-    documents: MonthlyDocuments, output: str, tables: Sequence[TableSpec] = TABLES
-) -> dict[str, DataFrame]:
-    """Write each table as Parquet with a folder per month, replacing only the months it brings.
-
-    Every row carries its document's name, so rows merge only within a document and a month never
-    depends on another. Returns the whole stored tables by name.
-    """
-    spark = documents.sparkSession
-
-    def publish(table: TableSpec) -> tuple[str, DataFrame]:
-        rows = table.adding("source_file_name", "created_month").build(documents)
-        folder = f"{output}/{table.name}"
-        # Rebalancing gives a small month one file and splits a large month among many tasks.
-        writer = rows.hint("rebalance", "created_month").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            folder, mode="overwrite", partitionBy="created_month"
-        )
-        return table.name, spark.read.schema(rows.schema).parquet(folder)
-
-    return dict(run_together(spark, publish, tables))
+from purlin.workspace import new_folder
 
 
 def append_documents(sources: Mapping[str, DataFrame], output: str) -> StoredDocuments:
@@ -91,20 +43,6 @@ def write_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return written[ROOF_TABLE.name]
 
 
-def write_monthly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive's tables by month, reload the latest month, and count what is stored."""
-    documents, output = archive(spark, data_dir), new_folder(spark, "monthly")
-    everything = MonthlyDocuments(documents)
-    stored = publish_months(everything, output)
-    if latest := everything.latest_month():
-        stored = publish_months(MonthlyDocuments(documents, [latest]), output)
-    months = stack(
-        rows.select(F.lit(name).alias("table_name"), "created_month")
-        for name, rows in stored.items()
-    )
-    return months.groupBy("table_name", "created_month").agg(F.count("*").alias("row_count"))
-
-
 def append_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed and the archived documents as one table, and list them with their origin."""
     sources = {

@@ -54,8 +54,8 @@ class Quarantine:
         with self.log.commit() as commit:
             commit.write("released", last.where(~has_status(SKIPPED)))
 
-        verdicts = StagedDocuments(last).scan(["roof_id", *plane_fields("id")])
-        counts = attempts.groupBy("file_name").agg(F.count_distinct("delivery_id").alias("attempts"))
+        typed = StagedDocuments(last).scan(["roof_id", *plane_fields("id")])
+        counts = attempts.select("file_name", "delivery_id").distinct().groupBy("file_name").count()
         outcome = (
             F.when(is_document(), "recovered")
             .when(has_status(REMOVED), "removed")
@@ -64,11 +64,11 @@ class Quarantine:
         )
         return (
             names.join(counts, "file_name", "left")
-            .join(verdicts, "file_name", "left")
+            .join(typed, "file_name", "left")
             .select(
                 "file_name",
                 outcome.alias("outcome"),
-                F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                F.coalesce("count", F.lit(0)).alias("attempts"),
                 "delivery_id",
                 "roof_id",
                 F.when(is_document(), plane_count()).alias("plane_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purlin.operators.flatten import TableSpec
 from purlin.operators.frames import stack
+from purlin.operators.repair import KNOWN_FAULTS, RepairRule
 from purlin.plans.ingest.load import stage_source
 from purlin.sources.csv_tables import read_csv, write_csv
 from purlin.sources.datasets import landed_files
@@ -32,10 +33,12 @@ class ResumableLoad:
         source: str | DataFrame,
         staging: str,
         output: str,
+        *,
+        rules: Sequence[RepairRule] = KNOWN_FAULTS,
         single_file: bool = False,
     ):
         self.spark, self.source, self.staging, self.output = spark, source, staging, output
-        self.single_file = single_file
+        self.rules, self.single_file = rules, single_file
         self._area = StagingArea(spark, staging)
 
     def progress(self) -> dict[str, int]:
@@ -58,7 +61,7 @@ class ResumableLoad:
 
         record(_START)
         if _STAGING not in finished:
-            self._area = stage_source(self.spark, self.source, self.staging)
+            self._area = stage_source(self.spark, self.source, self.staging, self.rules)
             record(_STAGING)
         run_together(self.spark, finish, [table for table in tables if table.name not in finished])
 

@@ -5,13 +5,13 @@ Salvaged documents are kept apart from the loaded tables: they bridge the wait f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.functions.lists import count_present
 from purlin.operators.mending import CUT, read_leniently
 from purlin.operators.repair import KNOWN_FAULTS, repaired
-from purlin.operators.staging import malformed_files
+from purlin.operators.staging import is_malformed
 from purlin.schema import DOCUMENT
 from purlin.sources.datasets import landed_files
 from purlin.tables import PLANE_TABLE
@@ -26,23 +26,29 @@ def salvage_planes(malformed: DataFrame) -> DataFrame:
     breaks the rules of JSON. The remaining columns are those of the plane table.
     """
 
-    def is_whole(struct: str) -> Column:
-        return F.isnotnull(struct) & F.isnull(f"{struct}.{CUT}")
+    def is_whole(struct: str) -> str:
+        return f"{struct} IS NOT NULL AND {struct}.{CUT} IS NULL"
 
+    # Each step keeps only facts about the parent. Keeping the parent would copy it for every child.
     documents = read_leniently(malformed, repaired("file_text", KNOWN_FAULTS), DOCUMENT)
-    planes = (
-        documents.selectExpr("*", "document.id AS roof_id")
-        .selectExpr("*", "posexplode(document.siteModel.buildings) AS (building_index, building)")
-        .selectExpr("*", "posexplode(building.mountingPlanes) AS (plane_index, plane)")
-    )
+    buildings = documents.selectExpr(
+        "file_name",
+        "document_index",
+        "document.id AS roof_id",
+        f"if({is_whole('document')}, 'sloppy', 'cut') AS damage",
+        "document.siteModel.buildings",
+    ).selectExpr("*", "posexplode(buildings) AS (building_index, building)")
+    planes = buildings.selectExpr(
+        "*", f"{is_whole('building')} AS building_complete", "building.mountingPlanes"
+    ).selectExpr("*", "posexplode(mountingPlanes) AS (plane_index, plane)")
     return planes.where(is_whole("plane")).select(
         "file_name",
         "document_index",
         "building_index",
         "plane_index",
         F.lit(True).alias("salvaged"),
-        F.when(is_whole("document"), "sloppy").otherwise("cut").alias("damage"),
-        is_whole("building").alias("building_complete"),
+        "damage",
+        "building_complete",
         *(F.expr(f"{field} AS {name}") for name, field in PLANE_TABLE.columns.items()),
         count_present("plane.polygon.exteriorRing.edges").alias("edge_count"),
     )
@@ -50,4 +56,4 @@ def salvage_planes(malformed: DataFrame) -> DataFrame:
 
 def salvage_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete planes and buildings in cut or sloppy landed files, marked as salvaged."""
-    return salvage_planes(malformed_files(landed_files(spark, data_dir)))
+    return salvage_planes(landed_files(spark, data_dir).where(is_malformed()))

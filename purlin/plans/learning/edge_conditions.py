@@ -25,7 +25,8 @@ def edge_examples(edges: DataFrame) -> DataFrame:
     angles and counts, so a document's units do not matter.
     """
     # The least label is found by its number, which keeps the aggregate in a hash table.
-    number = F.nullif(F.array_position(F.lit(list(CONDITIONS)), F.lower("edge_condition")), F.lit(0))
+    position = F.array_position(F.lit(list(CONDITIONS)), F.lower("edge_condition"))
+    number = F.nullif(position, F.lit(0))
     distinct = (
         with_points(edges.where("mounting_plane_id IS NOT NULL"))
         .groupBy(*PLANE, "start", "end")

@@ -117,7 +117,7 @@ def score_models(documents: Documents) -> DataFrame:
 
 
 def _surprises(values: DataFrame) -> DataFrame:
-    """Per measure and bin, how rare a value at least as extreme is; for no value, how rare that is."""
+    """Per measure and bin, how rare a value at least as extreme is, or the lack of a value."""
     of_measure = Window.partitionBy("measure")
     known = F.when(F.isnotnull("bin"), F.col("count"))
     tails = (F.sum(known).over(of_measure.orderBy(way("bin"))) for way in (F.asc, F.desc))
@@ -132,5 +132,5 @@ def _surprises(values: DataFrame) -> DataFrame:
 
 
 def unusual_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all archived site models for manual review, the most unusual first."""
+    """Rank all archived site models for inspection, the most unusual first."""
     return score_models(archive(spark, data_dir))

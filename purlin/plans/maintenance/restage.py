@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purlin.functions.sql import literal
 from purlin.operators.deliveries import PRECEDENCE, as_first_load, effective_changes
 from purlin.operators.keyed import broadcast_if_small
 from purlin.operators.staging import has_json_name, is_document
@@ -30,21 +31,23 @@ def stage_in_parts(files: DataFrame, staging: str) -> StagingArea:
 def restage(area: StagingArea, deliveries: DataFrame) -> None:
     """Apply deliveries to the area. Only new texts are parsed; old or repeated ones do nothing.
 
-    The changes are staged aside first. If their names are few enough to broadcast, the texts that
-    stay are copied without a shuffle, and parts without a change are not even read.
+    The changes are staged aside first. Only the parts that they touch have their texts read, and
+    those are copied without a shuffle if the changed names are few enough to broadcast.
     """
     stored = area.outcomes()
     known = stored.select("file_name", *PRECEDENCE, "part")
     changes = _staged(effective_changes(deliveries.where(has_json_name()), known))
     fresh = materialize(changes.withColumn("part", F.coalesce("part", _new_part())))
 
-    # Spark prunes partitions by a join only if the other side has a filter.
-    touched = broadcast_if_small(fresh.select("part").where("part <> ''").distinct())
-    replaced = broadcast_if_small(fresh.select("file_name"))
-    kept = stored.join(touched, "part", "left_semi").join(replaced, "file_name", "left_anti")
-    kept.unionByName(fresh.select(kept.columns)).write.option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(area.path, mode="overwrite", partitionBy="part")
+    # There are no more part names than folders, which Spark lists anyway to plan a scan.
+    touched = fresh.agg(F.collect_set("part")).first()[0]
+    if not touched:
+        return
+    kept = stored.where(f"part IN ({', '.join(map(literal, touched))})").join(
+        broadcast_if_small(fresh.select("file_name")), "file_name", "left_anti"
+    )
+    writer = kept.unionByName(fresh.select(kept.columns)).write.partitionBy("part")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(area.path, mode="overwrite")
 
 
 def _staged(versions: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def buildings(documents: Documents, tolerance: float = BUILDING_AREA_TOLERANCE)
 
 def traced_edges(documents: Documents) -> DataFrame:
     """The non-null edges of all four kinds of ring, with null tokens cleaned."""
-    rings = all_rings(documents, ["id", "edgeCondition", "sidingMaterial", "startPoint", "endPoint"])
+    fields = ["id", "edgeCondition", "sidingMaterial", "startPoint", "endPoint"]
+    rings = all_rings(documents, fields)
     points = xyz("start_point", "edge.startPoint") | xyz("end_point", "edge.endPoint")
     return (
         rings.withColumn("winding_direction", without_null_token("winding_direction"))
@@ -80,10 +81,10 @@ def traced_penetrations(documents: Documents) -> DataFrame:
     rows = unnest(
         documents,
         PENETRATIONS,
-        {**columns, "obstructions": OBSTRUCTIONS.field},
+        {**columns, "obstructions": OBSTRUCTIONS.field, "ids": f"{OBSTRUCTIONS.field}.id"},
         only=[f"{OBSTRUCTIONS.field}.{name}" for name in ("id", "featureName", "shapeType")],
     )
-    cause = "get(obstructions, int(array_position(obstructions.id, obstruction_id)) - 1)"
+    cause = "get(obstructions, int(array_position(ids, obstruction_id)) - 1)"
     return rows.withColumn("cause", F.expr(cause)).selectExpr(
         *columns,
         "cause IS NOT NULL AS resolved",

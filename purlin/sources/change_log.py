@@ -57,7 +57,7 @@ class ChangeLog:
 
     @contextmanager
     def commit(self, number: int | None = None, snapshot: bool = False) -> Iterator[Commit]:
-        """Publish what the block writes, unless it fails. A snapshot replaces all earlier content."""
+        """Publish what the block writes, unless it fails. A snapshot replaces all earlier rows."""
         number = self.last_number() + 1 if number is None else number
         commit = Commit(self.spark, self.root, number, _SNAPSHOT if snapshot else _CHANGES)
         yield commit
@@ -92,15 +92,16 @@ class ChangeLog:
     def compact(self) -> None:
         """Fold all commits into one snapshot, so that reading needs no join."""
         if len(self.commits()) > 1:
+            tables = {name: self.read(name) for name in self._tables() if self.has(name)}
             with self.commit(self.last_number(), snapshot=True) as commit:
-                commit.write_all({name: self.read(name) for name in self._tables() if self.has(name)})
+                commit.write_all(tables)
 
-    def unused_folders(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """What retention may clear while no job runs: superseded and never finished commits."""
         needed = set(self.commits())
         return [
             f"{self.root}/{table}/{name}"
-            for table in self._tables()
+            for table in (_MARKERS, *self._tables())
             for name in self._names(table)
             if name not in needed
         ]

@@ -1,21 +1,19 @@
-"""Marker files and small texts on whatever file system Spark can reach."""
+"""Marker files, listings and small texts on whatever file system Spark can reach.
+
+PySpark has no file API of its own, so this is the one module that calls Hadoop's through the JVM.
+"""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM, where that method makes one call per file."""
-    urls = scan.sparkSession._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
-    return urls.split("\n") if urls else []
-
-
 class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:
@@ -47,3 +45,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The URLs of a scan's files in one call to the JVM; ``inputFiles`` makes one per file."""
+    strings = _java_class(scan.sparkSession, "org.apache.hadoop.util.StringUtils")
+    urls = strings.join("\n", scan._jdf.inputFiles())
+    return urls.split("\n") if urls else []
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -1,7 +1,7 @@
 """The feed of deliveries as a stream, and what all jobs on it have in common.
 
 A delivery may be repeated or late by any amount and must still count exactly once, so no job sets
-a watermark. Their state holds ids and small rows, never texts; on a cluster, keep it in RocksDB.
+a watermark. Their state holds ids and flat rows, never texts; on a cluster, keep it in RocksDB.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from purlin.sources.datasets import table_path
 from purlin.sources.files import Location
 from purlin.workspace import new_folder
 
+DELIVERY_COLUMNS = """
+    delivery_id bigint, file_name string, sender string,
+    modified_at timestamp, received_at timestamp, file_text string
+"""
 BATCH_BYTES_PER_CORE = 128 * 2**20
 COMMITS_BEFORE_COMPACTION = 64
 
@@ -26,9 +30,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
     A backlog is worked off in batches of about one split per core, or of ``files_per_batch``.
     """
-    backlog = spark.read.parquet(path)
+    backlog = spark.read.schema(DELIVERY_COLUMNS).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(backlog.schema)
+    reader = spark.readStream.schema(DELIVERY_COLUMNS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

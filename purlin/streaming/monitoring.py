@@ -142,7 +142,8 @@ def _turnarounds(events: DataFrame) -> DataFrame:
         "offer", F.when(~F.col("is_malformed"), F.struct("micros", "event_id"))
     )
     # At equal times the well-formed events sort first, so a correction is strictly later.
-    matched = with_next(offered, "file_name", ["micros", "is_malformed", "event_id"], "offer", "fix")
+    order = ["micros", "is_malformed", "event_id"]
+    matched = with_next(offered, "file_name", order, "offer", "fix")
     wait = F.col("fix.micros") - F.col("micros")
     in_time = wait <= FIX_WITHIN_MICROS
     return matched.where("is_malformed AND micros <= until").select(

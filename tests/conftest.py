@@ -19,7 +19,8 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = start_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -39,9 +39,10 @@ _PLANE = {
     "polygon": {"exteriorRing": _RING, "interiorRings": [_RING]},
     "penetrations": [{"id": "bigint", "obstructionId": "bigint", "ring": _RING}],
 }
-_OBSTRUCTION = dict(
-    id="bigint", featureName="string", shapeType="string", center=_VECTOR, radius="double", ring=_RING
-)
+_OBSTRUCTION = {
+    **dict(id="bigint", center=_VECTOR, radius="double", ring=_RING),
+    **dict.fromkeys(["featureName", "shapeType"], "string"),
+}
 SCHEMA = {
     **dict.fromkeys(["id", "installationId", "externalSiteModelSourceId"], "bigint"),
     **dict.fromkeys(["version", "dateCreated"], "string"),
@@ -74,7 +75,7 @@ def respell(pairs) -> dict:
 
 def _repair(pairs) -> dict:
     return respell(
-        (key, parse(value) if isinstance(value, str) and QUOTED_NUMBERS.get(key) == value else value)
+        (key, parse(value) if type(value) is str and QUOTED_NUMBERS.get(key) == value else value)
         for key, value in pairs
     )
 
@@ -186,12 +187,13 @@ def flat_rows(model: dict) -> dict[str, list[tuple]]:
     site, roof_id = model["siteModel"], model["id"]
     root = get(model, "id", "externalSiteModelSourceId", "installationId", "version", "dateCreated")
     units = ("units.angle", "units.area", "units.length")
-    rows = [[(*root, *get(site, "headingVector*", "northVector*", *units))], *([] for _ in range(7))]
+    rows = [[] for _ in OUTPUT_TABLES]
+    rows[0].append((*root, *get(site, "headingVector*", "northVector*", *units)))
     axes = [f"coordinateSystem.{axis}Axis*" for axis in "xyz"]
     for _, _, plane in planes_of(model):
         measures = get(plane, "area", "azimuthAngle", "azimuthVector*", "centroid*", *axes)
-        plane_id = at(plane, "id")
-        rows[1].append((plane_id, roof_id, *measures, *get(plane, "pitchAngle", "roofMaterialType")))
+        plane_id, pitch, material = get(plane, "id", "pitchAngle", "roofMaterialType")
+        rows[1].append((plane_id, roof_id, *measures, pitch, material))
         for hole in at(plane, "penetrations") or []:
             cause = get(hole, "obstructionId", "ring.windingDirection")
             rows[2].append((at(hole, "id"), plane_id, *cause))

@@ -51,6 +51,10 @@ MALFORMED = {
         '{"id": 1}]',
         '{"id": 1}}',
         '{"id": 1}],{}',
+        '{"id": 1},"more":{}',
+        '{"id": 1},"text":null',
+        '{"id": 1}},"more":{"a":{}',
+        '{"id": 1}}}',
         '{"id": 1}\x00',
         '\x0c{"id": 1}',
         '{"id": 1}\u00a0',
@@ -84,7 +88,9 @@ TRICKY = [
     '{"siteModel": {"northVector": {"x": 0.0, "y": 1}}, "version": ":-0.0,"}',
     '{"version": ":-0.0,", "siteModel": {"northVector": {"y": 1.0, "x": -0.0}}, "extra": 1}',
     '{"siteModel": {"northVector": {"x": 0.0, "y": 1}}, "version": ":0.0,"}',
-    '{"_corrupt_record": "x", "_purlin_misfit": "y", "id": 6}',
+    '{"_corrupt_record": "x", "fault": "y", "id": 6}',
+    '{"id": {"id": 5}, "installationId": [7], "siteModel": {"northVector": [{}], "units": ""}}',
+    '{"siteModel": {"obstructions": [{"id": "a", "center": 4, "radius": 2}, {}]}, "id": ""}',
 ]
 
 ODD_TEXTS = [
@@ -132,6 +138,7 @@ def gable(first_id=0, x=0.0, run=4.0, rise=3.0, depth=10.0, material="Slate") ->
     def plane(number: int, side: int) -> dict:
         eave, near, far = x + side * run, *((0, depth) if side > 0 else (depth, 0))
         corners = [(eave, near, 0), (eave, far, 0), (x, far, rise), (x, near, rise)]
+        conditions = ["none", "none", "ridge", "none"]
         return {
             "id": first_id + number,
             "area": slope * depth - (side > 0),
@@ -146,7 +153,7 @@ def gable(first_id=0, x=0.0, run=4.0, rise=3.0, depth=10.0, material="Slate") ->
                 "zAxis": point(side * rise / slope, 0, run / slope),
             },
             "polygon": {
-                "exteriorRing": ring(corners, ["none", "none", "ridge", "none"], "CounterClockwise"),
+                "exteriorRing": ring(corners, conditions, "CounterClockwise"),
                 "interiorRings": [square(x + 1, 5, winding="clockwise")] if side > 0 else [],
             },
             "penetrations": [{"id": 0, "obstructionId": 1, "ring": square(x + 1, 1)}]
@@ -257,7 +264,10 @@ def _spoiled(value, rng: random.Random, rate: float):
 def _mistyped(value, rng: random.Random, rate: float):
     """The value with members of the wrong type, known faults, and keys misspelled or left out."""
     if isinstance(value, list):
-        return [rng.choice(_JUNK) if rng.random() < rate else _mistyped(v, rng, rate) for v in value]
+        return [
+            rng.choice(_JUNK) if rng.random() < rate else _mistyped(item, rng, rate)
+            for item in value
+        ]
     if not isinstance(value, dict):
         return None if isinstance(value, float) and not math.isfinite(value) else value
     changed = {}
@@ -289,7 +299,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     texts = [*sum(MALFORMED.values(), []), *TRICKY, *(_random_text(rng) for _ in range(70))]
     named = {f"f{number}.json": text for number, text in enumerate(texts + texts[-12:])}
     clashing = ("a.json", "a.v2.json", "a_fixed.json", "A.json", ".json", "b.JSON", "b.json.tmp")
-    named |= {name: '{"id": "33"}' for name in clashing} | {"a_fixed.json": "{}", "é 屋.json": "{}"}
+    named |= {name: '{"id": "33"}' for name in clashing}
+    named |= {"a_fixed.json": "{}", "é 屋.json": "{}"}
     named["roof_8.json"] = json.dumps(
         document(8, Version=True, mixed=[1, 2.5], any=[1, "a"], big=2**70, none=[], grid=[[1]])
         | {"odd.key`": 1, "hollow": {}, "nested": {"hollow": {}, "n": None}}

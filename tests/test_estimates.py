@@ -38,7 +38,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         for measure, (column, unit, factors) in measures.items():
             factor = factors.get(str(roof.get(f"site_model_unit_{unit}")).lower())
             if factor and plane[column] is not None and math.isfinite(plane[column]):
-                values[roof["external_site_model_source_id"], measure].append(plane[column] * factor)
+                source = roof["external_site_model_source_id"]
+                values[source, measure].append(plane[column] * factor)
 
     found = rows_of(estimates.approx_plane_quantiles(spark, data_dir))
     assert_same_rows(

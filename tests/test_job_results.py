@@ -68,7 +68,8 @@ def test_quarantine_gives_each_malformed_file_a_reason(spark, data_dir, data):
     held = rows_of(JOBS["quarantine_malformed"](spark, data_dir))
     skipped = [file for file in data.files if file.status == "skipped"]
     assert_same_rows(
-        [row[:4] for row in held], [(f.file_name, f.sender, f.reason, f.byte_count) for f in skipped]
+        [row[:4] for row in held],
+        [(file.file_name, file.sender, file.reason, file.byte_count) for file in skipped],
     )
     assert all(detail for *_, detail in held)
 

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, against simple baselines."""
+"""Models are measured on held-out rows, against simple baselines."""
 
 import json
 import math
@@ -129,7 +129,8 @@ def test_learning_from_one_example_or_none(spark, tmp_path, label):
 
 
 def _cost(points: np.ndarray, clusters: np.ndarray) -> float:
-    return sum(points[clusters == c].var(axis=0).sum() * (clusters == c).sum() for c in set(clusters))
+    groups = (points[clusters == cluster] for cluster in set(clusters))
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def _k_means_plus_plus(points: np.ndarray, seed: int) -> np.ndarray:

@@ -78,7 +78,8 @@ def test_a_second_load_replaces_the_first_and_a_copy_adds_only_a_roof(spark, tmp
 
 def test_lineage_keeps_equal_rows_of_different_roofs_apart(spark, tmp_path):
     files = files_frame(spark, {"a.json": document(1), "b.json": document(2)})
-    result = load(spark, files, f"{tmp_path}/staging", f"{tmp_path}/out", tables=TABLES_WITH_LINEAGE)
+    locations = f"{tmp_path}/staging", f"{tmp_path}/out"
+    result = load(spark, files, *locations, tables=TABLES_WITH_LINEAGE)
     assert_same_rows(
         result.tables["3_building_mounting_plane_penetration"],
         [(0, 0, 1, None, 1, "a.json", 0, 0, 0), (0, 0, 1, None, 2, "b.json", 0, 0, 0)],
@@ -100,6 +101,17 @@ def test_the_command_line_writes_one_file_per_table(spark, landing, tmp_path, ca
     assert "cut.json" in capsys.readouterr().out
 
 
+def test_the_command_line_adds_rules_to_the_known_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda master: spark)
+    source = f"{tmp_path}/files.parquet"
+    model = {"id": "33", "installationId": "7", "vers": "v1"}
+    files_frame(spark, {"a.json": model}).write.parquet(source)
+    rules = ["--rename-key", "vers=version", "--unquote", "installationId=7"]
+    assert cli.main(["resume", source, f"{tmp_path}/staging", f"{tmp_path}/out", *rules]) == 0
+    (roof,) = csv_records(tmp_path / "out" / "1_roof")
+    assert (roof["roof_id"], roof["installationId"], roof["version"]) == ("33", "7", "v1")
+
+
 def test_a_crashed_load_resumes_without_its_source(spark, landing, tmp_path, monkeypatch):
     staging, output = f"{tmp_path}/staging", tmp_path / "out"
     broken = output / TABLES[4].name

@@ -3,7 +3,8 @@
 import json
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, given
+from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from purlin.operators.enforce import enforce_schema
@@ -16,23 +17,26 @@ from tests.support.samples import files_frame
 
 
 def staged_by_name(spark, texts, **options) -> dict[str, dict]:
-    return {row["file_name"]: row for row in records_of(stage(files_frame(spark, texts), **options))}
+    staged = stage(files_frame(spark, texts), **options)
+    return {row["file_name"]: row for row in records_of(staged)}
 
 
-def test_each_kind_of_malformed_text_is_skipped_with_its_reason(spark):
+@pytest.mark.parametrize("schema", [None, DOCUMENT], ids=["untyped", "typed"])
+def test_each_kind_of_malformed_text_is_skipped_with_its_reason(spark, schema):
     texts = {
         f"{reason}.{number}.json": text
         for reason, examples in samples.MALFORMED.items()
         for number, text in enumerate(examples)
     }
-    for name, row in staged_by_name(spark, texts).items():
+    for name, row in staged_by_name(spark, texts, schema=schema).items():
         assert (row["status"], row["reason"]) == ("skipped", name.split(".")[0]), texts[name]
         assert row["detail"] and row["staged_name"] is None and row["staged_text"] is None
 
 
 def test_status_and_staged_name(spark):
     faulty = '{"id": "33"}'
-    texts = {"a.v2.json": faulty, "b.v2.json": "{}", "c.JSON": faulty, "d.json": None, "e.txt": None}
+    texts = {"a.v2.json": faulty, "b.v2.json": "{}", "c.JSON": faulty}
+    texts |= {"d.json": None, "e.txt": None}
     outcomes = {n: (r["status"], r["staged_name"]) for n, r in staged_by_name(spark, texts).items()}
     assert outcomes == {
         "a.v2.json": ("fixed", "a_fixed.json"),
@@ -45,7 +49,8 @@ def test_status_and_staged_name(spark):
 
 def test_an_error_position_refers_to_the_text_as_it_landed(spark):
     text = '{"id": "33", "x": oops}'
-    assert f"char {text.index('oops')}" in staged_by_name(spark, {"a.json": text})["a.json"]["detail"]
+    detail = staged_by_name(spark, {"a.json": text})["a.json"]["detail"]
+    assert f"char {text.index('oops')}" in detail
 
 
 def test_staged_text_repeats_no_key_and_keeps_every_digit(spark):
@@ -64,6 +69,15 @@ def test_valid_texts_beyond_the_limits_of_the_jvm_parser_are_still_read(spark):
     assert dict(typed.select("file_name", "document.id").collect()) == dict.fromkeys(texts, 1)
 
 
+@pytest.mark.parametrize("partial_results", ["true", "false"])
+def test_tricky_texts_are_typed_alike_in_any_session(spark, settings, partial_results):
+    texts = {f"{number}.json": text for number, text in enumerate(samples.TRICKY)}
+    with settings({"spark.sql.json.enablePartialResults": partial_results}):
+        staged = staged_by_name(spark, texts, schema=DOCUMENT)
+    for name, text in texts.items():
+        assert staged[name]["document"] == plain.File(name, text).model, text
+
+
 def test_custom_rules_replace_the_known_ones(spark):
     rules = [rename_key("typo", "centriod", "centroid"), unquote_number("low", "höhe", "-1.5e3")]
     text = '{"centriod": {"h\\u00F6he": "-1.5e3"}, "höhe": "-1x5e3", "id": "33"}'
@@ -114,7 +128,7 @@ def _texts(draw):
     return text[:at] + draw(st.sampled_from(["", *'",:]}\\0 '])) + text[at + 1 :]
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@search(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(_texts(), min_size=30, max_size=40))
 def test_any_text_is_read_as_plain_python_reads_it(spark, texts):
     files = files_frame(spark, {f"{number}.json": text for number, text in enumerate(texts)})

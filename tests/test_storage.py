@@ -10,7 +10,8 @@ import pytest
 
 from purlin.operators.staging import staged_documents
 from purlin.plans.discovery import exemplar, structure
-from purlin.plans.ingest.publish import MonthlyDocuments, append_documents, publish_months
+from purlin.plans.ingest.monthly import MonthlyDocuments, publish_months
+from purlin.plans.ingest.publish import append_documents
 from purlin.schema import TYPED_DOCUMENT
 from purlin.sources.change_log import ChangeLog
 from purlin.sources.csv_tables import write_csv
@@ -69,7 +70,18 @@ def test_a_reload_replaces_only_the_months_it_brings(spark, tmp_path):
     assert list(tmp_path.glob("*/created_month=2023-01/*.parquet")) == january != []
 
 
-def test_landed_and_archived_documents_are_appended_under_one_schema(spark, make_data_dir, tmp_path):
+def test_a_reloaded_month_that_has_no_rows_left_loses_its_old_ones(spark, tmp_path):
+    def publish(**models: dict):
+        rows = [archive_row(name, model) for name, model in models.items()]
+        documents = MonthlyDocuments(spark.createDataFrame(rows, TYPED_DOCUMENT))
+        return publish_months(documents, str(tmp_path), [PLANE_TABLE])[PLANE_TABLE.name]
+
+    publish(a=document(), b=document(created=None))
+    stored = publish(a=document(buildings=[]))
+    assert_same_rows(stored.groupBy("created_month").count(), [("unknown", 2)])
+
+
+def test_landed_and_archived_documents_share_one_schema(spark, make_data_dir, tmp_path):
     data_dir = make_data_dir(site_models=[archive_row("a.json", document())])
     landed = StagedDocuments(staged_documents(files_frame(spark, {"a.json": document()})))
     sources = {"landing": landed.typed(), "archive": table(spark, data_dir, "site_models")}
@@ -81,7 +93,10 @@ def test_landed_and_archived_documents_are_appended_under_one_schema(spark, make
 
 
 def test_a_saved_exemplar_schema_can_be_enforced_later(spark, tmp_path):
-    texts = {"best.json": {"id": "33", "on": True, "xs": [1.5]}, "b.json": {"on": 1, "xs": [1, "a"]}}
+    texts = {
+        "best.json": {"id": "33", "on": True, "xs": [1.5]},
+        "b.json": {"on": 1, "xs": [1, "a"]},
+    }
     files, path = files_frame(spark, texts), f"{tmp_path}/schema.json"
     exemplar.save_schema(spark, exemplar.schema_from_exemplar(files, "best.json"), path)
     typed = exemplar.read_with_schema(files, exemplar.load_schema(spark, path))
@@ -91,9 +106,17 @@ def test_a_saved_exemplar_schema_can_be_enforced_later(spark, tmp_path):
     )
 
 
+def test_keys_of_an_exemplar_are_never_taken_for_sql(spark):
+    model = {"it's": "a", "${env:HOME}": 1, "back\\": [2], "`": {"select": "b"}, "A": 3, "a": 4}
+    files = files_frame(spark, {"odd.json": model})
+    typed = exemplar.read_with_schema(files, exemplar.schema_from_exemplar(files, "odd.json"))
+    assert typed.first().document.asDict(recursive=True) == model
+
+
 def test_derived_tables_are_typed_and_linked_by_positions(spark, tmp_path):
     fences = [{"size": {"m": 2.5}, "posts": [7, None]}, None, {"gate": True, "posts": [8]}]
-    structure.write_derived_tables(files_frame(spark, {"a.json": {"fences": fences}}), str(tmp_path))
+    files = files_frame(spark, {"a.json": {"fences": fences}})
+    structure.write_derived_tables(files, str(tmp_path))
 
     def read(path: str):
         return structure.read_derived_table(spark, str(tmp_path), path).drop("file_name")
@@ -119,13 +142,16 @@ def _rows(spark, *rows):
 def test_a_commit_replaces_and_deletes_by_key_and_compaction_keeps_the_result(spark, log):
     before = log.read("rows")
     with log.commit() as commit:
-        commit.write_all({"replaced": spark.range(1, 3).toDF("key"), "rows": _rows(spark, (1, "new"))})
+        keys = spark.range(1, 3).toDF("key")
+        commit.write_all({"replaced": keys, "rows": _rows(spark, (1, "new"))})
     expected = [(1, "new"), (None, "keyless")]
     assert_same_rows(log.read("rows"), expected)
     assert before.count() == 4
 
     log.compact()
-    assert (len(log.commits()), log.last_number(), len(log.unused_folders())) == (1, 1, 3)
+    assert (len(log.commits()), log.last_number()) == (1, 1)
+    unused = sorted(Path(path).parent.name for path in log.unused_paths())
+    assert unused == ["_commits", "_commits", "replaced", "rows", "rows"]
     assert_same_rows(log.read("rows"), expected)
 
 
