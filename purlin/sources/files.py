@@ -5,6 +5,8 @@ PySpark has no file API of its own, so this is the one module that calls Hadoop'
 
 from __future__ import annotations
 
+import os
+
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,6 +29,21 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def count_matching(self, pattern: str) -> int:
+        """The number of names in this folder that match a glob pattern."""
+        return len(self._system.globStatus(self._path.suffix(f"/{pattern}")) or ())
+
+    def has_unlistable_names(self) -> bool:
+        """Whether this is a local folder with names that the JVM's locale cannot spell.
+
+        Hadoop leaves such files out of every listing, without an error.
+        """
+        path = self._path.toUri().getPath()
+        if self._system.getUri().getScheme() != "file" or not os.path.isdir(path):
+            return False
+        encoding = _file_name_encoding(self._spark)
+        return encoding != "UTF-8" and not all(name.isascii() for name in os.listdir(path))
+
     def mark(self) -> None:
         """Create an empty file. Having no content, it is either there or not, never half there."""
         self._system.create(self._path, False).close()
@@ -54,5 +72,9 @@ def input_files(scan: DataFrame) -> list[str]:
     return urls.split("\n") if urls else []
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return _java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding")
+
+
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.operators.frames import constants, spread
-from purlin.sources.files import input_files
+from purlin.operators.staging import SUFFIX
+from purlin.sources.files import Location, input_files
+
+log = logging.getLogger(__name__)
+
+# Left to itself, Spark gives a task only 32 files, however small they are.
+FILES_PER_TASK = 2048
 
 
 def read_landing(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -23,19 +31,19 @@ def read_landing(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, sender: str | None = None) -> DataFrame:
-    """The files of a folder, read whole on the executors in a single scan.
-
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
+    """The files of a folder, read whole on the executors."""
+    _check_names(Location(spark, folder), folder)
     scan = spark.read.format("binaryFile").load(folder)
+    urls = input_files(scan)
+    tasks = max(spark.sparkContext.defaultParallelism, len(urls) // FILES_PER_TASK)
     name = F.substring_index("path", "/", -1)
-    filled = scan.select(
+    filled = scan.coalesce(tasks).select(
         name.alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         _as_text(F.col("content")).alias("file_text"),
     )
     # A scan passes over files without bytes. They are found in its listing, which holds URLs.
-    listed = constants(spark, zip(input_files(scan)), "path string").select(
+    listed = constants(spark, zip(urls), "path string").select(
         F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.lit("").alias("file_text"),
     )
@@ -45,6 +53,17 @@ def read_folder(spark: SparkSession, folder: str, sender: str | None = None) ->
     )
 
 
+def _check_names(location: Location, folder: str) -> None:
+    """Make sure that no document is passed over in silence because of its name."""
+    if location.has_unlistable_names():
+        raise RuntimeError(
+            f"Java cannot see the files with non-ASCII names in {folder}. "
+            "Start Spark in a UTF-8 locale, for example with LC_ALL=C.UTF-8."
+        )
+    if hidden := location.count_matching(f"[._]*{SUFFIX}"):
+        log.warning("Spark hides %s files in %s whose names start with '.' or '_'", hidden, folder)
+
+
 def _as_text(content: Column) -> Column:
     """Bytes that are not UTF-8 become the control character SUB, which makes any JSON malformed."""
     text = content.cast("string")

@@ -15,6 +15,7 @@ from purlin.plans.ingest.intake import stage_coerced
 from purlin.plans.ingest.load import MalformedFilesError, load
 from purlin.plans.ingest.quarantine import Quarantine
 from purlin.plans.ingest.salvage import salvage_planes
+from purlin.sources.landing import read_folder
 from purlin.tables import TABLES, TABLES_WITH_LINEAGE
 from tests.support import plain
 from tests.support.compare import assert_same_rows, records_of
@@ -65,6 +66,16 @@ def test_a_folder_of_files_becomes_eight_csv_folders(spark, landing, tmp_path):
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == before
 
 
+def test_files_that_spark_cannot_see_are_not_lost_in_silence(spark, landing, monkeypatch, caplog):
+    (landing / "_draft.json").write_text("{}")
+    assert read_folder(spark, str(landing)).count() == 6
+    assert "Spark hides 1 files" in caplog.text
+
+    monkeypatch.setattr("purlin.sources.files._file_name_encoding", lambda spark: "US-ASCII")
+    with pytest.raises(RuntimeError, match="UTF-8 locale"):
+        read_folder(spark, str(landing))
+
+
 def test_a_second_load_replaces_the_first_and_a_copy_adds_only_a_roof(spark, tmp_path):
     def counts(texts: dict) -> list[int]:
         result = load(spark, files_frame(spark, texts), f"{tmp_path}/staging", f"{tmp_path}/out")
