@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ ROOT_TABLE = "$"
 SCALAR_COLUMN = "value"
 
 _ROWS = """array<struct<
-    table_path: string, parent_path: string, positions: array<int>, record: string
+    table_path: string, parent_path: string, positions: array<int>, layout: string, record: string
 >>"""
 
 
@@ -23,19 +24,21 @@ def split_into_tables(staged: DataFrame) -> DataFrame:
     ``table_path`` names the row's table and ``parent_path`` the nearest enclosing one.
     ``file_name`` and ``positions`` (one per enclosing list) identify the row, and its parent is
     the row without the last position. ``record`` is a flat JSON object of the non-null scalars
-    that are reached without entering a list, keyed by their relative paths.
+    that are reached without entering a list, keyed by their relative paths. ``layout`` lists those
+    keys as JSON, so that a table's columns can be found without reading its records.
     """
     return staged.select("file_name", F.inline(json_text.per_text(_split, _ROWS)("staged_text")))
 
 
 def _split(text: str) -> list[tuple]:
-    rows = []
+    rows, layout_of = [], cache(json_text.compact)
     pending = [("", None, (), json_text.parse(text))]
     while pending:
         path, parent, positions, value = pending.pop()
         table = json_text.encodable(path[1:]) if path else ROOT_TABLE
         scalars, lists = _scalars_and_lists(value)
-        rows.append((table, parent, positions, json_text.compact(scalars)))
+        layout, record = layout_of(tuple(scalars)), json_text.compact(scalars)
+        rows.append((table, parent, positions, layout, record))
         for below, elements in lists:
             pending += (
                 (f"{path}{below}[]", table, (*positions, index), element)

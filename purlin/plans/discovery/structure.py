@@ -61,12 +61,11 @@ def write_derived_tables(files: DataFrame, output: str) -> DataFrame:
 
 def describe_derived_tables(rows: DataFrame) -> DataFrame:
     """Each derived table with its parent, its number of rows and its sorted column names."""
-    layouts = rows.groupBy(
-        "table_path", "parent_path", F.json_object_keys("record").alias("names")
-    ).count()
+    layouts = rows.groupBy("table_path", "parent_path", "layout").count()
+    names = F.from_json("layout", "array<string>")
     # A layout's rows are counted at its first name only, or at the null that stands in for none.
     return (
-        layouts.select("*", F.posexplode_outer("names").alias("position", "name"))
+        layouts.select("*", F.posexplode_outer(names).alias("position", "name"))
         .groupBy("table_path")
         .agg(
             F.max("parent_path").alias("parent_path"),
