@@ -40,7 +40,11 @@ _PLANE_FIELDS = (
 
 
 def model_measures(documents: Documents) -> DataFrame:
-    """Each document with a map of ``measures`` that do not depend on its units."""
+    """Each document with a map of ``measures`` that do not depend on its units.
+
+    Measures that cannot be taken are only counted. They go missing together, for want of planes or
+    of units, and would otherwise put every such model ahead of those with a fault to discover.
+    """
     rows = scan(
         documents,
         "source_file_name",
@@ -85,8 +89,11 @@ def model_measures(documents: Documents) -> DataFrame:
     }
     values = F.array(*(value.cast("double") for value in measures.values()))
     named = F.map_from_arrays(F.lit(list(measures)), F.transform(values, finite))
-    return compute_once(rows, planes=F.transform(sites.planes(), describe)).select(
-        "source_file_name", "roof_id", named.alias("measures")
+    rows = compute_once(rows, planes=F.transform(sites.planes(), describe))
+    rows = compute_once(rows, known=F.map_filter(named, lambda _, value: value.isNotNull()))
+    missing = F.create_map(F.lit("missing_measures"), float(len(measures)) - F.size("known"))
+    return rows.select(
+        "source_file_name", "roof_id", F.map_concat("known", missing).alias("measures")
     )
 
 
@@ -97,9 +104,7 @@ def score_models(documents: Documents) -> DataFrame:
         .selectExpr("source_file_name", "roof_id", "explode(measures) AS (measure, value)")
         .withColumn("bin", F.rint(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_E_FOLD))
     )
-    reason = F.concat_ws(
-        " ", "measure", F.coalesce(F.round("value", 2).cast("string"), F.lit("unknown"))
-    )
+    reason = F.concat_ws(" ", "measure", F.round("value", 2).cast("string"))
     # Sorting first also fixes the order of the sum, so equal models get exactly equal scores.
     scored = (
         lookup(values, F.broadcast(_surprises(values)), ["measure", "bin"])
@@ -117,13 +122,11 @@ def score_models(documents: Documents) -> DataFrame:
 
 
 def _surprises(values: DataFrame) -> DataFrame:
-    """Per measure and bin, how rare a value at least as extreme is, or the lack of a value."""
+    """Per measure and bin, how rare a value at least as extreme is."""
     of_measure = Window.partitionBy("measure")
-    known = F.when(F.isnotnull("bin"), F.col("count"))
-    tails = (F.sum(known).over(of_measure.orderBy(way("bin"))) for way in (F.asc, F.desc))
-    as_extreme = F.when(F.isnull("bin"), F.col("count")).otherwise(F.least(*tails))
+    tails = (F.sum("count").over(of_measure.orderBy(way("bin"))) for way in (F.asc, F.desc))
     # A value is extreme in either direction, so a tail counts twice; a typical one scores zero.
-    share = F.least(2 * as_extreme / F.sum("count").over(of_measure), F.lit(1.0))
+    share = F.least(2 * F.least(*tails) / F.sum("count").over(of_measure), F.lit(1.0))
     return (
         values.groupBy("measure", "bin")
         .count()

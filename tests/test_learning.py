@@ -195,3 +195,13 @@ def test_planted_faults_lead_the_ranking_and_are_named(spark):
     reasons = dict(top.select("source_file_name", "reasons").collect())
     assert reasons.keys() == {"wrong_units", "upside_down"}
     assert "steepest_pitch_degrees 143.0" in reasons["upside_down"]
+
+
+def test_a_model_that_only_lacks_its_units_does_not_outrank_a_wrong_one(spark):
+    models = {f"plain{n}": document(buildings=[gable(depth=8 + n % 5)]) for n in range(100)}
+    models["bare"], models["wrong_area"] = document(), document()
+    models["bare"]["siteModel"]["units"] = None
+    models["wrong_area"]["siteModel"]["units"]["area"] = "inch"
+    rows = [archive_row(name, model) for name, model in models.items()]
+    top = outliers.score_models(spark.createDataFrame(rows, TYPED_DOCUMENT)).where("rank <= 2")
+    assert_same_rows(top.select("rank", "source_file_name"), [(1, "wrong_area"), (2, "bare")])
