@@ -79,7 +79,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values in each column of the loaded tables, to judge candidate keys."""
+    """Estimate the distinct values in each column of the loaded tables, to find candidate keys."""
     return distinct_estimates(loaded_tables(spark, data_dir))
 
 
