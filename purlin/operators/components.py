@@ -85,12 +85,16 @@ def _label_chunk(links: pd.DataFrame, scope: list[str]) -> pd.DataFrame:
     )
     numbers = ends.groupby(list(ends.columns), dropna=False).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-    first, second = np.split(numbers, 2)
+    root = lowest_connected(*np.split(numbers, 2), len(nodes))
+    return nodes[[*scope, "node"]].assign(component=nodes["node"].to_numpy()[root])
+
 
-    root = np.arange(len(nodes))
+def lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes 0 to ``size`` - 1 of links held in memory, the lowest one that each reaches."""
+    root = np.arange(size)
     while (root[first] != root[second]).any():
         low, high = np.sort([root[first], root[second]], axis=0)
         np.minimum.at(root, high, low)
         while (root[root] != root).any():
             root = root[root]
-    return nodes[[*scope, "node"]].assign(component=nodes["node"].to_numpy()[root])
+    return root

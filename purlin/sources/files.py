@@ -6,8 +6,10 @@ PySpark has no file API of its own, so this is the one module that calls Hadoop'
 from __future__ import annotations
 
 import os
+import re
 
 from py4j.java_gateway import JavaClass
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +21,10 @@ class Location:
         self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def url(self) -> str:
+        """The path with its file system spelled out, as tasks need it for ``open_in_task``."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether a file, not a folder, exists here."""
         return self._system.isFile(self._path)
@@ -65,6 +71,13 @@ class Location:
             stream.close()
 
 
+def open_in_task(url: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a URL and the path in it, for Python code that runs on executors."""
+    root, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", url, re.DOTALL).groups()
+    system, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
+    return system, base.rstrip("/") + path
+
+
 def input_files(scan: DataFrame) -> list[str]:
     """The URLs of a scan's files in one call to the JVM; ``inputFiles`` makes one per file."""
     strings = _java_class(scan.sparkSession, "org.apache.hadoop.util.StringUtils")
