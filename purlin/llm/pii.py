@@ -27,10 +27,12 @@ from purlin.llm.pii_labelers import (
     CERTAIN_FORMATS,
     LABELERS,
     POSSIBLE_FORMATS,
+    YES,
     Mention,
     Span,
     certain_spans,
     possible_spans,
+    votes_on,
     words,
 )
 from purlin.workspace import checkpoint
@@ -51,9 +53,10 @@ FINDINGS = pa.list_(
 )
 
 FEATURES = 2**16
-# Before any evidence, a span is personal with this probability, and a labeler is as good as if it
-# had been this accurate in so many votes.
-PRIOR_PROBABILITY, PRIOR_ACCURACY, PRIOR_VOTES = 0.3, 0.85, 20
+PRIOR_PROBABILITY = 0.4
+# A labeler starts as if it had been this accurate in so many votes. Objections are the more specific.
+PRIOR_ACCURACIES = np.array([0.85 if vote == YES else 0.97 for vote in LABELERS.values()])
+PRIOR_VOTES = 20
 ITERATIONS = 200
 
 
@@ -66,7 +69,7 @@ class PiiModel:
 
     def probability(self, mention: Mention) -> float:
         """How likely the mention is to be personal data."""
-        features = _features(mention, _votes(mention))
+        features = _features(mention, votes_on(mention))
         return float(_sigmoid(_log_odds(PRIOR_PROBABILITY) + self.weights[features].sum()))
 
 
@@ -84,7 +87,8 @@ def fit_pii_model(docs: DataFrame, max_examples: int = 100_000) -> PiiModel:
     for kind in POSSIBLE_FORMATS:
         own = sorted(row[1:] for row in patterns if row.kind == kind)
         votes = np.array([votes for votes, _, _ in own]).reshape(-1, len(LABELERS))
-        accuracies[kind] = estimate_accuracies(votes, np.array([spans for _, spans, _ in own]))
+        counts = np.array([spans for _, spans, _ in own])
+        accuracies[kind] = estimate_accuracies(votes, counts, PRIOR_ACCURACIES)
         sizes[kind] = sum(distinct for _, _, distinct in own)
 
     size = F.create_map(*(F.lit(part) for item in sizes.items() for part in item))[F.col("kind")]
@@ -101,18 +105,18 @@ def fit_pii_model(docs: DataFrame, max_examples: int = 100_000) -> PiiModel:
     )
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """Each labeler's accuracy by expectation-maximisation, from vote patterns and their counts.
 
     A lone vote says nothing about its labeler. No labeler is taken to be worse than chance.
     """
     weights = counts * (np.count_nonzero(votes, axis=1) > 1)
-    accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
+    accuracies = priors
     for _ in range(ITERATIONS):
         personal = _posterior(votes, accuracies)[:, None]
         right = weights @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
         cast = weights @ (votes != 0)
-        accuracies = np.maximum((right + PRIOR_ACCURACY * PRIOR_VOTES) / (cast + PRIOR_VOTES), 0.5)
+        accuracies = np.maximum((right + priors * PRIOR_VOTES) / (cast + PRIOR_VOTES), 0.5)
     return accuracies
 
 
@@ -164,7 +168,7 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]
 
 def _examples(texts: pa.Array) -> pa.Array:
     def example(mention: Mention) -> tuple:
-        votes = _votes(mention)
+        votes = votes_on(mention)
         return mention.kind, votes, _features(mention, votes)
 
     examples = [
@@ -190,10 +194,6 @@ def _findings(
     return sorted(found, key=lambda finding: finding[1])
 
 
-def _votes(mention: Mention) -> list[int]:
-    return [labeler(mention) for labeler in LABELERS]
-
-
 def _features(mention: Mention, votes: list[int]) -> list[int]:
     """Hashed features: the votes, and by kind the votes, the shape and the nearest words."""
     cast = [f"{labeler.__name__} {vote}" for labeler, vote in zip(LABELERS, votes) if vote]
@@ -204,7 +204,7 @@ def _features(mention: Mention, votes: list[int]) -> list[int]:
     return [zlib.crc32(name.encode()) % FEATURES for name in cast + by_kind]
 
 
-def _fit_weights(features: pa.ListArray, labels: np.ndarray, decay: float = 0.3) -> np.ndarray:
+def _fit_weights(features: pa.ListArray, labels: np.ndarray, decay: float = 0.1) -> np.ndarray:
     """Logistic regression on probabilistic labels, by AdaGrad with weight ``decay``."""
     active = features.flatten().to_numpy()
     example = owners(features.value_lengths().to_numpy())

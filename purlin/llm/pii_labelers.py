@@ -137,7 +137,8 @@ POSSIBLE_FORMATS = {
     r"(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{1,63}){1,4}",
     "ip": r"\b[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){3,7}\b",
     "card": r"\b(?:[0-9]{14,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})\b",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|\b[0-9]{3,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|\b(?:0[0-9]{3,4}|[0-9]{3})[ .-])"
+    r"[0-9]{3,4}[ .-][0-9]{4}\b",
     "national_id": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
     "birth_date": r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
     "address": r"\b[0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,3}\b",
@@ -149,6 +150,7 @@ VALIDATORS = {
     "card": _is_card,
     "phone": _is_phone,
     "national_id": _is_national_id,
+    "birth_date": _is_date,
 }
 
 # Loose matches may overlap, so that "Dear John Smith" offers "John Smith" too.
@@ -171,66 +173,78 @@ def possible_spans(text: str, kind: str) -> Iterator[Span]:
     return (Span(kind, *match.span(1)) for match in _POSSIBLE[kind].finditer(text))
 
 
-def well_formed(mention: Mention) -> int:
-    """Pattern: the value passes its kind's check. Most valid dates are nobody's birthday."""
-    if mention.kind in VALIDATORS:
-        return YES if VALIDATORS[mention.kind](mention.value) else NO
-    return NO if mention.kind == "birth_date" and not _is_date(mention.value) else ABSTAIN
+def passes_check(mention: Mention) -> bool:
+    """Pattern: the value passes its kind's check. A valid date is not yet a birthday, though."""
+    return mention.kind in VALIDATORS.keys() - {"birth_date"} and not fails_check(mention)
 
 
-def placeholder(mention: Mention) -> int:
+def fails_check(mention: Mention) -> bool:
+    """Pattern: the value cannot be of its kind."""
+    return not VALIDATORS.get(mention.kind, bool)(mention.value)
+
+
+def placeholder(mention: Mention) -> bool:
     """Pattern: the digits are all the same, or count upwards."""
     digits = _digits(mention.value)
-    is_dummy = len(set(digits)) == 1 or digits in "01234567890123456789"
-    return NO if len(digits) > 5 and is_dummy else ABSTAIN
+    return len(digits) > 5 and (len(set(digits)) == 1 or digits in "01234567890123456789")
 
 
-def listed_as_personal(mention: Mention) -> int:
-    """Gazetteer: the telling part of the value is a known name, street, domain or card issuer."""
+def listed(mention: Mention) -> bool | None:
+    """Gazetteer: the value has a known name, street, domain or issuer; None for other kinds."""
     match mention.kind:
         case "name":
-            is_listed = words(mention.value)[0] in GIVEN_NAMES
+            first, last = words(mention.value)[0], words(mention.value)[-1]
+            return first in GIVEN_NAMES and last not in IMPERSONAL_WORDS
         case "address":
-            is_listed = words(mention.value)[-1] in STREET_WORDS
+            return words(mention.value)[-1] in STREET_WORDS
         case "email":
-            is_listed = not MAIL_DOMAINS.isdisjoint(words(mention.value)[-1:])
+            return not MAIL_DOMAINS.isdisjoint(words(mention.value)[-1:])
         case "card":
-            is_listed = mention.value.startswith(CARD_PREFIXES)
-        case _:
-            return ABSTAIN
-    # No list of names is complete, so the lack of an entry counts only if nothing else speaks up.
-    return YES if is_listed else ABSTAIN if announced(mention) else NO
+            return mention.value.startswith(CARD_PREFIXES)
+    return None
+
+
+def unlisted(mention: Mention) -> bool:
+    """Gazetteer: the value has no entry. No list is complete, so a cue silences this vote."""
+    return listed(mention) is False and not announced(mention)
 
 
-def listed_as_impersonal(mention: Mention) -> int:
+def impersonal(mention: Mention) -> bool:
     """Gazetteer: the value names an institution or a shared mailbox, or is a title."""
-    known = {"name": IMPERSONAL_WORDS | CUES["name"], "email": ROLE_MAILBOXES}.get(mention.kind)
-    return NO if known and not known.isdisjoint(words(mention.value)[:2]) else ABSTAIN
+    known = {"name": IMPERSONAL_WORDS | CUES["name"], "email": ROLE_MAILBOXES}
+    return any(word in known.get(mention.kind, ()) for word in words(mention.value)[:2])
 
 
-def announced(mention: Mention) -> int:
+def announced(mention: Mention) -> bool:
     """Context: a cue of the kind comes shortly before, or directly before a name."""
     nearest = words(mention.before)[-1 if mention.kind == "name" else -4 :]
-    return ABSTAIN if CUES[mention.kind].isdisjoint(nearest) else YES
+    return not CUES[mention.kind].isdisjoint(nearest)
 
 
-def announced_as_harmless(mention: Mention) -> int:
+def announced_as_harmless(mention: Mention) -> bool:
     """Context: the words before announce a version, an order number or the like."""
-    return ABSTAIN if COUNTER_CUES.isdisjoint(words(mention.before)[-2:]) else NO
+    return not COUNTER_CUES.isdisjoint(words(mention.before)[-2:])
 
 
-def embedded(mention: Mention) -> int:
+def embedded(mention: Mention) -> bool:
     """Context: the value is only a part of a longer code or word."""
-    is_glued = re.search(r"\w[-./]?\Z", mention.before) or re.match(r"[-./]?\w", mention.after)
-    return NO if is_glued else ABSTAIN
-
-
-LABELERS: tuple[Callable[[Mention], int], ...] = (
-    well_formed,
-    placeholder,
-    listed_as_personal,
-    listed_as_impersonal,
-    announced,
-    announced_as_harmless,
-    embedded,
-)
+    return bool(re.search(r"\w[-./]?\Z", mention.before) or re.match(r"[-./]?\w", mention.after))
+
+
+# Each labeler with the vote that it casts where it applies.
+LABELERS: dict[Callable[[Mention], bool | None], int] = {
+    passes_check: YES,
+    fails_check: NO,
+    placeholder: NO,
+    listed: YES,
+    unlisted: NO,
+    impersonal: NO,
+    announced: YES,
+    announced_as_harmless: NO,
+    embedded: NO,
+}
+
+
+def votes_on(mention: Mention) -> list[int]:
+    """The vote of each labeler."""
+    return [vote if applies(mention) else ABSTAIN for applies, vote in LABELERS.items()]
