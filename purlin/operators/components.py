@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from purlin.operators.keyed import lookup
 from purlin.workspace import checkpoint
 
-ARROW_BATCHES_PER_CHUNK = 50
+LINKS_PER_CHUNK = 500_000
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -55,14 +55,16 @@ def _contract(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """Each node's move, and whether chunks disagree on it, so that another pass is needed."""
 
     def label_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
+        for first in batches:
+            chunk = [first, *islice(batches, LINKS_PER_CHUNK // len(first))]
             yield _label_chunk(pd.concat(chunk), list(scope))
 
-    # Ranges keep neighbours together and still cut a hub's links into many tasks. The sort makes
-    # a retried task see the same chunks.
-    order = [*scope, "a", "b"]
+    # Full chunks contract the most, so the tasks follow the number of links that are left. Ranges
+    # keep neighbours together and still cut a hub's links into many tasks. The sort makes a
+    # retried task see the same chunks.
+    order, tasks = [*scope, "a", "b"], -(-links.count() // LINKS_PER_CHUNK)
     ranked = (
-        links.repartitionByRange(*order)
+        (links.repartitionByRange(tasks, *order) if tasks > 1 else links.repartition(1))
         .sortWithinPartitions(*order)
         .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     )

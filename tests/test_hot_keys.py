@@ -74,7 +74,7 @@ def test_components_of_chains_and_hubs_that_span_many_chunks(spark, settings, mo
         *(("x", node, node) for node in loners),
         ("y", chain[0], hub[0]),
     ]
-    monkeypatch.setattr(components, "ARROW_BATCHES_PER_CHUNK", 2)
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 39)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         frame = spark.createDataFrame(links, "scope string, a long, b long")
         labelled = rows_of(components.connected_components(frame, ["scope"]))
