@@ -62,7 +62,8 @@ class Forest:
     def nodes(self, signed: DataFrame, lengths: Sequence[int]) -> DataFrame:
         """Each ``key`` of texts with a ``signature``, and each ``node`` it may share with others.
 
-        The tries are sorted in ranges, so a node with very many texts spans many tasks.
+        The tries are sorted in ranges, so a node with very many texts spans many tasks. All texts
+        of a node have one ``head``: the least of their keys, or the node itself if it may be cut.
         """
         width = VALUE_BYTES * self.depth
         label = F.substring("signature", F.col("tree") * width + 1, width)
@@ -73,7 +74,8 @@ class Forest:
             .sortWithinPartitions("path")
         )
         node = F.xxhash64(F.substring("path", 1, VALUE_BYTES * (F.col("length") + 1)))
-        return tries.select(node.alias("node"), "key").mapInArrow(_shared, "node long, key long")
+        entries = tries.select(node.alias("node"), "key")
+        return entries.mapInArrow(_shared, "node long, key long, head long")
 
     def _sign(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, WHITE_SPACE)
@@ -98,7 +100,10 @@ def _tree_bytes() -> Column:
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the entries of a sorted trie that are seen to be alone in their node."""
     for entries in batches:
-        heads = run_heads(entries["node"].to_numpy())
-        is_alone = heads & np.append(heads[1:], False)
-        is_alone[:1] = False
-        yield entries.filter(~is_alone)
+        nodes, keys = entries["node"].to_numpy(), entries["key"].to_numpy()
+        firsts = np.flatnonzero(run_heads(nodes))
+        sizes = np.diff(firsts, append=len(nodes))
+        may_go_on = np.isin(firsts, firsts[[0, -1]])
+        heads = np.where(may_go_on, nodes[firsts], np.minimum.reduceat(keys, firsts))
+        headed = entries.append_column("head", pa.array(np.repeat(heads, sizes)))
+        yield headed.filter(np.repeat(may_go_on | (sizes > 1), sizes))

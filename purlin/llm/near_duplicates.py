@@ -111,20 +111,19 @@ def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
 
 def _tiled_candidates(nodes: DataFrame, texts: DataFrame, tile_texts: int) -> DataFrame:
     """Each text that shares a node, its ``tile``, and the ``partners``: tiles that it meets."""
-    stars = with_group_totals(nodes, ["node"], F.min("key").alias("a"))
-    stars = stars.selectExpr("a", "key AS b").where("a <> b").distinct()
+    stars = nodes.selectExpr("head AS a", "key AS b").where("a <> b").distinct()
     neighbourhoods = connected_components(stars).withColumnRenamed("node", "key")
-    members = checkpoint(texts.select("key", "digest", "copies", "places").join(neighbourhoods, "key"))
+    members = checkpoint(texts.drop("signature", "first").join(neighbourhoods, "key"))
 
     tiles = F.ceil(F.sum("places") / tile_texts).alias("tiles")
     tile = F.xxhash64("component", F.pmod(F.xxhash64("digest"), "tiles"))
     members = checkpoint(with_group_totals(members, ["component"], tiles).withColumn("tile", tile))
 
-    partners = F.array("tile")
-    if not members.where("tiles > 1").isEmpty():
-        members = members.join(_tiles_met(nodes, members.where("tiles > 1")), "key", "left")
-        partners = F.coalesce("met", partners)
-    return checkpoint(members.select("digest", "key", "copies", "tile", partners.alias("partners")))
+    columns, crowded = ("digest", "key", "copies", "tile"), members.where("tiles > 1")
+    if crowded.isEmpty():
+        return members.select(*columns, F.array("tile").alias("partners"))
+    members = members.join(_tiles_met(nodes, crowded), "key", "left")
+    return checkpoint(members.select(*columns, F.coalesce("met", F.array("tile")).alias("partners")))
 
 
 def _tiles_met(nodes: DataFrame, members: DataFrame) -> DataFrame:
