@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+
+class LongInteger(bytes):
+    """The digits of an integer that has too many for Python to convert."""
+
+
 # The JSON type of each kind of value that ``parse`` returns.
 JSON_TYPES = {
     dict: "object",
@@ -20,11 +26,17 @@ JSON_TYPES = {
     str: "string",
     bool: "boolean",
     int: "integer",
+    LongInteger: "integer",
     bytes: "float",
     type(None): "null",
 }
 
 _TEXTS_AT_A_TIME = 64
+_LEVELS_AT_A_TIME = 200
+_MOST_CONVERTED_DIGITS = 600
+_TOKEN = re.compile(
+    r'"(?:[^"\\]++|\\.)*+"?|(?P<opens>[{\[])|(?P<closes>[}\]])|(?P<word>NaN|Infinity)'
+)
 
 # The encoder writes a kept spelling as a string between these marks, and ``compact`` then removes
 # the marks together with the quotes.
@@ -64,17 +76,74 @@ def _refuse(constant: str) -> None:
 
 
 def parse(text: str) -> Any:
-    """Parse exactly one RFC 8259 value; of repeated keys the last wins.
+    """Parse exactly one RFC 8259 value, of any depth; of repeated keys the last wins.
 
     A number with a fraction or exponent is kept as the ``bytes`` of its spelling, so that
     ``compact`` writes it back digit for digit.
     """
-    return json.loads(text, parse_float=str.encode, parse_constant=_refuse)
+    try:
+        return json.loads(text, parse_float=str.encode, parse_constant=_refuse)
+    except json.JSONDecodeError:
+        raise
+    except (RecursionError, ValueError):
+        return _parse_in_layers(text)
+
+
+def _parse_in_layers(text: str) -> Any:
+    """Python's parser recurses, so deep values are parsed first and handed to it as constants."""
+
+    def integer(digits: str) -> int | LongInteger:
+        is_short = len(digits) <= _MOST_CONVERTED_DIGITS
+        return int(digits) if is_short else LongInteger(digits.encode())
+
+    def close_layer(rest: str) -> Any:
+        pieces, values = layers.pop()
+        inner = iter(values)
+        hooks = {"parse_int": integer, "parse_constant": lambda _: next(inner)}
+        return json.loads("NaN".join([*pieces, rest]), parse_float=str.encode, **hooks)
+
+    layers, depth, done = [([], [])], 0, 0
+    for token in _TOKEN.finditer(text):
+        if token["word"]:
+            _refuse(token[0])
+        depth += bool(token["opens"])
+        if depth > 0 and depth % _LEVELS_AT_A_TIME == 0:
+            if token["opens"]:
+                layers[-1][0].append(text[done : token.start()])
+                layers.append(([], []))
+                done = token.start()
+            elif token["closes"]:
+                value, done = close_layer(text[done : token.end()]), token.end()
+                layers[-1][1].append(value)
+        depth -= bool(token["closes"])
+    return close_layer(text[done:])
 
 
 def compact(value: Any) -> str:
     """A value from ``parse`` as JSON without white space, keys in their order."""
-    return encodable(_ENCODER.encode(value).replace(f'"{_BARE}', "").replace(f'{_BARE}"', ""))
+    try:
+        text = _ENCODER.encode(value)
+    except RecursionError:
+        text = "".join(_encode_without_recursion(value))
+    return encodable(text.replace(f'"{_BARE}', "").replace(f'{_BARE}"', ""))
+
+
+def _encode_without_recursion(value: Any) -> Iterator[str]:
+    """Each waiting entry is some punctuation, and perhaps the value that follows it."""
+    waiting = [("", value)]
+    while waiting:
+        punctuation, *following = waiting.pop()
+        yield punctuation
+        match following:
+            case [dict(members)]:
+                brackets, inner = "{}", [(f"{_ENCODER.encode(k)}:", v) for k, v in members.items()]
+            case [list(values)]:
+                brackets, inner = "[]", [("", element) for element in values]
+            case _:
+                yield from map(_ENCODER.encode, following)
+                continue
+        separated = [("," * bool(at) + key, member) for at, (key, member) in enumerate(inner)]
+        waiting += [(brackets[1],), *reversed(separated), (brackets[0],)]
 
 
 def encodable(text: str) -> str:

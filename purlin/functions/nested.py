@@ -6,7 +6,7 @@ is a list and ``siteModel.buildings[]`` a building.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +32,10 @@ def typed_paths(data_type: DataType, path: str | None = None) -> Iterator[tuple[
             yield from typed_paths(field.dataType, below)
 
 
-def leaves(schema: StructType) -> list[tuple[str, DataType]]:
+def leaves(data_type: DataType, path: str | None = None) -> list[tuple[str, DataType]]:
     """The paths that hold scalars, with their types."""
-    return [pair for pair in typed_paths(schema) if not isinstance(pair[1], StructType | ArrayType)]
+    paths = typed_paths(data_type, path)
+    return [pair for pair in paths if not isinstance(pair[1], StructType | ArrayType)]
 
 
 def prune(data_type: DataType, fields: Iterable[str]) -> DataType:
@@ -87,20 +88,36 @@ def leaf_counts(column: str, schema: StructType) -> Column:
     return F.expr(let("roots", f"array({struct})", counts("roots", schema)))
 
 
-def any_text_matches(column: str, schema: StructType, pattern: str) -> Column:
-    """Whether a string anywhere in the struct matches a regular expression; never null."""
+def any_text_matches(
+    column: str, schema: StructType, pattern: str, confirms: Callable[[str], str]
+) -> Column:
+    """Whether a string anywhere in the struct matches a regular expression; never null.
 
-    def test(value: str, data_type: DataType) -> str:
+    A match counts only if the SQL condition that ``confirms`` gives for its key holds. That is
+    evaluated at most once per key: one pass over the struct first sets a bit for each key.
+    """
+    bits: dict[str, int] = {}
+
+    def matched(value: str, data_type: DataType, declared: DataType, key: str) -> str:
         if isinstance(data_type, StructType):
-            tests = (test(f"{value}.{field.name}", field.dataType) for field in data_type)
-            return " OR ".join(filter(None, tests))
+            masks = (
+                matched(f"{value}.{field.name}", field.dataType, own.dataType, own.name)
+                for field, own in zip(data_type, declared)
+            )
+            return " | ".join(filter(None, masks))
         if isinstance(data_type, ArrayType):
-            inner = test("element", data_type.elementType)
-            return inner and f"exists({value}, element -> {inner})"
-        return f"{value} RLIKE {literal(pattern)}" if isinstance(data_type, StringType) else ""
-
-    struct, schema = _addressable(column, schema)
-    return F.expr(f"{let('root', struct, test('root', schema) or 'false')} IS TRUE")
+            inner = matched("element", data_type.elementType, declared.elementType, key)
+            combined = f"aggregate({value}, 0L, (mask, element) -> mask | {inner})"
+            return inner and f"coalesce({combined}, 0L)"
+        if not isinstance(data_type, StringType):
+            return ""
+        bit = bits.setdefault(key, 1 << len(bits) % 63)
+        return f"if({value} RLIKE {literal(pattern)}, {bit}L, 0L)"
+
+    struct, addressable = _addressable(column, schema)
+    mask = let("root", struct, matched("root", addressable, schema, "") or "0L")
+    tests = " OR ".join(f"((keys & {bit}L) > 0 AND {confirms(key)})" for key, bit in bits.items())
+    return F.expr(let("keys", mask, tests or "false"))
 
 
 def _addressable(column: str, schema: StructType) -> tuple[str, StructType]:

@@ -17,10 +17,9 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from purlin.functions.sql import has_unicode_escape, let, literal
 
-# RFC 8259 lets a reader limit nesting and numbers. These limits keep whatever the JVM accepts
-# within reach of Python's parser too.
-MAX_DEPTH = 2000
-MAX_DIGITS = 4000
+_NO_LIMIT = str(2**31 - 1)
+# The parser refuses longer keys, and Spark has no option to lift that.
+_LONGEST_KEY = 50_000
 
 _SEAL = f"seal_{uuid.uuid4().hex}"
 _FAULT = f"fault_{uuid.uuid4().hex}"
@@ -28,25 +27,33 @@ _FAULT = f"fault_{uuid.uuid4().hex}"
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(MAX_DEPTH),
-    "maxNumLen": str(MAX_DIGITS),
-    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
     "columnNameOfCorruptRecord": _FAULT,
 }
 
 _DOCUMENT = f"get(map_values(parsed.{_SEAL}), 0)"
 # The parser's one lapse: it takes some non-ASCII letters for the digits of a Unicode escape.
 _BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
+# A valid string; or else all that follows an opening quote, so that the object stays unclosed.
+_STRING_OR_BROKEN_REST = r'(?s)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"|".*'
 
 
 def is_json_object(text: str) -> Column:
-    """Whether the text is exactly one JSON object by RFC 8259. No value is converted."""
-    return is_flawless(text, StructType())
+    """Whether the text is exactly one JSON object by RFC 8259, of any size and depth.
+
+    A text that may have been refused for a long key is tried again with its strings emptied.
+    """
+    emptied = f"""regexp_replace({text}, {literal(_STRING_OR_BROKEN_REST)}, '""')"""
+    has_valid_structure = F.expr(let("emptied", emptied, _is_flawless("emptied", StructType())))
+    is_long = (F.octet_length(text) > _LONGEST_KEY).eqNullSafe(True)
+    return is_flawless(text, StructType()) | (is_long & has_valid_structure)
 
 
 def is_flawless(text: str, schema: StructType) -> Column:
     """Whether the text is a well-formed object whose declared values all fit; never null."""
-    return F.expr(let("parsed", _parse_sealed(text, schema), _was_flawless(text)))
+    return F.expr(_is_flawless(text, schema))
 
 
 def parse_object(text: str, schema: StructType) -> Column:
@@ -60,6 +67,10 @@ def may_repeat_a_key(text: str) -> Column:
     return F.expr(f"try_parse_json({text}) IS NULL")
 
 
+def _is_flawless(text: str, schema: StructType) -> str:
+    return let("parsed", _parse_sealed(text, schema), _was_flawless(text))
+
+
 def _parse_sealed(text: str, schema: StructType) -> str:
     sealed = f"""concat('{{"{_SEAL}":{{"text":', {text}, ',"{_SEAL}":null}}}}')"""
     envelope = StructType(

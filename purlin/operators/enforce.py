@@ -1,9 +1,9 @@
 """Read JSON texts under a schema, so that a value that does not fit costs only itself.
 
 One pass in the JVM validates and converts a document, and turns a mistyped member into null. It
-goes wrong in three rare cases: a mistyped list element loses the whole list, a mistyped repeat of
-a key keeps the earlier value, and numbers inside a string field are respelled. Only documents
-that may be such cases are trimmed to the schema in Python and parsed again.
+goes wrong in four rare cases: a mistyped list element loses the whole list, a mistyped repeat of a
+key keeps the earlier value, numbers inside a string field are respelled, and a very long key is
+refused. Only documents that may be such cases are trimmed to the schema in Python and parsed again.
 """
 
 from __future__ import annotations
@@ -25,11 +25,17 @@ from pyspark.sql.types import (
 
 from purlin.functions import json_text, strict_json
 from purlin.functions.nested import any_text_matches, lists_only
+from purlin.functions.sql import literal
 from purlin.operators.frames import compute_once
 
 # The start of a string that Spark may have made from an object, a list or a fraction.
 _REWRITTEN_JSON = r'\A(?:["{\[]|-?\d+\.\d)'
-_TAKES = {StructType: {dict}, ArrayType: {list}, BooleanType: {bool}, DoubleType: {int, bytes}}
+_TAKES = {
+    StructType: {dict},
+    ArrayType: {list},
+    BooleanType: {bool},
+    DoubleType: {int, bytes, json_text.LongInteger},
+}
 
 
 def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -50,7 +56,8 @@ def first_reading(rows: DataFrame, schema: StructType) -> DataFrame:
         is_reliable |= has_whole_lists & ~strict_json.may_repeat_a_key("staged_text")
     # This is null for a malformed text. Only texts with a flaw are parsed more than once.
     is_doubtful = F.when(
-        is_reliable, any_text_matches("_parsed.document", schema, _REWRITTEN_JSON)
+        is_reliable,
+        any_text_matches("_parsed.document", schema, _REWRITTEN_JSON, _may_hold_no_string),
     ).when(strict_json.is_json_object("staged_text"), True)
 
     parsed = compute_once(rows, _parsed=strict_json.parse_object("staged_text", schema))
@@ -79,6 +86,13 @@ def fits(value: Any, data_type: DataType) -> bool:
     return isinstance(data_type, StringType) or type(value) in _TAKES[type(data_type)]
 
 
+def _may_hold_no_string(key: str) -> str:
+    """Whether the text may have a number, list or object under a key, however that is spelled."""
+    spelling = "".join(rf"(?:{letter}|\\u....)" for letter in key)
+    pattern = literal(rf'"{spelling}"\s*:\s*[-0-9{{\[]')
+    return f"staged_text RLIKE {pattern}" if key.isascii() and key.isidentifier() else "true"
+
+
 def _fitter(data_type: DataType) -> Callable[[Any], Any]:
     """A function that keeps what fits the type of a parsed value, and makes the rest null."""
     if isinstance(data_type, StructType):

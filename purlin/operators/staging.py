@@ -174,9 +174,7 @@ def _explain(text: str) -> tuple[str, str]:
     if not text.strip(" \t\r\n"):
         return "empty", "The file holds nothing but white space"
     try:
-        value = json_text.parse(text)
-    except (ValueError, RecursionError) as error:
+        json_text.parse(text)
+    except ValueError as error:
         return "syntax", str(error)
-    if isinstance(value, dict):
-        return "syntax", "The document is nested too deeply, or has too long a key or number"
     return "not_object", "The JSON value at the root is not an object"

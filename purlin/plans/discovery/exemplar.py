@@ -39,8 +39,8 @@ def load_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
-    """Each path with its type. Objects without members say nothing and are left out."""
-    types = {path: type_name(kind) for path, kind in typed_paths(schema) if kind != StructType()}
+    """Each path with its type. Objects and lists that lead to no scalar are left out."""
+    types = {path: type_name(kind) for path, kind in typed_paths(schema) if leaves(kind, path)}
     return constants(spark, types.items(), "path string, data_type string")
 
 

@@ -142,7 +142,7 @@ def _exemplar(data: Data) -> dict:
 
 def exemplar_schema(data: Data):
     for path, _, kind in plain.walk(_exemplar(data)):
-        if kind != {}:
+        if any(isinstance(leaf, str) for _, _, leaf in plain.walk(kind, path)):
             yield path, {dict: "struct", list: "array"}.get(type(kind), kind)
 
 
