@@ -1,21 +1,57 @@
-"""Split documents of any structure into linked tables: one for the root and one per list."""
+"""Split documents of any structure into linked tables: one for the root and one per list.
+
+Documents are taken apart by column, many at a time, straight into typed Arrow arrays.
+"""
 
 from __future__ import annotations
 
-from functools import cache
-from typing import Any
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import chain, compress
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from purlin.functions import json_text
 
 ROOT_TABLE = "$"
 SCALAR_COLUMN = "value"
+# A row's scalars lie in one map per type.
+VALUE_TYPES = {
+    "booleans": pa.bool_(),
+    "integers": pa.int64(),
+    "fractions": pa.float64(),
+    "texts": pa.string(),
+}
+
+_ROWS = pa.schema(
+    dict.fromkeys(["file_name", "table_path", "parent_path"], pa.string())
+    | {"positions": pa.list_(pa.int32())}
+    | {name: pa.map_(pa.string(), kind) for name, kind in VALUE_TYPES.items()}
+)
+
+
+class _Rows(NamedTuple):
+    """Rows of one table. Each one's ``place`` is its file's number and then its list positions."""
+
+    path: str
+    parent: str | None
+    values: list
+    places: np.ndarray
+
+
+class _Column(NamedTuple):
+    """Values of one type that the same keys lead to, and the numbers of their rows."""
 
-_ROWS = """array<struct<
-    table_path: string, parent_path: string, positions: array<int>, layout: string, record: string
->>"""
+    keys: tuple[str, ...]
+    kind: type
+    values: Sequence
+    rows: np.ndarray
 
 
 def split_into_tables(staged: DataFrame) -> DataFrame:
@@ -23,38 +59,115 @@ def split_into_tables(staged: DataFrame) -> DataFrame:
 
     ``table_path`` names the row's table and ``parent_path`` the nearest enclosing one.
     ``file_name`` and ``positions`` (one per enclosing list) identify the row, and its parent is
-    the row without the last position. ``record`` is a flat JSON object of the non-null scalars
-    that are reached without entering a list, keyed by their relative paths. ``layout`` lists those
-    keys as JSON, so that a table's columns can be found without reading its records.
+    the row without the last position. The maps of ``VALUE_TYPES`` hold the non-null scalars that
+    are reached without entering a list, by their relative paths. In those, a backslash precedes
+    each dot and backslash within a key. An integer beyond 64 bits is kept as text.
     """
-    return staged.select("file_name", F.inline(json_text.per_text(_split, _ROWS)("staged_text")))
+    return staged.select("file_name", "staged_text").mapInArrow(_split, from_arrow_schema(_ROWS))
 
 
-def _split(text: str) -> list[tuple]:
-    rows, layout_of = [], cache(json_text.compact)
-    pending = [("", None, (), json_text.parse(text))]
+def plain_path(escaped: Column) -> Column:
+    """A relative path with its keys simply joined by dots, which may be ambiguous."""
+    return F.regexp_replace(escaped, r"\\([\\.])", "$1")
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for names, texts in zip(*map(json_text.few_at_a_time, batch.columns)):
+            documents = list(map(json_text.parse, texts))
+            roots = _Rows("", None, documents, np.arange(len(texts), dtype=np.int32)[:, None])
+            yield pa.concat_batches(_tables(roots, pa.array(names, pa.string())))
+
+
+def _tables(roots: _Rows, file_names: pa.Array) -> Iterator[pa.RecordBatch]:
+    pending = [roots]
     while pending:
-        path, parent, positions, value = pending.pop()
+        path, parent, values, places = pending.pop()
         table = json_text.encodable(path[1:]) if path else ROOT_TABLE
-        scalars, lists = _scalars_and_lists(value)
-        layout, record = layout_of(tuple(scalars)), json_text.compact(scalars)
-        rows.append((table, parent, positions, layout, record))
-        for below, elements in lists:
-            pending += (
-                (f"{path}{below}[]", table, (*positions, index), element)
-                for index, element in enumerate(elements)
-            )
-    return rows
-
-
-def _scalars_and_lists(value: Any) -> tuple[dict[str, Any], list[tuple[str, list]]]:
-    scalars, lists = {}, []
-    members = [("", value)]
-    for path, member in members:
-        if type(member) is dict:
-            members += [(f"{path}.{key}", inner) for key, inner in member.items()]
-        elif type(member) is list:
-            lists.append((path, member))
-        elif member is not None:
-            scalars[path[1:] if path else SCALAR_COLUMN] = member
-    return scalars, lists
+        scalars = defaultdict(list)
+        for column in _columns(values):
+            if column.kind is not list:
+                for name, part in _typed(column):
+                    scalars[name].append(part)
+            elif elements := list(chain.from_iterable(column.values)):
+                below = path + "".join(f".{key}" for key in column.keys) + "[]"
+                pending.append(_Rows(below, table, elements, _element_places(column, places)))
+
+        count, depth = len(values), places.shape[1] - 1
+        arrays = [
+            file_names.take(places[:, 0]),
+            *(pa.repeat(pa.scalar(name, pa.string()), count) for name in (table, parent)),
+            pa.ListArray.from_arrays(np.arange(count + 1) * depth, places[:, 1:].ravel()),
+            *(_as_map(scalars[name], kind, count) for name, kind in VALUE_TYPES.items()),
+        ]
+        yield pa.record_batch(arrays, schema=_ROWS)
+
+
+def _columns(values: list) -> Iterator[_Column]:
+    """The scalars and lists in some rows, without entering a list."""
+    pending = [((), values, np.arange(len(values)))]
+    while pending:
+        keys, found, rows = pending.pop()
+        kinds = set(map(type, found))
+        for kind in kinds - {type(None)}:
+            column = _Column(keys, kind, found, rows)
+            if len(kinds) > 1:
+                column = _only(column, [type(value) is kind for value in found])
+            if kind is dict:
+                pending += _members(column)
+            else:
+                yield column
+
+
+def _members(objects: _Column) -> Iterator[tuple]:
+    """Objects with the same keys are transposed together, which needs no Python step per value."""
+    by_keys = defaultdict(list)
+    for number, keys in enumerate(map(tuple, objects.values)):
+        by_keys[keys].append(number)
+    values, rows = defaultdict(list), defaultdict(list)
+    for keys, numbers in by_keys.items():
+        own_rows = objects.rows[numbers]
+        for key, members in zip(keys, zip(*(objects.values[at].values() for at in numbers))):
+            values[key] += members
+            rows[key].append(own_rows)
+    return (((*objects.keys, key), values[key], np.concatenate(rows[key])) for key in values)
+
+
+def _only(column: _Column, wanted: list[bool]) -> _Column:
+    return column._replace(values=list(compress(column.values, wanted)), rows=column.rows[wanted])
+
+
+def _typed(column: _Column) -> Iterator[tuple[str, _Column]]:
+    """The map that a column of scalars belongs in, and its values as that map holds them."""
+    if column.kind is int and not -(2**63) <= min(column.values) <= max(column.values) < 2**63:
+        fits = list(map(json_text.is_bigint, column.values))
+        yield "integers", _only(column, fits)
+        column = _only(column, [not fit for fit in fits])._replace(kind=json_text.LongInteger)
+    name, convert = {
+        bool: ("booleans", bool),
+        int: ("integers", int),
+        bytes: ("fractions", float),
+        str: ("texts", json_text.encodable),
+        json_text.LongInteger: ("texts", json_text.compact),
+    }[column.kind]
+    yield name, column._replace(values=list(map(convert, column.values)))
+
+
+def _element_places(lists: _Column, places: np.ndarray) -> np.ndarray:
+    sizes = np.fromiter(map(len, lists.values), np.int64)
+    positions = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.column_stack([places[np.repeat(lists.rows, sizes)], positions.astype(np.int32)])
+
+
+def _as_map(columns: list[_Column], kind: pa.DataType, count: int) -> pa.Array:
+    def escaped(keys: tuple[str, ...]) -> str:
+        path = ".".join(re.sub(r"[\\.]", r"\\\g<0>", key) for key in keys or [SCALAR_COLUMN])
+        return json_text.encodable(path)
+
+    names = pa.array([escaped(column.keys) for column in columns], pa.string())
+    numbers = np.repeat(np.arange(len(columns)), [len(column.rows) for column in columns])
+    rows = np.concatenate([numbers[:0], *(column.rows for column in columns)])
+    values = pa.array(list(chain.from_iterable(column.values for column in columns)), kind)
+    order = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[order], np.arange(count + 1))
+    return pa.MapArray.from_arrays(offsets, names.take(numbers[order]), values.take(order))

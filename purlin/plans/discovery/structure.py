@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from purlin.operators.census import count_paths
-from purlin.operators.splitting import split_into_tables
+from purlin.operators.splitting import VALUE_TYPES, plain_path, split_into_tables
 from purlin.operators.staging import repaired_texts
 from purlin.sources.datasets import landed_files, table
 from purlin.workspace import checkpoint, new_folder
@@ -16,12 +15,12 @@ SAMPLE_FRACTION = 0.1
 SMALLEST_SAMPLED_FOLDER = 1000
 
 _DERIVED = "derived_tables"
-# The column type for each variant type that all values of a column share. Any mix is text.
-_TYPES = {
-    "BOOLEAN": BooleanType(),
-    "BIGINT": LongType(),
-    "DECIMAL": DoubleType(),
-    "DOUBLE": DoubleType(),
+# The type of a column whose values all lie in these maps. Any other mix is text.
+_COLUMN_TYPES = {
+    ("booleans",): "boolean",
+    ("integers",): "bigint",
+    ("fractions",): "double",
+    ("fractions", "integers"): "double",
 }
 
 
@@ -61,8 +60,9 @@ def write_derived_tables(files: DataFrame, output: str) -> DataFrame:
 
 def describe_derived_tables(rows: DataFrame) -> DataFrame:
     """Each derived table with its parent, its number of rows and its sorted column names."""
-    layouts = rows.groupBy("table_path", "parent_path", "layout").count()
-    names = F.from_json("layout", "array<string>")
+    layout = F.concat(*map(F.map_keys, VALUE_TYPES)).alias("layout")
+    layouts = rows.groupBy("table_path", "parent_path", layout).count()
+    names = F.transform("layout", plain_path)
     # A layout's rows are counted at its first name only, or at the null that stands in for none.
     return (
         layouts.select("*", F.posexplode_outer(names).alias("position", "name"))
@@ -79,12 +79,15 @@ def read_derived_table(spark: SparkSession, output: str, table_path: str) -> Dat
     """One table from ``write_derived_tables``, with a typed column for each of its scalars."""
     tables = spark.read.parquet(f"{output}/{_DERIVED}")
     rows = tables.where(F.col("folder") == _folder_name(F.lit(table_path)))
-    cells = rows.lateralJoin(spark.tvf.variant_explode(F.parse_json(F.col("record").outer())))
-    found = cells.groupBy("key").agg(F.schema_of_variant_agg("value")).collect()
-    types = {name: _TYPES.get(kind.split("(")[0], StringType()) for name, kind in sorted(found)}
-    schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
-    record = F.from_json("record", schema)
-    return rows.withColumn("record", record).select("file_name", "positions", "record.*")
+    keys = F.create_map(*(part for kind in VALUE_TYPES for part in (F.lit(kind), F.map_keys(kind))))
+    cells = rows.select(F.explode(keys)).select("key", F.explode("value").alias("name"))
+    found = cells.groupBy("name").agg(F.sort_array(F.collect_set("key"))).collect()
+
+    def column(name: str, kinds: list[str]) -> Column:
+        data_type = _COLUMN_TYPES.get(tuple(kinds), "string")
+        return F.coalesce(*(F.col(kind)[name].cast(data_type) for kind in kinds)).alias(name)
+
+    return rows.select("file_name", "positions", *(column(*cell) for cell in sorted(found)))
 
 
 def _folder_name(table_path: Column) -> Column:

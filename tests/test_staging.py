@@ -7,10 +7,16 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as search
 from hypothesis import strategies as st
 
+from purlin.operators.census import count_paths
+from purlin.operators.coercion import coerce_numbers
+from purlin.operators.departures import key_drift, mistyped_values
 from purlin.operators.enforce import enforce_schema
 from purlin.operators.repair import rename_key, unquote_number
-from purlin.operators.staging import stage, staged_documents
+from purlin.operators.splitting import split_into_tables
+from purlin.operators.staging import malformed_files, stage, staged_documents
+from purlin.plans.ingest.load import load_table
 from purlin.schema import DOCUMENT
+from purlin.tables import ROOF_TABLE
 from tests.support import plain, samples
 from tests.support.compare import records_of
 from tests.support.samples import files_frame
@@ -59,14 +65,63 @@ def test_staged_text_repeats_no_key_and_keeps_every_digit(spark):
     assert staged == '{"mountingPlanes":[0.12345678901234567890123,1e999]}'
 
 
-def test_valid_texts_beyond_the_limits_of_the_jvm_parser_are_still_read(spark):
+EXTREME_MEMBERS = {
+    "deep": '"a":' + "[" * 2100 + "]" * 2100,
+    "deeper": '"a":' + '[{"b":' * 30_000 + '["]", 1.50]' + "}]" * 30_000,
+    "digits": '"a":' + "9" * 4100,
+    "more_digits": '"a":[-' + "9" * 50_000 + ",0." + "1" * 50_000 + "]",
+    "key": '"' + "k\\\\" * 60_000 + '":0',
+    "surrogate": '"a":0,"a":"\\ud800"',
+}
+
+
+def test_no_size_or_depth_makes_a_valid_text_malformed(spark, tmp_path):
+    endings = {"clean": '"id":33', "faulty": '"id":7,"id":"33"', "odd": '"id":33,"version":[1.50]'}
+    texts = {
+        f"{name}_{kind}.json": f"{{{member},{ending}}}"
+        for name, member in EXTREME_MEMBERS.items()
+        for kind, ending in endings.items()
+    }
+    files = files_frame(spark, texts)
+    typed = enforce_schema(staged_documents(files), DOCUMENT)
+    assert dict(typed.select("file_name", "document.id").collect()) == dict.fromkeys(texts, 33)
+    assert load_table(files, ROOF_TABLE, str(tmp_path)).where("roof_id = 33").count() == len(texts)
+    assert malformed_files(files).isEmpty()
+
+
+def test_extreme_values_in_declared_fields_are_typed_like_any(spark):
+    members = [EXTREME_MEMBERS[name] for name in ("deep", "deeper", "more_digits", "key")]
+    huge = '"id":%s,"siteModel":{"northVector":{"x":%s}}' % ("9" * 5000, "9" * 5000)
+    texts = {f"{at}.json": f'{{"version":{{{one}}},{huge}}}' for at, one in enumerate(members)}
+    for member, row in zip(members, staged_by_name(spark, texts, schema=DOCUMENT).values()):
+        assert row["document"]["version"] == "{" + member.replace(" ", "") + "}"
+        assert row["document"]["id"] is None
+        assert row["document"]["siteModel"]["northVector"]["x"] == float("inf")
+
+
+def test_extreme_texts_are_still_checked_strictly(spark):
+    flaws = [",}", ',"b":NaN}', ',"b":"\\x"}', ',"b":"\t"}', ',"b":"\\u12"}']
+    flaws += ['} ""', "]", ',"b":"}']
     texts = {
-        "deep.json": '{"a":' + "[" * 1200 + "]" * 1200 + ', "id": 1}',
-        "digits.json": '{"a": 0.' + "1" * 2000 + ', "id": 1}',
-        "surrogate.json": '{"a": 0, "a": "\\ud800", "id": 1}',
+        f"{name}{at}.json": "{" + member + flaw
+        for name, member in EXTREME_MEMBERS.items()
+        for at, flaw in enumerate(flaws)
     }
-    typed = enforce_schema(staged_documents(files_frame(spark, texts)), DOCUMENT)
-    assert dict(typed.select("file_name", "document.id").collect()) == dict.fromkeys(texts, 1)
+    assert {row["reason"] for row in staged_by_name(spark, texts).values()} == {"syntax"}
+
+
+def test_jobs_that_walk_documents_in_python_take_extreme_ones(spark):
+    members = [member for name, member in EXTREME_MEMBERS.items() if name != "deeper"]
+    texts = {f"{at}.json": f'{{{member},"id":"7"}}' for at, member in enumerate(members)}
+    staged = staged_documents(files_frame(spark, texts))
+    assert count_paths(staged).where("path = 'id'").first().file_count == len(texts)
+    for rows in (
+        key_drift(staged).where("drift = 'undeclared'"),
+        mistyped_values(staged),
+        coerce_numbers(staged).where("coerced_at = array('id')"),
+        split_into_tables(staged).where("texts.id = '7'"),
+    ):
+        assert rows.count() == len(texts)
 
 
 @pytest.mark.parametrize("partial_results", ["true", "false"])
