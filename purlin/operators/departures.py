@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -18,11 +18,14 @@ from purlin.schema import DOCUMENT
 UNDECLARED, ABSENT = "undeclared", "absent"
 
 
-def key_drift(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
-    """One row per document and key that is undeclared, or declared and absent from some object.
+def key_drift(
+    staged: DataFrame, schema: StructType = DOCUMENT, columns: Sequence[str] = ("path", "drift")
+) -> DataFrame:
+    """The keys of each document that are undeclared, or declared and absent from some object.
 
-    Adds ``parent`` (the object's path, null for the root), ``key``, ``drift`` and the key's
-    ``path``. Only objects that stand where the schema has a struct are examined.
+    A document has one row per distinct value of the added ``columns``. They are chosen from
+    ``parent`` (the object's path, null for the root), ``key``, ``drift`` and the key's ``path``,
+    which keys with dots may share. Only objects that stand where the schema has one are examined.
     """
 
     def compare_keys(text: str) -> list[tuple]:
@@ -37,11 +40,16 @@ def key_drift(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
                 found += [(path, key, ABSENT) for key in missing]
         return found
 
+    def chosen(found: Column) -> Column:
+        path = F.concat_ws(".", found["parent"], found["key"])
+        values = (path if name == "path" else found[name] for name in columns)
+        return F.struct(*(value.alias(name) for name, value in zip(columns, values)))
+
     findings = json_text.per_text(
         compare_keys, "array<struct<parent: string, key: string, drift: string>>"
     )
-    rows = staged.select("*", F.inline(findings("staged_text")))
-    return rows.withColumn("path", F.concat_ws(".", "parent", "key"))
+    distinct = F.array_distinct(F.transform(findings("staged_text"), chosen))
+    return staged.select("*", F.inline(distinct))
 
 
 def mistyped_values(staged: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:

@@ -44,7 +44,7 @@ def likely_typos(
         "parent string, declared array<string>",
     )
     undeclared = (
-        key_drift(repaired_texts(files, rules=()), schema)
+        key_drift(repaired_texts(files, rules=()), schema, ["path", "parent", "key", "drift"])
         .where(F.col("drift") == UNDECLARED)
         .groupBy("path", "parent", "key")
         .agg(F.count("*").alias("file_count"))
