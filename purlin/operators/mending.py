@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
+from purlin.operators.enforce import enforce_schema
 from purlin.operators.frames import compute_once
+from purlin.operators.repair import RepairRule, repaired
 
 CUT = "_cut"
 
@@ -27,12 +31,15 @@ _LENIENT = dict.fromkeys(
 )
 
 
-def read_leniently(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+def read_leniently(
+    rows: DataFrame, text: str, schema: StructType, rules: Sequence[RepairRule]
+) -> DataFrame:
     """Add a row's ``document`` and ``document_index`` for each object at the top of its text.
 
     What precedes the first brace and follows the last bracket is dropped, and open brackets are
-    closed. Every struct gains the field ``_cut``, which is true if the text ended inside it and
-    otherwise null. A text that is beyond mending gives no row.
+    closed. Each object is rewritten as strict JSON, and then repaired and typed as a load would.
+    Every struct gains the field ``_cut``, which is true if the text ended inside it and otherwise
+    null. A text that is beyond mending gives no row.
     """
     from_first_brace = F.regexp_extract(text, r"(?s)\{.*", 0)
     tidy = F.regexp_replace(from_first_brace, _NOISE, "$1")
@@ -40,8 +47,10 @@ def read_leniently(rows: DataFrame, text: Column, schema: StructType) -> DataFra
 
     pieces = F.col("_pieces")
     mended = F.concat(F.lit("["), _joined(pieces), _closers(pieces), F.lit("]"))
-    documents = F.from_json(mended, ArrayType(_with_cut_marks(schema)), _LENIENT)
-    return split.select(*rows.columns, F.posexplode(documents).alias("document_index", "document"))
+    strict = F.posexplode(F.from_json(mended, "array<string>", _LENIENT))
+    objects = split.select(*rows.columns, strict.alias("document_index", "_strict"))
+    staged = compute_once(objects, staged_text=repaired("_strict", rules))
+    return enforce_schema(staged, _with_cut_marks(schema)).drop("_strict", "staged_text")
 
 
 def _joined(pieces: Column) -> Column:

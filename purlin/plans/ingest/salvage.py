@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from purlin.functions.lists import count_present
 from purlin.operators.mending import CUT, read_leniently
-from purlin.operators.repair import KNOWN_FAULTS, repaired
+from purlin.operators.repair import KNOWN_FAULTS
 from purlin.operators.staging import is_malformed
 from purlin.schema import DOCUMENT
 from purlin.sources.datasets import landed_files
@@ -22,15 +22,16 @@ def salvage_planes(malformed: DataFrame) -> DataFrame:
 
     A plane that the cut runs through is left out, as its last number or list may be short.
     ``building_complete`` says whether the plane's building is whole too, so that its planes add
-    up to the building. ``damage`` is ``cut`` if the document ends early and ``sloppy`` if it only
-    breaks the rules of JSON. The remaining columns are those of the plane table.
+    up to the building; a whole building without planes has one row, with a null ``plane_index``.
+    ``damage`` is ``cut`` if the document ends early and ``sloppy`` if it only breaks the rules of
+    JSON. The remaining columns are those of the plane table.
     """
 
     def is_whole(struct: str) -> str:
         return f"{struct} IS NOT NULL AND {struct}.{CUT} IS NULL"
 
     # Each step keeps only facts about the parent. Keeping the parent would copy it for every child.
-    documents = read_leniently(malformed, repaired("file_text", KNOWN_FAULTS), DOCUMENT)
+    documents = read_leniently(malformed, "file_text", DOCUMENT, KNOWN_FAULTS)
     buildings = documents.selectExpr(
         "file_name",
         "document_index",
@@ -38,10 +39,13 @@ def salvage_planes(malformed: DataFrame) -> DataFrame:
         f"if({is_whole('document')}, 'sloppy', 'cut') AS damage",
         "document.siteModel.buildings",
     ).selectExpr("*", "posexplode(buildings) AS (building_index, building)")
-    planes = buildings.selectExpr(
-        "*", f"{is_whole('building')} AS building_complete", "building.mountingPlanes"
-    ).selectExpr("*", "posexplode(mountingPlanes) AS (plane_index, plane)")
-    return planes.where(is_whole("plane")).select(
+    listed = F.col("building.mountingPlanes")
+    planes = buildings.select(
+        "*",
+        F.expr(is_whole("building")).alias("building_complete"),
+        F.when(count_present(listed) > 0, listed).alias("planes"),
+    ).selectExpr("*", "posexplode_outer(planes) AS (plane_index, plane)")
+    return planes.where(f"if(plane_index IS NULL, building_complete, {is_whole('plane')})").select(
         "file_name",
         "document_index",
         "building_index",
