@@ -1,28 +1,37 @@
 """Marker files, listings and small texts on whatever file system Spark can reach.
 
 PySpark has no file API of its own, so this is the one module that calls Hadoop's through the JVM.
+Python tasks have no JVM to call, and open files through Arrow.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-from py4j.java_gateway import JavaClass
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
+
+
+class ListedFile(NamedTuple):
+    """A file of a folder. Its name is bytes, as a disk does not promise any encoding."""
+
+    name: bytes
+    length: int
+    modified_millis: int
 
 
 class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def url(self) -> str:
-        """The path with its file system spelled out, as tasks need it for ``open_in_task``."""
+        """The path with its file system spelled out, as tasks need it."""
         return self._system.makeQualified(self._path).toString()
 
     def is_file(self) -> bool:
@@ -30,30 +39,41 @@ class Location:
         return self._system.isFile(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this small folder; none if it does not exist."""
         if not self._system.exists(self._path):
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def count_matching(self, pattern: str) -> int:
-        """The number of names in this folder that match a glob pattern."""
-        return len(self._system.globStatus(self._path.suffix(f"/{pattern}")) or ())
-
-    def has_unlistable_names(self) -> bool:
-        """Whether this is a local folder with names that the JVM's locale cannot spell.
-
-        Hadoop leaves such files out of every listing, without an error.
-        """
-        path = self._path.toUri().getPath()
-        if self._system.getUri().getScheme() != "file" or not os.path.isdir(path):
-            return False
-        encoding = _file_name_encoding(self._spark)
-        return encoding != "UTF-8" and not all(name.isascii() for name in os.listdir(path))
+    def files(self) -> Iterator[ListedFile]:
+        """Every file directly in this folder, one at a time, whatever its name."""
+        url = self.url()
+        if url.startswith("file:"):
+            # Hadoop's local listing fails on a colon, and omits names that its locale cannot spell.
+            with os.scandir(os.fsencode(url.removeprefix("file:"))) as entries:
+                for entry in filter(os.DirEntry.is_file, entries):
+                    facts = entry.stat()
+                    yield ListedFile(entry.name, facts.st_size, facts.st_mtime_ns // 10**6)
+            return
+        statuses = self._system.listStatusIterator(self._path)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                name = status.getPath().getName().encode()
+                yield ListedFile(name, status.getLen(), status.getModificationTime())
+
+    def size(self) -> int:
+        """The bytes in all files below this folder; 0 if it does not exist."""
+        if not self._system.exists(self._path):
+            return 0
+        return self._system.getContentSummary(self._path).getLength()
 
     def mark(self) -> None:
         """Create an empty file. Having no content, it is either there or not, never half there."""
         self._system.create(self._path, False).close()
 
+    def remove(self) -> None:
+        """Remove a file or folder. This is only for what the caller itself has created."""
+        self._system.delete(self._path, True)
+
     def write_text(self, text: str) -> None:
         """Create or replace a small file."""
         stream = self._system.create(self._path, True)
@@ -72,22 +92,17 @@ class Location:
 
 
 def open_in_task(url: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a URL and the path in it, for Python code that runs on executors."""
+    """Arrow's file system for a ``Location.url``, and the path in it."""
     root, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", url, re.DOTALL).groups()
     system, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
     return system, base.rstrip("/") + path
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URLs of a scan's files in one call to the JVM; ``inputFiles`` makes one per file."""
-    strings = _java_class(scan.sparkSession, "org.apache.hadoop.util.StringUtils")
-    urls = strings.join("\n", scan._jdf.inputFiles())
-    return urls.split("\n") if urls else []
-
-
-def _file_name_encoding(spark: SparkSession) -> str:
-    return _java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding")
-
-
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+def read_in_task(folder_url: str, names: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of each named file of a folder."""
+    system, folder = open_in_task(folder_url)
+    for name in names:
+        path = f"{folder}/".encode() + name
+        is_local = isinstance(system, LocalFileSystem)
+        with open(path, "rb") if is_local else system.open_input_file(path.decode()) as file:
+            yield file.read()

@@ -1,71 +1,100 @@
-"""The landing folder, as real files or as a table with one row per file."""
+"""The landing folder, as real files or as a table with one row per file.
+
+Spark's file sources do not suit a folder that others fill: they hide names that start with a dot or
+an underscore, fail on a colon, pass over empty files, prefer ``key=value`` subfolders, and hold the
+whole listing in memory. So the listing is streamed into a manifest, from which tasks read.
+"""
 
 from __future__ import annotations
 
-import logging
+from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purlin.operators.frames import constants, spread
-from purlin.operators.staging import SUFFIX
-from purlin.sources.files import Location, input_files
-
-log = logging.getLogger(__name__)
+from purlin.operators.frames import compute_once, constants, spread
+from purlin.sources.files import Location, read_in_task
+from purlin.workspace import new_folder
 
-# Left to itself, Spark gives a task only 32 files, however small they are.
-FILES_PER_TASK = 2048
+MANIFEST_COLUMNS = (
+    "file_name string, raw_name binary, length long, modified_millis long, work_before long"
+)
+FILES_PER_CHUNK = 100_000
+TASK_BYTES = 64 * 2**20
+# Opening a file is reckoned as so many bytes of reading.
+OPEN_BYTES = 16 * 2**10
 
 
 def read_landing(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """``file_name``, ``sender``, ``modified_at`` and ``file_text`` of every landed file.
 
-    A source is a frame of such rows, a path ending in ``.parquet`` to a table of them, or a
-    folder of files.
+    A source is a frame of such rows, a path ending in ``.parquet`` to a table of them or of packed
+    files, or a folder of files.
     """
     if isinstance(source, DataFrame):
         return source
-    if source.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.parquet(source), "file_name")
-    return read_folder(spark, source)
+    if not source.rstrip("/").endswith(".parquet"):
+        return read_folder(spark, source)
+    files = spread(spark.read.parquet(source), "file_name")
+    return _as_landed(files if "file_text" in files.columns else with_text(files))
 
 
 def read_folder(spark: SparkSession, folder: str, sender: str | None = None) -> DataFrame:
-    """The files of a folder, read whole on the executors."""
-    _check_names(Location(spark, folder), folder)
-    scan = spark.read.format("binaryFile").load(folder)
-    urls = input_files(scan)
-    tasks = max(spark.sparkContext.defaultParallelism, len(urls) // FILES_PER_TASK)
-    name = F.substring_index("path", "/", -1)
-    filled = scan.coalesce(tasks).select(
-        name.alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        _as_text(F.col("content")).alias("file_text"),
-    )
-    # A scan passes over files without bytes. They are found in its listing, which holds URLs.
-    listed = constants(spark, zip(urls), "path string").select(
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.lit("").alias("file_text"),
-    )
-    empty = listed.join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        "file_name", F.lit(sender).cast("string").alias("sender"), "modified_at", "file_text"
-    )
+    """The top-level files of a folder as landed files."""
+    return _as_landed(with_text(read_bytes(spark, folder)), sender)
 
 
-def _check_names(location: Location, folder: str) -> None:
-    """Make sure that no document is passed over in silence because of its name."""
-    if location.has_unlistable_names():
-        raise RuntimeError(
-            f"Java cannot see the files with non-ASCII names in {folder}. "
-            "Start Spark in a UTF-8 locale, for example with LC_ALL=C.UTF-8."
-        )
-    if hidden := location.count_matching(f"[._]*{SUFFIX}"):
-        log.warning("Spark hides %s files in %s whose names start with '.' or '_'", hidden, folder)
+def read_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``content`` of each top-level file, listed now.
+
+    A file is only opened if its content is used. In ``file_name``, a byte that is not UTF-8 is
+    spelled like ``\\xff``; ``raw_name`` is the name on disk.
+    """
+    location = Location(spark, folder)
+    url, (manifest, work) = location.url(), _write_manifest(spark, location)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-work // TASK_BYTES))
+    task = F.floor(F.col("work_before") / (work // tasks + 1)).cast("int")
 
+    @F.arrow_udf("binary")
+    def content(names: pa.Array) -> pa.Array:
+        return pa.array(read_in_task(url, names.to_pylist()), pa.binary())
 
-def _as_text(content: Column) -> Column:
-    """Bytes that are not UTF-8 become the control character SUB, which makes any JSON malformed."""
-    text = content.cast("string")
+    return manifest.repartitionById(tasks, task).select(
+        "file_name",
+        "raw_name",
+        F.timestamp_millis("modified_millis").alias("modified_at"),
+        content("raw_name").alias("content"),
+    )
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Add ``file_text``. Bytes that are not UTF-8 become SUB, which makes any JSON malformed."""
+    text = F.col("content").cast("string")
     marked = F.translate(F.make_valid_utf8(text), "\N{REPLACEMENT CHARACTER}", "\N{SUBSTITUTE}")
-    return F.when(F.is_valid_utf8(text), text).otherwise(marked)
+    return compute_once(files, file_text=F.when(F.is_valid_utf8(text), text).otherwise(marked))
+
+
+def _as_landed(files: DataFrame, sender: str | None = None) -> DataFrame:
+    """Just the columns of landed files, of which a table need have only the name and the text."""
+    defaults = {
+        "sender": F.lit(sender).cast("string"),
+        "modified_at": F.lit(None).cast("timestamp"),
+    }
+    absent = {name: value for name, value in defaults.items() if name not in files.columns}
+    return files.withColumns(absent).select("file_name", *defaults, "file_text")
+
+
+def _write_manifest(spark: SparkSession, folder: Location) -> tuple[DataFrame, int]:
+    """Store a folder's listing a chunk at a time. Return it, and the work of reading all files."""
+    manifest, work = new_folder(spark, "manifest"), 0
+    for files in batched(folder.files(), FILES_PER_CHUNK):
+        *before, work = accumulate((file.length + OPEN_BYTES for file in files), initial=work)
+        rows = (
+            (file.name.decode(errors="backslashreplace"), *file, done)
+            for file, done in zip(files, before)
+        )
+        constants(spark, rows, MANIFEST_COLUMNS).coalesce(1).write.parquet(manifest, mode="append")
+    if not work:
+        return constants(spark, [], MANIFEST_COLUMNS), work
+    return spark.read.schema(MANIFEST_COLUMNS).parquet(manifest), work

@@ -2,20 +2,24 @@
 
 import csv
 import json
+import os
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from purlin import cli
-from purlin.operators.staging import malformed_files
+from purlin.operators.staging import has_json_name, malformed_files
 from purlin.plans.ingest import resume
 from purlin.plans.ingest.gate import gate_batches, refusal_notices
 from purlin.plans.ingest.intake import stage_coerced
 from purlin.plans.ingest.load import MalformedFilesError, load
+from purlin.plans.ingest.pack import pack_folder
 from purlin.plans.ingest.quarantine import Quarantine
 from purlin.plans.ingest.salvage import salvage_planes
-from purlin.sources.landing import read_folder
+from purlin.sources.files import Location
+from purlin.sources.landing import read_folder, read_landing
 from purlin.tables import TABLES, TABLES_WITH_LINEAGE
 from tests.support import plain
 from tests.support.compare import assert_same_rows, records_of
@@ -66,14 +70,59 @@ def test_a_folder_of_files_becomes_eight_csv_folders(spark, landing, tmp_path):
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == before
 
 
-def test_files_that_spark_cannot_see_are_not_lost_in_silence(spark, landing, monkeypatch, caplog):
-    (landing / "_draft.json").write_text("{}")
-    assert read_folder(spark, str(landing)).count() == 6
-    assert "Spark hides 1 files" in caplog.text
+def test_exactly_the_top_level_files_load_whatever_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("purlin.sources.landing.FILES_PER_CHUNK", 3)
+    folder = tmp_path / "in [1] %41 *"
+    names = ["_draft.json", ".b.json", "r_2024-05-01T10:00.json", "d[1].json", "屋根\n{a,b}.json"]
+    others = [os.fsdecode(b"\xff.json"), "day=1/x.json", "folder.json/y.json"]
+    for number, name in enumerate(names + others):
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(json.dumps({"id": number}))
+    (folder / "empty.json").touch()
 
-    monkeypatch.setattr("purlin.sources.files._file_name_encoding", lambda spark: "US-ASCII")
-    with pytest.raises(RuntimeError, match="UTF-8 locale"):
-        read_folder(spark, str(landing))
+    locations = str(folder), f"{tmp_path}/staging", f"{tmp_path}/out"
+    result = load(spark, *locations, tables=TABLES_WITH_LINEAGE[:1])
+    roofs = result.tables["1_roof"].select("roof_id", "source_file_name")
+    assert_same_rows(roofs, enumerate([*names, "\\xff.json"]))
+    assert_same_rows(result.skipped.select("file_name", "reason"), [("empty.json", "empty")])
+
+
+def test_the_listing_is_a_stored_table_and_not_a_part_of_the_plan(spark, landing, capsys):
+    read_folder(spark, str(landing)).where(has_json_name()).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" not in plan and "StringEndsWith(file_name,.json)" in plan
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert read_folder(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, f"{tmp_path}/missing")
+
+
+def test_a_folder_on_another_file_system_is_listed_through_hadoop(spark, landing):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.test.link./landing", landing.as_uri())
+    (landing / "_draft.json").touch()
+    (landing / "day=1").mkdir()
+    listed = {file[:2] for file in Location(session, "viewfs://test/landing").files()}
+    assert listed >= {(b"_draft.json", 0), (b"cut.json", 500)}
+    assert listed <= {file[:2] for file in Location(spark, str(landing)).files()}
+
+
+def test_a_packed_folder_keeps_every_byte_and_loads_like_the_folder(spark, landing, tmp_path):
+    for _ in range(2):
+        packed = pack_folder(spark, str(landing), str(tmp_path))
+    contents = {file.name: file.read_bytes() for file in landing.glob("*.json")}
+    assert_same_rows(
+        packed.select("file_name", "content", "byte_count", "sha256", "well_formed"),
+        [
+            (name, content, len(content), sha256(content).hexdigest(), name.startswith(("r", "t")))
+            for name, content in contents.items()
+        ],
+    )
+    replayed = read_landing(spark, f"{tmp_path}/raw_files.parquet")
+    assert_same_rows(replayed, read_folder(spark, str(landing)).where(has_json_name()))
 
 
 def test_a_second_load_replaces_the_first_and_a_copy_adds_only_a_roof(spark, tmp_path):
@@ -244,3 +293,14 @@ def test_salvage_reads_sloppy_files_whole(spark):
     )
     expected = {name: 2 for name in sloppy if name != "hopeless"} | {"twice": 4}
     assert dict(found.collect()) == expected
+
+
+def test_salvage_survives_a_mistyped_plane_and_keeps_a_building_without_planes(spark):
+    planes = '[{"id":1}, 7, {"id":2}, {"id":3,"ar'
+    buildings = '[{"mountingPlanes": []}, {}, 5, {"mountingPlanes": ' + planes
+    files = files_frame(spark, {"cut.json": '{"siteModel": {"buildings": ' + buildings})
+    columns = ["building_index", "building_complete", "plane_index", "mounting_plane_id"]
+    assert_same_rows(
+        salvage_planes(files).select(columns),
+        [(0, True, None, None), (1, True, None, None), (3, False, 0, 1), (3, False, 2, 2)],
+    )
