@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from purlin import tables as specs
 from purlin.operators.flatten import TableSpec
-from purlin.operators.frames import stack
+from purlin.operators.frames import constants
 from purlin.operators.repair import KNOWN_FAULTS, RepairRule
 from purlin.operators.staging import has_json_name
-from purlin.sources.csv_tables import write_csv, write_tables
+from purlin.sources.csv_tables import write_csv
 from purlin.sources.datasets import landed_files
 from purlin.sources.documents import LandedDocuments, stage_typed
 from purlin.sources.landing import read_landing
 from purlin.sources.staging_area import StagingArea
-from purlin.workspace import new_folder
+from purlin.workspace import new_folder, run_together
 
 
 class MalformedFilesError(ValueError):
@@ -27,21 +26,17 @@ class MalformedFilesError(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The written tables by name, as read back, and the skipped files with their errors."""
+    """By name, the tables as read back and the records written; and the skipped files."""
 
     tables: dict[str, DataFrame]
+    records: dict[str, int]
     skipped: DataFrame
 
     def summary(self) -> DataFrame:
         """The number of columns and of written records in each table."""
-        return stack(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                F.lit(len(rows.columns)).alias("column_count"),
-                F.count("*").alias("row_count"),
-            )
-            for name, rows in self.tables.items()
-        )
+        sizes = [(name, len(self.tables[name].columns), n) for name, n in self.records.items()]
+        columns = "table_name string, column_count int, row_count bigint"
+        return constants(self.skipped.sparkSession, sizes, columns)
 
 
 def load(
@@ -66,7 +61,14 @@ def load(
         raise MalformedFilesError(
             f"{example.file_name}: {example.detail}. All malformed files are listed in {area.path}."
         )
-    return LoadResult(write_tables(area.documents(), tables, output, single_file), skipped)
+    documents, tallies = area.documents(), {table.name: Observation() for table in tables}
+
+    def write(table: TableSpec) -> DataFrame:
+        rows = table.build(documents)
+        return write_csv(rows, output, table.name, single_file, tallies[table.name])
+
+    written = dict(zip(tallies, run_together(spark, write, tables)))
+    return LoadResult(written, {name: tallies[name].get["records"] for name in written}, skipped)
 
 
 def stage_source(

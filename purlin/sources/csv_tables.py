@@ -11,7 +11,8 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purlin.operators.flatten import Documents, TableSpec
@@ -31,14 +32,23 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, output: str, name: str, single_file: bool = False) -> DataFrame:
+def write_csv(
+    rows: DataFrame,
+    output: str,
+    name: str,
+    single_file: bool = False,
+    tally: Observation | None = None,
+) -> DataFrame:
     """Replace the table ``name`` below ``output``, and return its records as read from the files.
 
     Every task writes its own file. With ``single_file`` the rows are still computed in parallel,
     but one task writes them all, so it suits only tables that a consumer can take as one file.
+    A ``tally`` counts the ``records`` as they are written.
     """
     folder = _table_folder(output, name)
-    (rows.repartition(1) if single_file else rows).write.csv(folder, mode="overwrite", **_DIALECT)
+    rows = rows.repartition(1) if single_file else rows
+    rows = rows.observe(tally, F.count("*").alias("records")) if tally else rows
+    rows.write.csv(folder, mode="overwrite", **_DIALECT)
     log.info("Wrote %s", folder)
     return read_csv(rows.sparkSession, output, name, rows.schema)
 
