@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purlin.functions.values import is_finite
-from purlin.operators.keyed import greatest_per_key
 from purlin.sources.files import Location
 from purlin.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 UNKNOWN_BAND = -1
+MAX_CLASSES = 1000
 
 
 def band(value: Column, low: float, high: float, bands: int) -> Column:
@@ -40,22 +40,27 @@ def is_held_out(roof_id: str = "roof_id") -> Column:
 
 
 def train(
-    examples: DataFrame, features: Sequence[str], depth: int, least_leaf_share: float
+    examples: DataFrame,
+    features: Sequence[str],
+    depth: int,
+    least_leaf_share: float,
+    max_classes: int = MAX_CLASSES,
 ) -> PipelineModel | None:
-    """Fit a tree to the rows that have a ``label`` and are not ``held_out``; None without any.
+    """Fit a tree to all rows that have a ``label`` and are not ``held_out``; None without any.
 
-    Labels may be free text. The classes are those that lead in some combination of features.
+    Each label is a class. As labels may be free text, those beyond the ``max_classes`` commonest
+    share the last class, which is named after the commonest of its labels.
     """
     labelled = examples.where("label IS NOT NULL AND NOT held_out")
     counts = checkpoint(labelled.groupBy(*features, "label").agg(F.count("*").alias("weight")))
-    leaders = greatest_per_key(counts, features, ["weight", "label"]).select("label").distinct()
-    classes = sorted(row.label for row in leaders.collect())
+    totals = counts.groupBy("label").agg(F.sum("weight").alias("total"))
+    classes = [row.label for row in totals.orderBy(F.desc("total"), "label").take(max_classes)]
     if not classes:
         return None
 
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    number = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double")
-    numbered = counts.select("*", number.alias("class", metadata=nominal)).where("class >= 0")
+    number = F.pmod(F.array_position(F.lit(classes), F.col("label")) - 1, len(classes))
+    numbered = counts.select("*", number.cast("double").alias("class", metadata=nominal))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     tree = DecisionTreeClassifier(
         labelCol="class",

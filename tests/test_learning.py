@@ -205,3 +205,15 @@ def test_a_model_that_only_lacks_its_units_does_not_outrank_a_wrong_one(spark):
     rows = [archive_row(name, model) for name, model in models.items()]
     top = outliers.score_models(spark.createDataFrame(rows, TYPED_DOCUMENT)).where("rank <= 2")
     assert_same_rows(top.select("rank", "source_file_name"), [(1, "wrong_area"), (2, "bare")])
+
+
+@pytest.mark.parametrize("max_classes", [9, 2])
+def test_a_label_that_leads_nowhere_still_reaches_the_fit(spark, max_classes):
+    labels = ["second", "a", "b"][:max_classes]
+    rows = [(0, "a")] * 3 + [(1, "b")] * 3 + [(0, "second"), (1, "second")] * 2
+    examples = spark.createDataFrame(rows, "x int, label string")
+    examples = examples.withColumn("held_out", F.lit(False))
+    model = classifier.train(examples, ["x"], 0, 0.0, max_classes)
+    assert model.stages[-1].getLabels() == labels
+    # Alone, "second" is the commonest label. When the other two share a class, they outweigh it.
+    assert classifier.predict(model, examples).first().predicted == labels[max_classes == 2]
