@@ -41,7 +41,7 @@ def interleave(documents: DataFrame, tables: Sequence[TableSpec], document_id: s
 def _value(table: TableSpec, column: StructField) -> str:
     value = table.columns[column.name]
     if isinstance(column.dataType, DoubleType):
-        # Streaming state compares bytes. Adding zero turns -0.0 into 0.0.
+        # Rows are compared by their digests. Adding zero turns -0.0 into 0.0.
         value = f"{value} + 0d"
     elif isinstance(column.dataType, StringType) and table.cleans(column.name):
         value = f"CASE WHEN lower({value}) NOT IN {NULL_TOKENS} THEN {value} END"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,16 +13,22 @@ from pyspark.sql import functions as F
 from purlin.sources.files import Location
 from purlin.workspace import run_together
 
+COMMITS_PER_MERGE = 16
+# A table that only grows never rewrites a commit of this size.
+SETTLED_BYTES = 64 * 2**30
+# Readers that began before a merge have this long to finish with the commits that it replaced.
+GRACE_SECONDS = 60 * 60
+
 _MARKERS = "_commits"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class Commit:
-    """The tables of one unfinished commit. Nobody else can see them yet."""
+    """The tables of one commit, which stands for the numbers from ``first`` to ``number``."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int, kind: str):
+    def __init__(self, spark: SparkSession, root: str, first: int, number: int):
         self._spark, self._root, self._number = spark, root, number
-        self.name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
+        self._written: list[str] = []
+        self.name = f"{number:012d}-{first:012d}-{uuid.uuid4().hex}"
 
     def folder(self, table: str) -> str:
         """Where this commit's rows of a table lie."""
@@ -31,12 +38,22 @@ class Commit:
         """Add rows to a table, and return them as written."""
         folder = self.folder(table)
         rows.withColumn("_commit", F.lit(self._number).cast("long")).write.parquet(folder)
+        self._written.append(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables at the same time."""
         run_together(self._spark, lambda table: self.write(table, tables[table]), tables)
 
+    def publish(self) -> None:
+        """Let readers see all that was written."""
+        Location(self._spark, self.folder(_MARKERS)).mark()
+
+    def withdraw(self) -> None:
+        """Remove the marker and the folders that this very object created."""
+        for path in (self.folder(_MARKERS), *self._written):
+            Location(self._spark, path).remove()
+
 
 class ChangeLog:
     """A group of tables under one root, written by one job at a time.
@@ -54,23 +71,29 @@ class ChangeLog:
         self, spark: SparkSession, root: str, key: str | None = None, index: str | None = None
     ):
         self.spark, self.root, self.key, self.index = spark, root, key, index
+        self._own: dict[str, Commit] = {}
+        self._merged: list[tuple[float, Commit]] = []
+        self._sizes: dict[str, int] = {}
 
     @contextmanager
     def commit(self, number: int | None = None, snapshot: bool = False) -> Iterator[Commit]:
         """Publish what the block writes, unless it fails. A snapshot replaces all earlier rows."""
         number = self.last_number() + 1 if number is None else number
-        commit = Commit(self.spark, self.root, number, _SNAPSHOT if snapshot else _CHANGES)
+        commit = Commit(self.spark, self.root, 0 if snapshot else number, number)
         yield commit
-        Location(self.spark, f"{self.root}/{_MARKERS}/{commit.name}").mark()
+        self._publish(commit)
 
     def commits(self) -> list[str]:
-        """The commits that readers need, oldest first: the last snapshot and what followed it."""
-        names = self._names(_MARKERS)
-        return names[max((at for at, name in enumerate(names) if _SNAPSHOT in name), default=0) :]
+        """The commits that readers need, oldest first: those that no other one stands for."""
+        needed: list[str] = []
+        for name in sorted(self._names(_MARKERS), key=lambda name: (-_number(name), _first(name))):
+            if not needed or _number(name) < _first(needed[-1]):
+                needed.append(name)
+        return needed[::-1]
 
     def last_number(self) -> int:
         """The number of the newest commit, or -1 before the first."""
-        return max((int(name.partition("-")[0]) for name in self.commits()), default=-1)
+        return max(map(_number, self.commits()), default=-1)
 
     def has(self, table: str) -> bool:
         """Whether some commit has written to the table."""
@@ -78,26 +101,33 @@ class ChangeLog:
 
     def read(self, table: str) -> DataFrame:
         """The table as of now. Later commits do not change the returned frame."""
-        commits = self.commits()
-        folders = self._folders(table, commits)
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been committed to {self.root}/{table}")
-        rows = self.spark.read.parquet(*folders)
-        if self.key in rows.columns and (later := self._folders(self.index, commits[1:])):
-            keys = self.spark.read.schema(rows.select(self.key, "_commit").schema).parquet(*later)
-            is_retired = F.expr(f"{self.key} = _key AND _commit < _replaced_in")
-            rows = rows.join(keys.toDF("_key", "_replaced_in"), is_retired, "left_anti")
-        return rows.drop("_commit")
+        return self._read(table, self.commits())
 
     def compact(self) -> None:
-        """Fold all commits into one snapshot, so that reading needs no join."""
-        if len(self.commits()) > 1:
-            tables = {name: self.read(name) for name in self._tables() if self.has(name)}
-            with self.commit(self.last_number(), snapshot=True) as commit:
-                commit.write_all(tables)
+        """Fold all commits into one, so that reading needs no join."""
+        if len(commits := self.commits()) > 1:
+            self._merge(commits)
+
+    def merge_small_commits(self) -> None:
+        """Keep the commits few, however often a job commits. Call it after each one.
+
+        A commit is rewritten only together with later ones that outweigh it. So sizes fall
+        geometrically from the oldest, and a row is rewritten a logarithmic number of times.
+        """
+        commits, later_bytes, count = self.commits(), 0, 0
+        for age, name in enumerate(reversed(commits), 1):
+            size = self._size(name)
+            if size >= SETTLED_BYTES and not self.key:
+                break
+            count = age if size <= later_bytes else count
+            later_bytes += size
+        if count >= COMMITS_PER_MERGE:
+            self._merge(commits[-count:])
+        while self._merged and time.monotonic() - self._merged[0][0] >= GRACE_SECONDS:
+            self._merged.pop(0)[1].withdraw()
 
     def unused_paths(self) -> list[str]:
-        """What retention may clear while no job runs: superseded and never finished commits."""
+        """What retention may clear while no job runs: replaced and never finished commits."""
         needed = set(self.commits())
         return [
             f"{self.root}/{table}/{name}"
@@ -106,6 +136,38 @@ class ChangeLog:
             if name not in needed
         ]
 
+    def _publish(self, commit: Commit) -> None:
+        commit.publish()
+        self._own[commit.name] = commit
+
+    def _read(self, table: str, commits: list[str]) -> DataFrame:
+        folders = self._folders(table, commits)
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been committed to {self.root}/{table}")
+        rows = self.spark.read.parquet(*folders)
+        if self.key in rows.columns and (later := self._folders(self.index, commits[1:])):
+            keys = self.spark.read.schema(rows.select(self.key, "_commit").schema).parquet(*later)
+            is_retired = F.expr(f"{self.key} = _key AND _commit < _replaced_in")
+            rows = rows.join(keys.toDF("_key", "_replaced_in"), is_retired, "left_anti")
+        return rows.drop("_commit")
+
+    def _merge(self, commits: list[str]) -> None:
+        """Replace the newest commits by one. Only those of this run are ever removed."""
+        tables = [table for table in self._tables() if self._folders(table, commits)]
+        merged = Commit(self.spark, self.root, _first(commits[0]), _number(commits[-1]))
+        merged.write_all({table: self._read(table, commits) for table in tables})
+        self._publish(merged)
+        for name in commits:
+            self._sizes.pop(name, None)
+            if name in self._own:
+                self._merged.append((time.monotonic(), self._own.pop(name)))
+
+    def _size(self, commit: str) -> int:
+        if commit not in self._sizes:
+            folders = (f"{self.root}/{table}/{commit}" for table in self._tables())
+            self._sizes[commit] = sum(Location(self.spark, folder).size() for folder in folders)
+        return self._sizes[commit]
+
     def _tables(self) -> list[str]:
         return [name for name in self._names("") if not name.startswith("_")]
 
@@ -115,3 +177,11 @@ class ChangeLog:
 
     def _names(self, folder: str) -> list[str]:
         return Location(self.spark, f"{self.root}/{folder}").names()
+
+
+def _number(commit: str) -> int:
+    return int(commit.split("-")[0])
+
+
+def _first(commit: str) -> int:
+    return int(commit.split("-")[1])

@@ -1,7 +1,7 @@
 """The feed of deliveries as a stream, and what all jobs on it have in common.
 
 A delivery may be repeated or late by any amount and must still count exactly once, so no job sets
-a watermark. Their state holds ids and flat rows, never texts; on a cluster, keep it in RocksDB.
+a watermark. Their state holds ids, digests and counts, never texts, and lies in RocksDB.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from purlin.operators.frames import leaves_cores_idle
+from purlin.session import default_settings
 from purlin.sources.change_log import ChangeLog, Commit
 from purlin.sources.datasets import table_path
 from purlin.sources.files import Location
@@ -22,15 +23,21 @@ DELIVERY_COLUMNS = """
     modified_at timestamp, received_at timestamp, file_text string
 """
 BATCH_BYTES_PER_CORE = 128 * 2**20
-COMMITS_BEFORE_COMPACTION = 64
+# A job remembers every delivery, which is more state than an executor's heap should hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the deliveries in a folder of Parquet files, or in a single file.
 
     A backlog is worked off in batches of about one split per core, or of ``files_per_batch``.
+    Spark splits the files of each batch among the cores anew, so no text is shuffled for that.
     """
-    backlog = spark.read.schema(DELIVERY_COLUMNS).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(DELIVERY_COLUMNS)
     if files_per_batch:
@@ -38,8 +45,7 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     else:
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # A stream takes a folder or a pattern, so a single file is named by a pattern for it.
-    feed = reader.parquet(f"{path[:-1]}[{path[-1]}]" if Location(spark, path).is_file() else path)
-    return feed.repartition(cores, "delivery_id") if leaves_cores_idle(backlog) else feed
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Location(spark, path).is_file() else path)
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
@@ -76,14 +82,15 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or else until it is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.log.root}/_stream")
             .foreachBatch(self._commit_batch)
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(feed.sparkSession, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
@@ -92,8 +99,14 @@ class FeedJob(ABC):
 
     @classmethod
     def over_all_deliveries(cls, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Run the job from the start over a data folder's deliveries, in a new location."""
-        feed = read_feed(spark, table_path(data_dir, "roof_deliveries"))
+        """Run the job once over a data folder's deliveries, in a new location.
+
+        Such a run knows all its input. If that is one batch of too few splits, it is dealt out.
+        """
+        path = table_path(data_dir, "roof_deliveries")
+        feed = read_feed(spark, path)
+        if leaves_cores_idle(spark.read.schema(DELIVERY_COLUMNS).parquet(path)):
+            feed = feed.repartition(spark.sparkContext.defaultParallelism, "delivery_id")
         return cls(spark, new_folder(spark, "stream")).catch_up(feed)
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:
@@ -103,5 +116,4 @@ class FeedJob(ABC):
             return
         with self.log.commit(number) as commit:
             self.store(batch, commit)
-        if self.key and len(self.log.commits()) > COMMITS_BEFORE_COMPACTION:
-            self.log.compact()
+        self.log.merge_small_commits()

@@ -9,34 +9,42 @@ from purlin.functions.sites import plane_count, plane_fields
 from purlin.functions.values import created_time
 from purlin.operators.frames import row_counts
 from purlin.operators.interleave import interleave
+from purlin.operators.keyed import broadcast_if_small
 from purlin.operators.staging import SKIPPED, has_status, is_document
 from purlin.schema import ROOT_COLUMNS
 from purlin.sources.change_log import Commit
 from purlin.sources.documents import LandedDocuments, stage_typed
 from purlin.streaming.feed import FeedJob, once_each
 from purlin.tables import TABLES
-from purlin.workspace import cached
+from purlin.workspace import cached, checkpoint
 
 
 class StagingStream(FeedJob):
-    """Appends to three tables: ``staged`` documents, ``quarantine``, and all ``deliveries``."""
+    """Appends to three tables: ``staged`` documents, ``quarantine``, and all ``deliveries``.
+
+    Only ids pass through the stateful filter. The texts go past it, are matched with the new ids
+    where they were read, and are parsed only then.
+    """
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        staged = stage_typed(feed, fields=["roof_id"]).drop("source_file_name")
-        malformed_text = F.when(has_status(SKIPPED), F.col("file_text"))
-        return once_each(staged.withColumn("file_text", malformed_text))
+        new_ids = once_each(feed.select("delivery_id")).toDF("new_id")
+        return feed.unionByName(new_ids, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         problem = ("file_text", "reason", "detail")
         document = ("staged_name", "staged_text", "repairs", "roof_id")
+        malformed_text = F.when(has_status(SKIPPED), F.col("file_text"))
         with cached(batch):
-            commit.write_all(
-                {
-                    "staged": batch.where(is_document()).drop(*problem),
-                    "quarantine": batch.where(has_status(SKIPPED)).drop(*document),
-                    "deliveries": batch.drop("file_text", "staged_text"),
-                }
-            )
+            staged = stage_typed(_new_deliveries(batch), fields=["roof_id"])
+            staged = staged.drop("source_file_name").withColumn("file_text", malformed_text)
+            with cached(staged) as rows:
+                commit.write_all(
+                    {
+                        "staged": rows.where(is_document()).drop(*problem),
+                        "quarantine": rows.where(has_status(SKIPPED)).drop(*document),
+                        "deliveries": rows.drop("file_text", "staged_text"),
+                    }
+                )
 
     def result(self) -> DataFrame:
         """What became of each delivery."""
@@ -44,16 +52,29 @@ class StagingStream(FeedJob):
         return deliveries.select("delivery_id", "file_name", "status", "staged_name", "roof_id")
 
 
+def _new_deliveries(batch: DataFrame) -> DataFrame:
+    """Each new delivery once. Only the few that the batch itself repeats have to be shuffled."""
+    ids = batch.groupBy(F.coalesce("delivery_id", "new_id").alias("id")).agg(
+        F.count("delivery_id").alias("copies"), F.count("new_id").alias("new")
+    )
+    ids = checkpoint(ids.where("new > 0").selectExpr("id AS delivery_id", "copies"))
+    new = batch.drop("new_id").join(broadcast_if_small(ids), "delivery_id")
+    return new.where("copies = 1").union(once_each(new.where("copies > 1"))).drop("copies")
+
+
 class TableStream(FeedJob):
     """Appends the rows of every delivered document to the eight tables, each row once for good.
 
     The rows of all tables pass through one stateful filter, each in a column named after its
-    table. A batch therefore costs its own rows, and never a scan of the stored tables.
+    table. A batch therefore costs its own rows, and never a scan of the stored tables. The filter
+    remembers a row by its SHA-256 digest.
     """
 
     def transform(self, feed: DataFrame) -> DataFrame:
         documents = LandedDocuments(feed).scan(ROOT_COLUMNS.values())
-        return interleave(documents, TABLES, "delivery_id").dropDuplicates()
+        rows = interleave(documents, TABLES, "delivery_id")
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        return rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):

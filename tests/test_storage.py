@@ -9,10 +9,11 @@ from types import SimpleNamespace
 import pytest
 
 from purlin.operators.staging import staged_documents
-from purlin.plans.discovery import exemplar, structure
+from purlin.plans.discovery import drift, exemplar, structure
 from purlin.plans.ingest.monthly import MonthlyDocuments, publish_months
 from purlin.plans.ingest.publish import append_documents
 from purlin.schema import TYPED_DOCUMENT
+from purlin.sources import change_log
 from purlin.sources.change_log import ChangeLog
 from purlin.sources.csv_tables import write_csv
 from purlin.sources.datasets import table
@@ -127,6 +128,31 @@ def test_derived_tables_are_typed_and_linked_by_positions(spark, tmp_path):
     assert_same_rows(read("$"), [([],)])
 
 
+def test_keys_with_dots_and_odd_values_lose_nothing(spark, tmp_path):
+    mixed = [{"v": 1}, {"v": 2**70}, {"v": "x"}, {"v": [True]}]
+    files = files_frame(spark, {"a.json": {"a.b": 1, "a": {"b": 2}, "a\\": {"b": 3}, "m": mixed}})
+    written = structure.write_derived_tables(files, str(tmp_path))
+    described = structure.describe_derived_tables(written)
+    assert described.where("table_path = '$'").first().column_names == ["a.b", "a\\.b"]
+
+    root = structure.read_derived_table(spark, str(tmp_path), "$").drop("file_name", "positions")
+    assert root.first().asDict() == {"a\\.b": 1, "a.b": 2, "a\\\\.b": 3}
+    values = structure.read_derived_table(spark, str(tmp_path), "m[]").select("v")
+    assert_same_rows(values, zip(["1", str(2**70), "x", None]))
+
+
+def test_a_file_counts_once_for_a_path_that_two_of_its_keys_share(spark):
+    files = files_frame(spark, {"a.json": {"id": 1, "siteModel.foo": 1, "siteModel": {"foo": 2}}})
+    found = drift.drift_by_sender(files).where("drift = 'undeclared'")
+    assert_same_rows(found.select("path", "file_count"), [("siteModel.foo", 1)])
+
+
+def test_an_exemplar_lists_no_path_that_leads_to_no_scalar(spark):
+    files = files_frame(spark, {"a.json": {"a": [{}], "b": [], "c": {"d": {}}}})
+    described = exemplar.describe_schema(spark, exemplar.schema_from_exemplar(files, "a.json"))
+    assert_same_rows(described, [("b", "array"), ("b[]", "string")])
+
+
 @pytest.fixture
 def log(spark, tmp_path) -> ChangeLog:
     log = ChangeLog(spark, str(tmp_path), key="key", index="replaced")
@@ -165,6 +191,24 @@ def test_a_commit_that_stops_halfway_is_never_seen(spark, log):
     assert log.read("rows").count() == 5
 
 
+def test_merging_recent_commits_keeps_replacements_and_the_files_of_other_runs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(change_log, "COMMITS_PER_MERGE", 3)
+    monkeypatch.setattr(change_log, "GRACE_SECONDS", 0)
+    earlier, log = (ChangeLog(spark, str(tmp_path), "key", "rows") for _ in range(2))
+    with earlier.commit() as commit:
+        commit.write("rows", spark.range(5000).selectExpr("id AS key", "uuid() AS value"))
+    for number in range(7):
+        with (log if number else earlier).commit() as commit:
+            commit.write("rows", _rows(spark, (number % 4, str(number))))
+        log.merge_small_commits()
+
+    assert_same_rows(log.read("rows").where("key < 4"), enumerate("4563"))
+    assert log.read("rows").count() == 5000 and len(log.commits()) <= 3
+    assert {Path(path).name[:12] for path in log.unused_paths()} == {f"{1:012d}"}
+
+
 def _session(master: str, configured: str | None):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from purlin.streaming import feed, loading, monitoring
-from purlin.streaming.feed import read_feed
+from purlin.sources import change_log
+from purlin.streaming import loading, monitoring
+from purlin.streaming.feed import STATE_SETTINGS, read_feed
 from tests.support import brute_force, plain
 from tests.support.compare import assert_same_rows
 
@@ -20,7 +21,7 @@ def data(odd_dir):
 @pytest.fixture
 def run_roughly(spark, odd_dir, tmp_path, monkeypatch):
     """Run a job over four batches, stopping it once inside a commit and once just after one."""
-    monkeypatch.setattr(feed, "COMMITS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(change_log, "COMMITS_PER_MERGE", 2)
     deliveries = pq.read_table(f"{odd_dir}/roof_deliveries.parquet")
     folder, root = tmp_path / "feed", str(tmp_path / "root")
     folder.mkdir()
@@ -95,3 +96,39 @@ def test_turnaround_stream(run_roughly, data):
     expected = list(brute_force.stream_fix_turnaround(data))
     assert {row[-1] is None for row in expected} == {True, False}
     assert_same_rows(run_roughly(monitoring.TurnaroundStream).result(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "state", "expected"),
+    [
+        (loading.StagingStream, ["delivery_id"], brute_force.stream_stage_files),
+        (loading.TableStream, ["digest"], brute_force.stream_load_tables),
+    ],
+)
+def test_a_long_run_keeps_few_commits_and_a_small_state(
+    spark, odd_dir, data, tmp_path, monkeypatch, job_class, state, expected
+):
+    monkeypatch.setattr(change_log, "COMMITS_PER_MERGE", 3)
+    monkeypatch.setattr(change_log, "GRACE_SECONDS", 0)
+    deliveries, root = pq.read_table(f"{odd_dir}/roof_deliveries.parquet"), tmp_path / "root"
+    (tmp_path / "feed").mkdir()
+    for part in range(9):
+        rows = deliveries.take(list(range(part, len(deliveries), 9)))
+        pq.write_table(rows, tmp_path / "feed" / f"{part}.parquet")
+
+    job = job_class(spark, str(root))
+    query = job.start(read_feed(spark, f"{tmp_path}/feed", files_per_batch=1))
+    query.awaitTermination()
+    assert job.log.last_number() == 8
+    assert max(len(list(folder.glob("0*"))) for folder in root.iterdir()) <= 4
+    assert_same_rows(job.result(), expected(data))
+
+    (operator,) = query.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in operator.customMetrics)
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert spark.read.format("statestore").load(f"{root}/_stream").select("key.*").columns == state
+
+
+def test_a_feed_that_starts_small_does_not_shuffle_its_texts(spark, odd_dir, capsys):
+    read_feed(spark, f"{odd_dir}/roof_deliveries.parquet").explain()
+    assert "Exchange" not in capsys.readouterr().out
