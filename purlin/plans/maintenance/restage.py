@@ -1,67 +1,58 @@
 """Bring a staging area up to date with a changed folder, leaving no stale copy in it.
 
-The area is split into parts of about one task's work, and a file name stays in its part for good.
-A change rewrites only the parts that it touches. A removed or malformed file keeps a row without
-text, which tells later runs how recent the change was and means that no part ever runs empty.
+Each run is one atomic commit of just the changed files, which retires their earlier rows. A removed
+or malformed file keeps a row without text, which tells later runs how recent that change was.
 """
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from purlin.functions.sql import literal
 from purlin.operators.deliveries import PRECEDENCE, as_first_load, effective_changes
-from purlin.operators.keyed import broadcast_if_small
 from purlin.operators.staging import has_json_name, is_document
+from purlin.sources.change_log import ChangeLog
 from purlin.sources.datasets import landed_files, table
-from purlin.sources.documents import stage_typed
-from purlin.sources.staging_area import StagingArea
-from purlin.workspace import materialize, new_folder
-
+from purlin.sources.documents import StagedDocuments, stage_typed
+from purlin.workspace import new_folder
 
-def stage_in_parts(files: DataFrame, staging: str) -> StagingArea:
-    """Stage a whole folder, with each document's ``roof_id``, so that ``restage`` can update it."""
-    staged = _staged(as_first_load(files).where(has_json_name())).withColumn("part", _new_part())
-    return StagingArea(files.sparkSession, staging).write(staged, partition_by="part")
+_STAGED = "staged"
 
 
-def restage(area: StagingArea, deliveries: DataFrame) -> None:
-    """Apply deliveries to the area. Only new texts are parsed; old or repeated ones do nothing.
+class ChangingStagingArea:
+    """The rows of ``stage`` for the current version of each file, with its ``roof_id``."""
 
-    The changes are staged aside first. Only the parts that they touch have their texts read, and
-    those are copied without a shuffle if the changed names are few enough to broadcast.
-    """
-    stored = area.outcomes()
-    known = stored.select("file_name", *PRECEDENCE, "part")
-    changes = _staged(effective_changes(deliveries.where(has_json_name()), known))
-    fresh = materialize(changes.withColumn("part", F.coalesce("part", _new_part())))
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = ChangeLog(spark, root, key="file_name", index=_STAGED)
 
-    # There are no more part names than folders, which Spark lists anyway to plan a scan.
-    touched = fresh.agg(F.collect_set("part")).first()[0]
-    if not touched:
-        return
-    kept = stored.where(f"part IN ({', '.join(map(literal, touched))})").join(
-        broadcast_if_small(fresh.select("file_name")), "file_name", "left_anti"
-    )
-    writer = kept.unionByName(fresh.select(kept.columns)).write.partitionBy("part")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(area.path, mode="overwrite")
+    def stage(self, files: DataFrame) -> None:
+        """Start over from a whole landing folder."""
+        self._commit(as_first_load(files).where(has_json_name()), snapshot=True)
 
+    def restage(self, deliveries: DataFrame) -> None:
+        """Apply deliveries. No stored text is read, and old or repeated ones are not parsed."""
+        known = self.outcomes().select("file_name", *PRECEDENCE)
+        self._commit(effective_changes(deliveries.where(has_json_name()), known), snapshot=False)
+        self.log.merge_small_commits()
 
-def _staged(versions: DataFrame) -> DataFrame:
-    return stage_typed(versions, fields=["roof_id"]).drop("file_text", "source_file_name")
+    def outcomes(self) -> DataFrame:
+        """What became of the current version of every file ever seen."""
+        return self.log.read(_STAGED)
 
+    def documents(self) -> StagedDocuments:
+        """The current documents under the declared schema."""
+        return StagedDocuments(self.outcomes().where(is_document()).drop("roof_id"))
 
-def _new_part() -> Column:
-    """A part of its own for each task. Which files share a part does not affect any result."""
-    return F.format_string(f"p{uuid.uuid4().hex}-%d", F.spark_partition_id())
+    def _commit(self, versions: DataFrame, snapshot: bool) -> None:
+        texts = versions.select("file_name", "sender", *PRECEDENCE, "file_text")
+        staged = stage_typed(texts, fields=["roof_id"]).drop("file_text", "source_file_name")
+        with self.log.commit(snapshot=snapshot) as commit:
+            commit.write(_STAGED, staged)
 
 
 def restage_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landing folder, apply its deliveries in place, and list what is then staged."""
-    area = stage_in_parts(landed_files(spark, data_dir), new_folder(spark, "staging"))
-    restage(area, table(spark, data_dir, "roof_deliveries"))
+    area = ChangingStagingArea(spark, new_folder(spark, "staging"))
+    area.stage(landed_files(spark, data_dir))
+    area.restage(table(spark, data_dir, "roof_deliveries"))
     staged = area.outcomes().where(is_document())
     return staged.select("file_name", "staged_name", "roof_id", "delivery_id")

@@ -1,12 +1,22 @@
 """Stored tables under late, repeated and conflicting changes."""
 
+from collections import Counter
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from purlin.functions.values import finite
+from purlin.plans.ingest.load import load
 from purlin.plans.maintenance.incremental import IncrementalTables
 from purlin.plans.maintenance.merge import PlaneTable, RoofTable
-from purlin.plans.maintenance.restage import restage, stage_in_parts
-from purlin.sources.datasets import archive, table
-from purlin.tables import TABLES
+from purlin.plans.maintenance.rebuild import nest_documents, write_rebuilt
+from purlin.plans.maintenance.restage import ChangingStagingArea
+from purlin.schema import ROOT_COLUMNS
+from purlin.sources.change_log import Commit
+from purlin.sources.datasets import archive, loaded_tables, table
+from purlin.tables import TABLES, TABLES_WITH_LINEAGE
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.samples import DELIVERY_COLUMNS, delivery, document, files_frame, gable
@@ -57,16 +67,71 @@ def test_incremental_tables_equal_a_full_load_of_the_final_folder(spark, batches
         assert_same_rows(stored.read(spec), rows)
 
 
-def test_restaging_leaves_no_stale_text_in_any_file(spark, batches, tmp_path):
-    area = stage_in_parts(files_frame(spark, FOLDER), str(tmp_path))
-    part = area.outcomes().where("file_name = 'twin.json'").first().part
-    untouched = list(tmp_path.glob(f"staged/part={part}/*.parquet"))
-    for batch in batches:
-        restage(area, batch)
+def staged_texts(area: ChangingStagingArea) -> list[tuple]:
+    texts = area.outcomes().select("staged_name", "staged_text").dropna("all")
+    return sorted((name, plain.parse(text)) for name, text in rows_of(texts))
 
-    texts = spark.read.parquet(area.path).select("staged_name", "staged_text").dropna("all")
-    assert sorted((n, plain.parse(text)) for n, text in rows_of(texts)) == sorted(FINAL.items())
-    assert list(tmp_path.glob(f"staged/part={part}/*.parquet")) == untouched != []
+
+def test_restaging_writes_only_the_changed_files_and_leaves_no_stale_text(spark, batches, tmp_path):
+    area = ChangingStagingArea(spark, str(tmp_path))
+    area.stage(files_frame(spark, FOLDER))
+    for batch in batches:
+        area.restage(batch)
+
+    assert staged_texts(area) == sorted(FINAL.items())
+    assert_same_rows(area.documents().typed().select("roof_id"), [(1,), (4,), (8,)])
+    written = [spark.read.parquet(f"{tmp_path}/staged/{c}").count() for c in area.log.commits()]
+    assert written == [4, 5, 1, 0]
+
+
+def test_a_restaging_that_stops_midway_leaves_the_old_area(spark, batches, tmp_path, monkeypatch):
+    area = ChangingStagingArea(spark, str(tmp_path))
+    area.stage(files_frame(spark, FOLDER))
+    before, write = staged_texts(area), Commit.write
+
+    def write_some(commit, name, rows):
+        write(commit, name, rows.limit(3))
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Commit, "write", write_some)
+        area.restage(batches[0])
+    assert staged_texts(area) == before
+    area.restage(batches[0].union(batches[1]))
+    assert staged_texts(area) == sorted(FINAL.items())
+
+
+def test_rebuilt_documents_load_into_the_rows_they_came_from(spark, data_dir, tmp_path):
+    flat = loaded_tables(spark, data_dir).values()
+    rebuilt = write_rebuilt(nest_documents(*flat), str(tmp_path))
+    specs = [TABLES_WITH_LINEAGE[at] for at in (0, 1, 4)]
+    specs = [replace(spec, cleans_null_tokens=False) for spec in specs]
+    locations = (f"{tmp_path}/{name}" for name in ("rebuilt_files.parquet", "staging", "out"))
+    again = load(spark, *locations, tables=specs).tables.values()
+
+    roofs, planes, edges = (rows.distinct() for rows in flat)
+    file, plane = ["source_file_name"], ["source_file_name", "mounting_plane_id"]
+    winding = "polygon_exterior_ring_winding_direction"
+    children = planes.select(*file, "roof_id").union(edges.select(*file, "roof_id"))
+    least_ids = children.groupBy(file).agg(F.min("roof_id").alias("roof_id"))
+    lost_planes = edges.select(plane).subtract(planes.select(plane))
+    expected = [
+        roofs.unionByName(least_ids.join(roofs, file, "anti"), allowMissingColumns=True),
+        planes.unionByName(lost_planes, allowMissingColumns=True).drop("roof_id"),
+        edges.withColumn(winding, F.min(winding).over(Window.partitionBy(plane))).drop("roof_id"),
+    ]
+    json_name = F.regexp_replace("source_file_name", r"(?<!\.json)\z", ".json")
+    for loaded, wanted in zip(again, expected):
+        numbers = {name: finite(name) for name, kind in wanted.dtypes if kind == "double"}
+        loaded = loaded.withColumnsRenamed(ROOT_COLUMNS).select(wanted.columns)
+        assert_same_rows(loaded, wanted.withColumns(numbers | {"source_file_name": json_name}))
+
+    counts = [Counter(rows_of(rows.select(file))) for rows in (roofs, *expected[1:])]
+    for name, *facts, text in rows_of(rebuilt):
+        model = plain.parse(text)
+        ids = [listed["id"] for _, _, listed in plain.planes_of(model)]
+        assert ids == sorted(ids, key=lambda number: (number is None, number))
+        assert facts == [model["id"], *(count[name,] for count in counts)]
 
 
 def test_merging_roofs_again_changes_nothing_and_rejects_are_kept(spark, odd_dir, tmp_path):
