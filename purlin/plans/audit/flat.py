@@ -11,8 +11,9 @@ from purlin.functions.sql import quoted
 from purlin.functions.values import NULL_TOKENS, is_null_token
 from purlin.operators.flatten import clean_null_tokens, text_columns
 from purlin.operators.frames import stack
-from purlin.operators.keyed import lookup
+from purlin.operators.keyed import with_group_totals
 from purlin.sources.datasets import loaded_tables, table
+from purlin.workspace import checkpoint
 
 
 def clean_and_merge(rows: DataFrame) -> DataFrame:
@@ -41,22 +42,26 @@ def suspect_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphans(roofs: DataFrame, planes: DataFrame, edges: DataFrame) -> DataFrame:
     """Children without a parent and parents without children, counted per file and plane id.
 
-    Every table is reduced to its keys before any join, so repeats neither multiply nor skew it.
+    Each table is read once and counted by plane id, and those counts by file. Nothing is joined
+    until then, so repeats neither multiply nor skew the work. A null plane id matches nothing.
     """
-    file, plane = ["source_file_name"], ["source_file_name", "mounting_plane_id"]
-    roofs = roofs.groupBy(file).count().selectExpr("*", "bigint(NULL) AS mounting_plane_id")
-    plane_files = planes.select(file).distinct()
-    planes, edges = planes.groupBy(plane).count(), edges.groupBy(plane).count()
-    findings = {
-        "roof_without_planes": roofs.join(plane_files, file, "left_anti"),
-        "plane_without_roof": lookup(planes, roofs.select(file), file, "left_anti"),
-        "plane_without_edges": planes.join(edges, plane, "left_anti"),
-        "edge_without_plane": edges.join(planes, plane, "left_anti"),
-    }
-    return stack(
-        rows.selectExpr(f"'{finding}' AS finding", *plane, "count AS row_count")
-        for finding, rows in findings.items()
+    file, plane = "source_file_name", "mounting_plane_id"
+    tables = {"roofs": roofs.withColumn(plane, F.lit(None)), "planes": planes, "edges": edges}
+    rows = stack(rows.select(file, plane, F.lit(name).alias("of")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("of") == name).alias(name) for name in tables)
+    counted = with_group_totals(
+        checkpoint(rows.groupBy(file, plane).agg(*counts)),
+        [file],
+        *(F.sum(name).alias(f"file_{name}") for name in ("roofs", "planes")),
     )
+    findings = f"""stack(4,
+        'roof_without_planes', if(file_planes = 0, roofs, 0),
+        'plane_without_roof', if(file_roofs = 0, planes, 0),
+        'plane_without_edges', if(edges = 0 OR {plane} IS NULL, planes, 0),
+        'edge_without_plane', if(planes = 0 OR {plane} IS NULL, edges, 0)
+    ) AS (finding, row_count)"""
+    found = counted.selectExpr(file, plane, findings).where("row_count > 0")
+    return found.select("finding", file, plane, "row_count")
 
 
 def clean_loaded_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.operators.flatten import Documents, TableSpec
-from purlin.operators.frames import stack
+from purlin.operators.frames import constants, stack
 from purlin.sources.datasets import archive
 from purlin.tables import FOREIGN_KEYS, TABLES, ForeignKey
 
@@ -40,31 +40,43 @@ def parent_matches(documents: Documents, keys: Sequence[ForeignKey] = FOREIGN_KE
     parent of every roof. ``parents_per_row`` is the factor by which that join would multiply the
     child table. It is worked out from the rows counted per id; the join itself is never run.
     """
-
-    def measure(key: ForeignKey) -> DataFrame:
-        children, parents = (
-            table.build(documents).groupBy(key.column).count().toDF("id", count)
-            for table, count in ((key.child, "children"), (key.parent, "parents"))
+    tables = {table.name: table for key in keys for table in (key.child, key.parent)}
+
+    def ids(table: TableSpec) -> DataFrame:
+        """A table is built once, and gives a row for each key that it is child or parent of."""
+        roles = (
+            f"struct({number} AS key, {key.column} AS id, {table is key.child} AS is_child)"
+            for number, key in enumerate(keys)
+            if table in (key.child, key.parent)
         )
-        groups = {
-            "row_count": "true",
-            "null_rows": "id IS NULL",
-            "orphan_rows": "id IS NOT NULL AND parents IS NULL",
-            "resolved_rows": "parents = 1",
-            "ambiguous_rows": "parents > 1",
-        }
-        return children.join(parents, "id", "left").selectExpr(
-            f"'{key.child.name}' AS table_name",
-            f"'{key.column}' AS column_name",
-            f"'{key.parent.name}' AS parent_table",
-            *(
-                f"coalesce(sum(children) FILTER (WHERE {condition}), 0) AS {name}"
-                for name, condition in groups.items()
-            ),
-            "sum(double(children) * coalesce(parents, 0)) / sum(children) AS parents_per_row",
+        return table.build(documents).selectExpr(f"inline(array({', '.join(roles)}))")
+
+    groups = {
+        "row_count": "true",
+        "null_rows": "id IS NULL",
+        "orphan_rows": "id IS NOT NULL AND parents = 0",
+        "resolved_rows": "parents = 1",
+        "ambiguous_rows": "parents > 1",
+    }
+    measures = (
+        stack(map(ids, tables.values()))
+        .groupBy("key", "id")
+        .agg(
+            F.count_if("is_child").alias("children"),
+            F.expr("count(id) FILTER (WHERE NOT is_child) AS parents"),
         )
-
-    return stack(map(measure, keys))
+        .groupBy("key")
+        .agg(
+            *(F.expr(f"sum(if({rows}, children, 0)) AS {name}") for name, rows in groups.items()),
+            F.expr("try_divide(sum(double(children) * parents), sum(children)) AS parents_per_row"),
+        )
+    )
+    names = constants(
+        documents.sparkSession,
+        [(number, key.child.name, key.column, key.parent.name) for number, key in enumerate(keys)],
+        "key int, table_name string, column_name string, parent_table string",
+    )
+    return names.join(measures, "key", "left").drop("key").fillna(0, list(groups))
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Find the mounting plane under each obstruction, by a spatial join on a grid.
+"""Find the mounting plane under each obstruction.
 
-Documents come in any unit and planes in any size, so no single cell size fits. Each plane goes
-into the grid whose cells, a power of four wide, are just as large as itself, where it touches at
-most four cells. An obstruction looks into one cell of each grid that its document uses. So it
-meets only the planes near it, however many its site has.
+The question never leaves a document, so it is answered within its row, without a shuffle. Each
+plane's bounding box is worked out once, and only planes whose box holds a center are looked at.
 """
 
 from __future__ import annotations
@@ -13,78 +11,63 @@ from pyspark.sql import functions as F
 
 from purlin.functions.geometry import is_finite_point, outline_contains
 from purlin.functions.lists import length
+from purlin.functions.sites import plane_fields, planes
 from purlin.functions.values import finite
-from purlin.operators.flatten import Documents, same, unnest
+from purlin.operators.flatten import Documents, scan
 from purlin.operators.frames import compute_once
 from purlin.sources.datasets import archive
-from purlin.tables import OBSTRUCTIONS, PLANE_PLACE, PLANES
+from purlin.tables import OBSTRUCTIONS
 
-_CELL = ("source_file_name", "grid", "cell_x", "cell_y")
-_COARSEST_GRID = 511
+_CORNERS = "polygon.exteriorRing.edges.startPoint"
 
 
 def place_obstructions(documents: Documents) -> DataFrame:
     """Each obstruction with the number of outlines that contain its center, and the top plane."""
-    key = ["source_file_name", "obstruction_index", "obstruction_id"]
-    obstructions = unnest(
+    sites = scan(
         documents,
-        OBSTRUCTIONS,
-        {
-            **same("source_file_name", "obstruction_index"),
-            "obstruction_id": "obstruction.id",
-            "x": "obstruction.center.x",
-            "y": "obstruction.center.y",
-        },
+        "source_file_name",
+        *plane_fields("id", "centroid.z", f"{_CORNERS}.x", f"{_CORNERS}.y"),
+        *(f"{OBSTRUCTIONS.field}.{name}" for name in ("id", "center.x", "center.y")),
+    ).where(length(OBSTRUCTIONS.field) > 0)
+    sites = compute_once(sites, outlines=F.array_compact(F.transform(planes(), _outline)))
+    placed = F.array_compact(F.transform(OBSTRUCTIONS.field, _placed))
+    return sites.select("source_file_name", F.inline(placed)).select(
+        "source_file_name",
+        "obstruction_index",
+        "obstruction_id",
+        length("beneath").cast("long").alias("plane_count"),
+        F.array_max("beneath")["id"].alias("mounting_plane_id"),
     )
-    outlines = _outlines(documents)
-    grids = outlines.select("source_file_name", "grid").distinct()
-    probes = obstructions.join(grids, "source_file_name", "left").withColumns(
-        {f"cell_{axis}": _cell(finite(axis)) for axis in "xy"}
-    )
-    for axis in "xy":
-        cells = F.sequence(*(_cell(end(f"corners.{axis}")) for end in (F.array_min, F.array_max)))
-        outlines = outlines.withColumn(f"cell_{axis}", F.explode(cells))
 
-    same_cell = F.expr(" AND ".join(f"probe.{name} = outline.{name}" for name in _CELL))
-    contains = outline_contains(F.col("corners"), F.col("x"), F.col("y"))
-    on_top = F.struct(finite("height"), -F.col("building_index"), -F.col("plane_index"))
-    return (
-        probes.alias("probe")
-        .join(outlines.alias("outline").hint("merge"), same_cell & contains, "left")
-        .groupBy(*(f"probe.{name}" for name in key))
-        .agg(
-            F.count("plane_index").alias("plane_count"),
-            F.max_by("mounting_plane_id", on_top).alias("mounting_plane_id"),
-        )
+
+def _outline(plane: Column, place: Column) -> Column:
+    """A plane's corners, their box and its ``rank``, greatest on top; null without a polygon."""
+    corners = plane["polygon"]["exteriorRing"]["edges"]["startPoint"]
+    is_polygon = (length(corners) >= 3) & F.forall(corners, lambda at: is_finite_point(at, "xy"))
+    box = (
+        extreme(corners[axis]).alias(f"{side}_{axis}")
+        for axis in "xy"
+        for side, extreme in (("low", F.array_min), ("high", F.array_max))
     )
+    rank = F.struct(finite(plane["centroid"]["z"]), -place, plane["id"].alias("id"))
+    return F.when(is_polygon, F.struct(corners.alias("corners"), *box, rank.alias("rank")))
 
 
-def _outlines(documents: Documents) -> DataFrame:
-    """The planes whose start points span an area, with these ``corners`` and their ``grid``."""
-    corners = "plane.polygon.exteriorRing.edges.startPoint"
-    planes = unnest(
-        documents,
-        PLANES,
-        {
-            **same(*PLANE_PLACE),
-            "mounting_plane_id": "plane.id",
-            "height": "plane.centroid.z",
-            "corners": corners,
-        },
-        only=[f"{corners}.x", f"{corners}.y"],
-    )
-    extents = [F.array_max(f"corners.{axis}") - F.array_min(f"corners.{axis}") for axis in "xy"]
-    spans_area = (
-        (length("corners") >= 3)
-        & F.forall("corners", lambda corner: is_finite_point(corner, "xy"))
-        & (F.least(*extents) > 0)
-    )
-    grid = F.ceil(F.least(F.log(4.0, F.greatest(*extents)), F.lit(_COARSEST_GRID)))
-    return compute_once(planes, grid=F.when(spans_area, grid)).where("grid IS NOT NULL")
+def _placed(obstruction: Column, index: Column) -> Column:
+    """An obstruction with the ranks of the outlines ``beneath`` it; null for a null one."""
+    x, y = (obstruction["center"][axis] for axis in "xy")
 
+    def holds_center(outline: Column) -> Column:
+        across = x.between(outline["low_x"], outline["high_x"])
+        along = y.between(outline["low_y"], outline["high_y"])
+        return F.when(across & along, outline_contains(outline["corners"], x, y))
 
-def _cell(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.pow(F.lit(4.0), "grid"))
+    found = F.struct(
+        index.alias("obstruction_index"),
+        obstruction["id"].alias("obstruction_id"),
+        F.filter("outlines", holds_center)["rank"].alias("beneath"),
+    )
+    return F.when(obstruction.isNotNull(), found)
 
 
 def obstruction_planes(spark: SparkSession, data_dir: str) -> DataFrame:

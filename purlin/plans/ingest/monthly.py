@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,14 @@ class MonthlyDocuments:
         month = F.when(created_time().isNotNull(), F.substring("date_created", 1, 7))
         rows = scan(self.documents, "date_created", *fields)
         rows = rows.withColumn(MONTH, month.otherwise(UNKNOWN_MONTH))
-        return rows if self.only is None else rows.where(F.col(MONTH).isin(*self.only))
-
+        if self.only is None:
+            return rows
+        if self.only and UNKNOWN_MONTH not in self.only:
+            # Unlike the month itself, a prefix reaches the scan and lets it skip other months.
+            rows = rows.where(reduce(or_, map(F.col("date_created").startswith, self.only)))
+        return rows.where(F.col(MONTH).isin(*self.only))
+
+    @cached_property
     def months(self) -> set[str]:
         """The months that have a document."""
         return set(self.scan([]).agg(F.collect_set(MONTH)).first()[0])
@@ -47,7 +55,7 @@ def publish_months(
     depends on another. One range shuffle serves both the merging and the writing: it gives a small
     month one file and splits a large month among many tasks.
     """
-    spark, brought = documents.sparkSession, documents.months()
+    spark, brought = documents.sparkSession, documents.months
 
     def publish(table: TableSpec) -> tuple[str, DataFrame]:
         rows = table.adding("source_file_name", MONTH).clean_rows(documents)
@@ -74,7 +82,7 @@ def write_monthly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, output = archive(spark, data_dir), new_folder(spark, "monthly")
     everything = MonthlyDocuments(documents)
     stored = publish_months(everything, output)
-    if known := everything.months() - {UNKNOWN_MONTH}:
+    if known := everything.months - {UNKNOWN_MONTH}:
         stored = publish_months(MonthlyDocuments(documents, only=[max(known)]), output)
     months = stack(
         rows.select(F.lit(name).alias("table_name"), MONTH) for name, rows in stored.items()

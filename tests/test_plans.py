@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from purlin.operators.enforce import first_reading
 from purlin.operators.staging import stage, with_repairs
+from purlin.plans.audit.keys import foreign_key_audit
+from purlin.plans.geometry.placement import obstruction_planes
 from purlin.plans.ingest.load import load
+from purlin.plans.ingest.monthly import MonthlyDocuments
 from purlin.schema import DOCUMENT
 from purlin.sources.datasets import archive, table
 from purlin.sources.documents import LandedDocuments
@@ -59,7 +62,21 @@ def test_staging_shuffles_nothing_and_needs_one_python_worker(spark, given_dir,
 def test_the_name_filter_reaches_the_scan_and_repairs_run_once(spark, given_dir, plan_of):
     plan = plan_of(PENETRATION_TABLE.build(LandedDocuments(table(spark, given_dir, "roof_files"))))
     assert "StringEndsWith(file_name,.json)" in plan
-    assert plan.count("regexp_replace") == 1
+    assert plan.count("regexp_replace(lambda so_far") == 1
+
+
+def test_a_month_reload_lets_the_scan_skip_other_months(spark, given_dir, plan_of):
+    documents = MonthlyDocuments(archive(spark, given_dir), only=["2023-04"])
+    assert "StringStartsWith(date_created,2023-04)" in plan_of(PENETRATION_TABLE.build(documents))
+
+
+def test_obstructions_are_placed_in_one_scan_without_a_shuffle(spark, given_dir, plan_of):
+    plan = plan_of(obstruction_planes(spark, given_dir))
+    assert re.findall("FileScan|Exchange", plan) == ["FileScan"]
+
+
+def test_the_foreign_key_audit_builds_each_table_once(spark, given_dir, plan_of):
+    assert plan_of(foreign_key_audit(spark, given_dir)).count("FileScan") == len(TABLES)
 
 
 def test_only_documents_that_the_jvm_could_misread_go_to_python(spark):
@@ -70,6 +87,8 @@ def test_only_documents_that_the_jvm_could_misread_go_to_python(spark):
         "bad_element.json": document(buildings=[7]),
         "repeated.json": '{"id": 7, "id": "seven"}',
         "respelled.json": '{"version": 1.50}',
+        "dotted.json": document(version="3.1"),
+        "bracketed.json": document(version='[beta] "version": 2'),
         "cut.json": "{",
     }
     read = first_reading(with_repairs(files_frame(spark, texts)), DOCUMENT)
