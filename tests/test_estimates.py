@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from purlin.plans.discovery.structure import path_shares
+from purlin.plans.discovery.structure import path_shares, sampled_schema_census
 from purlin.plans.reports import estimates
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.samples import files_frame
+from tests.support.samples import APRIL, files_frame
 
 
 def read(data_dir: str, name: str):
@@ -81,3 +81,12 @@ def test_a_sampled_census_is_close_and_does_not_depend_on_partitioning(spark):
     (_, id_share, size), (_, note_share, _) = sorted(found)
     assert 230 < size < 370 and id_share == 1
     assert abs(note_share - 2 / 3) <= 3 / math.sqrt(size)
+
+
+def test_the_census_of_a_large_folder_reads_a_tenth_of_it(spark, make_data_dir):
+    texts = ['{"id": 1}', '{"id": 1, "note": 2}']
+    files = [(f"{n}.json", "crew", APRIL, texts[n % 2]) for n in range(1000)]
+    found = sampled_schema_census(spark, make_data_dir(roof_files=files))
+    (_, id_share, size), (_, note_share, _) = sorted(rows_of(found))
+    assert 70 < size < 130 and id_share == 1
+    assert abs(note_share - 1 / 2) <= 1.5 / math.sqrt(size)

@@ -1,9 +1,13 @@
 """Every job with a fixed result, against SQL or plain Python, on odd, ordinary and empty tables."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import read_text
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from purlin.jobs import all_jobs
 from purlin.plans.statements import has_sql, sql_for
@@ -12,6 +16,7 @@ from tests.support import brute_force, plain
 from tests.support.compare import assert_same_rows, rows_of
 
 JOBS = all_jobs()
+COLUMNS = tomllib.loads(read_text("tests.support", "job_columns.toml"))
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +37,12 @@ def results(request, spark, data_dir):
         return {name: pool.submit(run, name) for name in sorted(names)}
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_columns(results, name):
+    returned = from_arrow_schema(results[name].result().schema)
+    assert returned.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_sql(job)])
 def test_job_matches_its_sql(data_dir, results, name):
     with duckdb.connect() as database:
