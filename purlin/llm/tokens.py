@@ -6,7 +6,8 @@ Every step maps rows to rows without a shuffle. The vocabulary, of a fixed size,
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from purlin.llm import corpus
-from purlin.llm.arrays import as_binary, as_bytes, bounds_of
+from purlin.llm.arrays import as_binary, as_bytes, bounds_of, slices
 from purlin.llm.bpe import EMPTY_TABLE, SPLIT_PATTERN, Memo, PrefixTable, Tokenizer
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+IDS_PER_STEP = 2**18
 
 IDS = pa.list_(pa.int32())
 TABLE = pa.struct({name: IDS for name in PrefixTable._fields})
@@ -41,7 +43,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf(from_arrow_type(IDS))
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = Memo(shared.value.encode_piece).__getitem__
-        for texts in batches:
+        for texts in chain.from_iterable(map(corpus.text_slices, batches)):
             rows = [b"".join(map(ids_of, SPLIT_PATTERN.findall(text.as_py()))) for text in texts]
             ids = np.frombuffer(b"".join(rows), np.int32)
             yield pa.ListArray.from_arrays(bounds_of([len(row) // 4 for row in rows]), ids)
@@ -56,28 +58,26 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer.token_bytes)
 
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
+    def decoded(lists: pa.ListArray) -> pa.Array:
         ids, bounds = _flat_ids(lists)
         tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
         content, token_bounds = as_bytes(tokens)
         unknown = np.flatnonzero(tokens.is_null())
         is_null = (np.diff(np.searchsorted(unknown, bounds)) > 0) | np.asarray(lists.is_null())
-        texts = as_binary(content, token_bounds[bounds]).cast(pa.binary())
+        texts = as_binary(content, token_bounds[bounds])
         return texts.take(pa.array(np.arange(len(lists)), mask=is_null))
 
-    return rows.withColumn("decoded", decoded("token_ids"))
+    return rows.withColumn("decoded", _bytes_per_list(decoded, "token_ids"))
 
 
 def packed_ids(ids: Column | str) -> Column:
     """Token ids as little-endian 32-bit integers, the form in which training loaders read them."""
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
+    def packed(lists: pa.ListArray) -> pa.Array:
         flat, bounds = _flat_ids(lists)
-        return as_binary(flat.astype("<u4"), bounds).cast(pa.binary())
+        return as_binary(flat.astype("<i4", copy=False), bounds)
 
-    return packed(ids)
+    return _bytes_per_list(packed, ids)
 
 
 def encode_for_editing(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -134,6 +134,17 @@ def _edit(
     return text[:start] + new + text[end:], table, tokenizer.token_ids(table.last_tokens)
 
 
+def _bytes_per_list(function: Callable[[pa.ListArray], pa.Array], ids: Column | str) -> Column:
+    """Apply a function to few lists at a time, as its working arrays are many times their size."""
+
+    @F.arrow_udf("binary")
+    def compute(lists: pa.Array) -> pa.Array:
+        steps = slices(lists.offsets.to_numpy().astype(np.int64), IDS_PER_STEP)
+        return pa.concat_arrays([function(lists[step]).cast(pa.binary()) for step in steps])
+
+    return compute(ids)
+
+
 def _flat_ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     sizes = lists.value_lengths().fill_null(0).to_numpy()
     return lists.flatten().fill_null(-1).to_numpy(), bounds_of(sizes)
