@@ -5,8 +5,8 @@ retrieved if the passage scores a given share of what the item's own text would
 words cannot tell a quotation from a text on the same subject, so each hit is then verified on word
 n-grams, separately for the question and the answer.
 
-The corpus is never shuffled. The index is broadcast in shards of a bounded size; a benchmark too
-large for one shard costs further passes over the corpus and gives the same results.
+The corpus is never shuffled. The index is broadcast in shards, and one pass over the corpus loads
+only a bounded size of them. A larger benchmark costs further passes and gives the same results.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from purlin.llm.bm25 import BlockMaxIndex
 from purlin.llm.words import PUNCTUATION_AND_SPACE, split_words
 from purlin.operators.keyed import with_group_totals
 from purlin.sources import datasets
-from purlin.workspace import checkpoint
+from purlin.workspace import checkpoint, materialize
 
 # The usual BM25 constants: how soon a term's frequency saturates, and how much length counts.
 K1, B = 1.2, 0.75
@@ -47,7 +47,7 @@ HITS = pa.list_(
 
 @dataclass(frozen=True)
 class Criteria:
-    """When a passage gives an item away, and how much of a benchmark one broadcast may hold.
+    """When a passage gives an item away, and how much of a benchmark one pass may load.
 
     A passage must reach ``min_score`` and have ``min_overlap`` of the ``ngram_words``-grams of both
     question and answer. Passages overlap by half, and have ``passage_words`` words, doubled as
@@ -69,12 +69,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     no hits. A question or answer without words counts as fully present, and an item without any is
     never found. Repeated items count once; different items may share an id, also a null one.
     """
-    context = docs.sparkSession.sparkContext
-    found = [F.array().cast(from_arrow_type(HITS))]
-    for shard in map(context.broadcast, _shards(items, criteria)):
-        found.append(corpus.per_text(lambda texts, shard=shard: shard.value.hits(texts), HITS))
-    with_hits = docs.withColumn("hits", F.sort_array(F.concat(*found)))
-    return with_hits.withColumn("contaminated", F.exists("hits", lambda hit: hit["is_leak"]))
+    docs, loaded_words = docs.withColumn("hits", F.array().cast(from_arrow_type(HITS))), 0
+    for shard in _shards(items, criteria):
+        if loaded_words and loaded_words + shard.words > criteria.shard_words:
+            docs, loaded_words = materialize(docs), 0
+        loaded_words += shard.words
+        docs = docs.withColumn("hits", F.sort_array(F.concat("hits", _hits_in(shard, docs))))
+    return docs.withColumn("contaminated", F.exists("hits", lambda hit: hit["is_leak"]))
 
 
 def drop_contaminated(
@@ -96,6 +97,11 @@ def as_continuations(items: DataFrame) -> DataFrame:
     )
 
 
+def _hits_in(shard: _Shard, docs: DataFrame) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(shard)
+    return corpus.per_text(lambda texts: shared.value.hits(texts), HITS)
+
+
 def _shards(items: DataFrame, criteria: Criteria) -> Iterator[_Shard]:
     """Weigh terms over the whole benchmark, then fetch and index one shard's items at a time."""
     worded = items.select("item_id", "question", "answer").distinct()
@@ -147,6 +153,7 @@ class _Shard:
     """The index and the words of some items, none of which has more than ``stride`` words."""
 
     def __init__(self, items: pa.Table, stride: int, criteria: Criteria):
+        self.words = pc.sum(items["length"]).as_py()
         self._stride, self._criteria = stride, criteria
         self._item_ids = items["item_id"].to_pylist()
 
