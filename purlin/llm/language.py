@@ -156,8 +156,8 @@ def identify_languages(
     the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predicted = corpus.per_text(lambda texts: shared.value.predict(texts, penalty, most), PREDICTION)
-    return corpus.with_fields(docs, predicted, PREDICTION)
+    found = corpus.per_text(lambda texts: shared.value.predict(texts, penalty, most), PREDICTION)
+    return corpus.with_fields(docs, found, PREDICTION)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -191,7 +191,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     tallies = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
     for batch in batches:
         for language in batch["lang"].unique():
-            for texts in corpus.text_slices(batch["text"].filter(pc.equal(batch["lang"], language))):
+            examples = batch["text"].filter(pc.equal(batch["lang"], language))
+            for texts in corpus.text_slices(examples):
                 for ngrams in _ngram_buckets(texts)[0]:
                     tallies[language.as_py()] += np.bincount(ngrams, minlength=BUCKETS)
     for language, counts in tallies.items():

@@ -4,8 +4,8 @@ Equal strings are neighbours in the corpus's suffix order. That order is built i
 prefix-free parsing, and only for the text that can repeat:
 
 1. Documents are stored in blocks of a few megabytes. Every window of the wanted length has an
-   *anchor*, the least rolling hash of its halves' width, so equal windows have equal anchors.
-   Consecutive windows with one anchor form a *segment*.
+   *anchor*: the least hash of the strings half as long within it. Equal windows have equal
+   anchors, and consecutive windows with one anchor form a *segment*.
 2. Anchors are counted over the whole corpus. A segment whose anchor occurs once repeats nowhere.
 3. The other segments go to their anchor's shard, each distinct one once per block. An anchor that
    would crowd its shard is given up, and its windows are dealt out singly by their own hashes.

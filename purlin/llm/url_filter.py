@@ -96,7 +96,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(F.regexp_extract("html", tag, 0), rf"""(?i){attribute}([^\s"']+)""", 1)
         for tag, attribute in ALIAS_TAGS.items()
     ]
-    references = compute_once(pages.select("url", "html"), named=F.array_compact(F.array(*named))).select(
+    scanned = compute_once(pages.select("url", "html"), named=F.array_compact(F.array(*named)))
+    references = scanned.select(
         "url", F.explode(F.array_union("named", F.array(F.lit("")))).alias("reference")
     )
     reference = F.replace("reference", F.lit("&amp;"), F.lit("&"))

@@ -249,8 +249,8 @@ def _entries(files: DataFrame, candidates: DataFrame, doublings: int) -> DataFra
         jumps = checkpoint(jumps)
         further = jumps.join(reached, ["path", "offset"]).select("path", "target")
         reached = checkpoint(reached.union(further))
-        onward = jumps.toDF("path", "middle", "target")
-        jumps = jumps.toDF("path", "offset", "middle").join(onward, ["path", "middle"]).drop("middle")
+        first, second = jumps.toDF("path", "offset", "via"), jumps.toDF("path", "via", "target")
+        jumps = first.join(second, ["path", "via"]).drop("via")
     return reached
 
 

@@ -53,10 +53,8 @@ def test_scores_are_bm25_as_a_share_of_the_items_own(spark):
     def bm25(query, bag: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
         having = {term: sum(term in other for other in bags) for term in bag if term in query}
-        return sum(
-            math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) * bag[term] * 2.2 / (bag[term] + damping)
-            for term, n in having.items()
-        )
+        rarity = {term: math.log1p((len(bags) - n + 0.5) / (n + 0.5)) for term, n in having.items()}
+        return sum(rarity[term] * bag[term] * 2.2 / (bag[term] + damping) for term in rarity)
 
     rows = [(n, prose(random.Random(n), 100)) for n in range(100, 130)]
     shares = [
@@ -99,7 +97,8 @@ def test_odd_items_and_odd_documents(spark):
     odd = [(None, None, "loaded twice over"), (40, "", None), (41, "日本語", ""), *ITEMS[:2] * 2]
     items = with_clashing_columns(corpus(spark, odd, ITEM_COLUMNS))
     docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, (1, quoted(1))]))
-    assert_same_rows(leaks_of(find_leaks(docs, items)), [(903, None), (903, None), (-5, 41), (1, 1)])
+    leaks = [(903, None), (903, None), (-5, 41), (1, 1)]
+    assert_same_rows(leaks_of(find_leaks(docs, items)), leaks)
     is_clean = "doc_id IS NULL OR doc_id IN (900, 901, 902) OR text LIKE 'another%'"
     assert_same_rows(drop_contaminated(docs, items), docs.where(is_clean))
     assert_same_rows(drop_contaminated(docs, items.limit(0)), docs)

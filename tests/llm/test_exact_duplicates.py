@@ -37,7 +37,8 @@ def test_colliding_digests_never_merge_different_texts(spark):
         return (F.length(content) % 3).cast("string").cast("binary")
 
     docs = corpus(spark, ROWS)
-    assert_same_rows(group_copies(docs, digest=weak).drop("digest"), group_copies(docs).drop("digest"))
+    expected = group_copies(docs).drop("digest")
+    assert_same_rows(group_copies(docs, digest=weak).drop("digest"), expected)
     assert_same_rows(drop_copies(docs, digest=weak), drop_copies(docs))
 
 

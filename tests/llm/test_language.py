@@ -21,6 +21,10 @@ def model(spark):
     return language.fit_languages(corpus(spark, examples + unusable, LABELLED))
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def predict(model, *texts: str) -> list[dict]:
     return model.predict(pa.array(texts), penalty=20.0, most=4).to_pylist()
 
@@ -73,7 +77,8 @@ def test_odd_rows_get_defined_results(spark, model):
 def test_texts_without_a_main_language_are_dropped(spark, model):
     rng = random.Random(5)
     babel = " ".join(prose(rng, 100, name) for name in ("de", "en", "fr"))
-    docs = with_clashing_columns(corpus(spark, [(1, prose(rng, 9)), (2, babel), (3, None), (4, "7")]))
+    rows = [(1, prose(rng, 9)), (2, babel), (3, None), (4, "7")]
+    docs = with_clashing_columns(corpus(spark, rows))
     assert_same_rows(language.drop_unidentified(docs, model), docs.where("doc_id = 1"))
 
 
@@ -95,13 +100,13 @@ def test_held_out_accuracy_on_the_given_documents(spark, given_dir, given_docume
         "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
     )
     found = dict(predicted.where("held_out").select("doc_id", "lang_pred").collect())
-    tested = [doc for doc in given_documents if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2]
+    tested = [doc for doc in given_documents if is_held_out(doc["doc_id"])]
     assert len(found) == len(tested)
     assert sum(found[doc["doc_id"]] == doc["lang"] for doc in tested) >= 0.99 * len(tested)
 
 
 def test_held_out_labels_are_never_learnt(spark, data_folder):
-    rows = [(n, "some text", "secret" if zlib.crc32(b"%d" % n) % 4 == 2 else "en") for n in range(20)]
+    rows = [(n, "some text", "secret" if is_held_out(n) else "en") for n in range(20)]
     folder = data_folder(documents=corpus(spark, rows, "doc_id long, text string, lang string"))
     found = language.predicted_languages(spark, folder).select("held_out", "lang_pred").distinct()
     assert_same_rows(found, [(False, "en"), (True, "en")])

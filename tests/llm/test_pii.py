@@ -76,7 +76,8 @@ def model(spark):
     return pii.fit_pii_model(corpus(spark, in_prose([*SENTENCES, *HARMLESS] * 20, seed=0)))
 
 
-PIECES = [*"@.+- ()_aé1", "a.b", "255", "256", "007", "1.2.3.4", "4111111111111111", "+1 555", "x@y.z"]
+PIECES = [*"@.+- ()_aé1", "a.b", "255", "256", "007", "1.2.3.4"]
+PIECES += ["4111111111111111", "+1 555", "x@y.z"]
 
 
 @search(deadline=None, database=None, max_examples=2000)
@@ -119,8 +120,9 @@ def test_certain_spans_stay_whatever_the_model_thinks(spark, model):
 
 
 def test_odd_and_very_long_texts(spark):
-    runs = " ".join(piece * 200_000 for piece in ("a", "1", "1 ", "@", "+1", "a.", "f:"))
-    docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, (1, f"{runs[:-399_000]} last@example.org")]))
+    runs = " ".join(piece * 200_000 for piece in ("a", "1", "1 ", "@", "+1", "a."))
+    rows = [*ODD_ROWS, (1, f"{runs} {'f:' * 500} last@example.org")]
+    docs = with_clashing_columns(corpus(spark, rows))
     found = records_of(pii.find_pii(docs.withColumn("pii", F.lit(1)), pii.fit_pii_model(docs)))
     kinds = [[span["kind"] for span in row["pii"] if span["is_certain"]] for row in found]
     assert kinds == [[]] * len(ODD_ROWS) + [["email"]]

@@ -30,7 +30,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_folder):
     for number, (_, stage) in enumerate(filters, 1):
         kept = materialize(stage(spark, kept, folder))
         assert kept.dtypes == docs.dtypes
-        assert_same_rows(kept.select("doc_id", "text", "lang"), sum(removed_by_stage[number:], clean))
+        remaining = sum(removed_by_stage[number:], clean)
+        assert_same_rows(kept.select("doc_id", "text", "lang"), remaining)
 
     decoded = tokens.decode(encode(spark, kept, folder), tokens.default_tokenizer())
     assert_same_rows(decoded.selectExpr("doc_id", "string(decoded)", "lang"), clean)

@@ -41,7 +41,8 @@ def brute_force(rows, length=50):
 def patchwork(seed: int) -> list[tuple]:
     """Documents of fresh text and of cuttings, around the critical length, from shared passages."""
     rng = random.Random(seed)
-    passages = [prose(rng, 60, language) for language in ("en", "fr", "ru")] + ["ab" * 99, "\0" * 300]
+    passages = [prose(rng, 60, language) for language in ("en", "fr", "ru")]
+    passages += ["ab" * 99, "\0" * 300]
 
     def piece() -> str:
         start = rng.randrange(100)

@@ -81,7 +81,8 @@ def test_an_edit_encodes_only_the_pieces_near_it(tokenizer, monkeypatch):
 
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, tokenizer, expected_ids):
     rng = random.Random(1)
-    rows = [*ODD_ROWS, (1, prose(rng, 200_000)), (2, prose(rng, 4000).replace(" ", "")), (3, "=" * 9000)]
+    rows = [*ODD_ROWS, (1, prose(rng, 200_000))]
+    rows += [(2, prose(rng, 4000).replace(" ", "")), (3, "=" * 9000)]
     docs = with_clashing_columns(corpus(spark, rows)).withColumn("token_ids", F.lit("stale"))
     result = tokens.decode(tokens.encode(docs, tokenizer), tokenizer)
     assert_same_rows(

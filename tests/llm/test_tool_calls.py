@@ -114,8 +114,10 @@ def test_nulls_ties_repeats_and_very_long_texts(spark):
     rows += [calls(None, 1, step("a")), result(None, 2, "a", long), result(None, 3, None, "no id")]
     rows += [calls(1, 0, None), (2, 0, "user", "tied", None, None), (2, 0, "user", "", None, None)]
     found = transcripts(spark, rows)
-    assert outline(found[None]) == [(None,), ("call a",), (long,), ("no id", "orphan_result"), ("last",)]
-    assert outline(found[1]) == [("call None", "missing_result", "unknown_tool", "malformed_arguments")]
+    orphan = ("no id", "orphan_result")
+    assert outline(found[None]) == [(None,), ("call a",), (long,), orphan, ("last",)]
+    errors = ("missing_result", "unknown_tool", "malformed_arguments")
+    assert outline(found[1]) == [("call None", *errors)]
     assert len(found[2]) == 2 and found == transcripts(spark, reversed(rows))
 
 
@@ -132,7 +134,8 @@ def test_plain_conversations_need_no_tool_columns(spark, given_dir):
         ("true", {"type": "integer"}, ["$ type"]),
         ("3", {"type": ["number", "null"], "exclusiveMinimum": 3}, ["$ exclusiveMinimum"]),
         ("true", {"enum": [1, "true"]}, ["$ enum"]),
-        ('["a", "Bc"]', {"items": {"pattern": "^[a-z]"}, "minItems": 3}, ["$ minItems", "$[1] pattern"]),
+        ('["a", "Bc"]', {"items": {"pattern": "^[a-z]"}}, ["$[1] pattern"]),
+        ("[]", {"minItems": 1}, ["$ minItems"]),
         ('"a"', {"anyOf": [{"type": "null"}, {"minLength": 2}]}, ["$ anyOf"]),
         ('{"a": {"$ref": "x"}}', {"additionalProperties": {"type": "string"}}, []),
     ],
