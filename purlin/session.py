@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,11 +50,12 @@ def start_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
