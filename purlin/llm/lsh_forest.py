@@ -20,24 +20,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from purlin.llm import corpus
-from purlin.llm.arrays import as_binary, bounds_of, mix, ranges, rolling_hashes, run_heads
-from purlin.llm.words import WHITE_SPACE, Words, split_words
+from purlin.llm.arrays import as_binary, bounds_of, mix, rolling_hashes, run_heads
+from purlin.llm.shingles import shingle_places
+from purlin.llm.words import WHITE_SPACE, split_words
 
 VALUE_BYTES = 2
 
 
-def shingle_places(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word ids, the places in them where shingles start, and each text's number of shingles.
-
-    A text with fewer than ``size`` words is filled up with the id -1, and so has one shingle.
-    """
-    lengths = np.diff(words.bounds)
-    filled = np.maximum(lengths, size)
-    ids = np.insert(words.ids, np.repeat(words.bounds[1:], filled - lengths), -1)
-    counts = filled - size + 1
-    return ids, ranges(bounds_of(filled)[:-1], counts), counts
-
-
 @dataclass(frozen=True)
 class Forest:
     """So many ``trees`` of labels with ``depth`` values, over shingles of ``shingle_words``."""

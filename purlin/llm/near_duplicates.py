@@ -3,41 +3,51 @@
 Identical texts are signed and compared once. Texts that meet in nodes of the LSH forest, directly
 or through others, form a *neighbourhood*. A large one is cut into *tiles*, and a *cell* compares
 the candidates of one tile with those of another, exactly, on their words. A cell returns one row
-per text, with a count of its links and a text that it is connected to. So a huge group of near
-copies is spread over many tasks, and the rows that it causes do not grow with its pairs.
+per text, with a count of its links and a text that it is connected to.
+
+A huge group of near copies would still need a cell for every two of its tiles. But one minus the
+similarity is a distance, so the texts of a large neighbourhood are first measured against its
+*centre*. Those within half the allowed distance are its *core*, and provably all linked to each
+other. Those beyond one and a half times that distance are *far*, and linked to none of the core.
+Only the *rim* between is compared with the core, so the work for such a group is linear.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purlin.llm import corpus
-from purlin.llm.arrays import as_binary, distinct, owners
-from purlin.llm.lsh_forest import Forest, shingle_places
-from purlin.llm.words import WHITE_SPACE, split_words
+from purlin.llm.lsh_forest import Forest
+from purlin.llm.shingles import ShingleSets
 from purlin.operators.components import connected_components, lowest_connected
 from purlin.operators.keyed import broadcast_if_small, lookup, with_group_totals
 from purlin.workspace import checkpoint
 
-THRESHOLD = 0.8
-RECALL = 0.9999
-TILE_TEXTS = 1024
 # A text fills one more place in a tile for each so many bytes, which bounds the memory of a cell.
 BYTES_PER_PLACE = 4096
-SHINGLES_PER_PRODUCT = 4096
 
+CORE, RIM, FAR = "core", "rim", "far"
+COMPARED_ZONES = {CORE: [RIM], RIM: [CORE, RIM, FAR], FAR: [RIM, FAR]}
+# A text that rounding could put on either side of a border belongs to the rim.
+ROUNDING = 1e-9
+
+
+@dataclass(frozen=True)
+class Search:
+    """The least similarity of a link, the recall at that similarity, and the means to find it."""
+
+    threshold: float = 0.8
+    recall: float = 0.9999
+    forest: Forest = Forest()
+    tile_places: int = 1024
 
-def similarity_classes(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    recall: float = RECALL,
-    forest: Forest = Forest(),
-    tile_texts: int = TILE_TEXTS,
-) -> DataFrame:
+
+def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """A row per input row: ``doc_id``, ``class_id`` and ``n_links``. Other columns are ignored.
 
     Two rows are linked if their sets of shingles have a Jaccard similarity of ``threshold`` or
@@ -49,21 +59,15 @@ def similarity_classes(
     Repeated rows are linked like any copies. A class whose ids are all null has a null id.
     """
     rows = _with_digests(docs)
-    classes = _classify(rows, threshold, recall, forest, tile_texts)
+    classes = _classify(rows, search)
     labelled = lookup(rows.select("doc_id", "digest"), classes, ["digest"])
     return labelled.select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
 
-def drop_near_duplicates(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    recall: float = RECALL,
-    forest: Forest = Forest(),
-    tile_texts: int = TILE_TEXTS,
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Of each of the ``similarity_classes``, exactly one whole row: one with the smallest id."""
     rows = _with_digests(docs)
-    classes = _classify(rows, threshold, recall, forest, tile_texts)
+    classes = _classify(rows, search)
     return corpus.one_row_each(rows, classes.where("digest = head.digest").select("head.*"))
 
 
@@ -73,19 +77,13 @@ def _with_digests(docs: DataFrame) -> DataFrame:
     return docs.select(corpus.whole_row(), *corpus.id_order(), text.alias("text"), digest)
 
 
-def _classify(
-    rows: DataFrame, threshold: float, recall: float, forest: Forest, tile_texts: int
-) -> DataFrame:
+def _classify(rows: DataFrame, search: Search) -> DataFrame:
     """Each distinct text's ``digest``, the ``n_links`` of its rows, and its class's ``head``."""
-    lengths = forest.prefix_lengths(threshold, recall)
-    texts = _distinct_texts(rows, forest)
-    candidates = _tiled_candidates(checkpoint(forest.nodes(texts, lengths)), texts, tile_texts)
-
-    def verify(cell: pa.Table) -> pa.Table:
-        return _verify_cell(cell, threshold, forest.shingle_words)
+    lengths = search.forest.prefix_lengths(search.threshold, search.recall)
+    texts = _distinct_texts(rows, search.forest)
+    nodes = checkpoint(search.forest.nodes(texts, lengths))
+    verified = checkpoint(_links(rows, nodes, _neighbourhoods(nodes, texts), search))
 
-    cells = _cells(rows, candidates).groupBy("low", "high")
-    verified = checkpoint(cells.applyInArrow(verify, "a long, b long, links long"))
     links = verified.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     components = connected_components(verified.select("a", "b")).withColumnRenamed("node", "key")
     labelled = texts.join(links.join(components, "key"), "key", "left").select(
@@ -109,84 +107,109 @@ def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
     return checkpoint(texts.withColumn("key", F.monotonically_increasing_id()))
 
 
-def _tiled_candidates(nodes: DataFrame, texts: DataFrame, tile_texts: int) -> DataFrame:
-    """Each text that shares a node, its ``tile``, and the ``partners``: tiles that it meets."""
+def _neighbourhoods(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that share a node with another, each with its ``neighbourhood``."""
     stars = nodes.selectExpr("head AS a", "key AS b").where("a <> b").distinct()
-    neighbourhoods = connected_components(stars).withColumnRenamed("node", "key")
-    members = checkpoint(texts.drop("signature", "first").join(neighbourhoods, "key"))
+    members = connected_components(stars).selectExpr("node AS key", "component AS neighbourhood")
+    return members.join(texts.select("key", "digest", "copies", "places"), "key")
+
+
+def _links(rows: DataFrame, nodes: DataFrame, members: DataFrame, search: Search) -> DataFrame:
+    """Rows of a text ``a``, a text ``b`` that it is connected to, and a part of its ``links``."""
+
+    def verify(tiled: DataFrame) -> DataFrame:
+        """Send each text to the cell of its ``tile`` and each of its ``partners``."""
+        texts = _with_texts(rows, tiled.select("digest", "key", "copies", "tile", "partners"))
+        sent = texts.select("tile", "key", "copies", "text", F.explode("partners").alias("partner"))
+        ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+        cells = sent.withColumns(ends).groupBy(*ends)
+        return cells.applyInArrow(lambda cell: _verify(cell, search), "a long, b long, links long")
+
+    members = _in_tiles(members.withColumn("zone", F.lit(RIM)), search)
+    small = members.where("tiles = 1").withColumn("partners", F.array("tile"))
+    large = members.where("tiles > 1")
+    if large.isEmpty():
+        return verify(small)
+
+    large = _in_tiles(_in_zones(rows, large, search), search)
+    tiled = checkpoint(small.unionByName(large.join(_partners(nodes, large), "key")))
+    in_core = large.where(F.col("zone") == CORE)
+    return verify(tiled).union(in_core.selectExpr("key", "zone_key", "zone_copies - copies"))
+
+
+def _in_tiles(members: DataFrame, search: Search) -> DataFrame:
+    """Deal each zone of a neighbourhood into as many ``tiles`` as its texts need."""
+    totals = with_group_totals(
+        checkpoint(members),
+        ["neighbourhood", "zone"],
+        F.ceil(F.sum("places") / search.tile_places).alias("tiles"),
+        F.sum("copies").alias("zone_copies"),
+        F.min("key").alias("zone_key"),
+    )
+    return checkpoint(totals.withColumn("tile", _tile_of("key")))
+
 
-    tiles = F.ceil(F.sum("places") / tile_texts).alias("tiles")
-    tile = F.xxhash64("component", F.pmod(F.xxhash64("digest"), "tiles"))
-    members = checkpoint(with_group_totals(members, ["component"], tiles).withColumn("tile", tile))
+def _tile_of(key: str) -> Column:
+    return F.xxhash64("neighbourhood", "zone", F.pmod(F.xxhash64(key), "tiles"))
 
-    columns, crowded = ("digest", "key", "copies", "tile"), members.where("tiles > 1")
-    if crowded.isEmpty():
-        return members.select(*columns, F.array("tile").alias("partners"))
-    members = members.join(_tiles_met(nodes, crowded), "key", "left")
-    return checkpoint(members.select(*columns, F.coalesce("met", F.array("tile")).alias("partners")))
 
+def _with_texts(rows: DataFrame, members: DataFrame) -> DataFrame:
+    texts = rows.select("digest", "text").join(broadcast_if_small(members), "digest")
+    return texts.dropDuplicates(["key"])
 
-def _tiles_met(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """A text goes only to the tiles of its candidates, so a long sparse chain stays cheap."""
-    entries = checkpoint(nodes.join(members.select("key", "tile"), "key"))
-    in_node = with_group_totals(entries, ["node"], F.collect_set("tile").alias("tiles"))
-    met = F.array_distinct(F.flatten(F.collect_list("tiles")))
-    return in_node.groupBy("key").agg(met.alias("met"))
 
+def _in_zones(rows: DataFrame, members: DataFrame, search: Search) -> DataFrame:
+    """Give each text its ``zone``. Any centre gives right zones, so it is taken from one tile."""
+    described = members.select("key", "neighbourhood", "digest", "copies", "places", "zone").schema
 
-def _cells(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate's text, once for each pair of tiles in which it is compared."""
-    with_texts = rows.select("digest", "text").join(broadcast_if_small(candidates), "digest")
-    copies = with_texts.dropDuplicates(["key"]).withColumn("partner", F.explode("partners"))
-    low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
-    return copies.select(low.alias("low"), high.alias("high"), "tile", "key", "copies", "text")
+    def find_centre(tile: pa.Table) -> pa.Table:
+        centre = ShingleSets(tile["text"], search.forest.shingle_words).centre(search.threshold)
+        listed = pa.ListArray.from_arrays([0, len(centre)], centre)
+        return pa.table({"neighbourhood": tile["neighbourhood"][:1], "centre": listed})
 
+    def measure(tile: pa.Table, centres: pa.Table) -> pa.Table:
+        sets = ShingleSets(tile["text"], search.forest.shingle_words)
+        distance = 1 - sets.similarity_to(centres["centre"][0].values)
+        allowed = 1 - search.threshold
+        borders = [distance < allowed / 2 - ROUNDING, distance > 3 * allowed / 2 + ROUNDING]
+        zones = pa.array(np.select(borders, [CORE, FAR], RIM))
+        return tile.drop_columns("zone").append_column("zone", zones).select(described.names)
 
-def _verify_cell(cell: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
-    """Each linked text ``a``, the rows that it ``links`` here, and a text ``b`` that it reaches."""
+    texts = checkpoint(_with_texts(rows, members))
+    samples = texts.where(F.col("tile") == _tile_of("zone_key")).groupBy("neighbourhood")
+    centres = samples.applyInArrow(find_centre, "neighbourhood long, centre array<binary>")
+    by_tile = members.select("tile", "neighbourhood").distinct().join(centres, "neighbourhood")
+    return texts.groupBy("tile").cogroup(by_tile.groupBy("tile")).applyInArrow(measure, described)
+
+
+def _partners(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The tiles that hold a text's candidates. It goes to no others, so long chains stay cheap."""
+    entries = checkpoint(nodes.join(members, "key").select("node", "key", "zone", "tile"))
+    compared = F.create_map(*(F.lit(part) for entry in COMPARED_ZONES.items() for part in entry))
+    offers = (
+        entries.select("node", "tile", F.explode(compared[F.col("zone")]).alias("zone"))
+        .groupBy("node", "zone")
+        .agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+    )
+    partners = F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("partners")
+    return lookup(entries, offers, ["node", "zone"], "inner").groupBy("key").agg(partners)
+
+
+def _verify(cell: pa.Table, search: Search) -> pa.Table:
+    """Each linked text of a cell, a text that it reaches, and the rows that it links there."""
     tile, keys, copies = (cell[name].to_numpy() for name in ("tile", "key", "copies"))
     sides = [tile == cell[side][0].as_py() for side in ("low", "high")]
-    shingle, text = _distinct_shingles(cell["text"], shingle_words)
-    sizes = np.bincount(text)
-    shared = _shared_shingles(shingle, text, *sides)
-
-    union = sizes[sides[0], None] + sizes[sides[1]] - shared
-    similar = np.nonzero(shared / union >= threshold)
+    similarities = ShingleSets(cell["text"], search.forest.shingle_words).similarities(*sides)
+    similar = np.nonzero(similarities >= search.threshold)
     left, right = (np.flatnonzero(side)[places] for side, places in zip(sides, similar))
     is_pair = (left < right) | (tile[left] != tile[right])
-    left, right = left[is_pair], right[is_pair]
+    left, right, size = left[is_pair], right[is_pair], len(cell)
 
-    links = np.bincount(left, copies[right], len(cell)) + np.bincount(right, copies[left], len(cell))
-    roots = keys[lowest_connected(left, right, len(cell))]
+    links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
+    roots = keys[lowest_connected(left, right, size)]
     return pa.table({"a": keys, "b": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _distinct_shingles(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ordered pairs of a shingle's number and a text that has it. No hash stands in for words."""
-    ids, starts, counts = shingle_places(split_words(texts, WHITE_SPACE), size)
-    shingles = as_binary(sliding_window_view(ids, size)[starts], np.arange(len(starts) + 1) * size)
-    numbers = shingles.dictionary_encode().indices.to_numpy().astype(np.int64)
-    return np.divmod(distinct(numbers * len(texts) + owners(counts)), len(texts))
-
-
-def _shared_shingles(
-    shingle: np.ndarray, text: np.ndarray, is_left: np.ndarray, is_right: np.ndarray
-) -> np.ndarray:
-    """For each left and each other right text, their common shingles, by matrix products."""
-    on_left, on_right = (np.bincount(shingle, side[text]) > 0 for side in (is_left, is_right))
-    is_common = on_left & on_right & (np.bincount(shingle) > 1)
-    wanted = is_common[shingle]
-    column, text = (np.cumsum(is_common) - 1)[shingle[wanted]], text[wanted]
-
-    shared, columns = np.zeros((is_left.sum(), is_right.sum())), is_common.sum()
-    for first in range(0, columns, SHINGLES_PER_PRODUCT):
-        part = slice(*np.searchsorted(column, [first, first + SHINGLES_PER_PRODUCT]))
-        has = np.zeros((len(is_left), min(SHINGLES_PER_PRODUCT, columns - first)), np.float32)
-        has[text[part], column[part] - first] = 1
-        shared += has[is_left] @ has[is_right].T
-    return shared
-
-
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its class of near copies and the number of documents it is linked to."""
     return similarity_classes(corpus.documents(spark, data_dir))

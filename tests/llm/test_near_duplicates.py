@@ -6,8 +6,14 @@ from itertools import combinations
 
 import pytest
 
+from purlin.llm import near_duplicates
 from purlin.llm.lsh_forest import Forest
-from purlin.llm.near_duplicates import drop_near_duplicates, near_copy_classes, similarity_classes
+from purlin.llm.near_duplicates import (
+    Search,
+    drop_near_duplicates,
+    near_copy_classes,
+    similarity_classes,
+)
 from tests.llm.samples import ODD_ROWS, corpus, prose, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 
@@ -48,14 +54,33 @@ def families(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "options",
-    [{}, {"tile_texts": 7}, {"threshold": 0.5}],
+    "search",
+    [Search(), Search(tile_places=7), Search(threshold=0.5, tile_places=20)],
     ids=["defaults", "small tiles", "low threshold"],
 )
-def test_classes_and_links_equal_brute_force(spark, options):
+def test_classes_and_links_equal_brute_force(spark, search):
     rows = families(seed=0) + ODD_ROWS
-    result = similarity_classes(with_clashing_columns(corpus(spark, rows)), **options)
-    assert_same_rows(result, brute_force(rows, options.get("threshold", 0.8)))
+    result = similarity_classes(with_clashing_columns(corpus(spark, rows)), search)
+    assert_same_rows(result, brute_force(rows, search.threshold))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    base, verify = words(random.Random(3), 200), near_duplicates._verify
+    sent = spark.sparkContext.accumulator(0)
+
+    def counting(cell, search):
+        sent.add(len(cell))
+        return verify(cell, search)
+
+    def variant(number: int, *changed: int) -> tuple:
+        return number, " ".join(f"x{number}" if at in changed else w for at, w in enumerate(base))
+
+    rows = [variant(n, n % 200) for n in range(600)] + [variant(600, 20, 60, 100, 140)]
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    assert_same_rows(
+        similarity_classes(corpus(spark, rows), Search(tile_places=20)), brute_force(rows)
+    )
+    assert 0 < sent.value < 2 * len(rows)
 
 
 def test_pairs_exactly_at_the_threshold_are_found_and_those_just_below_are_not(spark):
