@@ -28,6 +28,7 @@ from purlin.workspace import checkpoint
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 RENDERED = pa.struct({"json": pa.string(), "n_errors": pa.int64()})
 LAST_TURN = 2**63 - 1
+DIGEST_BYTES = 16
 CALL = ["conv_id", "call_id"]
 
 
@@ -52,17 +53,21 @@ def format_conversations(
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    events = checkpoint(_events(messages))
-    calls, results = (_firsts(events, kind) for kind in ("call", "result"))
-    calls = _in_dependency_order(checkpoint(calls.withColumn("uses", _references("text"))))
-
-    linked = _link(events, calls, results).withColumn("event", _rendered(tools))
-    ordered = linked.select("conv_id", "key", "kind", "event")
-    ranked = with_rank(ordered, ["conv_id", "key"], "rank")
+    events = _events(messages)
+    # Linking and ordering need no text, so texts are shuffled only to meet their outcome.
+    uses = _references(F.when(F.col("kind") == "call", F.col("text"))).alias("uses")
+    outline = checkpoint(events.select(*CALL, "place", "kind", uses).distinct())
+    calls = _in_dependency_order(checkpoint(_firsts(outline, "call")))
+    linked = _link(outline, calls, _firsts(outline, "result"))
+
+    ranked = with_rank(linked, ["conv_id", "key"], "rank").drop("key")
     ranked = with_group_totals(ranked, ["conv_id"], F.min("rank").alias("first_rank"))
     part = F.floor((F.col("rank") - F.col("first_rank")) / part_events).alias("part")
+    placed = events.dropDuplicates(["place"]).join(ranked.drop("conv_id"), "place")
+
     texts = F.sort_array(F.collect_list(F.struct("rank", "event.json")))["json"]
-    return ranked.groupBy("conv_id", part).agg(
+    parts = placed.withColumn("event", _rendered(tools)).groupBy("conv_id", part)
+    return parts.agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
         F.sum("event.n_errors").alias("n_errors"),
@@ -71,13 +76,12 @@ def format_conversations(
 
 
 def _events(messages: DataFrame) -> DataFrame:
-    """Each text, call and result, with a ``place`` that is unique within its conversation."""
+    """Each text, call and result, with a ``place`` that only its repeats share."""
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
-    absent = {
-        name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns
-    }
-    rows = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *optional)
-    rows = rows.distinct().withColumn("digest", corpus.sha256(F.to_json(F.struct("*"))))
+    absent = optional.keys() - messages.columns
+    rows = messages.withColumns({name: F.lit(None).cast(optional[name]) for name in absent})
+    rows = rows.select("conv_id", "turn", "role", "text", *optional)
+    digest = F.substring(corpus.sha256(F.to_json(F.struct(*rows.columns))), 1, DIGEST_BYTES)
 
     def event(kind: Column, call_id: Column, name: Column, text: Column) -> Column:
         fields = {"kind": kind, "call_id": call_id, "name": name, "text": text}
@@ -90,7 +94,8 @@ def _events(messages: DataFrame) -> DataFrame:
         F.coalesce("tool_calls", F.array()),
         lambda call: event(F.lit("call"), call["id"], call["name"], call["arguments"]),
     )
-    split = rows.select("*", F.posexplode(F.array_prepend(calls, own)).alias("slot", "event"))
+    slots = F.posexplode(F.array_prepend(calls, own)).alias("slot", "event")
+    split = rows.withColumn("digest", digest).select("*", slots)
     only_calls = (F.size("tool_calls") > 0) & (corpus.text_or_empty() == "")
     place = F.struct(F.coalesce("turn", F.lit(LAST_TURN)).alias("turn"), "digest", "slot")
     return split.where((F.col("event.kind") != "text") | ~only_calls.eqNullSafe(True)).select(
@@ -99,9 +104,9 @@ def _events(messages: DataFrame) -> DataFrame:
 
 
 def _firsts(events: DataFrame, kind: str) -> DataFrame:
-    """The ``place`` and ``text`` of the first call or result of each id."""
+    """The ``place`` and ``uses`` of the first call or result of each id."""
     own = events.where(F.col("kind") == kind).dropna(subset="call_id")
-    first = own.groupBy(*CALL).agg(F.min(F.struct("place", "text")).alias("first"))
+    first = own.groupBy(*CALL).agg(F.min(F.struct("place", "uses")).alias("first"))
     return first.select(*CALL, "first.*")
 
 
@@ -134,15 +139,15 @@ def _in_dependency_order(calls: DataFrame) -> DataFrame:
         closes_cycle = F.array_contains("needed", F.col("place"))
         latest = F.max(F.when(~closes_cycle, F.col("needed")))
         key = F.when(latest > F.col("key"), F.array_append(latest, F.col("place")))
-        found = faults("unknown_reference", F.isnull("needed")), faults("cyclic_reference", closes_cycle)
+        unknown = faults("unknown_reference", F.isnull("needed"))
         moved = needs.groupBy("conv_id", "user", "place", "key", "faults").agg(
             F.collect_list(F.when(~closes_cycle, F.col("call_id"))).alias("uses"),
             key.alias("later_key"),
-            F.concat("faults", *found).alias("all_faults"),
+            F.concat("faults", unknown, faults("cyclic_reference", closes_cycle)).alias("so_far"),
         )
         moved = checkpoint(moved)
         waiting = moved.select(
-            "conv_id", "user", "place", "uses", F.coalesce("later_key", "key"), "all_faults"
+            "conv_id", "user", "place", "uses", F.coalesce("later_key", "key"), "so_far"
         ).toDF(*calls.columns)
         calls = stack([settled, waiting])
         if moved.dropna(subset="later_key").isEmpty():
@@ -171,16 +176,17 @@ def _link(events: DataFrame, calls: DataFrame, results: DataFrame) -> DataFrame:
     after_call = F.concat("call_key", F.array(F.lit(None)))
     key = F.when(is_first_call, F.col("call_key")).when(is_first_result, after_call)
     return linked.select(
-        *events.drop("place").columns,
+        "conv_id",
+        "place",
         F.coalesce(key, F.array(place)).alias("key"),
         F.concat(failed, faults).alias("errors"),
     )
 
 
-def _references(arguments: str) -> Column:
+def _references(arguments: Column) -> Column:
     def of(text: str | None) -> list[str]:
         try:
-            return sorted(json_values.references(json_values.parse(text or "")))
+            return sorted(json_values.references(text and json_values.parse(text)))
         except ValueError:
             return []
 
