@@ -54,7 +54,7 @@ FINDINGS = pa.list_(
 
 FEATURES = 2**16
 PRIOR_PROBABILITY = 0.4
-# A labeler starts as if it had been this accurate in so many votes. Objections are the more specific.
+# A labeler starts as if it had been this accurate in so many votes; objections are surer.
 PRIOR_ACCURACIES = np.array([0.85 if vote == YES else 0.97 for vote in LABELERS.values()])
 PRIOR_VOTES = 20
 ITERATIONS = 200
@@ -93,7 +93,8 @@ def fit_pii_model(docs: DataFrame, max_examples: int = 100_000) -> PiiModel:
 
     size = F.create_map(*(F.lit(part) for item in sizes.items() for part in item))[F.col("kind")]
     place_in_kind = (F.xxhash64("features") / 2.0**64 + 0.5) * size
-    sample = examples.orderBy(place_in_kind, "features").limit(max_examples).toArrow()
+    drawn = examples.where(place_in_kind <= max_examples)
+    sample = drawn.orderBy(place_in_kind, "features").limit(max_examples).toArrow()
     labels = [
         _posterior(np.array(votes), accuracies[kind])
         for kind, votes in zip(sample["kind"].to_pylist(), sample["votes"].to_pylist())
