@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purlin.operators.keyed import lookup
-from purlin.workspace import checkpoint
+from purlin.workspace import checkpoint, checkpoint_pass
 
 LINKS_PER_CHUNK = 500_000
 
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     moves = []
     for seed in count():
-        links = checkpoint(links)
+        links = checkpoint_pass(links, seed)
         moved = checkpoint(_contract(links, scope, seed))
         moves.append(moved.drop("is_split"))
         if moved.where("is_split").isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purlin.operators.keyed import lookup, with_group_totals
-from purlin.workspace import checkpoint
+from purlin.workspace import checkpoint, checkpoint_pass
 
 SHORT_CYCLE_ROWS = 512
 
@@ -68,7 +68,7 @@ def _jump(edges: DataFrame, group: Sequence[str]) -> DataFrame:
         *group, "start", "origin", "length", "end AS reached", "1L AS steps"
     )
     longest = unbranched.agg(F.max("length")).first()[0] or 1
-    for _ in range((longest - 1).bit_length()):
+    for number in range((longest - 1).bit_length()):
         ahead = walkers.selectExpr(
             *group, "start AS reached", "reached AS further", "steps AS more_steps"
         )
@@ -78,7 +78,7 @@ def _jump(edges: DataFrame, group: Sequence[str]) -> DataFrame:
             .withColumns({"reached": F.col("further"), "steps": F.expr("steps + more_steps")})
             .select(walkers.columns)
         )
-        walkers = checkpoint(walkers.where("reached = origin").unionByName(advanced))
+        walkers = checkpoint_pass(walkers.where("reached = origin").unionByName(advanced), number)
 
     arrived = with_group_totals(
         walkers.where("reached = origin"), group, F.count("*").alias("arrivals")

@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 10
+PASSES_PER_TABLE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint_pass(rows: DataFrame, number: int) -> DataFrame:
+    """Store the state of a loop after the pass with this number, however many passes follow.
+
+    A checkpoint inherits its plan's estimated size, which every self-join squares, so after some
+    twenty passes Spark would spend its time multiplying huge numbers. A table has a true size.
+    """
+    return checkpoint(rows) if (number + 1) % PASSES_PER_TABLE else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the length of the block, for several writers."""

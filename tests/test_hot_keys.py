@@ -14,6 +14,7 @@ from purlin.operators.ordering import with_next, with_previous, with_rank
 from purlin.plans.geometry.placement import place_obstructions
 from purlin.plans.geometry.topology import adjacent_planes
 from purlin.schema import TYPED_DOCUMENT
+from purlin.workspace import checkpoint_pass
 from tests.support import samples
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -139,3 +140,10 @@ def test_obstructions_find_planes_of_very_different_sizes(spark):
         under = [(s, at) for at, (x, y, s) in enumerate(boxes) if x < px < x + s and y < py < y + s]
         expected.append(("a", index, 0, len(under), min(under, default=(0, None))[1]))
     assert_same_rows(place_obstructions(documents), expected)
+
+
+def test_a_loop_of_many_self_joins_stays_quick_to_plan(spark):
+    rows = spark.range(1)
+    for number in range(36):
+        rows = checkpoint_pass(rows.join(rows, "id"), number)
+    assert rows.count() == 1
