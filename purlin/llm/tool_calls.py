@@ -13,6 +13,7 @@ no conversation has to fit into a task.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from purlin.llm import corpus, json_values
 from purlin.operators.frames import stack
 from purlin.operators.keyed import with_group_totals
 from purlin.operators.ordering import with_rank
-from purlin.workspace import checkpoint
+from purlin.workspace import checkpoint, checkpoint_pass
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 RENDERED = pa.struct({"json": pa.string(), "n_errors": pa.int64()})
@@ -131,7 +132,7 @@ def _in_dependency_order(calls: DataFrame) -> DataFrame:
     no_faults = F.array().cast("array<string>").alias("faults")
     calls = calls.select(*CALL, "place", "uses", F.array("place").alias("key"), no_faults)
     settled, waiting = calls.where("size(uses) = 0"), calls.where("size(uses) > 0")
-    while True:
+    for number in count():
         needs = waiting.withColumnRenamed("call_id", "user").withColumn(
             "call_id", F.explode_outer("uses")
         )
@@ -145,7 +146,7 @@ def _in_dependency_order(calls: DataFrame) -> DataFrame:
             key.alias("later_key"),
             F.concat("faults", unknown, faults("cyclic_reference", closes_cycle)).alias("so_far"),
         )
-        moved = checkpoint(moved)
+        moved = checkpoint_pass(moved, number)
         waiting = moved.select(
             "conv_id", "user", "place", "uses", F.coalesce("later_key", "key"), "so_far"
         ).toDF(*calls.columns)

@@ -17,7 +17,7 @@ from purlin.llm import corpus
 from purlin.operators.frames import compute_once
 from purlin.operators.keyed import broadcast_if_small, lookup
 from purlin.sources import datasets
-from purlin.workspace import checkpoint
+from purlin.workspace import checkpoint, checkpoint_pass
 
 ALLOW, BLOCK = "allow", "block"
 # The verdict, host and path of the rules that the entry point applies.
@@ -168,7 +168,7 @@ def _components(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("a", "b")).alias("url"), F.least(a, b).alias("low"))
         passes.append(checkpoint(ends.groupBy("url").agg(F.min("low")["url"].alias("component"))))
         links = follow(follow(links, "a", passes[-1]), "b", passes[-1])
-        links = checkpoint(links.where("a <> b").distinct())
+        links = checkpoint_pass(links.where("a <> b").distinct(), seed)
         if links.isEmpty():
             break
 

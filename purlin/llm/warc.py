@@ -33,7 +33,7 @@ from purlin.operators.frames import spread
 from purlin.operators.keyed import broadcast_if_small, lookup
 from purlin.sources import datasets
 from purlin.sources.files import Location, open_in_task
-from purlin.workspace import checkpoint, new_folder
+from purlin.workspace import checkpoint, checkpoint_pass, new_folder
 
 SPLIT_BYTES = 2**22
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -245,10 +245,10 @@ def _entries(files: DataFrame, candidates: DataFrame, doublings: int) -> DataFra
     # Only the start of a file and the targets of jumps can be entries: about one per split.
     possible = reached.union(jumps.select("path", "target"))
     jumps = jumps.join(possible.distinct(), ["path", "offset"])
-    for _ in range(doublings):
-        jumps = checkpoint(jumps)
+    for number in range(doublings):
+        jumps = checkpoint_pass(jumps, number)
         further = jumps.join(reached, ["path", "offset"]).select("path", "target")
-        reached = checkpoint(reached.union(further))
+        reached = checkpoint_pass(reached.union(further), number)
         first, second = jumps.toDF("path", "offset", "via"), jumps.toDF("path", "via", "target")
         jumps = first.join(second, ["path", "via"]).drop("via")
     return reached

@@ -83,6 +83,13 @@ def test_every_call_follows_the_results_it_uses_and_precedes_its_own(spark):
         assert all((f"result {other}",) in found[conv_id][:place] for other in used)
 
 
+def test_a_long_chain_that_was_logged_backwards_is_turned_around(spark):
+    rows = [calls(1, -n, step(str(n), *[str(n - 1)][:n])) for n in range(32)]
+    assert [event[0] for event in outline(transcripts(spark, rows)[1])] == [
+        f"call {n}" for n in range(32)
+    ]
+
+
 def test_faults_are_named_and_no_event_is_lost(spark):
     bad = [("a", "weather", '{"days": 9, "x": 1}'), ("b", "weather", "{"), ("c", "other", "{}")]
     rows = [calls(1, 0, *bad), *(result(1, 1, name) for name in "abc")]
