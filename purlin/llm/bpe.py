@@ -13,7 +13,7 @@ import base64
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -67,7 +67,7 @@ class Tokenizer:
         self._tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
-        self._compatible = Memo(self._is_compatible)
+        self._compatible = Memo(partial(_is_compatible, self._ranks, self._tokens))
 
     def __reduce__(self):
         return Tokenizer, (self._ranks,)
@@ -151,16 +151,17 @@ class Tokenizer:
         matcher.make_automaton()
         return matcher
 
-    def _is_compatible(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, or of a first one, gives those tokens back."""
-        tokens = [self._tokens[token] for token in divmod(pair, 2**32) if token != NO_TOKEN]
-        parts = [bytes([code]) for code in b"".join(tokens)]
-        rank_of, never = self._ranks.get, len(self._tokens)
-        ranks = [rank_of(left + right, never) for left, right in zip(parts, parts[1:])]
-        while (best := min(ranks, default=never)) < never:
-            at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for near in range(max(0, at - 1), min(at + 1, len(ranks))):
-                ranks[near] = rank_of(parts[near] + parts[near + 1], never)
-        return parts == tokens
+
+def _is_compatible(vocabulary: dict[bytes, int], by_id: list[bytes | None], pair: int) -> bool:
+    """Whether merging the bytes of two tokens, or of a first one, gives those tokens back."""
+    tokens = [by_id[token] for token in divmod(pair, 2**32) if token != NO_TOKEN]
+    parts = [bytes([code]) for code in b"".join(tokens)]
+    rank_of, never = vocabulary.get, len(by_id)
+    ranks = [rank_of(left + right, never) for left, right in zip(parts, parts[1:])]
+    while (best := min(ranks, default=never)) < never:
+        at = ranks.index(best)
+        parts[at] += parts.pop(at + 1)
+        del ranks[at]
+        for near in range(max(0, at - 1), min(at + 1, len(ranks))):
+            ranks[near] = rank_of(parts[near] + parts[near + 1], never)
+    return parts == tokens

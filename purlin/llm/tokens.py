@@ -24,6 +24,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 IDS_PER_STEP = 2**18
 
 IDS = pa.list_(pa.int32())
+ROUND_TRIP = pa.struct({"packed_ids": pa.binary(), "decoded": pa.binary()})
 TABLE = pa.struct({name: IDS for name in PrefixTable._fields})
 EDITED = pa.struct({"text": pa.string(), "prefix_table": TABLE, "token_ids": IDS})
 
@@ -38,17 +39,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     There are no special tokens: text that looks like one is encoded like any other.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    @F.arrow_udf(from_arrow_type(IDS))
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = Memo(shared.value.encode_piece).__getitem__
-        for texts in chain.from_iterable(map(corpus.text_slices, batches)):
-            rows = [b"".join(map(ids_of, SPLIT_PATTERN.findall(text.as_py()))) for text in texts]
-            ids = np.frombuffer(b"".join(rows), np.int32)
-            yield pa.ListArray.from_arrays(bounds_of([len(row) // 4 for row in rows]), ids)
-
-    return docs.withColumn("token_ids", token_ids(corpus.text_or_empty()))
+    return docs.withColumn("token_ids", _encoded(docs, tokenizer, lambda ids, _: ids, IDS))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -58,26 +49,26 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer.token_bytes)
 
-    def decoded(lists: pa.ListArray) -> pa.Array:
-        ids, bounds = _flat_ids(lists)
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        content, token_bounds = as_bytes(tokens)
-        unknown = np.flatnonzero(tokens.is_null())
-        is_null = (np.diff(np.searchsorted(unknown, bounds)) > 0) | np.asarray(lists.is_null())
-        texts = as_binary(content, token_bounds[bounds])
-        return texts.take(pa.array(np.arange(len(lists)), mask=is_null))
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        steps = slices(lists.offsets.to_numpy().astype(np.int64), IDS_PER_STEP)
+        return pa.concat_arrays([_decode(lists[step], shared.value) for step in steps])
+
+    return rows.withColumn("decoded", decoded("token_ids"))
 
-    return rows.withColumn("decoded", _bytes_per_list(decoded, "token_ids"))
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add, or replace, ``packed_ids`` and what they are ``decoded`` to, in one Python pass.
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian 32-bit integers, the form in which training loaders read them."""
+    The ids are little-endian 32-bit integers, the form in which training loaders read them.
+    """
 
-    def packed(lists: pa.ListArray) -> pa.Array:
-        flat, bounds = _flat_ids(lists)
-        return as_binary(flat.astype("<i4", copy=False), bounds)
+    def both(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+        ids, bounds = _flat_ids(lists)
+        packed = as_binary(ids.astype("<u4"), bounds).cast(pa.binary())
+        return pa.StructArray.from_arrays([packed, _decode(lists, token_bytes)], ROUND_TRIP.names)
 
-    return _bytes_per_list(packed, ids)
+    return corpus.with_fields(docs, _encoded(docs, tokenizer, both, ROUND_TRIP), ROUND_TRIP)
 
 
 def encode_for_editing(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -107,6 +98,37 @@ def replace_text(
     return _edited(rows, tokenizer, F.col("text"), F.col("prefix_table"), start, end, new)
 
 
+def _encoded(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    finish: Callable[[pa.ListArray, pa.Array], pa.Array],
+    result: pa.DataType,
+) -> Column:
+    """What ``finish`` makes of the ids of each slice of texts. A task encodes each piece once."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    @F.arrow_udf(from_arrow_type(result))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of = Memo(shared.value.encode_piece).__getitem__
+        for texts in chain.from_iterable(map(corpus.text_slices, batches)):
+            rows = [b"".join(map(ids_of, SPLIT_PATTERN.findall(text.as_py()))) for text in texts]
+            bounds = bounds_of([len(row) // 4 for row in rows])
+            lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(rows), np.int32))
+            yield finish(lists, shared.value.token_bytes)
+
+    return encoded(corpus.text_or_empty())
+
+
+def _decode(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    ids, bounds = _flat_ids(lists)
+    tokens = token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes))))
+    content, token_bounds = as_bytes(tokens)
+    unknown = np.flatnonzero(tokens.is_null())
+    is_null = (np.diff(np.searchsorted(unknown, bounds)) > 0) | np.asarray(lists.is_null())
+    texts = as_binary(content, token_bounds[bounds]).cast(pa.binary())
+    return texts.take(pa.array(np.arange(len(lists)), mask=is_null))
+
+
 def _edited(rows: DataFrame, tokenizer: Tokenizer, *arguments: Column) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -134,17 +156,6 @@ def _edit(
     return text[:start] + new + text[end:], table, tokenizer.token_ids(table.last_tokens)
 
 
-def _bytes_per_list(function: Callable[[pa.ListArray], pa.Array], ids: Column | str) -> Column:
-    """Apply a function to few lists at a time, as its working arrays are many times their size."""
-
-    @F.arrow_udf("binary")
-    def compute(lists: pa.Array) -> pa.Array:
-        steps = slices(lists.offsets.to_numpy().astype(np.int64), IDS_PER_STEP)
-        return pa.concat_arrays([function(lists[step]).cast(pa.binary()) for step in steps])
-
-    return compute(ids)
-
-
 def _flat_ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     sizes = lists.value_lengths().fill_null(0).to_numpy()
     return lists.flatten().fill_null(-1).to_numpy(), bounds_of(sizes)
@@ -152,10 +163,9 @@ def _flat_ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens, and digests of the ids and of their decoding."""
-    tokenizer = default_tokenizer()
-    return decode(encode(corpus.documents(spark, data_dir), tokenizer), tokenizer).select(
+    return encode_and_decode(corpus.documents(spark, data_dir), default_tokenizer()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.floor(F.octet_length("packed_ids") / 4).alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
