@@ -21,9 +21,10 @@ import ahocorasick
 import pyarrow as pa
 import regex
 
-# Texts are split into pieces by this pattern, and no token spans two pieces.
+# Texts are split into words, contractions, numbers, signs and white space. No token spans two of
+# these pieces. The commonest kind is tried first.
 SPLIT_PATTERN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 )
 # An edit changes at most so many pieces before its own: "'" and "r" join when "e" follows.
 PIECES_BEFORE_EDIT = 2
@@ -100,10 +101,10 @@ class Tokenizer:
 
         A piece that is a token is encoded as that token, even if no merges lead to it.
         """
-        table, compatible = [NO_TOKEN, *known], self._compatible
+        table, compatible, ids = [NO_TOKEN, *known], self._compatible, len(self._tokens)
         start = max(0, len(table) - self._longest)
         for end, (token, size) in self._matcher.iter(piece.decode("latin-1"), start):
-            if end + 1 == len(table) and compatible[table[-size] << 32 | token]:
+            if end + 1 == len(table) and compatible[table[-size] * ids + token]:
                 table.append(token)
         table[-1] = self._ranks.get(piece, table[-1])
         return table[1:]
@@ -154,7 +155,7 @@ class Tokenizer:
 
 def _is_compatible(vocabulary: dict[bytes, int], by_id: list[bytes | None], pair: int) -> bool:
     """Whether merging the bytes of two tokens, or of a first one, gives those tokens back."""
-    tokens = [by_id[token] for token in divmod(pair, 2**32) if token != NO_TOKEN]
+    tokens = [by_id[token] for token in divmod(pair, len(by_id)) if token != NO_TOKEN]
     parts = [bytes([code]) for code in b"".join(tokens)]
     rank_of, never = vocabulary.get, len(by_id)
     ranks = [rank_of(left + right, never) for left, right in zip(parts, parts[1:])]

@@ -111,7 +111,8 @@ def _encoded(
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = Memo(shared.value.encode_piece).__getitem__
         for texts in chain.from_iterable(map(corpus.text_slices, batches)):
-            rows = [b"".join(map(ids_of, SPLIT_PATTERN.findall(text.as_py()))) for text in texts]
+            split = (SPLIT_PATTERN.findall(text, concurrent=False) for text in texts.to_pylist())
+            rows = [b"".join(map(ids_of, pieces)) for pieces in split]
             bounds = bounds_of([len(row) // 4 for row in rows])
             lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(rows), np.int32))
             yield finish(lists, shared.value.token_bytes)

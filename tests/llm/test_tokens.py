@@ -12,10 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from purlin.llm import tokens
-from purlin.llm.bpe import EMPTY_TABLE, SPLIT_PATTERN, Tokenizer
+from purlin.llm.bpe import EMPTY_TABLE, Tokenizer
 from tests.llm.samples import ODD_ROWS, corpus, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+# The split pattern as it is published with the vocabulary.
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BYTES = {bytes([code]): code for code in range(256)}
 TRICKY = st.lists(
     st.sampled_from([*"' \n\tlresa1.é日🙂\0\x1c\x85", "the", "  ", "ing", "'ll", "<|endoftext|>"]),
@@ -23,8 +25,8 @@ TRICKY = st.lists(
 ).map("".join)
 
 
-def reference_for(ranks: dict[bytes, int]):
-    options = {"pat_str": SPLIT_PATTERN.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+def tiktoken_for(ranks: dict[bytes, int]):
+    options = {"pat_str": PUBLISHED_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -35,7 +37,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def expected_ids(tokenizer):
-    return reference_for({token: n for n, token in enumerate(tokenizer.token_bytes.to_pylist())})
+    return tiktoken_for({token: n for n, token in enumerate(tokenizer.token_bytes.to_pylist())})
 
 
 def table_of(tokenizer, text: str):
@@ -55,7 +57,7 @@ def test_any_vocabulary_works_even_with_tokens_that_no_merge_reaches(extra, text
     tokenizer, table = Tokenizer(ranks), EMPTY_TABLE
     for end, letter in enumerate(text):
         table = tokenizer.edit(text[:end], table, end, end, letter)
-    assert tokenizer.token_ids(table.last_tokens) == reference_for(ranks)(text)
+    assert tokenizer.token_ids(table.last_tokens) == tiktoken_for(ranks)(text)
 
 
 @search(deadline=None, database=None, max_examples=2000)
