@@ -30,6 +30,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``text`` as Python can take it: never null, and with U+FFFD for invalid bytes."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def id_order() -> list[Column]:
     """Struct fields that order documents by id, with a null id last."""
     return [F.isnull("doc_id").alias("lacks_id"), F.col("doc_id")]
@@ -46,14 +51,14 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
-    """The column that ``function`` computes from slices of ``text``, in which null is empty."""
+    """The column that ``function`` computes from slices of ``valid_text``."""
 
     @F.arrow_udf(from_arrow_type(result))
     def compute(texts: pa.Array) -> pa.Array:
         parts = [function(part).cast(result) for part in text_slices(texts)]
         return pa.chunked_array(parts, result).combine_chunks()
 
-    return compute(text_or_empty())
+    return compute(valid_text())
 
 
 def with_fields(rows: DataFrame, values: Column, fields: pa.StructType) -> DataFrame:

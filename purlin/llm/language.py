@@ -126,7 +126,8 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     The model takes half a megabyte per language, whatever the corpus's size. More than
     ``max_languages`` labels are an error. Without any example, the model knows no language.
     """
-    examples = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("lang", corpus.valid_text().alias("text")).where("lang IS NOT NULL")
+    examples = labelled.where(F.col("text").rlike(r"\p{L}"))
     tallies = examples.mapInArrow(_count_ngrams, "lang string, bucket int, count long")
     counts = tallies.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
     table = counts.limit(max_languages * BUCKETS + 1).toArrow()

@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
 
 def _with_digests(docs: DataFrame) -> DataFrame:
-    text = corpus.text_or_empty()
+    text = corpus.valid_text()
     digest = corpus.sha256(text).alias("digest")
     return docs.select(corpus.whole_row(), *corpus.id_order(), text.alias("text"), digest)
 

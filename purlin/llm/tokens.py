@@ -77,7 +77,7 @@ def encode_for_editing(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The table has one id per byte of text. A null text becomes the empty one.
     """
     no_table = F.lit(None).cast(from_arrow_type(TABLE))
-    return _edited(docs, tokenizer, F.lit(""), no_table, F.lit(0), F.lit(0), F.col("text"))
+    return _edited(docs, tokenizer, F.lit(""), no_table, F.lit(0), F.lit(0), corpus.valid_text())
 
 
 def append_text(rows: DataFrame, tokenizer: Tokenizer, addition: Column) -> DataFrame:
@@ -117,7 +117,7 @@ def _encoded(
             lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(rows), np.int32))
             yield finish(lists, shared.value.token_bytes)
 
-    return encoded(corpus.text_or_empty())
+    return encoded(corpus.valid_text())
 
 
 def _decode(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:

@@ -42,3 +42,13 @@ def test_empty_tables_give_no_rows(spark, data_folder):
     folder = data_folder(documents=corpus(spark, [], COLUMNS), benchmark=benchmark)
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "lang", "token_ids", "n_tokens"] and result.isEmpty()
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, data_folder):
+    # Deliberately corrupted: Spark lets a string column hold any bytes.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'74686520FF') AS text, 'en' AS lang")
+    folder = data_folder(benchmark=corpus(spark, [(1, "an item")], "item_id long, text string"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    decoded = tokens.decode(docs, tokens.default_tokenizer()).first().decoded
+    assert decoded.decode() == "the \N{REPLACEMENT CHARACTER}"
