@@ -74,9 +74,14 @@ def whole_row() -> Column:
 def one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Unpack one ``row`` for each row of ``wanted``, matched on all of its columns.
 
-    Null matches null. Of several matches, a hash of the row picks the same one in every run.
+    Null matches null. Of several matches, a hash of the row picks the same one in every run. A
+    single aggregate both matches and picks, so the rows are shuffled only once.
     """
     key = F.struct(*wanted.columns).alias("key")
-    order = F.xxhash64(F.col("row").cast("string"))
-    single = rows.groupBy(key).agg(F.min_by("row", order).alias("row"))
-    return single.join(wanted.select(key), "key", "left_semi").select("row.*")
+    wishes = wanted.select(key, F.lit(True).alias("is_wanted"))
+    both = rows.select(key, "row").unionByName(wishes, allowMissingColumns=True)
+    order = F.when(F.isnull("is_wanted"), F.xxhash64(F.col("row").cast("string")))
+    single = both.groupBy("key").agg(
+        F.min_by("row", order).alias("row"), F.bool_or("is_wanted").alias("is_wanted")
+    )
+    return single.where("is_wanted").select("row.*")
