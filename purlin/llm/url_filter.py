@@ -132,16 +132,23 @@ def _without_noise(url: Column) -> Column:
 
 
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` that a rule fits, with the deciding ``rule`` and its ``verdict``."""
+    """Each distinct ``url`` that a rule fits, with the deciding ``rule`` and its ``verdict``.
+
+    A URL looks up each of its domains, and there each of its prefixes that is as long as some rule.
+    So it meets only rules that fit it, however many its host has.
+    """
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
     located = urls.distinct().select(
         "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("whole_path")
     )
     domains = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)))
+    prefixes = F.transform("lengths", lambda length: F.left("whole_path", length))
     fitting = (
         located.withColumn("domain", F.explode(F.array_distinct(domains)))
-        .join(broadcast_if_small(rules), "domain")
-        .where(F.startswith("whole_path", "path"))
+        .join(broadcast_if_small(checkpoint(lengths)), "domain")
+        .select("url", "domain", F.explode(F.array_distinct(prefixes)).alias("path"))
+        .join(broadcast_if_small(rules), ["domain", "path"])
     )
     rule = F.concat("domain", "path")
     ranked = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")

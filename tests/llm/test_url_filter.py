@@ -57,6 +57,15 @@ def test_rules_on_odd_urls(spark):
     assert_same_rows(found, brute_force(ODD_URLS, rules, []))
 
 
+def test_a_host_with_very_many_rules_and_pages_is_not_joined_pair_by_pair(spark):
+    numbers = spark.range(200_000)
+    paths = numbers.selectExpr("'/' || 2 * id || '/' AS path")
+    rules = paths.selectExpr("'block' AS verdict", "'a.org' AS host", "path")
+    pages = numbers.selectExpr("'http://a.org/' || id || '/page' AS url")
+    judged = judge_urls(pages, rules, corpus(spark, [], LINK_COLUMNS))
+    assert_same_rows(judged.groupBy("verdict").count(), [("allow", 100_000), ("block", 100_000)])
+
+
 def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
     rng = random.Random(0)
     hosts = ["org"] * 20 + ["net", "net", "com"]
