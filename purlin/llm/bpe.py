@@ -15,6 +15,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property, partial
 from pathlib import Path
+from sys import getsizeof
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,6 +30,7 @@ SPLIT_PATTERN = regex.compile(
 # An edit changes at most so many pieces before its own: "'" and "r" join when "e" follows.
 PIECES_BEFORE_EDIT = 2
 NO_TOKEN = -1
+MEMO_BYTES = 64 * 2**20
 
 
 class PrefixTable(NamedTuple):
@@ -46,15 +48,17 @@ EMPTY_TABLE = PrefixTable([], [0], [0])
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when it has ``limit`` of them."""
+    """The results of a function by argument. It starts afresh when they fill ``MEMO_BYTES``."""
 
-    def __init__(self, function: Callable, limit: int = 500_000):
-        self._function, self._limit = function, limit
+    def __init__(self, function: Callable):
+        self._function, self._bytes = function, 0
 
     def __missing__(self, argument):
-        if len(self) >= self._limit:
+        if self._bytes >= MEMO_BYTES:
+            self._bytes = 0
             self.clear()
         result = self[argument] = self._function(argument)
+        self._bytes += getsizeof(argument) + getsizeof(result)
         return result
 
 
