@@ -8,8 +8,9 @@ per text, with a count of its links and a text that it is connected to.
 A huge group of near copies would still need a cell for every two of its tiles. But one minus the
 similarity is a distance, so the texts of a large neighbourhood are first measured against its
 *centre*. Those within half the allowed distance are its *core*, and provably all linked to each
-other. Those beyond one and a half times that distance are *far*, and linked to none of the core.
-Only the *rim* between is compared with the core, so the work for such a group is linear.
+other. Those that lie more than the allowed distance outside are *far*, and linked to none of the
+core. Only the *rim* between is compared with the core, so the work for such a group is linear.
+Where links need not be counted, the core can be wider: all that are linked to one central text.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     Repeated rows are linked like any copies. A class whose ids are all null has a null id.
     """
     rows = _with_digests(docs)
-    classes = _classify(rows, search)
+    classes = _classify(rows, search, counts_links=True)
     labelled = lookup(rows.select("doc_id", "digest"), classes, ["digest"])
     return labelled.select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
@@ -67,7 +68,7 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Of each of the ``similarity_classes``, exactly one whole row: one with the smallest id."""
     rows = _with_digests(docs)
-    classes = _classify(rows, search)
+    classes = _classify(rows, search, counts_links=False)
     return corpus.one_row_each(rows, classes.where("digest = head.digest").select("head.*"))
 
 
@@ -77,12 +78,13 @@ def _with_digests(docs: DataFrame) -> DataFrame:
     return docs.select(corpus.whole_row(), *corpus.id_order(), text.alias("text"), digest)
 
 
-def _classify(rows: DataFrame, search: Search) -> DataFrame:
-    """Each distinct text's ``digest``, the ``n_links`` of its rows, and its class's ``head``."""
+def _classify(rows: DataFrame, search: Search, counts_links: bool) -> DataFrame:
+    """Each distinct text's ``digest``, its class's ``head``, and if counted, its ``n_links``."""
     lengths = search.forest.prefix_lengths(search.threshold, search.recall)
     texts = _distinct_texts(rows, search.forest)
     nodes = checkpoint(search.forest.nodes(texts, lengths))
-    verified = checkpoint(_links(rows, nodes, _neighbourhoods(nodes, texts), search))
+    members = _neighbourhoods(nodes, texts)
+    verified = checkpoint(_links(rows, nodes, members, search, counts_links))
 
     links = verified.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     components = connected_components(verified.select("a", "b")).withColumnRenamed("node", "key")
@@ -114,7 +116,9 @@ def _neighbourhoods(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return members.join(texts.select("key", "digest", "copies", "places"), "key")
 
 
-def _links(rows: DataFrame, nodes: DataFrame, members: DataFrame, search: Search) -> DataFrame:
+def _links(
+    rows: DataFrame, nodes: DataFrame, members: DataFrame, search: Search, counts_links: bool
+) -> DataFrame:
     """Rows of a text ``a``, a text ``b`` that it is connected to, and a part of its ``links``."""
 
     def verify(tiled: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def _links(rows: DataFrame, nodes: DataFrame, members: DataFrame, search: Search
     if large.isEmpty():
         return verify(small)
 
-    large = _in_tiles(_in_zones(rows, large, search), search)
+    large = _in_tiles(_in_zones(rows, large, search, counts_links), search)
     tiled = checkpoint(small.unionByName(large.join(_partners(nodes, large), "key")))
     in_core = large.where(F.col("zone") == CORE)
     return verify(tiled).union(in_core.selectExpr("key", "zone_key", "zone_copies - copies"))
@@ -158,20 +162,20 @@ def _with_texts(rows: DataFrame, members: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["key"])
 
 
-def _in_zones(rows: DataFrame, members: DataFrame, search: Search) -> DataFrame:
+def _in_zones(rows: DataFrame, members: DataFrame, search: Search, counts_links: bool) -> DataFrame:
     """Give each text its ``zone``. Any centre gives right zones, so it is taken from one tile."""
     described = members.select("key", "neighbourhood", "digest", "copies", "places", "zone").schema
+    size, allowed = search.forest.shingle_words, 1 - search.threshold
+    radius = allowed / 2 if counts_links else allowed
 
     def find_centre(tile: pa.Table) -> pa.Table:
-        centre = ShingleSets(tile["text"], search.forest.shingle_words).centre(search.threshold)
+        centre = ShingleSets(tile["text"], size).centre(search.threshold, blended=counts_links)
         listed = pa.ListArray.from_arrays([0, len(centre)], centre)
         return pa.table({"neighbourhood": tile["neighbourhood"][:1], "centre": listed})
 
     def measure(tile: pa.Table, centres: pa.Table) -> pa.Table:
-        sets = ShingleSets(tile["text"], search.forest.shingle_words)
-        distance = 1 - sets.similarity_to(centres["centre"][0].values)
-        allowed = 1 - search.threshold
-        borders = [distance < allowed / 2 - ROUNDING, distance > 3 * allowed / 2 + ROUNDING]
+        distance = 1 - ShingleSets(tile["text"], size).similarity_to(centres["centre"][0].values)
+        borders = [distance < radius - ROUNDING, distance > radius + allowed + ROUNDING]
         zones = pa.array(np.select(borders, [CORE, FAR], RIM))
         return tile.drop_columns("zone").append_column("zone", zones).select(described.names)
 

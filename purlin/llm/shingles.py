@@ -55,14 +55,15 @@ class ShingleSets:
             shared += has[is_left] @ has[is_right].T
         return shared / (self._sizes[is_left, None] + self._sizes[is_right] - shared)
 
-    def centre(self, threshold: float) -> pa.Array:
-        """The shingles that most have of the best-linked text and the texts similar to it."""
+    def centre(self, threshold: float, blended: bool) -> pa.Array:
+        """The best-linked text's shingles, or if ``blended``, those of most texts near it."""
         everyone = np.ones(len(self._sizes), bool)
-        is_linked = (self.similarities(everyone, everyone) >= threshold) | np.diag(everyone)
-        is_near = is_linked[is_linked.sum(axis=1).argmax()]
-        return self._spelled().filter(
-            2 * np.bincount(self._shingle, is_near[self._text]) > is_near.sum()
-        )
+        is_linked = (self.similarities(everyone, everyone) >= threshold) & ~np.diag(everyone)
+        best = is_linked.sum(axis=1).argmax()
+        is_chosen = is_linked[best] & blended
+        is_chosen[best] = True
+        holders = np.bincount(self._shingle, is_chosen[self._text])
+        return self._spelled().filter(2 * holders > is_chosen.sum())
 
     def similarity_to(self, centre: pa.Array) -> np.ndarray:
         """The Jaccard similarity of each text to a ``centre``, which may be of other texts."""

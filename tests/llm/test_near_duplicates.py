@@ -99,10 +99,11 @@ def test_very_long_texts_are_compared_whole(spark):
     assert_same_rows(similarity_classes(corpus(spark, rows)), [(1, 1, 1), (2, 2, 0), (3, 1, 1)])
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("tile_places", [1024, 9])
+def test_one_whole_row_of_each_class_stays(spark, tile_places):
     rows = families(seed=2) + ODD_ROWS
     docs = with_clashing_columns(corpus(spark, rows))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, Search(tile_places=tile_places))
     assert kept.dtypes == docs.dtypes
     # Two unrelated texts share the id 903, so it names two classes.
     expected = [903, *{class_id for _, class_id, _ in brute_force(rows)}]
