@@ -31,8 +31,11 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def url(self) -> str:
-        """The path with its file system spelled out, as tasks need it."""
-        return self._system.makeQualified(self._path).toString()
+        """The path as tasks need it: on the file system that holds it, behind any mount table."""
+        path, missing = self._system.makeQualified(self._path), ""
+        while not self._system.exists(path):
+            path, missing = path.getParent(), f"/{path.getName()}{missing}"
+        return self._system.resolvePath(path).toString().rstrip("/") + missing
 
     def is_file(self) -> bool:
         """Whether a file, not a folder, exists here."""
@@ -46,10 +49,10 @@ class Location:
 
     def files(self) -> Iterator[ListedFile]:
         """Every file directly in this folder, one at a time, whatever its name."""
-        url = self.url()
-        if url.startswith("file:"):
+        path = self._system.makeQualified(self._path).toUri()
+        if path.getScheme() == "file":
             # Hadoop's local listing fails on a colon, and omits names that its locale cannot spell.
-            with os.scandir(os.fsencode(url.removeprefix("file:"))) as entries:
+            with os.scandir(os.fsencode(path.getPath())) as entries:
                 for entry in filter(os.DirEntry.is_file, entries):
                     facts = entry.stat()
                     yield ListedFile(entry.name, facts.st_size, facts.st_mtime_ns // 10**6)

@@ -18,7 +18,6 @@ from purlin.plans.ingest.load import MalformedFilesError, load
 from purlin.plans.ingest.pack import pack_folder
 from purlin.plans.ingest.quarantine import Quarantine
 from purlin.plans.ingest.salvage import salvage_planes
-from purlin.sources.files import Location
 from purlin.sources.landing import read_folder, read_landing
 from purlin.tables import TABLES, TABLES_WITH_LINEAGE
 from tests.support import plain
@@ -100,14 +99,17 @@ def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_p
         read_folder(spark, f"{tmp_path}/missing")
 
 
-def test_a_folder_on_another_file_system_is_listed_through_hadoop(spark, landing):
+def test_a_folder_that_only_hadoop_can_name_is_read_too(spark, landing):
     session = spark.newSession()
     session.conf.set("fs.viewfs.mounttable.test.link./landing", landing.as_uri())
-    (landing / "_draft.json").touch()
+    (landing / "_draft.json").write_text("{}")
     (landing / "day=1").mkdir()
-    listed = {file[:2] for file in Location(session, "viewfs://test/landing").files()}
-    assert listed >= {(b"_draft.json", 0), (b"cut.json", 500)}
-    assert listed <= {file[:2] for file in Location(spark, str(landing)).files()}
+    mounted, local = (
+        dict(read_folder(session, folder).select("file_name", "file_text").collect())
+        for folder in ("viewfs://test/landing", str(landing))
+    )
+    assert mounted.keys() >= {"_draft.json", "cut.json", "empty +%20.json"}
+    assert mounted.items() <= local.items()
 
 
 def test_a_packed_folder_keeps_every_byte_and_loads_like_the_folder(spark, landing, tmp_path):
