@@ -30,7 +30,7 @@ SPLIT_PATTERN = regex.compile(
 # An edit changes at most so many pieces before its own: "'" and "r" join when "e" follows.
 PIECES_BEFORE_EDIT = 2
 NO_TOKEN = -1
-MEMO_BYTES = 64 * 2**20
+PAIR_MEMO_BYTES = 48 * 2**20
 
 
 class PrefixTable(NamedTuple):
@@ -48,13 +48,13 @@ EMPTY_TABLE = PrefixTable([], [0], [0])
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when they fill ``MEMO_BYTES``."""
+    """The results of a function by argument. It starts afresh when they fill ``limit`` bytes."""
 
-    def __init__(self, function: Callable):
-        self._function, self._bytes = function, 0
+    def __init__(self, function: Callable, limit: int):
+        self._function, self._limit, self._bytes = function, limit, 0
 
     def __missing__(self, argument):
-        if self._bytes >= MEMO_BYTES:
+        if self._bytes >= self._limit:
             self._bytes = 0
             self.clear()
         result = self[argument] = self._function(argument)
@@ -72,7 +72,7 @@ class Tokenizer:
         self._tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
-        self._compatible = Memo(partial(_is_compatible, self._ranks, self._tokens))
+        self._compatible = Memo(partial(_is_compatible, self._ranks, self._tokens), PAIR_MEMO_BYTES)
 
     def __reduce__(self):
         return Tokenizer, (self._ranks,)
@@ -108,7 +108,8 @@ class Tokenizer:
         table, compatible, ids = [NO_TOKEN, *known], self._compatible, len(self._tokens)
         start = max(0, len(table) - self._longest)
         for end, (token, size) in self._matcher.iter(piece.decode("latin-1"), start):
-            if end + 1 == len(table) and compatible[table[-size] * ids + token]:
+            # One token must fit, so the single byte, which comes last, needs no test.
+            if end + 1 == len(table) and (size == 1 or compatible[table[-size] * ids + token]):
                 table.append(token)
         table[-1] = self._ranks.get(piece, table[-1])
         return table[1:]

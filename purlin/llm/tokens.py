@@ -22,6 +22,7 @@ from purlin.llm.bpe import EMPTY_TABLE, SPLIT_PATTERN, Memo, PrefixTable, Tokeni
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 IDS_PER_STEP = 2**18
+PIECE_MEMO_BYTES = 128 * 2**20
 
 IDS = pa.list_(pa.int32())
 ROUND_TRIP = pa.struct({"packed_ids": pa.binary(), "decoded": pa.binary()})
@@ -104,18 +105,22 @@ def _encoded(
     finish: Callable[[pa.ListArray, pa.Array], pa.Array],
     result: pa.DataType,
 ) -> Column:
-    """What ``finish`` makes of the ids of each slice of texts. A task encodes each piece once."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    """What ``finish`` makes of the ids of each slice of texts.
+
+    Pieces recur, so each worker remembers their ids, from one of its tasks to the next.
+    """
+    memo = Memo(tokenizer.encode_piece, PIECE_MEMO_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast((memo, tokenizer.token_bytes))
 
     @F.arrow_udf(from_arrow_type(result))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = Memo(shared.value.encode_piece).__getitem__
+        known, token_bytes = shared.value
         for texts in chain.from_iterable(map(corpus.text_slices, batches)):
             split = (SPLIT_PATTERN.findall(text, concurrent=False) for text in texts.to_pylist())
-            rows = [b"".join(map(ids_of, pieces)) for pieces in split]
+            rows = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
             bounds = bounds_of([len(row) // 4 for row in rows])
             lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(rows), np.int32))
-            yield finish(lists, shared.value.token_bytes)
+            yield finish(lists, token_bytes)
 
     return encoded(corpus.valid_text())
 
