@@ -28,7 +28,9 @@ class StagingStream(FeedJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         new_ids = once_each(feed.select("delivery_id")).toDF("new_id")
-        return feed.unionByName(new_ids, allowMissingColumns=True)
+        # The state has far more partitions than one batch needs, and each would cost a task.
+        cores = feed.sparkSession.sparkContext.defaultParallelism
+        return feed.unionByName(new_ids.coalesce(cores), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, commit: Commit) -> None:
         problem = ("file_text", "reason", "detail")
@@ -59,7 +61,9 @@ def _new_deliveries(batch: DataFrame) -> DataFrame:
     )
     ids = checkpoint(ids.where("new > 0").selectExpr("id AS delivery_id", "copies"))
     new = batch.drop("new_id").join(broadcast_if_small(ids), "delivery_id")
-    return new.where("copies = 1").union(once_each(new.where("copies > 1"))).drop("copies")
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    repeated = once_each(new.where("copies > 1")).coalesce(cores)
+    return new.where("copies = 1").union(repeated).drop("copies")
 
 
 class TableStream(FeedJob):

@@ -56,8 +56,9 @@ def run_roughly(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_staging_stream(run_roughly, data):
-    job = run_roughly(loading.StagingStream)
+def test_staging_stream(run_roughly, data, settings):
+    with settings({"spark.sql.shuffle.partitions": "9"}):
+        job = run_roughly(loading.StagingStream)
     assert_same_rows(job.result(), brute_force.stream_stage_files(data))
     staged = job.log.read("staged").select("delivery_id", "staged_text").sort("delivery_id")
     assert [(number, plain.parse(text)) for number, text in staged.collect()] == sorted(
