@@ -68,6 +68,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     passage and whether it ``is_leak``. Case and punctuation do not matter. A null or empty text has
     no hits. A question or answer without words counts as fully present, and an item without any is
     never found. Repeated items count once; different items may share an id, also a null one.
+    Texts of any length are searched whole. Every row stays, with its other columns, so repeated
+    rows get equal hits and an empty corpus stays empty. An empty benchmark contaminates nothing.
     """
     docs, loaded_words = docs.withColumn("hits", F.array().cast(from_arrow_type(HITS))), 0
     for shard in _shards(items, criteria):

@@ -35,7 +35,8 @@ def group_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = corpus.sh
 
     Of equal texts, the one with the most code points stays, then the one with the smallest id; a
     null id comes last. Null, empty and blank texts are all equal. Repeated rows each count, and
-    exactly one row of a group is ``kept``. Other columns are ignored.
+    exactly one row of a group is ``kept``. Texts of any length are compared whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     contents = _contents(docs, digest)
     groups = _combine(contents, salts)

@@ -154,7 +154,8 @@ def identify_languages(
     text to expect in ``lang_pred``: for a single language, the probability that it is that one.
 
     A text that is null or has no letter gets ``und``, 0 and no languages, as does every text if
-    the model knows no language.
+    the model knows no language. Texts of any length are read whole. Every row stays, with its other
+    columns, so repeated rows get equal results and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = corpus.per_text(lambda texts: shared.value.predict(texts, penalty, most), PREDICTION)

@@ -58,6 +58,7 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     A text with too few words is one shingle, so null, empty and blank texts link only each other.
     Repeated rows are linked like any copies. A class whose ids are all null has a null id.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     rows = _with_digests(docs)
     classes = _classify(rows, search, counts_links=True)

@@ -127,7 +127,8 @@ def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFr
     Each span has its ``kind``, ``start`` and ``end`` in code points, ``probability``, and whether
     it ``is_certain`` by its format alone. Certain spans are always listed. Others need a
     probability above ``threshold`` and yield to any span that overlaps them and is certain, more
-    probable, or as probable and earlier. A null or empty text has no spans.
+    probable, or as probable and earlier. A null or empty text has no spans. Every row stays, with
+    its other columns, so repeated rows get equal results and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -70,6 +70,7 @@ def cut_repeats(
 
     A null text is empty, and a text shorter than ``length`` stays whole. Rows with equal ids take
     nothing from each other, so repeated rows get equal results. A null id comes after all others.
+    A very long text is searched whole, in a block of its own. An empty table gives no rows.
 
     The other parameters shape the work and not the result: the text in a block, the number of
     segments from which an anchor is split up, and the most parcels that a block or shard sends.

@@ -38,7 +38,8 @@ def default_tokenizer(folder: str | None = None) -> Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add, or replace, the ``token_ids`` of the whole text. A null or empty text has none.
 
-    There are no special tokens: text that looks like one is encoded like any other.
+    There are no special tokens: text that looks like one is encoded like any other. Every row
+    stays, with its other columns, so repeated rows get equal ids and an empty table stays empty.
     """
     return docs.withColumn("token_ids", _encoded(docs, tokenizer, lambda ids, _: ids, IDS))
 
@@ -61,7 +62,8 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add, or replace, ``packed_ids`` and what they are ``decoded`` to, in one Python pass.
 
-    The ids are little-endian 32-bit integers, the form in which training loaders read them.
+    The ids are little-endian 32-bit integers, the form in which training loaders read them. Rows
+    are treated as by ``encode``; both values are empty for a null or empty text.
     """
 
     def both(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:

@@ -51,6 +51,7 @@ def format_conversations(
 
     Repeated rows count once. A null ``conv_id`` is a conversation, and a null turn comes last.
     Messages of one turn are ordered by their digests. A null role or text stays null in the JSON.
+    Empty and very long texts are kept as they are, and an empty table gives no rows.
     """
     for schema in tools.values():
         json_values.check_schema(schema)

@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     ``blocked_alias``, and no rule explicitly allows any. So a blocked site cannot take an allowed
     page down by pointing at it. All else is allowed, also a null, empty or malformed URL.
 
-    Repeated pages stay repeated. Rules and links with a null are ignored.
+    Every page stays, with its other columns, also if it is repeated or its URL is very long. Rules
+    and links with a null are ignored, and any of the three tables may be empty.
     """
     rules = checkpoint(
         rules.select("verdict", _lower_ascii(F.col("host")).alias("domain"), "path").dropna()
