@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+
+Null, empty and letterless texts go in the first stage, and repeated rows in the second. Of equal
+texts the longest stays, and further ties go to the smallest id, a null one last. Texts of any
+length are read whole. Other columns pass through under any names, except that the last stage
+replaces ``token_ids`` and ``n_tokens``. An empty table, or one without any ``lang``, gives no rows.
 """
 
 from __future__ import annotations
