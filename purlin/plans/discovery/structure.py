Write flatten_any_schema's tables without sorting them

Symptom: Each task of flatten_any_schema held all its derived rows before writing any, so its memory grew with the split until it spilled.
Evidence: The partitioned write put a Sort by folder above the split; on 0.04 GB it took 260 MB in a task that read 5 MB of Parquet.
Fix: Keep one file open per table, up to 64 with 16 MB row groups, and send rows straight to it; folders and rows stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1153 -> 1122 s, shuffle 0.00 -> 0.00 GB, spill 0.76 -> 0.00 GB, read 0.73 -> 0.71 GB, longest task 93 -> 90 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 5839 -> 5575 s, shuffle 0.00 -> 0.00 GB, spill 6.33 -> 0.00 GB, read 4.42 -> 4.30 GB, longest task 190 -> 170 s, peak JVM execution memory of a task 1208 -> 34 MB; with hot keys, at 1 GB of input CPU 1044 -> 1114 s, shuffle 0.00 -> 0.00 GB, spill 0.76 -> 0.00 GB, read 0.73 -> 0.71 GB, longest task 84 -> 88 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from purlin.operators.census import count_paths
 from purlin.operators.splitting import VALUE_TYPES, plain_path, split_into_tables
 from purlin.operators.staging import repaired_texts
+from purlin.session import default_settings
 from purlin.sources.datasets import landed_files, table
 from purlin.workspace import checkpoint, new_folder
 
 SAMPLE_FRACTION = 0.1
 SMALLEST_SAMPLED_FOLDER = 1000
+# A task writes to so many derived tables at once, and buffers one row group for each of them.
+OPEN_TABLES = 64
+ROW_GROUP_BYTES = 16 * 2**20
 
 _DERIVED = "derived_tables"
 # The type of a column whose values all lie in these maps. Any other mix is text.
@@ -49,11 +53,19 @@ def path_shares(files: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
 
 
 def write_derived_tables(files: DataFrame, output: str) -> DataFrame:
-    """Split the repaired documents into linked tables, one folder each; return all their rows."""
+    """Split the repaired documents into linked tables, one folder each; return all their rows.
+
+    Each row goes straight to its table's open file. By default a task would first sort all its
+    rows by folder, and they are many times the size of its input. Only a task that runs out of
+    ``OPEN_TABLES`` sorts the rows that it has left.
+    """
     rows = split_into_tables(repaired_texts(files)).withColumn(
         "folder", _folder_name(F.col("table_path"))
     )
-    rows.write.parquet(f"{output}/{_DERIVED}", mode="overwrite", partitionBy="folder")
+    writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_TABLES)}
+    with default_settings(files.sparkSession, open_files):
+        writer.parquet(f"{output}/{_DERIVED}", mode="overwrite", partitionBy="folder")
     written = files.sparkSession.read.schema(rows.schema).parquet(f"{output}/{_DERIVED}")
     return written.drop("folder")
 

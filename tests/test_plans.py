@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from purlin.operators.enforce import first_reading
 from purlin.operators.staging import stage, with_repairs
 from purlin.plans.audit.keys import foreign_key_audit
+from purlin.plans.discovery.structure import write_derived_tables
 from purlin.plans.geometry.placement import obstruction_planes
 from purlin.plans.ingest.load import load
 from purlin.plans.ingest.monthly import MonthlyDocuments
@@ -19,6 +20,7 @@ from purlin.sources.documents import LandedDocuments
 from purlin.tables import PENETRATION_TABLE, TABLES, TABLES_WITH_LINEAGE
 from tests.support import plain
 from tests.support.compare import assert_same_rows
+from tests.support.events import work_of
 from tests.support.samples import document, files_frame
 
 
@@ -79,6 +81,14 @@ def test_the_foreign_key_audit_builds_each_table_once(spark, given_dir, plan_of)
     assert plan_of(foreign_key_audit(spark, given_dir)).count("FileScan") == len(TABLES)
 
 
+def test_derived_tables_are_written_without_holding_their_rows(spark, given_dir, tmp_path):
+    files = table(spark, given_dir, "roof_files")
+    work = work_of(spark, lambda: write_derived_tables(files, str(tmp_path)), tmp_path / "log")
+    assert "WriteFiles" in work.operators() and not {"Sort", "Exchange"} & set(work.operators())
+    assert {task["Peak Execution Memory"] for task in work.tasks()} == {0}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_only_documents_that_the_jvm_could_misread_go_to_python(spark):
     # Made up for the test; "{" is a deliberately cut file.
     texts = {

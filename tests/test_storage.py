@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import json
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -141,6 +142,23 @@ def test_keys_with_dots_and_odd_values_lose_nothing(spark, tmp_path):
     assert_same_rows(values, zip(["1", str(2**70), "x", None]))
 
 
+@pytest.mark.parametrize("lists", [2, structure.OPEN_TABLES + 5])
+def test_derived_tables_keep_odd_and_repeated_files_however_many_tables(spark, tmp_path, lists):
+    keys = [f"list{number}" for number in range(lists)]
+    text = json.dumps(dict.fromkeys(keys, [7, None]))
+    # Made up for the test; "{" is a deliberately cut file.
+    unusable = [(None, text), ("null.json", None), ("empty.json", ""), ("cut.json", "{")]
+    rows = [("a.json", text), ("a.json", text), ("bare.json", "{}"), *unusable]
+    files = spark.createDataFrame(rows, "file_name string, file_text string").coalesce(1)
+
+    written = structure.write_derived_tables(files, str(tmp_path))
+    described = [("$", None, 3, []), *((f"{key}[]", "$", 4, ["value"]) for key in keys)]
+    assert_same_rows(structure.describe_derived_tables(written), described)
+    for key in (keys[0], keys[-1]):
+        stored = structure.read_derived_table(spark, str(tmp_path), f"{key}[]")
+        assert_same_rows(stored, [("a.json", [0], 7), ("a.json", [1], None)] * 2)
+
+
 def test_a_file_counts_once_for_a_path_that_two_of_its_keys_share(spark):
     files = files_frame(spark, {"a.json": {"id": 1, "siteModel.foo": 1, "siteModel": {"foo": 2}}})
     found = drift.drift_by_sender(files).where("drift = 'undeclared'")
