@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purlin.sources.files import Location
 from purlin.workspace import run_together
@@ -27,7 +28,7 @@ class Commit:
 
     def __init__(self, spark: SparkSession, root: str, first: int, number: int):
         self._spark, self._root, self._number = spark, root, number
-        self._written: list[str] = []
+        self.schemas: dict[str, StructType] = {}
         self.name = f"{number:012d}-{first:012d}-{uuid.uuid4().hex}"
 
     def folder(self, table: str) -> str:
@@ -37,8 +38,9 @@ class Commit:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
         folder = self.folder(table)
-        rows.withColumn("_commit", F.lit(self._number).cast("long")).write.parquet(folder)
-        self._written.append(folder)
+        numbered = rows.withColumn("_commit", F.lit(self._number).cast("long"))
+        numbered.write.parquet(folder)
+        self.schemas[table] = numbered.schema
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -51,8 +53,8 @@ class Commit:
 
     def withdraw(self) -> None:
         """Remove the marker and the folders that this very object created."""
-        for path in (self.folder(_MARKERS), *self._written):
-            Location(self._spark, path).remove()
+        for table in (_MARKERS, *self.schemas):
+            Location(self._spark, self.folder(table)).remove()
 
 
 class ChangeLog:
@@ -144,7 +146,11 @@ class ChangeLog:
         folders = self._folders(table, commits)
         if not folders:
             raise FileNotFoundError(f"Nothing has been committed to {self.root}/{table}")
-        rows = self.spark.read.parquet(*folders)
+        # Unless it is given a schema, Spark runs a job to fetch that of the oldest folder.
+        reader, oldest = self.spark.read, self._own.get(folders[0].rpartition("/")[2])
+        if oldest and table in oldest.schemas:
+            reader = reader.schema(oldest.schemas[table])
+        rows = reader.parquet(*folders)
         if self.key in rows.columns and (later := self._folders(self.index, commits[1:])):
             keys = self.spark.read.schema(rows.select(self.key, "_commit").schema).parquet(*later)
             is_retired = F.expr(f"{self.key} = _key AND _commit < _replaced_in")

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from purlin.functions.sites import plane_count, plane_fields
 from purlin.functions.values import created_time
-from purlin.operators.frames import row_counts
+from purlin.operators.frames import constants, row_counts
 from purlin.operators.interleave import interleave
 from purlin.operators.keyed import broadcast_if_small
 from purlin.operators.staging import SKIPPED, has_status, is_document
 from purlin.schema import ROOT_COLUMNS
+from purlin.session import default_settings
 from purlin.sources.change_log import Commit
 from purlin.sources.documents import LandedDocuments, stage_typed
 from purlin.streaming.feed import FeedJob, once_each
 from purlin.tables import TABLES
 from purlin.workspace import cached, checkpoint
 
+# Only the second version of Spark's Parquet source can answer a count from the files' footers.
+FOOTER_COUNT_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class StagingStream(FeedJob):
     """Appends to three tables: ``staged`` documents, ``quarantine``, and all ``deliveries``.
@@ -91,8 +98,13 @@ class TableStream(FeedJob):
         return {table.name: self.log.read(table.name) for table in TABLES}
 
     def result(self) -> DataFrame:
-        """The number of stored rows in each table."""
-        return row_counts(self.tables())
+        """The number of stored rows in each table, from the footers of its files."""
+        spark = self.log.spark
+        with default_settings(spark, FOOTER_COUNT_SETTINGS):
+            counts = row_counts(self.tables()).collect()
+        # The footers of an empty table add up to null.
+        rows = [(name, count or 0) for name, count in counts]
+        return constants(spark, rows, "table_name string NOT NULL, row_count bigint NOT NULL")
 
 
 class CurrentRoofStream(FeedJob):

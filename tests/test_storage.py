@@ -22,6 +22,7 @@ from purlin.sources.documents import StagedDocuments
 from purlin.tables import PLANE_TABLE
 from purlin.workspace import new_folder, shared_folder
 from tests.support.compare import assert_same_rows
+from tests.support.events import work_of
 from tests.support.samples import ODD_TEXTS, archive_row, document, files_frame
 
 
@@ -199,6 +200,13 @@ def test_a_commit_replaces_and_deletes_by_key_and_compaction_keeps_the_result(sp
     assert_same_rows(log.read("rows"), expected)
 
 
+def test_a_log_opens_its_own_tables_without_a_job_and_as_any_reader_does(spark, log, tmp_path):
+    assert not work_of(spark, lambda: log.read("rows"), tmp_path / "_log").stages
+    other = ChangeLog(spark, log.root, log.key, log.index)
+    assert log.read("rows").schema == other.read("rows").schema
+    assert_same_rows(log.read("rows"), other.read("rows"))
+
+
 def test_a_commit_that_stops_halfway_is_never_seen(spark, log):
     with pytest.raises(OSError), log.commit() as commit:
         commit.write("replaced", spark.range(5).toDF("key"))

@@ -9,8 +9,22 @@ from pyspark.errors import StreamingQueryException
 from purlin.sources import change_log
 from purlin.streaming import loading, monitoring
 from purlin.streaming.feed import STATE_SETTINGS, read_feed
+from purlin.tables import TABLES
 from tests.support import brute_force, plain
 from tests.support.compare import assert_same_rows
+from tests.support.events import work_of
+from tests.support.samples import DELIVERY_COLUMNS, delivery
+
+# Made up for the tests; "{" is a deliberately cut file.
+ODD_DELIVERIES = [
+    *[delivery(1, "a.json", {"id": 7}, 0)] * 3,
+    delivery(2, "a.json", {"id": 7}, 1),
+    delivery(3, "a.json", None, 2),
+    delivery(4, None, {"id": 8}, 3),
+    *[delivery(5, "cut.json", "{", 4)] * 2,
+    delivery(6, "empty.json", "", 5),
+    *[delivery(None, "no_id.json", {"id": 9}, 6)] * 2,
+]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +70,18 @@ def run_roughly(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add a file of deliveries to a feed, and return that feed."""
+
+    def arrive(*rows: tuple):
+        frame = spark.createDataFrame(list(rows), DELIVERY_COLUMNS)
+        frame.coalesce(1).write.parquet(f"{tmp_path}/feed", mode="append")
+        return read_feed(spark, f"{tmp_path}/feed")
+
+    return arrive
+
+
 def test_staging_stream(run_roughly, data, settings):
     with settings({"spark.sql.shuffle.partitions": "9"}):
         job = run_roughly(loading.StagingStream)
@@ -133,3 +159,21 @@ def test_a_long_run_keeps_few_commits_and_a_small_state(
 def test_a_feed_that_starts_small_does_not_shuffle_its_texts(spark, odd_dir, capsys):
     read_feed(spark, f"{odd_dir}/roof_deliveries.parquet").explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_stored_tables_are_counted_without_reading_their_rows(spark, odd_dir, data, tmp_path):
+    job = loading.TableStream(spark, f"{tmp_path}/root")
+    job.start(read_feed(spark, f"{odd_dir}/roof_deliveries.parquet")).awaitTermination()
+    expected = brute_force.stream_load_tables(data)
+    work = work_of(spark, lambda: assert_same_rows(job.result(), expected), tmp_path / "log")
+
+    rows_read = sum(task["Input Metrics"]["Records Read"] for task in work.tasks())
+    assert 0 < rows_read <= len(list(tmp_path.rglob("part-*.parquet")))
+    assert len(work.stages) <= len(TABLES) + 2
+    assert all(spark.conf.get(key, None) is None for key in loading.FOOTER_COUNT_SETTINGS)
+
+
+def test_table_counts_hold_for_empty_odd_and_repeated_batches(spark, deliver, tmp_path):
+    for rows, roofs in [([], 0), (ODD_DELIVERIES, 3), (ODD_DELIVERIES, 3)]:
+        counts = loading.TableStream(spark, f"{tmp_path}/root").catch_up(deliver(*rows))
+        assert_same_rows(counts, [("1_roof", roofs), *((t.name, 0) for t in TABLES[1:])])
