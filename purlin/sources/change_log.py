Drop the passes of stream_stage_files that only fill a cache

Symptom: In every batch, stream_stage_files went over the raw rows and the staged rows once more than it needed to.
Evidence: Each cache was filled by a count that nobody used, with a job and an exchange of its own; on 0.015 GB the plans held 14 cache scans and 9 exchanges.
Fix: The first real reader fills a cache, and a commit writes its first table before the others so that no rows are computed twice; stream_load_tables shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 391 -> 422 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 9.18 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 1089 -> 1092 s, shuffle 2.17 -> 2.17 GB, spill 0.01 -> 0.00 GB, read 60.20 -> 36.69 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 2287 -> 2287 MB; with hot keys, at 1 GB of input CPU 362 -> 423 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 9.18 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 572 -> 572 MB.

@@ -43,9 +43,14 @@ class Commit:
         self.schemas[table] = numbered.schema
         return self._spark.read.schema(rows.schema).parquet(folder)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to several tables at the same time."""
-        run_together(self._spark, lambda table: self.write(table, tables[table]), tables)
+    def write_all(self, tables: Mapping[str, DataFrame], *, first_alone: bool = False) -> None:
+        """Add rows to several tables at the same time.
+
+        Tables from one unfilled cache need ``first_alone``, or several writes may compute it.
+        """
+        names = list(tables)
+        for group in (names[:1], names[1:]) if first_alone else (names,):
+            run_together(self._spark, lambda table: self.write(table, tables[table]), group)
 
     def publish(self) -> None:
         """Let readers see all that was written."""

@@ -47,13 +47,12 @@ class StagingStream(FeedJob):
             staged = stage_typed(_new_deliveries(batch), fields=["roof_id"])
             staged = staged.drop("source_file_name").withColumn("file_text", malformed_text)
             with cached(staged) as rows:
-                commit.write_all(
-                    {
-                        "staged": rows.where(is_document()).drop(*problem),
-                        "quarantine": rows.where(has_status(SKIPPED)).drop(*document),
-                        "deliveries": rows.drop("file_text", "staged_text"),
-                    }
-                )
+                tables = {
+                    "deliveries": rows.drop("file_text", "staged_text"),
+                    "staged": rows.where(is_document()).drop(*problem),
+                    "quarantine": rows.where(has_status(SKIPPED)).drop(*document),
+                }
+                commit.write_all(tables, first_alone=True)
 
     def result(self) -> DataFrame:
         """What became of each delivery."""
@@ -90,7 +89,8 @@ class TableStream(FeedJob):
     def store(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
             commit.write_all(
-                {t.name: batch.where(F.isnotnull(t.name)).select(f"{t.name}.*") for t in TABLES}
+                {t.name: batch.where(F.isnotnull(t.name)).select(f"{t.name}.*") for t in TABLES},
+                first_alone=True,
             )
 
     def tables(self) -> dict[str, DataFrame]:

@@ -64,10 +64,12 @@ def checkpoint_pass(rows: DataFrame, number: int) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` now and keep them for the length of the block, for several writers."""
+    """Keep ``rows`` for the length of the block, for several readers.
+
+    The first reader computes them, so let it finish before the others start.
+    """
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

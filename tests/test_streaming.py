@@ -177,3 +177,33 @@ def test_table_counts_hold_for_empty_odd_and_repeated_batches(spark, deliver, tm
     for rows, roofs in [([], 0), (ODD_DELIVERIES, 3), (ODD_DELIVERIES, 3)]:
         counts = loading.TableStream(spark, f"{tmp_path}/root").catch_up(deliver(*rows))
         assert_same_rows(counts, [("1_roof", roofs), *((t.name, 0) for t in TABLES[1:])])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "feed_scans", "cache_scans"),
+    [(loading.StagingStream, 2, 4), (loading.TableStream, 1, len(TABLES))],
+)
+def test_no_pass_over_a_batch_only_fills_a_cache(
+    spark, deliver, tmp_path, job_class, feed_scans, cache_scans
+):
+    """Each stored table takes one scan of a cache, and staging one more to find the new ids."""
+    job, feed = job_class(spark, f"{tmp_path}/root"), deliver(*ODD_DELIVERIES)
+    work = work_of(spark, lambda: job.start(feed).awaitTermination(), tmp_path / "log")
+    assert work.operators().count("Scan parquet") == feed_scans
+    assert work.operators().count("InMemoryTableScan") == cache_scans
+
+
+def test_staging_holds_for_empty_odd_and_repeated_batches(spark, deliver, tmp_path):
+    outcomes = [
+        (1, "a.json", "staged", "a.json", 7),
+        (2, "a.json", "staged", "a.json", 7),
+        (3, "a.json", "removed", None, None),
+        (4, None, "removed", None, None),
+        (5, "cut.json", "skipped", None, None),
+        (6, "empty.json", "skipped", None, None),
+    ]
+    for rows, expected in [([], []), (ODD_DELIVERIES, outcomes), (ODD_DELIVERIES, outcomes)]:
+        job = loading.StagingStream(spark, f"{tmp_path}/root")
+        assert_same_rows(job.catch_up(deliver(*rows)), expected)
+    assert_same_rows(job.log.read("staged").select("delivery_id"), zip([1, 2]))
+    assert_same_rows(job.log.read("quarantine").select("file_text"), zip(["{", ""]))
